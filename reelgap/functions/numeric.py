@@ -8,25 +8,34 @@ from reelgap.functions import ColumnOrName, as_column
 NORMAL_95 = 1.96
 
 
-def exact_total(rating: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of ratings that have at most one decimal.
+def total_tenths(rating: ColumnOrName) -> Column:
+    """Aggregate: the exact sum of ratings that have at most one decimal, as a whole number of tenths.
 
     Eight digits is the widest decimal that Spark still sums as a plain long. The sum of a
     narrower one would overflow after a few tens of billions of rows.
     """
-    return F.sum(as_column(rating).cast("decimal(8,1)"))
+    return (F.sum(as_column(rating).cast("decimal(8,1)")) * 10).cast("bigint")
 
 
-def exact_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """The double nearest to ``total / count``, so that equal means tie; null for a count of 0."""
-    return F.try_divide((as_column(total) * 10).cast("double"), as_column(count) * 10)
+def exact_mean(tenths: ColumnOrName, count: ColumnOrName) -> Column:
+    """The double nearest to the mean behind a total in tenths, so that equal means tie; null for a count of 0."""
+    return F.try_divide(tenths, as_column(count) * 10)
 
 
-def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
-    """An exact numerator over a count, rounded half up in integer arithmetic; null for a count of 0."""
-    top, bottom, scale = as_column(numerator), as_column(denominator), 10**places
+def rounded_mean(tenths: ColumnOrName, count: ColumnOrName, places: int) -> Column:
+    """The mean behind a total in tenths, rounded half up to one or more decimals; null for a count of 0."""
+    return _rounded_quotient(as_column(tenths) * 10 ** (places - 1), as_column(count)) / 10**places
+
+
+def rounded_ratio(numerator: ColumnOrName, count: ColumnOrName, places: int) -> Column:
+    """A whole number over a count, rounded half up; null for a count of 0."""
+    return _rounded_quotient(as_column(numerator) * 10**places, as_column(count)) / 10**places
+
+
+def _rounded_quotient(top: Column, bottom: Column) -> Column:
+    """Integer arithmetic throughout, since a double cannot be trusted to land on an exact half."""
     half = F.when(top < 0, -bottom).otherwise(bottom)
-    return F.when(bottom != 0, F.call_function("div", top * (2 * scale) + half, bottom * 2) / scale)
+    return F.when(bottom != 0, F.call_function("div", top * 2 + half, bottom * 2))
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

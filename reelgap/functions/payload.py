@@ -23,6 +23,11 @@ def pluck_names(items: Column, field: str = "name") -> Column:
     return F.coalesce(F.filter(items[field], lambda name: name != ""), F.array())
 
 
+def integer_ids(hits: Column) -> Column:
+    """The ids of a search's hits that are JSON integers, in order; text such as ``"12"`` is not one."""
+    return F.filter(hits["id"], lambda value: F.schema_of_variant(value) == "BIGINT").cast("array<bigint>")
+
+
 def keyword_names(keywords: Column) -> Column:
     """Keywords sit under ``keywords`` or, when that has no entries, under ``results``."""
     usual = keywords["keywords"]

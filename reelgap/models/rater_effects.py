@@ -29,7 +29,7 @@ def rater_adjusted_ratings(ratings: DataFrame, penalty: float = PENALTY, toleran
         return materialize(totals.withColumn(number, F.monotonically_increasing_id()), number)
 
     users, films = side_by_side(ratings.sparkSession, numbered, [("user_name", "user"), ("film_id", "film")])
-    mean = films.agg(exact_mean(F.sum("rating_total"), F.sum("n_ratings"))).first()[0] or 0.0
+    mean = films.agg(exact_mean(F.sum("rating_tenths"), F.sum("n_ratings"))).first()[0] or 0.0
 
     # The table that every step reads: just two integers and a count per user and film.
     pairs = rated.join(users, "user_name").join(films, "film_id").groupBy("user", "film").count()
@@ -39,14 +39,14 @@ def rater_adjusted_ratings(ratings: DataFrame, penalty: float = PENALTY, toleran
     return films.join(effects.select("film", "effect"), "film").select(
         "film_id",
         "n_ratings",
-        exact_mean("rating_total", "n_ratings").alias("mean_rating"),
+        exact_mean("rating_tenths", "n_ratings").alias("mean_rating"),
         (F.col("effect") + mean).alias("adjusted_rating"),
     )
 
 
 def _system(pairs: DataFrame, users: DataFrame, films: DataFrame, mean: float, penalty: float) -> DataFrame:
     """Per film: the system's right-hand side as the first ``residual``, and its row sum as ``margin``."""
-    excess = F.col("rating_total").cast("double") - F.col("n_ratings") * mean
+    excess = F.col("rating_tenths") / 10 - F.col("n_ratings") * mean
     weight, count = F.col("weight"), F.col("count")
     raters = users.select("user", (excess / weight).alias("generosity"), (penalty / weight).alias("shrinkage"))
     per_film = pairs.join(raters, "user").groupBy("film")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.bands import vote_band
 from reelgap.functions.dates import decade_of
-from reelgap.functions.numeric import exact_total, round_half_away, rounded_ratio
+from reelgap.functions.numeric import round_half_away, rounded_mean, rounded_ratio, total_tenths
 from reelgap.operators.bridge import linked_titles
 from reelgap.operators.ranking import group_medians
 from reelgap.operators.reshape import by_grain, condition_counts, with_percentages
@@ -27,7 +27,7 @@ def threshold_calibration(movies: DataFrame) -> DataFrame:
     """Per vote band: its movies and their ratings, and as ``n_kept`` what a cut at its floor would keep."""
     bands = movies.groupBy(vote_band("num_votes").alias("vote_band")).agg(
         F.count("*").alias("n_movies"),
-        rounded_ratio(exact_total("average_rating"), F.count("average_rating"), 2).alias("mean_rating"),
+        rounded_mean(total_tenths("average_rating"), F.count("average_rating"), 2).alias("mean_rating"),
         round_half_away(F.stddev_samp("average_rating"), 2).alias("sd_rating"),
     )
     # One row per band, so six at most, reaches this window.
@@ -49,7 +49,7 @@ def decade_profile(movies: DataFrame, min_votes: int = WELL_VOTED, since: int =
     """The threshold matrix, with the typical rating and votes of each decade's well-voted movies."""
     described = _dated(well_voted(movies, min_votes), since)
     means = described.groupBy("decade").agg(
-        rounded_ratio(exact_total("average_rating"), F.count("average_rating"), 2).alias("mean_rating"),
+        rounded_mean(total_tenths("average_rating"), F.count("average_rating"), 2).alias("mean_rating"),
         rounded_ratio(F.sum("num_votes"), F.count("*"), 0).cast("bigint").alias("mean_votes"),
     )
     medians = group_medians(described, ["decade"], "num_votes", "median_votes").drop("n_total")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.bands import age_band
-from reelgap.functions.numeric import exact_mean, round_half_away, rounded_ratio, sum_or_zero
+from reelgap.functions.numeric import exact_mean, round_half_away, rounded_mean, sum_or_zero
 from reelgap.functions.text import genre_entries
 from reelgap.operators.facts import WINDOW, merge_totals, rating_totals
 from reelgap.operators.reshape import complete_groups, with_share
@@ -32,16 +32,16 @@ def demographic_fact(ratings: DataFrame, users: DataFrame, movie_titles: DataFra
     described = totals.join(movie_titles, "movie_id").withColumns(
         {
             "age_band": age_band(),
-            "mean_rating": exact_mean("rating_total", "n_rated"),
+            "mean_rating": exact_mean("rating_tenths", "n_rated"),
             "collected_on": F.lit(panel.collected_on.isoformat()).cast("date"),
             "measure_kind": F.lit(WINDOW),
         }
     )
-    return described.select(*DEMOGRAPHIC_COLUMNS, "n_rated", "rating_total")
+    return described.select(*DEMOGRAPHIC_COLUMNS, "n_rated", "rating_tenths")
 
 
 def _title_means(fact: DataFrame) -> DataFrame:
-    return merge_totals(fact, "title_id").select("title_id", exact_mean("rating_total", "n_rated").alias("title_mean"))
+    return merge_totals(fact, "title_id").select("title_id", exact_mean("rating_tenths", "n_rated").alias("title_mean"))
 
 
 def center_ratings(panel: DataFrame, fact: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def center_ratings(panel: DataFrame, fact: DataFrame) -> DataFrame:
 def age_band_deviation(fact: DataFrame) -> DataFrame:
     """How each age band rates a title compared with everyone who rated that title."""
     bands = merge_totals(fact, "title_id", "age_code").join(_title_means(fact), "title_id")
-    mean = exact_mean("rating_total", "n_rated")
+    mean = exact_mean("rating_tenths", "n_rated")
     return bands.select(
         "title_id",
         "age_code",
@@ -72,7 +72,7 @@ def age_gradient(fact: DataFrame) -> DataFrame:
     A raw mean that climbs with age while the deviation stays flat means that the bands rate
     different films, not that they rate the same films differently.
     """
-    excess = F.col("rating_total").cast("double") - F.col("n_rated") * F.col("title_mean")
+    excess = F.col("rating_tenths") / 10 - F.col("n_rated") * F.col("title_mean")
 
     def mean_deviation(raters: Column) -> Column:
         return round_half_away(F.try_divide(F.sum(F.when(raters, excess)), F.sum(F.when(raters, F.col("n_rated")))), 3)
@@ -81,7 +81,7 @@ def age_gradient(fact: DataFrame) -> DataFrame:
     return bands.agg(
         F.sum("n_ratings").alias("n_ratings"),
         F.count_distinct("title_id").alias("n_titles"),
-        rounded_ratio(F.sum("rating_total"), F.sum("n_rated"), 3).alias("mean_rating"),
+        rounded_mean(F.sum("rating_tenths"), F.sum("n_rated"), 3).alias("mean_rating"),
         mean_deviation(F.lit(True)).alias("mean_deviation"),
         mean_deviation(F.col("user_gender") == "F").alias("deviation_f"),
         mean_deviation(F.col("user_gender") == "M").alias("deviation_m"),
@@ -117,7 +117,7 @@ def demographic_profile(users: DataFrame, ratings: DataFrame) -> DataFrame:
         F.count("*").alias("n_users"),
         F.count_if(F.col("gender") == "F").alias("n_women"),
         sum_or_zero("n_ratings").alias("n_ratings"),
-        rounded_ratio(F.sum("rating_total"), F.sum("n_rated"), 3).alias("mean_rating"),
+        rounded_mean(F.sum("rating_tenths"), F.sum("n_rated"), 3).alias("mean_rating"),
     )
     shared = with_share(bands, "n_users", "pct_users").withColumn("age_band", age_band())
     return shared.select("age_code", "age_band", "n_users", "pct_users", "n_women", "n_ratings", "mean_rating")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.bands import is_canon
 from reelgap.functions.dates import utc_year
-from reelgap.functions.numeric import rounded_ratio
+from reelgap.functions.numeric import rounded_mean
 from reelgap.operators.facts import rating_totals
 from reelgap.operators.reshape import guard_small_cells
 from reelgap.settings import DEFAULTS
@@ -19,7 +19,7 @@ PANEL_COLUMNS = (*PANEL_KEY, "n_ratings", "mean_rating")
 def ratings_by_year(ratings: DataFrame) -> DataFrame:
     """Totals per movie and UTC year of rating, with their mean to four decimals. Works on a stream too."""
     totals = rating_totals(ratings, "movie_id", utc_year("ts").alias("rating_year"))
-    return totals.withColumn("mean_rating", rounded_ratio("rating_total", "n_rated", 4))
+    return totals.withColumn("mean_rating", rounded_mean("rating_tenths", "n_rated", 4))
 
 
 def rating_drift(by_year: DataFrame, movie_titles: DataFrame) -> DataFrame:

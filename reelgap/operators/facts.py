@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.functions.numeric import exact_mean, exact_total, percent
+from reelgap.functions.numeric import exact_mean, percent, total_tenths
 from reelgap.operators.ranking import group_medians
 from reelgap.operators.reshape import row_count
 from reelgap.settings import DEFAULTS, Platform
@@ -14,8 +14,8 @@ FACT_COLUMNS = (*FACT_KEY, "rating", "scale_min", "scale_max", "n_votes", "colle
 # A measure over a platform's whole history, as against one over a window of time.
 CUMULATIVE, WINDOW = "cumulative", "window"
 
-# Rows, rows with a rating, and the exact sum of those ratings. Unlike a mean, these can be added up.
-TOTALS = ("n_ratings", "n_rated", "rating_total")
+# Rows, rows with a rating, and the sum of those ratings in tenths. Unlike a mean, these can be added up.
+TOTALS = ("n_ratings", "n_rated", "rating_tenths")
 
 
 def rating_totals(ratings: DataFrame, *key: str | Column) -> DataFrame:
@@ -25,7 +25,7 @@ def rating_totals(ratings: DataFrame, *key: str | Column) -> DataFrame:
     shuffle as one row per task.
     """
     return ratings.groupBy(*key).agg(
-        F.count("*").alias("n_ratings"), F.count("rating").alias("n_rated"), exact_total("rating").alias("rating_total")
+        F.count("*").alias("n_ratings"), F.count("rating").alias("n_rated"), total_tenths("rating").alias("rating_tenths")
     )
 
 
@@ -42,11 +42,11 @@ def published_fact(titles: DataFrame, platform: Platform, rating: str, votes: st
 def averaged_fact(totals: DataFrame, platform: Platform) -> DataFrame:
     """Fact rows from per-title totals of raw ratings. They keep the totals, so later ratings can be merged in."""
     rated = totals.where(F.col("n_ratings") > 0)
-    return _fact_rows(rated, platform, exact_mean("rating_total", "n_rated"), *map(F.col, TOTALS))
+    return _fact_rows(rated, platform, exact_mean("rating_tenths", "n_rated"), *map(F.col, TOTALS))
 
 
 def _fact_rows(
-    titles: DataFrame, platform: Platform, rating: Column, n_votes: Column, n_rated: Column, rating_total: Column
+    titles: DataFrame, platform: Platform, rating: Column, n_votes: Column, n_rated: Column, rating_tenths: Column
 ) -> DataFrame:
     return titles.select(
         "title_id",
@@ -58,7 +58,7 @@ def _fact_rows(
         F.lit(platform.collected_on.isoformat()).cast("date").alias("collected_on"),
         F.lit(CUMULATIVE).alias("measure_kind"),
         n_rated.cast("bigint").alias("n_rated"),
-        rating_total.cast("decimal(18,1)").alias("rating_total"),
+        rating_tenths.cast("bigint").alias("rating_tenths"),
     )
 
 

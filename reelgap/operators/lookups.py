@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.dates import parse_iso_date
 from reelgap.functions.numeric import sum_or_zero
-from reelgap.functions.payload import extract_credits, keyword_names, pick_certification, pluck_names
+from reelgap.functions.payload import extract_credits, integer_ids, keyword_names, pick_certification, pluck_names
 from reelgap.functions.text import join_values
 from reelgap.operators.bridge import CONFLICT
 from reelgap.operators.ranking import first_per_key
@@ -38,7 +38,7 @@ def summarize_response(records: DataFrame) -> DataFrame:
         "http_status",
         "has_body",
         "response.external_ids.imdb_id",
-        F.array_compact("response.movie_results.id").alias("found_ids"),
+        integer_ids(F.col("response.movie_results")).alias("found_ids"),
         (has_status(NOT_FOUND) | is_success()).alias("is_final"),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.bands import volume_band
 from reelgap.functions.dates import utc_year
-from reelgap.functions.numeric import exact_total, rounded_ratio, sum_or_zero
+from reelgap.functions.numeric import rounded_mean, sum_or_zero, total_tenths
 from reelgap.operators.bridge import linked_titles
 from reelgap.operators.reshape import share_of_total, stack_labelled
 
@@ -62,7 +62,7 @@ def rating_profile(ratings: DataFrame, user: str, film: str, known_films: DataFr
     per_film = ratings.groupBy(film).agg(
         F.count("*").alias("n"),
         F.count("rating").alias("n_rated"),
-        exact_total("rating").alias("total"),
+        total_tenths("rating").alias("tenths"),
         F.min("rating").alias("lowest"),
         F.max("rating").alias("highest"),
     )
@@ -73,7 +73,7 @@ def rating_profile(ratings: DataFrame, user: str, film: str, known_films: DataFr
         sum_or_zero(F.col("n") - F.col("n_rated")).alias("n_null_ratings"),
         F.min("lowest").cast("double").alias("min_rating"),
         F.max("highest").cast("double").alias("max_rating"),
-        rounded_ratio(F.sum("total"), F.sum("n_rated"), 3).alias("mean_rating"),
+        rounded_mean(F.sum("tenths"), F.sum("n_rated"), 3).alias("mean_rating"),
         sum_or_zero(F.when(F.col("known").isNull(), F.col("n"))).alias("n_orphans"),
     )
     n_users = ratings.agg(F.count_distinct(user)).scalar()
@@ -94,7 +94,7 @@ def rating_volume(films: DataFrame, slug_totals: DataFrame) -> DataFrame:
         "film_name",
         "release_year",
         F.coalesce("n_rated", F.lit(0)).alias("n_ratings"),
-        rounded_ratio("rating_total", "n_rated", 3).alias("mean_rating"),
+        rounded_mean("rating_tenths", "n_rated", 3).alias("mean_rating"),
     )
 
 

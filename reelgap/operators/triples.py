@@ -34,9 +34,12 @@ def bridge_from_triples(statements: DataFrame, rows_per_shard: int = ROWS_PER_SH
 
     # A fixed partition count, or adaptive execution would merge shards that are small only on the way in.
     partitions = int(statements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = ["subject", "shard"]
+    key = ["subject", "dealt_property", "shard"]
+    spread = sharded.repartition(partitions, *key)
     titles, slugs, ids = (
-        sharded.where(F.col("property") == name).select(*key, F.col("value").alias(column)).repartition(partitions, *key)
+        spread.where(F.col("property") == name).select(*key, F.col("value").alias(column))
         for name, column in names.items()
     )
-    return titles.join(slugs, key).join(ids, key, "left").drop("shard")
+    combined = titles.join(slugs, key).join(ids, key, "left")
+    dealt_no_id = F.col("tmdb").isNull() & (F.col("dealt_property") == CATALOG_PROPERTY)
+    return combined.where(~dealt_no_id).select("subject", *names.values())

@@ -181,6 +181,4 @@ class ViewStudy(Study):
 
 def analysis_report(opened: Lake, findings: Lake, settings: Settings = DEFAULTS) -> ViewStudy:
     """Open the silver and gold tables of a lake or snapshot as views, and store the study's findings."""
-    study = ViewStudy(opened, findings, settings)
-    study.store(*FINDINGS)
-    return study
+    return ViewStudy(opened, findings, settings).store(*FINDINGS)

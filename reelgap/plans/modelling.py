@@ -20,8 +20,9 @@ def z_vectors(study: Study) -> DataFrame:
     return divergence.z_vectors(study[gold.normalized_ratings], study.settings.platform_names)
 
 
+@table(REPORTS)
 def platform_components(study: Study) -> DataFrame:
-    """Fit the principal components, store every title's scores as gold, and return the components."""
+    """The principal components. Fitting them also stores every title's scores as gold."""
     fitted = components.fit_components(study[z_vectors], study.settings.platform_names)
     study.lake.table(GOLD, COMPONENT_SCORES).replace(fitted.scores(study[z_vectors]))
     return fitted.summary(study.spark)
@@ -61,3 +62,14 @@ def predicted_signs(study: Study) -> DataFrame:
 @table(REPORTS)
 def classifier_quality(study: Study) -> DataFrame:
     return gap_models.classifier_quality(study.keep(predicted_signs))
+
+
+MODELS = (
+    platform_components,
+    title_clusters,
+    cluster_centres,
+    predicted_gaps,
+    regression_error,
+    predicted_signs,
+    classifier_quality,
+)

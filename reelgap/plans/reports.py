@@ -100,3 +100,17 @@ def coverage_matrix(study: Study) -> DataFrame:
 @table(REPORTS)
 def yearly_volume(study: Study) -> DataFrame:
     return drift.yearly_volume(study[gold.rating_drift])
+
+
+CRAWL_STATUS = (lookup_summary, pending_lookups)
+# A closer look at a finished lake than its stages take by themselves.
+DIAGNOSTICS = (
+    shared_slugs,
+    record_identity,
+    arbitration_verdicts,
+    rejected_certifications,
+    country_strata,
+    top_uncovered_titles,
+    coverage_matrix,
+    yearly_volume,
+)

@@ -54,6 +54,7 @@ DIVERGENCE = (
 BEFORE_CRAWL = {"ingest": INGEST, "bridge": BRIDGE}
 # The three groups of gold tables do not depend on each other, so a rebuild writes them together.
 AFTER_CRAWL = {"flatten": FLATTEN, "validate": VALIDATE, "facts": FACTS, "gold": COVERAGE + METADATA + DIVERGENCE}
+ALL = BEFORE_CRAWL | AFTER_CRAWL
 
 
 def landing_zone(lake: Lake) -> LandingZone:
@@ -72,7 +73,7 @@ def rebuild(lake: Lake, sources: RawSources | None = None, settings: Settings =
     """
     sources = sources or landing_zone(lake)
     crawled = sources.has_log()
-    for name, tables in (BEFORE_CRAWL | AFTER_CRAWL if crawled else BEFORE_CRAWL).items():
+    for name, tables in (ALL if crawled else BEFORE_CRAWL).items():
         Study(lake, sources, settings).store(*tables)
         log.info("Stage %s is done", name)
     if not crawled:

@@ -54,7 +54,7 @@ def rater_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components of the four platforms' z-scores; stores each title's scores on them."""
-    return modelling.platform_components(study_of(spark, data_dir))
+    return study_of(spark, data_dir)[modelling.platform_components]
 
 
 def cluster_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Folders on whichever file system Spark is set up for: local, HDFS or an object store."""
 
 import json
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -12,25 +14,30 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._new_path(self.path)
-        self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def sizes(self) -> dict[str, int]:
-        """Bytes per entry that Spark would read; empty if the folder does not exist."""
+    def names(self) -> list[str]:
+        """The entries that Spark would read, in order; none if the folder does not exist."""
         if not self._fs.exists(self._location):
-            return {}
-        entries = ((entry.getPath().getName(), entry.getLen()) for entry in self._fs.listStatus(self._location))
-        return {name: size for name, size in entries if not name.startswith(("_", "."))}
+            return []
+        # Joined inside the JVM, so that a long listing is one call and not several per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._location))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = [path.rpartition("/")[2] for path in listing.splitlines()]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def names(self) -> list[str]:
-        return sorted(self.sizes())
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._location).getLength()
+
+    def has_file_over(self, n_bytes: int) -> bool:
+        if self._fs.exists(self._location) and self.total_bytes() <= n_bytes:
+            return False
+        return self.spark.read.format("binaryFile").load(self.path).where(F.col("length") > n_bytes).count() > 0
 
     def read_json(self, name: str) -> dict:
-        stream = self._fs.open(self._new_path(self._location, name))
+        stream = self._fs.open((self / name)._location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -39,7 +46,7 @@ class Folder:
     def add_json(self, name: str, document: dict) -> None:
         """Add a file that appears whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
-        stream = self._fs.create(self._new_path(self._location, draft), False)
+        stream = self._fs.create((self / draft)._location, False)
         try:
             stream.write(json.dumps(document, indent=1).encode())
         finally:
@@ -48,8 +55,8 @@ class Folder:
 
     def promote(self, draft: str, name: str) -> None:
         """Give a finished draft its public name, which must still be free."""
-        target = self._new_path(self._location, name)
-        if self._fs.exists(target) or not self._fs.rename(self._new_path(self._location, draft), target):
+        target = (self / name)._location
+        if self._fs.exists(target) or not self._fs.rename((self / draft)._location, target):
             raise FileExistsError(f"Cannot add {self.path}/{name}: is another job writing here?")
 
     def temporary_child(self, prefix: str) -> "Folder":
@@ -58,3 +65,14 @@ class Folder:
         self._fs.mkdirs(child._location)
         self._fs.deleteOnExit(child._location)
         return child
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+    @cached_property
+    def _location(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

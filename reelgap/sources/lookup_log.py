@@ -13,15 +13,13 @@ from reelgap.sources.folders import Folder
 FETCH, SEARCH = "movie", "find"
 OK, NOT_FOUND = 200, 404
 
-FINISHED, UNFINISHED = ".jsonl", ".jsonl.part"
+FINISHED, UNFINISHED, ARCHIVE = ".jsonl", ".jsonl.part", ".parquet"
 BATCH_FILES = f"*{{{FINISHED},{UNFINISHED}}}"
 BATCH_SIZE = 1000
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
-
 
 def has_response_log(spark: SparkSession, folder: str) -> bool:
-    return any(name.endswith((FINISHED, UNFINISHED, ".parquet")) for name in Folder(spark, folder).names())
+    return any(name.endswith((FINISHED, UNFINISHED, ARCHIVE)) for name in Folder(spark, folder).names())
 
 
 def read_response_log(spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
@@ -30,17 +28,27 @@ def read_response_log(spark: SparkSession, folder: str, small_file_bytes: int =
     The folder holds finished and unfinished batches, Parquet archives of numbered lines, or both.
     Batches are normally small enough to be numbered one per task; if not, they are read in splits.
     """
-    sizes = Folder(spark, folder).sizes()
-    batch_sizes = [size for name, size in sizes.items() if name.endswith((FINISHED, UNFINISHED))]
-    archives = [f"{folder}/{name}" for name in sizes if name.endswith(".parquet")]
-    archived = spark.read.schema(schemas.NUMBERED_LINES).parquet(*archives)
-    if not batch_sizes:
+    log = Folder(spark, folder)
+    names = log.names()
+    archived = read_archived_log(spark, *[f"{folder}/{name}" for name in names if name.endswith(ARCHIVE)])
+    if not any(name.endswith((FINISHED, UNFINISHED)) for name in names):
         return archived
-    if max(batch_sizes) > small_file_bytes:
+    if log.has_file_over(small_file_bytes):
         return archived.unionByName(read_numbered_lines(spark, f"{folder}/{BATCH_FILES}"))
     return archived.unionByName(number_batches(spark.read.text(folder, wholetext=True, pathGlobFilter=BATCH_FILES)))
 
 
+def read_archived_log(spark: SparkSession, *paths: str) -> DataFrame:
+    """Numbered lines kept as Parquet.
+
+    Parsing a line costs far more than moving it, so an archive with fewer files than the cluster has
+    cores, which may be as few row groups, is spread out first.
+    """
+    lines = spark.read.schema(schemas.NUMBERED_LINES).parquet(*paths)
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "file_name", "line_no") if 0 < len(lines.inputFiles()) < cores else lines
+
+
 def number_batches(batches: DataFrame) -> DataFrame:
     """Split text files, each read as one row, into numbered lines. Works on a stream too."""
     lines = batches.select(source_file_name().alias("file_name"), F.posexplode(F.split("value", "\n")))
@@ -50,16 +58,21 @@ def number_batches(batches: DataFrame) -> DataFrame:
 def parse_records(lines: DataFrame, payload: str = schemas.IDENTITY_PAYLOAD) -> DataFrame:
     """One row per line that is a complete JSON object: its place, envelope, ``response`` and ``has_body``.
 
-    ``from_json`` alone would return the readable half of a torn line. Each line is therefore wrapped
-    in an object that ends with a marker, which the one parse reaches only if the line is whole.
+    ``from_json`` alone would accept the readable half of a torn line and ignore trailing text. So each
+    line is wrapped in an object, which leaves no room for either, and the few lines on which that one
+    parse stumbles go to the slower variant parser, which tells broken text from a mistyped field.
     """
+    record_type = f"struct<{schemas.ENVELOPE}, response struct<{payload}>>"
     wrapped = F.concat(F.lit('{"record":'), "raw_line", F.lit(',"whole":true}'))
-    schema = f"record struct<{schemas.ENVELOPE}, response struct<{payload}>>, whole boolean"
-    file_name = F.col("file_name")
-    # The generator keeps Catalyst from copying the parse into every later filter on its fields.
-    parsed = lines.where(file_name.endswith(FINISHED) | file_name.endswith(UNFINISHED)).select(
-        "file_name", "line_no", "raw_line", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))
-    )
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "troubled"}
+    first_parse = F.from_json(wrapped, f"record {record_type}, whole boolean, troubled string", options)
+    second_parse = F.try_variant_get(F.try_parse_json("troubled"), "$", f"struct<record {record_type}, whole boolean>")
+    outcome = F.when(F.col("troubled").isNull(), F.struct("record", "whole")).otherwise(second_parse)
+
+    # The generators keep Catalyst from copying a parse into every later filter on its fields.
+    line, file_name = ("file_name", "line_no", "raw_line"), F.col("file_name")
+    batches = lines.where(file_name.endswith(FINISHED) | file_name.endswith(UNFINISHED))
+    parsed = batches.select(*line, F.inline(F.array(first_parse))).select(*line, F.inline(F.array(outcome)))
     records = parsed.where(F.col("whole") & F.col("record").isNotNull())
     return records.select("file_name", "line_no", "record.*", _has_body().alias("has_body"))
 
@@ -90,7 +103,7 @@ def append_response_log(answers: DataFrame, folder: str, kind: str, batch_size:
     lines.write.option("maxRecordsPerFile", batch_size).text(f"{log.path}/{drafts}", compression="none")
 
     run = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ")
-    batches = sorted(name for name, size in (log / drafts).sizes().items() if size)
+    batches = [name for name in (log / drafts).names() if (log / drafts / name).total_bytes()]
     for number, name in enumerate(batches):
         log.promote(f"{drafts}/{name}", f"{kind}-{run}-{number:05d}{FINISHED}")
     return len(batches)

@@ -40,7 +40,7 @@ class ParquetSources:
         return self._scan("landing_lines", schemas.FEED_LINES).where(F.col("feed") == name)
 
     def log(self) -> DataFrame:
-        return self._scan(LOOKUP_LOG, schemas.NUMBERED_LINES)
+        return lookup_log.read_archived_log(self.spark, f"{self.folder}/{LOOKUP_LOG}.parquet")
 
     def has_log(self) -> bool:
         return f"{LOOKUP_LOG}.parquet" in Folder(self.spark, self.folder).names()

@@ -29,7 +29,7 @@ ENVELOPE = """
 _NAMED = "array<struct<name string>>"
 
 # The part of an answer that says which film it is about, or which ids a search found.
-IDENTITY_PAYLOAD = "id bigint, external_ids struct<imdb_id string>, movie_results array<struct<id bigint>>"
+IDENTITY_PAYLOAD = "id bigint, external_ids struct<imdb_id string>, movie_results array<struct<id variant>>"
 
 MOVIE_PAYLOAD = f"""
     {IDENTITY_PAYLOAD}, title string, original_title string, release_date string,
