@@ -21,7 +21,9 @@ _PLAIN_LETTERS = {
 def name_key(name: ColumnOrName) -> Column:
     """A name's letters and digits, without case, accents or a leading or trailing article."""
     article = "|".join(ARTICLES)
-    plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    unaccented = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    # Translating is slow, and most names are ASCII.
+    plain = F.when(F.octet_length(name) == F.length(name), F.lower(name)).otherwise(unaccented)
     ignored = rf"(?U)^\W*(?:{article})[\s'’]+(?=\w)|,\s*(?:{article})\W*\z|[^\p{{L}}\p{{N}}]"
     return F.regexp_replace(F.replace(plain, F.lit("&"), F.lit("and")), ignored, "")
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.operators.reshape import guard_small_cells
+from reelgap.operators.skew import spread
 from reelgap.settings import DEFAULTS
 
 RESAMPLES = 2000
@@ -38,11 +39,10 @@ def bootstrap_gap_intervals(
     """Per group, the mean ``gap_z`` and the 2.5th and 97.5th percentiles of that mean over the resamples."""
     rows = gaps.where(F.col("gap_z").isNotNull()).select(*by, "gap_z", F.xxhash64(F.lit(seed), "title_id").alias("row"))
 
-    # Rows are cheap to move and costly to resample, so they are spread out first. The resampled
-    # rows are summed within each task and never reach a shuffle.
-    spread = rows.repartition(gaps.sparkSession.sparkContext.defaultParallelism, "row")
-    draws = spread.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-    weighted = draws.withColumn("bits", F.xxhash64("row", "resample")).withColumn("weight", poisson_weight(F.col("bits")))
+    # The resampled rows are summed within each task and never reach a shuffle.
+    draws = spread(rows, "row").withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    hashed = draws.withColumn("bits", F.xxhash64("row", "resample"))
+    weighted = hashed.withColumn("weight", poisson_weight(F.col("bits")))
     means = weighted.groupBy(*by, "resample").agg(
         F.try_divide(F.sum(F.col("weight") * F.col("gap_z")), F.sum("weight")).alias("mean")
     )

@@ -3,14 +3,17 @@
 The model is ``rating = mean + user effect + film effect`` with a ridge penalty on both effects.
 Given the film effects, each user's has a closed form, which leaves one linear system in the film
 effects alone. It is solved by preconditioned conjugate gradients, one pass over the ratings per step.
-All vectors stay in tables, so nothing limits the number of users or films.
+All vectors stay in tables; only their dot products leave the cluster.
 """
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.numeric import exact_mean
 from reelgap.operators.facts import rating_totals
+from reelgap.operators.skew import HotKeys
 from reelgap.session import side_by_side
 from reelgap.sources.scratch import materialize
 
@@ -22,20 +25,13 @@ MAX_STEPS = 500
 def rater_adjusted_ratings(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
     """Per film, its plain mean and ``adjusted_rating``, which is within ``tolerance`` of the exact solution."""
     rated = ratings.dropna(subset=["user_name", "rating"])
-
-    def numbered(key: tuple[str, str]) -> DataFrame:
-        name, number = key
-        totals = rating_totals(rated, name).withColumn("weight", F.col("n_ratings") + penalty)
-        return materialize(totals.withColumn(number, F.monotonically_increasing_id()), number)
-
-    users, films = side_by_side(ratings.sparkSession, numbered, [("user_name", "user"), ("film_id", "film")])
+    sides = [("user_name", "user"), ("film_id", "film")]
+    (users, user), (films, film) = side_by_side(ratings.sparkSession, lambda side: _numbered(rated, *side), sides)
+    users, films = (side.withColumn("weight", F.col("n_ratings") + penalty) for side in (users, films))
     mean = films.agg(exact_mean(F.sum("rating_tenths"), F.sum("n_ratings"))).first()[0] or 0.0
 
-    # The table that every step reads: just two integers and a count per user and film.
-    pairs = rated.join(users, "user_name").join(films, "film_id").groupBy("user", "film").count()
-    pairs = materialize(pairs, "pairs")
-
-    effects = _solve(_system(pairs, users, films, mean, penalty), pairs, users, tolerance)
+    graph = _RatingGraph(rated.select(user, film))
+    effects = _solve(_system(graph, users, films, mean, penalty), graph, users, tolerance)
     return films.join(effects.select("film", "effect"), "film").select(
         "film_id",
         "n_ratings",
@@ -44,30 +40,50 @@ def rater_adjusted_ratings(ratings: DataFrame, penalty: float = PENALTY, toleran
     )
 
 
-def _system(pairs: DataFrame, users: DataFrame, films: DataFrame, mean: float, penalty: float) -> DataFrame:
+def _numbered(ratings: DataFrame, key: str, name: str) -> tuple[DataFrame, Column]:
+    """Totals per key with a distinct integer for each, and the expression that computes that integer.
+
+    A hash numbers the raw ratings without a join. Should two keys ever collide, the next seed is tried.
+    """
+    totals = materialize(rating_totals(ratings, key), name)
+    for seed in itertools.count():
+        number = F.xxhash64(F.lit(seed), key).alias(name)
+        if totals.groupBy(number).count().where(F.col("count") > 1).isEmpty():
+            return totals.select("*", number), number
+
+
+class _RatingGraph:
+    """Who rated what how often: the one large table, which every step reads, cut down to three integers."""
+
+    def __init__(self, ratings: DataFrame):
+        self._pairs = materialize(ratings.groupBy("user", "film").count(), "pairs")
+        self._hot = {side: HotKeys(self._pairs, side) for side in ("user", "film")}
+
+    def carry(self, values: DataFrame, source: str, target: str) -> DataFrame:
+        """Sum each value column of one side over the ratings of every member of the other side."""
+        sums = [F.sum(F.col("count") * F.col(name)).alias(name) for name in values.columns if name != source]
+        return self._hot[source].join(self._pairs, values).groupBy(target).agg(*sums)
+
+
+def _system(graph: _RatingGraph, users: DataFrame, films: DataFrame, mean: float, penalty: float) -> DataFrame:
     """Per film: the system's right-hand side as the first ``residual``, and its row sum as ``margin``."""
-    excess = F.col("rating_tenths") / 10 - F.col("n_ratings") * mean
-    weight, count = F.col("weight"), F.col("count")
+    excess, weight = F.col("rating_tenths") / 10 - F.col("n_ratings") * mean, F.col("weight")
     raters = users.select("user", (excess / weight).alias("generosity"), (penalty / weight).alias("shrinkage"))
-    per_film = pairs.join(raters, "user").groupBy("film")
-    audience = per_film.agg(*[F.sum(count * F.col(name)).alias(name) for name in ("generosity", "shrinkage")])
-    return films.join(audience, "film").select(
-        "film", "weight", (excess - F.col("generosity")).alias("residual"), (F.col("shrinkage") + penalty).alias("margin")
-    )
+    residual, margin = excess - F.col("generosity"), F.col("shrinkage") + penalty
+    audiences = films.join(graph.carry(raters, "user", "film"), "film")
+    return audiences.select("film", "weight", residual.alias("residual"), margin.alias("margin"))
 
 
-def _with_product(state: DataFrame, pairs: DataFrame, users: DataFrame) -> DataFrame:
+def _with_product(state: DataFrame, graph: _RatingGraph, users: DataFrame) -> DataFrame:
     """Add ``product``, the system's matrix times ``direction``: out to the users and back to the films."""
-    count = F.col("count")
-    outward = pairs.join(state.select("film", "direction"), "film")
-    received = outward.groupBy("user").agg(F.sum(count * F.col("direction")).alias("total"))
-    responses = received.join(users, "user").select("user", (F.col("total") / F.col("weight")).alias("response"))
-    echoes = pairs.join(responses, "user").groupBy("film").agg(F.sum(count * F.col("response")).alias("echo"))
+    received = graph.carry(state.select("film", "direction"), "film", "user").join(users, "user")
+    # Written out so that Spark knows its size, and spares the ratings a shuffle whenever it is small.
+    responses = materialize(received.select("user", (F.col("direction") / F.col("weight")).alias("echo")), "responses")
     product = F.col("weight") * F.col("direction") - F.col("echo")
-    return state.join(echoes, "film").withColumn("product", product).drop("echo")
+    return state.join(graph.carry(responses, "user", "film"), "film").withColumn("product", product).drop("echo")
 
 
-def _solve(system: DataFrame, pairs: DataFrame, users: DataFrame, tolerance: float) -> DataFrame:
+def _solve(system: DataFrame, graph: _RatingGraph, users: DataFrame, tolerance: float) -> DataFrame:
     """Iterate until every film's ``effect`` is provably within the tolerance.
 
     The matrix is diagonally dominant with no positive entry off the diagonal, so no effect can be
@@ -82,7 +98,7 @@ def _solve(system: DataFrame, pairs: DataFrame, users: DataFrame, tolerance: flo
         if worst_error is None or worst_error <= tolerance:
             return state
         turned = state.withColumn("direction", descent + direction * (norm / previous_norm))
-        state = materialize(_with_product(turned, pairs, users), "effects")
+        state = materialize(_with_product(turned, graph, users), "effects")
         step = norm / state.agg(F.sum(direction * product)).first()[0]
         state = state.withColumns({"effect": F.col("effect") + direction * step, "residual": residual - product * step})
         previous_norm = norm

@@ -20,19 +20,20 @@ def top_regions(aliases: DataFrame, movies: DataFrame, k: int = 25) -> DataFrame
 
 def alias_origin_proxy(aliases: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie with aliases, the regions where it keeps its original title; a single one suggests its origin."""
-    compared = aliases.join(movies.select("title_id", F.lower("original_title").alias("original")), "title_id")
-    regions = compared.groupBy("title_id", "region_code").agg(
-        any_true(F.lower("title") == F.col("original")).alias("keeps_title"),
-        any_true(F.col("is_original") == 1).alias("has_original"),
-    )
     region = F.col("region_code")
-    titles = regions.groupBy("title_id").agg(
+    regions = aliases.groupBy("title_id", "region_code").agg(any_true(F.col("is_original") == 1).alias("has_original"))
+    reach = regions.groupBy("title_id").agg(
         F.count(region).alias("n_regions"),
         any_true(region == US).alias("has_us"),
         F.max("has_original").alias("has_original"),
-        F.sort_array(F.collect_list(F.when(F.col("keeps_title"), region))).alias("matching"),
     )
-    n_matching = F.array_size("matching").cast("bigint")
+    # Joined on the name as well as the id, so that a title with very many aliases is no hot key.
+    names = aliases.where(region.isNotNull()).select("title_id", F.lower("title").alias("name"), region).distinct()
+    kept = names.join(movies.select("title_id", F.lower("original_title").alias("name")), ["title_id", "name"])
+    matching = kept.groupBy("title_id").agg(F.sort_array(F.collect_list(region)).alias("matching"))
+
+    titles = reach.join(movies, "title_id", "left_semi").join(matching, "title_id", "left")
+    n_matching = F.coalesce(F.array_size("matching"), F.lit(0)).cast("bigint")
     proxy = F.when(n_matching == 1, F.get("matching", 0)).when(n_matching > 1, F.concat(F.lit("ambiguous: "), n_matching))
     labels = {"n_matching": n_matching, "matching_regions": join_values("matching", ","), "origin_proxy": proxy}
     return titles.withColumns(labels).drop("matching")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.ids import format_title_id, is_title_id
 from reelgap.operators.ranking import first_per_key
+from reelgap.operators.skew import HotKeys, balanced_join
 
 # Which of the two id sources proposed a title's catalogue id.
 BOTH, CONFLICT, PRIMARY, SECONDARY, NONE = "both", "conflict", "primary", "secondary", "none"
@@ -33,31 +34,27 @@ def clean_bridge_pairs(export: DataFrame) -> DataFrame:
     pairs = usable.groupBy("title_id", F.lower("slug").alias("slug")).agg(
         F.min("tmdb_id").alias("tmdb_id"), F.count_distinct("tmdb_id").alias("n_tmdb")
     )
-
-    # Counted by aggregation, since a window would gather a much-shared key in one task.
-    def repeated(key: str, flag: str) -> DataFrame:
-        return pairs.groupBy(key).agg((F.count("*") > 1).alias(flag)).where(flag)
-
-    flagged = pairs.join(repeated("title_id", "slug_ambiguous"), "title_id", "left")
-    flagged = flagged.join(repeated("slug", "slug_shared"), "slug", "left")
+    flagged = pairs
+    for key, flag in zip(("title_id", "slug"), AMBIGUITY_FLAGS):
+        # Counted by aggregation, since a window would gather a much-shared key in one task.
+        repeated = pairs.groupBy(key).agg((F.count("*") > 1).alias(flag)).where(flag)
+        flagged = HotKeys(pairs, key).join(flagged, repeated, "left")
     return flagged.select(*pairs.columns, *AMBIGUITY_FLAGS).fillna(False, AMBIGUITY_FLAGS)
 
 
 def best_slug(pairs: DataFrame, frame: DataFrame, films: DataFrame, slug_totals: DataFrame) -> DataFrame:
     """One slug per frame title, with its rating totals: in the dump first, then most rated, then smallest."""
     dumped = films.select(F.col("film_id").alias("slug"), F.lit(True).alias("in_dump"))
-    candidates = (
-        pairs.join(frame, "title_id", "left_semi")
-        .join(dumped, "slug", "left")
-        .join(slug_totals, "slug", "left")
-        .fillna({"in_dump": False, "n_ratings": 0})
-    )
+    offers = balanced_join(pairs, frame.select("title_id"), "title_id", "left_semi")
+    by_slug = HotKeys(pairs, "slug")
+    described = by_slug.join(by_slug.join(offers, dumped, "left"), slug_totals, "left")
+    candidates = described.fillna({"in_dump": False, "n_ratings": 0})
     return first_per_key(candidates, ["title_id"], [F.desc("in_dump"), F.desc("n_ratings"), F.asc("slug")])
 
 
 def with_slug_users(slugs: DataFrame) -> DataFrame:
     """Add ``n_frame_titles``, the number of titles that chose the same slug and so share its ratings."""
-    return slugs.join(slugs.groupBy("slug").agg(F.count("*").alias("n_frame_titles")), "slug")
+    return balanced_join(slugs, slugs.groupBy("slug").agg(F.count("*").alias("n_frame_titles")), "slug")
 
 
 def shared_slugs(slugs: DataFrame, frame: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.ids import is_title_id
 from reelgap.operators.bridge import linked_titles
-from reelgap.operators.reshape import stack
+from reelgap.operators.skew import balanced_join
 from reelgap.sources.scratch import materialize
 
-NODE_COUNTS = {"n_titles": "title", "n_slugs": "slug", "n_catalog_ids": "catalog_id"}
+ID_KINDS = ["slug", "catalog_id"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,14 +31,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
-    onward = edges.join(_lowest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
+    onward = balanced_join(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
     return onward.select("high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its lowest neighbour, and hang its other lower neighbours on that one."""
     spare = F.col("low") != F.col("lowest")
-    rehung = edges.join(_lowest_neighbours(edges), "high").select(
+    rehung = balanced_join(edges, _lowest_neighbours(edges), "high").select(
         F.when(spare, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | spare).alias("moved"),
@@ -55,16 +55,18 @@ def identity_clusters(export: DataFrame, links: DataFrame) -> DataFrame:
     exported = export.where(is_title_id("title_id")).select("title_id", F.lower("slug").alias("slug"), "tmdb_id")
     linked = linked_titles(links).where(F.col("title_id").isNotNull()).drop("movie_id")
     ids = exported.unionByName(linked, allowMissingColumns=True).withColumn("catalog_id", F.col("tmdb_id").cast("string"))
-    mentions = materialize(ids.unpivot("title_id", ["slug", "catalog_id"], "kind", "key").distinct(), "mentions")
+    mentions = materialize(ids.unpivot("title_id", ID_KINDS, "kind", "key").distinct(), "mentions")
 
-    keys = mentions.where(F.col("key").isNotNull()).groupBy("kind", "key")
-    holders = keys.agg(F.min("title_id").alias("low"), F.count("*").alias("n_holders"))
-    shared = mentions.withColumnRenamed("title_id", "high").join(holders.where(F.col("n_holders") > 1), ["kind", "key"])
+    held = mentions.where(F.col("key").isNotNull()).withColumnRenamed("title_id", "high")
+    holders = held.groupBy("kind", "key").agg(F.min("high").alias("low"), F.count("*").alias("n_holders"))
+    shared = balanced_join(held, holders.where(F.col("n_holders") > 1), ["kind", "key"])
     roots = connected_components(shared.where(F.col("high") > F.col("low"))).withColumnRenamed("node", "title_id")
 
-    titles = mentions.select("title_id", F.lit("title").alias("kind")).distinct()
-    nodes = stack([titles, holders.select(F.col("low").alias("title_id"), "kind")])
-    placed = nodes.join(roots, "title_id", "left").withColumn("cluster_id", F.coalesce("root", "title_id"))
-    counts = [F.count_if(F.col("kind") == kind).alias(name) for name, kind in NODE_COUNTS.items()]
-    members = placed.where(F.col("kind") == "title").join(placed.groupBy("cluster_id").agg(*counts), "cluster_id")
-    return members.select("title_id", "cluster_id", *NODE_COUNTS)
+    folded = holders.select(F.col("low").alias("title_id"), "kind")
+    nodes = mentions.select("title_id").unionByName(folded, allowMissingColumns=True)
+    titles = nodes.groupBy("title_id").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in ID_KINDS])
+    placed = titles.join(roots, "title_id", "left").withColumn("cluster_id", F.coalesce("root", "title_id"))
+    sizes = placed.groupBy("cluster_id").agg(
+        F.count("*").alias("n_titles"), *[F.sum(kind).alias(f"n_{kind}s") for kind in ID_KINDS]
+    )
+    return balanced_join(placed, sizes, "cluster_id").select("title_id", *sizes.columns)

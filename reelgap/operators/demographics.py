@@ -11,6 +11,7 @@ from reelgap.functions.numeric import exact_mean, round_half_away, rounded_mean,
 from reelgap.functions.text import genre_entries
 from reelgap.operators.facts import WINDOW, merge_totals, rating_totals
 from reelgap.operators.reshape import complete_groups, with_share
+from reelgap.operators.skew import HotKeys, balanced_join
 from reelgap.settings import DEFAULTS, PANEL, Platform
 
 DEMOGRAPHIC_KEY = ("title_id", "age_code", "user_gender")
@@ -18,12 +19,12 @@ DEMOGRAPHIC_COLUMNS = (*DEMOGRAPHIC_KEY, "age_band", "n_ratings", "mean_rating",
 
 
 def _with_raters(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    return ratings.join(users.select("user_id", "age_code", F.col("gender").alias("user_gender")), "user_id")
+    return balanced_join(ratings, users.select("user_id", "age_code", F.col("gender").alias("user_gender")), "user_id")
 
 
 def panel_ratings(ratings: DataFrame, users: DataFrame, movie_titles: DataFrame) -> DataFrame:
     """The raw ratings of frame titles by known panel members, with the rater's age code and gender."""
-    return _with_raters(ratings, users).join(movie_titles, "movie_id")
+    return HotKeys(ratings, "movie_id").join(_with_raters(ratings, users), movie_titles)
 
 
 def demographic_fact(ratings: DataFrame, users: DataFrame, movie_titles: DataFrame, panel: Platform = PANEL) -> DataFrame:
@@ -46,7 +47,7 @@ def _title_means(fact: DataFrame) -> DataFrame:
 
 def center_ratings(panel: DataFrame, fact: DataFrame) -> DataFrame:
     """Each panel rating beside its title's mean over all raters, for analyses that need single ratings."""
-    rated = panel.join(_title_means(fact), "title_id")
+    rated = balanced_join(panel, _title_means(fact), "title_id")
     deviation = (F.col("rating") - F.col("title_mean")).alias("deviation")
     return rated.select("title_id", "user_id", "age_code", "user_gender", "rating", "title_mean", deviation)
 

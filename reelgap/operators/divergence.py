@@ -18,10 +18,14 @@ def reliable_ratings(fact: DataFrame, min_ratings: int = DEFAULTS.min_ratings) -
     return usable.select("title_id", "platform", "rating", "n_votes")
 
 
+def standardize_ratings(fact: DataFrame, min_ratings: int = DEFAULTS.min_ratings) -> DataFrame:
+    """Each reliable rating's z-score within its own platform."""
+    return with_z_scores(reliable_ratings(fact, min_ratings), ["platform"], {"rating": "z"})
+
+
 def normalize_ratings(fact: DataFrame, min_ratings: int = DEFAULTS.min_ratings) -> DataFrame:
     """Each reliable rating's z-score and percent rank within its own platform."""
-    scored = with_z_scores(reliable_ratings(fact, min_ratings), ["platform"], {"rating": "z"})
-    return with_ranks(scored, ["platform"], {"rating": "pct"})
+    return with_ranks(standardize_ratings(fact, min_ratings), ["platform"], {"rating": "pct"})
 
 
 def average_rank_pct(ratings: DataFrame) -> DataFrame:

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.names import name_key, without_character
 from reelgap.operators.reshape import stack, stack_labelled
+from reelgap.operators.skew import balanced_join, spread
 from reelgap.session import side_by_side
 from reelgap.sources.scratch import materialize
 
 # Kinds of name, from the most to the least trusted.
 NAME_KINDS = ("primary_title", "original_title", "alias")
 
+WANTED, BLOCK = ["key", "entry_year"], ["block", "year"]
+
+# Stands in for a missing year, and lies far from any real one.
 UNKNOWN_YEAR = -(2**40)
 MAX_YEAR_SHIFT = 1
 # In shorter names a single character is too much of the name to be a typo.
@@ -52,49 +56,62 @@ def link_titles(entries: DataFrame, names: DataFrame, max_year_shift: int = MAX_
     """
     year = F.coalesce(F.col("year").cast("bigint"), F.lit(UNKNOWN_YEAR))
     keyed = entries.withColumns({"key": name_key("name"), "entry_year": year})
-    keyed, names = side_by_side(entries.sparkSession, materialize, [keyed, names])
-    wanted = keyed.where(F.col("key") != "").select("key", "entry_year").distinct()
+    keyed, index = side_by_side(entries.sparkSession, materialize, [keyed, _name_index(names)])
+    wanted = keyed.where(F.col("key") != "").select(*WANTED).distinct()
+    undated = F.col("entry_year") == UNKNOWN_YEAR
+
+    any_year = index.join(wanted.where(undated), "key", "left_semi").withColumn("year", F.lit(UNKNOWN_YEAR))
+    probes = _in_nearby_years(_whole_key(wanted), max_year_shift)
+    exact = materialize(_best_titles(probes, _whole_key(stack([index, any_year]))), "links")
 
-    dated = names.withColumn("year", F.col("start_year").cast("bigint"))
-    any_year = names.withColumn("year", F.lit(UNKNOWN_YEAR))
-    exact = materialize(_best_titles(_whole_key(wanted), _whole_key(stack([dated, any_year])), max_year_shift), "links")
-    unmatched = wanted.where(F.col("entry_year") != UNKNOWN_YEAR).join(exact, ["key", "entry_year"], "left_anti")
-    close = _best_titles(_near_keys(unmatched), _near_keys(dated), max_year_shift)
+    # Few entries are left by now, so most variants of the titles' names are dropped as soon as they are made.
+    unmatched = spread(wanted.where(~undated).join(exact, WANTED, "left_anti"), "key")
+    probes = materialize(_in_nearby_years(_near_keys(unmatched), max_year_shift), "probes")
+    close = _best_titles(probes, _near_keys(index).join(probes, BLOCK, "left_semi"))
 
     matches = stack_labelled("match_method", {"name": exact, "spelling": close})
-    method = F.when(F.col("year").isNull() & F.col("best").isNotNull(), "name_only").otherwise(F.col("match_method"))
-    return keyed.join(matches, ["key", "entry_year"], "left").select(
+    method = F.when(undated & F.col("best").isNotNull(), "name_only").otherwise(F.col("match_method"))
+    return balanced_join(keyed, matches, WANTED, "left").select(
         *entries.columns,
         "best.title_id",
         method.alias("match_method"),
         F.get(F.lit(list(NAME_KINDS)), F.col("best.kind")).alias("matched_on"),
         (F.col("year") - F.col("best.start_year")).alias("year_shift"),
-        "ambiguous",
+        (F.col("lowest_id") != F.col("highest_id")).alias("ambiguous"),
+    )
+
+
+def _winners(candidates: DataFrame, by: list[str], merit: Column | str = "best") -> DataFrame:
+    """Per group the best candidate, and the range of title ids, which tells whether there was another."""
+    return candidates.groupBy(*by).agg(
+        F.min(merit).alias("best"), F.min("lowest_id").alias("lowest_id"), F.max("highest_id").alias("highest_id")
     )
 
 
+def _name_index(names: DataFrame) -> DataFrame:
+    title, year = F.col("title_id"), F.col("start_year")
+    merit = F.struct("kind", (-F.col("num_votes")).alias("obscurity"), title, year)
+    columns = {"year": year.cast("bigint"), "best": merit, "lowest_id": title, "highest_id": title}
+    return _winners(names.withColumns(columns), ["key", "year"])
+
+
 def _whole_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("block", F.col("key"))
 
 
 def _near_keys(rows: DataFrame) -> DataFrame:
-    """One row for the key and one for each way of dropping a character. Digits must agree: they tell sequels apart."""
+    """One row for the key and one per way of dropping a character. Digits must agree: they tell sequels apart."""
     length = F.length("key")
     long_names = rows.where(length >= MIN_TYPO_LENGTH).withColumn("digits", F.regexp_replace("key", r"\P{N}+", ""))
     variants = long_names.withColumn("dropped", F.explode(F.sequence(F.lit(0), length)))
     return variants.withColumn("block", F.concat_ws("|", without_character("key", "dropped"), "digits"))
 
 
-def _best_titles(wanted: DataFrame, names: DataFrame, max_year_shift: int) -> DataFrame:
-    """Per wanted key and year, the best title that shares a ``block`` with it within the allowed years."""
-
-    def winner(rank: Column, lowest: str, highest: str) -> list[Column]:
-        return [F.min(rank).alias("best"), F.min(lowest).alias("lowest_id"), F.max(highest).alias("highest_id")]
+def _in_nearby_years(wanted: DataFrame, max_shift: int) -> DataFrame:
+    shifted = wanted.withColumn("shift", F.explode(F.sequence(F.lit(-max_shift), F.lit(max_shift))))
+    return shifted.select(*WANTED, "block", (F.col("entry_year") + F.col("shift")).alias("year"), "shift")
 
-    merit = F.struct("kind", (-F.col("num_votes")).alias("obscurity"), "title_id", "start_year")
-    index = names.groupBy("block", "year").agg(*winner(merit, "title_id", "title_id"))
 
-    shifts = wanted.withColumn("shift", F.explode(F.sequence(F.lit(-max_year_shift), F.lit(max_year_shift))))
-    hits = shifts.withColumn("year", F.col("entry_year") + F.col("shift")).join(index, ["block", "year"])
-    best = hits.groupBy("key", "entry_year").agg(*winner(F.struct(F.abs("shift"), "best.*"), "lowest_id", "highest_id"))
-    return best.select("key", "entry_year", "best", (F.col("lowest_id") != F.col("highest_id")).alias("ambiguous"))
+def _best_titles(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Per wanted key and year, the best title in any of the blocks that it probes."""
+    return _winners(probes.join(_winners(index, BLOCK), BLOCK), WANTED, F.struct(F.abs("shift"), "best.*"))

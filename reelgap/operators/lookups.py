@@ -10,6 +10,7 @@ from reelgap.functions.text import join_values
 from reelgap.operators.bridge import CONFLICT
 from reelgap.operators.ranking import first_per_key
 from reelgap.operators.reshape import join_null_safe, named, stack
+from reelgap.operators.skew import balanced_join
 from reelgap.sources import schemas
 from reelgap.sources.lookup_log import FETCH, NOT_FOUND, OK, SEARCH, log_position, parse_records
 
@@ -106,7 +107,7 @@ def search_hits(states: DataFrame) -> DataFrame:
 
 def proposed_ids(bridge: DataFrame, export: DataFrame) -> DataFrame:
     """Each title's current id and, where the sources conflict, every id that the export offers for it."""
-    disputed = export.join(bridge.where(F.col("match_method") == CONFLICT), "title_id", "left_semi")
+    disputed = balanced_join(export, bridge.where(F.col("match_method") == CONFLICT), "title_id", "left_semi")
     return stack(rows.select(*RECORD_KEY) for rows in (bridge, disputed)).where(F.col("tmdb_id").isNotNull())
 
 

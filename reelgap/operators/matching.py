@@ -8,6 +8,7 @@ from reelgap.functions.dates import decade_of
 from reelgap.operators.bridge import linked_titles
 from reelgap.operators.calibration import FIRST_PLAUSIBLE_YEAR, WELL_VOTED
 from reelgap.operators.reshape import by_grain, condition_counts, with_percentages
+from reelgap.operators.skew import balanced_join
 
 VOLUME_LEVELS = (30, 100, 1000)
 EDITION_STATUSES = SAME, DIFFERENT, MISSING = "same", "different", "missing"
@@ -24,7 +25,8 @@ def match_title_year(titles: DataFrame, volumes: DataFrame, title: str = "title"
         F.count("*").alias("n_candidates"), best["film_id"].alias("proposed_slug"), F.max("n_ratings").alias("n_ratings")
     )
     keyed = titles.withColumns({"match_name": F.lower(title), "match_year": F.col(year)})
-    return keyed.join(candidates, ["match_name", "match_year"], "left").fillna(0, ["n_candidates", "n_ratings"])
+    matched = balanced_join(keyed, candidates, ["match_name", "match_year"], "left")
+    return matched.fillna(0, ["n_candidates", "n_ratings"])
 
 
 def title_year_overlap(movies: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str = "movie_id", colu
 def chained_coverage(items: DataFrame, links: DataFrame, movies: DataFrame) -> DataFrame:
     """Follow each movie id to its title id and on to ``movies``, keeping the ids that get lost on the way."""
     linked = items.join(linked_titles(links), "movie_id", "left")
-    reached = linked.join(movies.select("title_id", F.lit(True).alias("reaches_movie")), "title_id", "left")
+    reached = balanced_join(linked, movies.select("title_id", F.lit(True).alias("reaches_movie")), "title_id", "left")
     return reached.select(*items.columns, "title_id", "reaches_movie").fillna(False, ["reaches_movie"])
 
 

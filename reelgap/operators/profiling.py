@@ -12,6 +12,7 @@ from reelgap.functions.dates import utc_year
 from reelgap.functions.numeric import rounded_mean, sum_or_zero, total_tenths
 from reelgap.operators.bridge import linked_titles
 from reelgap.operators.reshape import share_of_total, stack_labelled
+from reelgap.operators.skew import balanced_join
 
 MISSING = "(missing)"
 
@@ -128,7 +129,7 @@ def revenue_profile(entries: DataFrame) -> DataFrame:
 
 def reverse_coverage(links: DataFrame, basics: DataFrame) -> DataFrame:
     """Every crosswalk row with the ``title_type`` that it reaches, null for a dangling link."""
-    return linked_titles(links).join(basics.select("title_id", "title_type"), "title_id", "left")
+    return balanced_join(linked_titles(links), basics.select("title_id", "title_type"), "title_id", "left")
 
 
 def value_distributions(basics: DataFrame, links: DataFrame, stars: DataFrame, timed: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgap.operators.skew import HotKeys
+
 # Ranges are about 0.02% wide, so a rating scale spans some 10,000 of them and all vote counts 90,000.
 RANGES_PER_LOG_UNIT = 4096
 
@@ -55,11 +57,10 @@ def average_rank() -> Column:
 
 def with_ranks(rows: DataFrame, by: Sequence[str], names: Mapping[str, str], rule: Column | None = None) -> DataFrame:
     """Add each value column's rank within its group under the mapped name; by default the percent rank."""
-    ranked = rows
+    ranked, rank = rows, percent_rank() if rule is None else rule
     for value, name in names.items():
-        rank = percent_rank() if rule is None else rule
-        # A left join on unique keys, which Catalyst drops when the rank turns out to be unused.
-        ranked = ranked.join(value_positions(rows, by, value).select(*by, value, rank.alias(name)), [*by, value], "left")
+        ranks = value_positions(rows, by, value).select(*by, value, rank.alias(name))
+        ranked = HotKeys(rows, [*by, value]).join(ranked, ranks, "left")
     return ranked.select(*rows.columns, *names.values())
 
 

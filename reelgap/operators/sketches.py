@@ -49,13 +49,15 @@ def approx_volume_quantiles(volumes: DataFrame, percentiles: Sequence[int] = PER
 def rater_sketches(ratings: DataFrame, rater: str, film: str, film_titles: DataFrame) -> DataFrame:
     """Per decade and quartile: the exact number of ratings and a sketch of who gave them.
 
-    ``film_titles`` has one row per title, with its ``film`` key, ``decade`` and ``quartile``. Titles
-    that share a key are merged per cell first, so no rating is repeated for each of them.
+    ``film_titles`` has one row per title, with its ``film`` key, ``decade`` and ``quartile``. Ratings
+    are sketched per film before any join, so the most rated film is shuffled as one sketch per task.
     """
+    hashed = F.when(F.col(rater).isNotNull(), F.xxhash64(rater))
+    films = ratings.groupBy(film).agg(F.count("*").alias("n"), F.hll_sketch_agg(hashed, LOG_REGISTERS).alias("raters"))
     cells = film_titles.groupBy(film, "decade", "quartile").agg(F.count("*").alias("n_titles"))
-    hashed = ratings.select(film, F.when(F.col(rater).isNotNull(), F.xxhash64(rater)).alias("rater"))
-    grouped = hashed.join(cells, film).groupBy("decade", "quartile")
-    return grouped.agg(F.sum("n_titles").alias("n_ratings"), F.hll_sketch_agg("rater", LOG_REGISTERS).alias("raters"))
+    grouped = films.join(cells, film).groupBy("decade", "quartile")
+    n_ratings = F.sum(F.col("n") * F.col("n_titles"))
+    return grouped.agg(n_ratings.alias("n_ratings"), F.hll_union_agg("raters").alias("raters"))
 
 
 def approx_distinct_raters(sketches: DataFrame) -> DataFrame:

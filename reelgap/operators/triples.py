@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgap.operators.skew import balanced_join, spread
+
 # The graph's properties for a title id, a slug and a catalogue id.
 TITLE_PROPERTY, SLUG_PROPERTY, CATALOG_PROPERTY = "P345", "P6127", "P4947"
 
@@ -30,14 +32,12 @@ def bridge_from_triples(statements: DataFrame, rows_per_shard: int = ROWS_PER_SH
     own_shard = F.array(F.pmod(F.xxhash64("value"), "n_shards"))
     every_shard = F.sequence(F.lit(0), F.col("n_shards") - 1)
     shards = F.when(F.col("property") == F.col("dealt_property"), own_shard).otherwise(every_shard)
-    sharded = facts.join(subjects.where(F.col("n_shards") > 0), "subject").withColumn("shard", F.explode(shards))
+    sized = balanced_join(facts, subjects.where(F.col("n_shards") > 0), "subject")
 
-    # A fixed partition count, or adaptive execution would merge shards that are small only on the way in.
-    partitions = int(statements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = ["subject", "dealt_property", "shard"]
-    spread = sharded.repartition(partitions, *key)
+    sharded = spread(sized.withColumn("shard", F.explode(shards)), *key)
     titles, slugs, ids = (
-        spread.where(F.col("property") == name).select(*key, F.col("value").alias(column))
+        sharded.where(F.col("property") == name).select(*key, F.col("value").alias(column))
         for name, column in names.items()
     )
     combined = titles.join(slugs, key).join(ids, key, "left")

@@ -7,6 +7,7 @@ from reelgap.functions.payload import normalize_certification
 from reelgap.operators.bridge import BOTH, CONFLICT, NONE, PRIMARY, SECONDARY, id_conflicts
 from reelgap.operators.ranking import first_per_key
 from reelgap.operators.reshape import condition_counts
+from reelgap.operators.skew import balanced_join
 
 UNVALIDATED, ARBITRATED, FOUND, CORRECTED = "unvalidated", "arbitrated", "found", "corrected"
 VALIDATED_METHODS = (BOTH, PRIMARY, SECONDARY, NONE, UNVALIDATED, ARBITRATED, FOUND, CORRECTED)
@@ -99,7 +100,7 @@ def misidentified_records(records: DataFrame, bridge: DataFrame) -> DataFrame:
     """The records of bridge titles that name another film or none, with the method that proposed the title's id."""
     wrong = records.where(~F.col("imdb_id").eqNullSafe(F.col("title_id")))
     methods = as_proposed(bridge).select("title_id", "match_method")
-    return wrong.select("title_id", "tmdb_id", "imdb_id", "title").join(methods, "title_id")
+    return balanced_join(wrong.select("title_id", "tmdb_id", "imdb_id", "title"), methods, "title_id")
 
 
 def search_recoveries(validated: DataFrame) -> DataFrame:

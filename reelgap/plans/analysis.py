@@ -66,23 +66,23 @@ def normalization_error(study: Study) -> DataFrame:
 
 @table(REPORTS)
 def platform_summary(study: Study) -> DataFrame:
-    inputs = study.get(silver.ratings_fact, gold.normalized_ratings, silver.title_frame)
+    inputs = study.get(silver.ratings_fact, gold.z_scores, silver.frame_ids)
     return facts.platform_summary(*inputs, study.settings.min_ratings)
 
 
 @table(REPORTS)
 def canon_series(study: Study) -> DataFrame:
-    return gaps.canon_series(*study.get(gold.normalized_ratings, silver.title_frame))
+    return gaps.canon_series(*study.get(gold.z_scores, silver.title_frame))
 
 
 @table(REPORTS)
 def pair_agreement(study: Study) -> DataFrame:
-    return gaps.pair_agreement(study[gold.pair_divergence])
+    return gaps.pair_agreement(study[gold.z_gaps])
 
 
 @table(REPORTS)
 def pair_dispersion(study: Study) -> DataFrame:
-    return gaps.pair_dispersion(*study.get(gold.pair_divergence, silver.title_frame), study.settings.min_cell_titles)
+    return gaps.pair_dispersion(*study.get(gold.z_gaps, silver.title_frame), study.settings.min_cell_titles)
 
 
 @table(REPORTS)

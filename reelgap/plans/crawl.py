@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.operators import lookups
+from reelgap.operators.skew import balanced_join
 from reelgap.operators.validation import as_proposed
 from reelgap.plans.study import log
 from reelgap.sources.lookup_log import (
@@ -61,7 +62,8 @@ class TableCatalog:
     def fetch(self, tasks: DataFrame) -> DataFrame:
         known = self._entries.select(F.col("tmdb_id").alias("requested_id"), "response")
         status = F.when(F.col("response").isNull(), NOT_FOUND).otherwise(OK)
-        return tasks.join(known, "requested_id", "left").select(*tasks.columns, status.alias("http_status"), "response")
+        answered = balanced_join(tasks, known, "requested_id", "left")
+        return answered.select(*tasks.columns, status.alias("http_status"), "response")
 
 
 def crawl_catalog(

@@ -53,6 +53,14 @@ def normalized_ratings(study: Study) -> DataFrame:
     return divergence.normalize_ratings(study[silver.ratings_fact], study.settings.min_ratings)
 
 
+@view()
+def z_scores(study: Study) -> DataFrame:
+    """For questions that need no ranks: the stored normalised ratings, or else just their z-scores."""
+    if study.has(normalized_ratings):
+        return study[normalized_ratings]
+    return divergence.standardize_ratings(study[silver.ratings_fact], study.settings.min_ratings)
+
+
 @view()
 def platform_pairs(study: Study) -> DataFrame:
     return divergence.platform_pairs(study[silver.ratings_fact], study.settings.min_ratings)
@@ -63,6 +71,12 @@ def pair_divergence(study: Study) -> DataFrame:
     return divergence.pair_divergence(study.keep(platform_pairs))
 
 
+@view()
+def z_gaps(study: Study) -> DataFrame:
+    """For questions that need no ranks: the stored pair divergence, or else just its z-scores and their gap."""
+    return study[pair_divergence] if study.has(pair_divergence) else divergence.with_z_gap(study.keep(platform_pairs))
+
+
 @table(GOLD)
 def rating_drift(study: Study) -> DataFrame:
     return drift.rating_drift(*study.get(bronze.ratings_by_year, silver.movie_titles))
@@ -80,4 +94,4 @@ def age_gradient(study: Study) -> DataFrame:
 
 @table(GOLD)
 def disagreement_cube(study: Study) -> DataFrame:
-    return gaps.disagreement_cube(*study.get(pair_divergence, silver.titles), study.settings.min_cell_titles)
+    return gaps.disagreement_cube(*study.get(z_gaps, silver.titles), study.settings.min_cell_titles)

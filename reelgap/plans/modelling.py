@@ -17,7 +17,7 @@ def _z_columns(study: Study) -> list[str]:
 
 @view(reused=True)
 def z_vectors(study: Study) -> DataFrame:
-    return divergence.z_vectors(study[gold.normalized_ratings], study.settings.platform_names)
+    return divergence.z_vectors(study[gold.z_scores], study.settings.platform_names)
 
 
 @table(REPORTS)

@@ -27,6 +27,12 @@ def title_frame(study: Study) -> DataFrame:
     return frame.popularity_rank(study[population])
 
 
+@view()
+def frame_ids(study: Study) -> DataFrame:
+    """The frame's title ids: from the stored dimension, which snapshots hold too, or else without ranking."""
+    return study[title_frame if study.has(title_frame) else population].select("title_id")
+
+
 @table(SILVER)
 def primary_links(study: Study) -> DataFrame:
     return bridge.primary_links(study[bronze.movielens_links])
