@@ -29,7 +29,8 @@ def cluster_titles(vectors: DataFrame, columns: Sequence[str], k: int = 4, seed:
     cells = _grid(vectors, columns)
     if not cells:
         return vectors.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    points, weights = np.array([cell["mean"] for cell in cells]), np.array([cell["size"] for cell in cells], dtype=float)
+    points = np.array([cell["mean"] for cell in cells])
+    weights = np.array([cell["size"] for cell in cells], dtype=float)
     assigning, means = _refine(vectors, columns, _best_seeds(points, weights, k, np.random.default_rng(seed)), k)
     assigned = vectors.withColumn("cluster", _nearest(columns, assigning))
     return assigned.withColumn("distance", F.sqrt(F.get(_squared_distances(columns, means), F.col("cluster"))))

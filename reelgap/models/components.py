@@ -29,7 +29,9 @@ class Components:
             for number, (variance, vector) in enumerate(zip(self.variances.tolist(), self.loadings.tolist()), start=1)
         ]
         loadings = ", ".join(f"load_{platform} double" for platform in self.platforms)
-        return literal_rows(spark, rows, f"component int, n_titles bigint, variance double, variance_share double, {loadings}")
+        return literal_rows(
+            spark, rows, f"component int, n_titles bigint, variance double, variance_share double, {loadings}"
+        )
 
     def scores(self, vectors: DataFrame) -> DataFrame:
         """Each title's coordinates ``score_1``, ``score_2``, ... on the components."""

@@ -52,7 +52,9 @@ def gap_sign_classifier(examples: DataFrame) -> DataFrame:
     label, probability = F.col("gap_z") > 0, F.col("prediction")
     predicted = _fit_and_predict(examples, label.cast("double"), "binomial", without_training=0.5)
     return predicted.select(
-        "title_id", "is_test", label.alias("label"), probability.alias("probability"), (probability >= 0.5).alias("predicted")
+        "title_id", "is_test", label.alias("label"), probability.alias("probability"), (
+            probability >= 0.5
+        ).alias("predicted")
     )
 
 
@@ -66,9 +68,12 @@ def _fit_and_predict(examples: DataFrame, target: Column, family: str, without_t
 
     listed = training.select(F.explode("categories").alias("category"), "weight")
     counts = listed.groupBy("category").agg(F.sum("weight").alias("n"))
-    vocabulary = [row["category"] for row in top_rows(counts, [F.desc("n"), F.asc("category")], MAX_CATEGORIES).collect()]
+    commonest = top_rows(counts, [F.desc("n"), F.asc("category")], MAX_CATEGORIES)
+    vocabulary = [row["category"] for row in commonest.collect()]
     indicators = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "features")
-    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=max(RIDGE / n_titles, MIN_PENALTY))
+    estimator = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=max(RIDGE / n_titles, MIN_PENALTY)
+    )
     return estimator.fit(indicators.transform(training)).transform(indicators.transform(examples))
 
 

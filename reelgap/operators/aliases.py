@@ -34,7 +34,8 @@ def alias_origin_proxy(aliases: DataFrame, movies: DataFrame) -> DataFrame:
 
     titles = reach.join(movies, "title_id", "left_semi").join(matching, "title_id", "left")
     n_matching = F.coalesce(F.array_size("matching"), F.lit(0)).cast("bigint")
-    proxy = F.when(n_matching == 1, F.get("matching", 0)).when(n_matching > 1, F.concat(F.lit("ambiguous: "), n_matching))
+    ambiguous = F.concat(F.lit("ambiguous: "), n_matching)
+    proxy = F.when(n_matching == 1, F.get("matching", 0)).when(n_matching > 1, ambiguous)
     labels = {"n_matching": n_matching, "matching_regions": join_values("matching", ","), "origin_proxy": proxy}
     return titles.withColumns(labels).drop("matching")
 
@@ -56,7 +57,8 @@ def region_multiplicity(proxies: DataFrame) -> DataFrame:
         percent(F.count_if("has_us"), n_titles).alias("pct_us"),
         percent(F.count_if("has_original"), n_titles).alias("pct_original"),
     )
-    return summary.withColumn("median_regions", group_medians(proxies, [], "n_regions", "median").select("median").scalar())
+    median = group_medians(proxies, [], "n_regions", "median").select("median")
+    return summary.withColumn("median_regions", median.scalar())
 
 
 def original_alias_fill(aliases: DataFrame, movies: DataFrame) -> DataFrame:

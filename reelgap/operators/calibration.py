@@ -62,7 +62,8 @@ def crosswalk_coverage(movies: DataFrame, links: DataFrame) -> DataFrame:
     buckets = {"band": vote_band("num_votes"), "total": F.when(F.col("num_votes") >= WELL_VOTED, "all 1k+")}
     n_ids = F.col("n_ids")
     outcomes = {"n_linked": n_ids.isNotNull(), "n_with_id": n_ids > 0, "n_need_search": n_ids.isNull() | (n_ids == 0)}
-    counts = condition_counts(by_grain(movies.join(linked, "title_id", "left"), buckets), outcomes, ["bucket"], "n_movies")
+    grains = by_grain(movies.join(linked, "title_id", "left"), buckets)
+    counts = condition_counts(grains, outcomes, ["bucket"], "n_movies")
     return with_percentages(counts, "n_movies", ["linked", "with_id"])
 
 

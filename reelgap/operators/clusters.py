@@ -54,7 +54,8 @@ def identity_clusters(export: DataFrame, links: DataFrame) -> DataFrame:
     """
     exported = export.where(is_title_id("title_id")).select("title_id", F.lower("slug").alias("slug"), "tmdb_id")
     linked = linked_titles(links).where(F.col("title_id").isNotNull()).drop("movie_id")
-    ids = exported.unionByName(linked, allowMissingColumns=True).withColumn("catalog_id", F.col("tmdb_id").cast("string"))
+    both = exported.unionByName(linked, allowMissingColumns=True)
+    ids = both.withColumn("catalog_id", F.col("tmdb_id").cast("string"))
     mentions = materialize(ids.unpivot("title_id", ID_KINDS, "kind", "key").distinct(), "mentions")
 
     held = mentions.where(F.col("key").isNotNull()).withColumnRenamed("title_id", "high")

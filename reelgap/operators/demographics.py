@@ -27,7 +27,9 @@ def panel_ratings(ratings: DataFrame, users: DataFrame, movie_titles: DataFrame)
     return HotKeys(ratings, "movie_id").join(_with_raters(ratings, users), movie_titles)
 
 
-def demographic_fact(ratings: DataFrame, users: DataFrame, movie_titles: DataFrame, panel: Platform = PANEL) -> DataFrame:
+def demographic_fact(
+    ratings: DataFrame, users: DataFrame, movie_titles: DataFrame, panel: Platform = PANEL
+) -> DataFrame:
     """Totals and mean per frame title, age code and gender. A null code or gender is a group of its own."""
     totals = rating_totals(_with_raters(ratings, users), "movie_id", "age_code", "user_gender")
     described = totals.join(movie_titles, "movie_id").withColumns(

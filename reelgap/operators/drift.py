@@ -34,13 +34,18 @@ def rating_drift(by_year: DataFrame, movie_titles: DataFrame) -> DataFrame:
 def yearly_volume(drift: DataFrame, levels: Sequence[int] = (30, 100)) -> DataFrame:
     """Per rating year: titles, ratings, and titles that reach each number of ratings."""
     reaching = [F.count_if(F.col("n_ratings") >= level).alias(f"n_{level}") for level in levels]
-    return drift.groupBy("rating_year").agg(F.count("*").alias("n_titles"), F.sum("n_ratings").alias("n_ratings"), *reaching)
+    return drift.groupBy("rating_year").agg(
+        F.count("*").alias("n_titles"), F.sum("n_ratings").alias("n_ratings"), *reaching
+    )
 
 
 def _years_since_release(drift: DataFrame, titles: DataFrame, min_ratings: int) -> DataFrame:
-    years = drift.where(F.col("n_ratings") >= min_ratings).join(titles.select("title_id", "year", "quartile"), "title_id")
+    releases = titles.select("title_id", "year", "quartile")
+    years = drift.where(F.col("n_ratings") >= min_ratings).join(releases, "title_id")
     distance = F.col("rating_year") - F.col("year")
-    return years.where(distance >= 0).select("title_id", distance.alias("distance"), is_canon().alias("is_canon"), "deviation")
+    return years.where(distance >= 0).select(
+        "title_id", distance.alias("distance"), is_canon().alias("is_canon"), "deviation"
+    )
 
 
 def _curve(years: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def gap_table(cells: DataFrame) -> DataFrame:
 def control_gap(gaps: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
     """Add ``gap_controlled``: what is left of each gap once the mean of its cell is taken away."""
     means = gaps.groupBy(*cell).agg(F.avg("gap_z").alias("cell_gap"))
-    return gaps.join(means, list(cell)).select(*gaps.columns, (F.col("gap_z") - F.col("cell_gap")).alias("gap_controlled"))
+    remainder = F.col("gap_z") - F.col("cell_gap")
+    return gaps.join(means, list(cell)).select(*gaps.columns, remainder.alias("gap_controlled"))
 
 
 def _effects(rows: DataFrame, by: Sequence[str], gap: str = "gap_controlled") -> DataFrame:
@@ -63,7 +64,8 @@ def runtime_effect(controlled: DataFrame) -> DataFrame:
 
 def runtime_effect_by_genre(controlled: DataFrame, min_titles: int = DEFAULTS.min_cell_titles) -> DataFrame:
     """The controlled gap by length within each genre, since length and genre go together."""
-    binned = controlled.withColumn("runtime_bin", runtime_bin()).withColumn("genre", F.explode(distinct_genres("genres")))
+    per_genre = controlled.withColumn("genre", F.explode(distinct_genres("genres")))
+    binned = per_genre.withColumn("runtime_bin", runtime_bin())
     return guard_small_cells(_effects(binned, ["genre", "runtime_bin"]), min_titles).drop("sd_gap")
 
 
@@ -104,7 +106,9 @@ def pair_dispersion(divergence: DataFrame, titles: DataFrame, min_titles: int =
     return guard_small_cells(cells, min_titles)
 
 
-def disagreement_cube(divergence: DataFrame, titles: DataFrame, min_titles: int = DEFAULTS.min_cell_titles) -> DataFrame:
+def disagreement_cube(
+    divergence: DataFrame, titles: DataFrame, min_titles: int = DEFAULTS.min_cell_titles
+) -> DataFrame:
     """Each pair's gap for every mix of decade, origin and genre, each being one value or ``(all)``."""
     genres = distinct_genres("genres")
     # A title has several genres, so rolling them up would count it several times; it joins (all) once instead.

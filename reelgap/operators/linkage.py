@@ -40,10 +40,12 @@ def unlinked_entries(films: DataFrame, box_office: DataFrame) -> DataFrame:
 def title_names(basics: DataFrame, votes: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each title's distinct name keys, with the title's year and votes and the best kind of name behind the key."""
     own = basics.select("title_id", F.posexplode(F.array("primary_title", "original_title")).alias("kind", "name"))
-    translated = aliases.select("title_id", F.lit(NAME_KINDS.index("alias")).alias("kind"), F.col("title").alias("name"))
+    translated = aliases.select(
+        "title_id", F.lit(NAME_KINDS.index("alias")).alias("kind"), F.col("title").alias("name")
+    )
     keys = stack([own, translated]).groupBy("title_id", name_key("name").alias("key")).agg(F.min("kind").alias("kind"))
-    titles = basics.join(votes, "title_id", "left").select("title_id", "start_year", "num_votes").fillna(0, ["num_votes"])
-    return keys.join(titles, "title_id")
+    titles = basics.join(votes, "title_id", "left").select("title_id", "start_year", "num_votes")
+    return keys.join(titles, "title_id").fillna(0, ["num_votes"])
 
 
 def link_titles(entries: DataFrame, names: DataFrame, max_year_shift: int = MAX_YEAR_SHIFT) -> DataFrame:

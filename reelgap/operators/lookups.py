@@ -18,7 +18,16 @@ TASK_KEY = ("kind", "title_id", "requested_id")
 RECORD_KEY = ("title_id", "tmdb_id")
 
 # Payload fields that are stored as they come.
-PLAIN_FIELDS = ("vote_average", "vote_count", "popularity", "runtime", "budget", "revenue", "original_language", "status")
+PLAIN_FIELDS = (
+    "vote_average",
+    "vote_count",
+    "popularity",
+    "runtime",
+    "budget",
+    "revenue",
+    "original_language",
+    "status",
+)
 
 
 def has_status(status: int) -> Column:
@@ -55,7 +64,9 @@ def flatten_movies(lines: DataFrame) -> DataFrame:
     fetched = records.where(is_success() & F.col("title_id").isNotNull() & F.col("requested_id").isNotNull())
     response = F.col("response")
     releases, countries = response["release_dates"]["results"], response["production_countries"]
-    certified = fetched.withColumns({"br": pick_certification(releases, "BR"), "us": pick_certification(releases, "US")})
+    certified = fetched.withColumns(
+        {"br": pick_certification(releases, "BR"), "us": pick_certification(releases, "US")}
+    )
     derived = {
         "cert_br": F.col("br.certification"),
         "cert_br_type": F.col("br.type"),

@@ -22,7 +22,9 @@ def match_title_year(titles: DataFrame, volumes: DataFrame, title: str = "title"
     best = F.min(F.struct((-F.col("n_ratings")).alias("fewest"), "film_id"))
     names = volumes.groupBy(F.lower("film_name").alias("match_name"), F.col("release_year").alias("match_year"))
     candidates = names.agg(
-        F.count("*").alias("n_candidates"), best["film_id"].alias("proposed_slug"), F.max("n_ratings").alias("n_ratings")
+        F.count("*").alias("n_candidates"), best["film_id"].alias(
+            "proposed_slug"
+        ), F.max("n_ratings").alias("n_ratings")
     )
     keyed = titles.withColumns({"match_name": F.lower(title), "match_year": F.col(year)})
     matched = balanced_join(keyed, candidates, ["match_name", "match_year"], "left")
@@ -33,10 +35,11 @@ def title_year_overlap(movies: DataFrame, volumes: DataFrame) -> DataFrame:
     """A lower bound on how many rated movies the dump holds, per vote band and per decade."""
     matched = match_title_year(movies, volumes, "primary_title", "start_year")
     in_decades = (F.col("num_votes") >= WELL_VOTED) & (F.col("start_year") >= FIRST_PLAUSIBLE_YEAR)
-    grains = by_grain(matched, {"vote_band": vote_band("num_votes"), "decade": F.when(in_decades, decade_of("start_year"))})
+    buckets = {"vote_band": vote_band("num_votes"), "decade": F.when(in_decades, decade_of("start_year"))}
     outcomes = {"n_matched": F.col("n_candidates") > 0}
     outcomes |= {f"n_{level}": F.col("n_ratings") >= level for level in VOLUME_LEVELS}
-    return with_percentages(condition_counts(grains, outcomes, ["grain", "bucket"], "n_movies"), "n_movies", ["matched", "100"])
+    counts = condition_counts(by_grain(matched, buckets), outcomes, ["grain", "bucket"], "n_movies")
+    return with_percentages(counts, "n_movies", ["matched", "100"])
 
 
 def compare_versions(old: DataFrame, new: DataFrame, key: str = "movie_id", column: str = "title") -> DataFrame:

@@ -82,7 +82,9 @@ def certification_distribution(metadata: DataFrame) -> DataFrame:
     """Titles per Brazilian age class, and how many got the class from a cinema release."""
     classified = metadata.where(F.col("class_br").isNotNull())
     ordered = classified.withColumn("min_age", F.coalesce(F.col("class_br").try_cast("int"), F.lit(0)))
-    counts = condition_counts(ordered, {"n_cinema": is_cinema_release("cert_br_type")}, ["class_br", "min_age"], "n_titles")
+    counts = condition_counts(
+        ordered, {"n_cinema": is_cinema_release("cert_br_type")}, ["class_br", "min_age"], "n_titles"
+    )
     return with_share(counts, "n_titles", "pct_classified")
 
 

@@ -103,7 +103,9 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
     return results.withColumn("all_passed", F.bool_and("passed").over(Window.partitionBy())).orderBy("check_no")
 
 
-def compare_measures(stored: DataFrame, recomputed: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def compare_measures(
+    stored: DataFrame, recomputed: DataFrame, key: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
     """One row: how many keys two versions of a table share, and each measure's largest absolute difference."""
     other = recomputed.select(*key, *[F.col(name).alias(f"other_{name}") for name in measures])
     gaps = [F.max(F.abs(F.col(name) - F.col(f"other_{name}"))).alias(f"max_{name}_difference") for name in measures]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Quantiles are off by at most 1 / ACCURACY in rank.
@@ -25,10 +25,11 @@ def approx_rating_percentiles(ratings: DataFrame) -> DataFrame:
     sketches = ratings.groupBy("platform").agg(
         F.percentile_approx("rating", levels, ACCURACY).alias("cuts"), F.count("*").alias("n")
     )
-    steps = F.lit([2**level for level in reversed(range(SEARCH_DEPTH))])
-    cuts_below = F.aggregate(
-        steps, F.lit(0), lambda low, step: F.when(F.get("cuts", low + step - 1) < F.col("rating"), low + step).otherwise(low)
-    )
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("cuts", passed + step - 1) < F.col("rating"), passed + step).otherwise(passed)
+
+    cuts_below = F.aggregate(F.lit([2**level for level in reversed(range(SEARCH_DEPTH))]), F.lit(0), advance)
     rows_below = F.round(cuts_below / n_cuts * F.col("n"))
     estimate = F.least(rows_below / F.greatest(F.col("n") - 1, F.lit(1)), F.lit(1.0))
     # One row of 2 KB per platform.

@@ -59,7 +59,8 @@ def apply_validation(bridge: DataFrame, records: DataFrame) -> DataFrame:
 
 def list_valid_ids(records: DataFrame) -> DataFrame:
     """Per confirmed title, all its valid catalogue ids in ascending order."""
-    return confirming_records(records).groupBy("title_id").agg(F.sort_array(F.collect_list("tmdb_id")).alias("valid_ids"))
+    per_title = confirming_records(records).groupBy("title_id")
+    return per_title.agg(F.sort_array(F.collect_list("tmdb_id")).alias("valid_ids"))
 
 
 def validated_records(bridge: DataFrame, records: DataFrame) -> DataFrame:

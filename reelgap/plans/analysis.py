@@ -35,7 +35,8 @@ def headline_ratings(study: Study) -> DataFrame:
 def headline_gaps(study: Study) -> DataFrame:
     """Each title's gap between the headline pair, with the attributes that might explain it."""
     if study.has(gold.pair_divergence):
-        pair, titles = divergence.one_pair(study[gold.pair_divergence], *headline_pair(study)), study[silver.title_frame]
+        pairs, titles = study.get(gold.pair_divergence, silver.title_frame)
+        pair = divergence.one_pair(pairs, *headline_pair(study))
     else:
         ratings, titles = study.get(headline_ratings, silver.title_frame)
         pair = divergence.with_z_gap(ratings)

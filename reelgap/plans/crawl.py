@@ -92,7 +92,12 @@ def crawl_catalog(
     def last_candidates(states: DataFrame) -> DataFrame:
         return lookups.fetch_tasks(lookups.search_hits(states))
 
-    rounds = [(SEARCH, titles_without_id), (FETCH, first_candidates), (SEARCH, unconfirmed_titles), (FETCH, last_candidates)]
+    rounds = [
+        (SEARCH, titles_without_id),
+        (FETCH, first_candidates),
+        (SEARCH, unconfirmed_titles),
+        (FETCH, last_candidates),
+    ]
     states = replay()
     for round_no, (kind, plan) in enumerate(rounds, start=1):
         tasks = lookups.pending_lookups(plan(states), states).select(*lookups.TASK_KEY)

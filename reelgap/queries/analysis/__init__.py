@@ -90,4 +90,6 @@ def age_by_first_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A robustness check of ``age_by_genre``: one genre per film, and no floor on a band's ratings."""
     study = study_of(spark, data_dir)
     by_band, titles = study.get(gold.age_band_deviation, silver.population)
-    return demographics.age_by_genre(by_band, titles, study.settings.min_cell_titles, min_ratings=1, first_genre_only=True)
+    return demographics.age_by_genre(
+        by_band, titles, study.settings.min_cell_titles, min_ratings=1, first_genre_only=True
+    )

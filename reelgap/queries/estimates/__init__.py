@@ -14,17 +14,20 @@ from reelgap.sources.scratch import materialize
 
 def approx_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's percent rank within its platform to within 0.01, from a sketch instead of a ranking."""
-    return sketches.approx_rating_percentiles(divergence.reliable_ratings(study_of(spark, data_dir)[silver.ratings_fact]))
+    fact = study_of(spark, data_dir)[silver.ratings_fact]
+    return sketches.approx_rating_percentiles(divergence.reliable_ratings(fact))
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people stand behind the ratings of each decade and popularity quartile."""
     study = study_of(spark, data_dir).sharing(silver.title_frame, silver.best_slug)
     titles, slugs, links = study.get(silver.title_frame, silver.best_slug, silver.primary_links)
-    by_slug, by_movie = titles.join(slugs, "title_id").withColumnRenamed("slug", "film_id"), titles.join(links, "title_id")
+    by_slug = titles.join(slugs, "title_id").withColumnRenamed("slug", "film_id")
+    by_movie = titles.join(links, "title_id")
+    letterboxd, ml32 = study.get(bronze.letterboxd_ratings, bronze.ml32_ratings)
     cells = {
-        study.settings.letterboxd.name: sketches.rater_sketches(study[bronze.letterboxd_ratings], "user_name", "film_id", by_slug),
-        study.settings.ml32.name: sketches.rater_sketches(study[bronze.ml32_ratings], "user_id", "movie_id", by_movie),
+        study.settings.letterboxd.name: sketches.rater_sketches(letterboxd, "user_name", "film_id", by_slug),
+        study.settings.ml32.name: sketches.rater_sketches(ml32, "user_id", "movie_id", by_movie),
     }
     return sketches.approx_distinct_raters(stack_labelled("platform", cells))
 
@@ -64,7 +67,8 @@ def cluster_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's gap as predicted from its attributes; reports the held-out error beside a naive guess."""
-    return study_of(spark, data_dir).store(modelling.predicted_gaps, modelling.regression_error)[modelling.predicted_gaps]
+    study = study_of(spark, data_dir).store(modelling.predicted_gaps, modelling.regression_error)
+    return study[modelling.predicted_gaps]
 
 
 def gap_sign_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

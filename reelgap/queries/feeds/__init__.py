@@ -20,7 +20,8 @@ def read_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the daily box office feed, typed where it is good; reports its totals and best days."""
     study = study_of(spark, data_dir).sharing(bronze.box_office_lines)
-    return study.store(profile.revenue_profile, profile.top_revenue_days)[bronze.box_office_lines].drop("feed", "raw_line")
+    study.store(profile.revenue_profile, profile.top_revenue_days)
+    return study[bronze.box_office_lines].drop("feed", "raw_line")
 
 
 def revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def pick_certifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_payload_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogue record's genres, keywords, countries, companies, languages and credits, joined with ``|``."""
-    about, people = ["genres", "keywords", "countries", "country_names", "companies", "languages"], ["directors", "lead_cast"]
+    about = ["genres", "keywords", "countries", "country_names", "companies", "languages"]
+    people = ["directors", "lead_cast"]
     records = study_of(spark, data_dir)[bronze.catalog_records].select(*RECORD_KEY, *about, "director", *people)
     return records.withColumns({name: join_values(name, "|") for name in about + people})
 

@@ -84,7 +84,8 @@ def lookup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misidentified_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue records fetched for a frame title that turned out to be another film, or to name none."""
-    return validation.misidentified_records(*study_of(spark, data_dir).get(bronze.catalog_records, silver.proposed_bridge))
+    records, proposed = study_of(spark, data_dir).get(bronze.catalog_records, silver.proposed_bridge)
+    return validation.misidentified_records(records, proposed)
 
 
 def search_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,8 @@ def validated_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_missing_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For frame titles that the bridge does not connect to the dump, a slug proposed by title and year."""
-    lost, volumes = study_of(spark, data_dir).sharing(silver.slug_totals).get(reports.titles_outside_dump, profile.film_volumes)
+    study = study_of(spark, data_dir).sharing(silver.slug_totals)
+    lost, volumes = study.get(reports.titles_outside_dump, profile.film_volumes)
     return matching.match_title_year(lost, volumes).select("title_id", "n_candidates", "proposed_slug", "n_ratings")
 
 

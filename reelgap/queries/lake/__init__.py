@@ -54,7 +54,9 @@ def build_id_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_response_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last successful answer per title and catalogue id as typed columns; fails if there is none."""
     records = study_of(spark, data_dir).store(*stages.FLATTEN)[bronze.catalog_records]
-    return records.select(*RECORD_KEY, "imdb_id", "title", "original_title", "release_date", *PLAIN_FIELDS, "captured_at")
+    return records.select(
+        *RECORD_KEY, "imdb_id", "title", "original_title", "release_date", *PLAIN_FIELDS, "captured_at"
+    )
 
 
 def validate_id_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,9 @@ def validate_id_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     study = study_of(spark, data_dir).sharing(bronze.catalog_records).store(silver.proposed_bridge, *stages.VALIDATE)
     bridge = study[silver.id_bridge].join(list_valid_ids(study[bronze.catalog_records]), "title_id", "left")
     valid_ids = join_values("valid_ids", ",").alias("valid_ids")
-    return bridge.select("title_id", "tmdb_id", "slug", "match_method", "previous_id", "previous_method", "n_valid", valid_ids)
+    return bridge.select(
+        "title_id", "tmdb_id", "slug", "match_method", "previous_id", "previous_method", "n_valid", valid_ids
+    )
 
 
 def attach_countries(spark: SparkSession, data_dir: str) -> DataFrame:

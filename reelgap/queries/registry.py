@@ -43,4 +43,5 @@ def expected_sql(name: str, extra_folders: Sequence[Path] = ()) -> str:
             steps[step] = text
 
     add(name)
-    return "WITH RECURSIVE " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -19,16 +19,18 @@ from pyspark.sql.streaming import StreamingQuery
 from reelgap.functions.dates import parse_iso_instant
 from reelgap.operators import drift, facts, lookups
 from reelgap.operators.reshape import condition_counts
+from reelgap.operators.skew import HotKeys
 from reelgap.settings import LETTERBOXD, Platform
 from reelgap.sources.lake import StoredTable
 from reelgap.sources.lookup_log import NOT_FOUND, log_position, parse_records
-from reelgap.sources.scratch import materialize
 
 PROGRESS_WINDOW = "5 minutes"
 PROGRESS_KEY = ("kind", "window_start")
 
 
-def _start(changes: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, every: str | None) -> StreamingQuery:
+def _start(
+    changes: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.foreachBatch(lambda batch, _: apply(batch)).start()
@@ -53,11 +55,17 @@ def refresh_fact(
 
     Ratings are added up per slug first, so only changed totals, not raw rows, meet the fixed ``slugs``.
     """
+    hot_slugs = HotKeys(slugs, "slug")
 
     def apply(totals: DataFrame) -> None:
-        # A join may stop reading early, and Spark saves a batch's state only once it has been read to the end.
-        routed = materialize(totals, "totals").join(slugs.select("title_id", "slug"), "slug")
-        fact.upsert(facts.averaged_fact(routed, platform), facts.FACT_KEY)
+        totals.persist()
+        try:
+            # A join may stop reading early, and Spark saves a batch's state only once it is read to the end.
+            totals.count()
+            routed = hot_slugs.join(slugs.select("title_id", "slug"), totals)
+            fact.upsert(facts.averaged_fact(routed, platform), facts.FACT_KEY)
+        finally:
+            totals.unpersist()
 
     return _start(facts.rating_totals(ratings, F.col("film_id").alias("slug")), apply, checkpoint, every)
 

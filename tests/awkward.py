@@ -53,7 +53,9 @@ _FETCHES = [
     fetched("tt0000001", 9, vote_average=None, vote_count=40, release_date="2001-02-30"),
     fetched("tt0000002", 23, vote_count=0, release_date="0987-01-02", production_countries=_countries("", None, "us")),
     fetched("tt0000002", 22, names="TT0000002", title="", keywords={"keywords": [], "results": [{"name": "a|b"}]}),
-    fetched("tt0000003", 31, vote_average=None, vote_count=31, keywords={"keywords": [None], "results": [{"name": "x"}]}),
+    fetched(
+        "tt0000003", 31, vote_average=None, vote_count=31, keywords={"keywords": [None], "results": [{"name": "x"}]}
+    ),
     fetched(
         "tt0000004",
         41,
@@ -85,14 +87,31 @@ _FETCHES = [
 ]
 
 _SEARCHES = [
-    envelope("find", "tt0000003", None, 200, {"movie_results": [{"id": 32}, {"id": "33"}, {"id": 3.5}, None, {"id": 31}]}),
+    envelope(
+        "find", "tt0000003", None, 200, {"movie_results": [{"id": 32}, {"id": "33"}, {"id": 3.5}, None, {"id": 31}]}
+    ),
     envelope("find", None, None, 200, {"movie_results": [{"id": 55}, {"id": 56}]}),
     envelope("find", "tt0000005", None, 429, {"movie_results": [{"id": 11}]}),
 ]
 
 _FEEDS = {
-    "ml1_movies": ["900001::A:::B", "900001::::", '900002::"Q" é::Drama', "", " 9::x::y", "1" * 19 + "::x::y", "7::a::b::c"],
-    "ml32_movies": ["1,header,gone", '900001,"a ""b"", c",x\\', '900002,"",', '900003,"open,x', '900004,5" disc,x', "9,x"],
+    "ml1_movies": [
+        "900001::A:::B",
+        "900001::::",
+        '900002::"Q" é::Drama',
+        "",
+        " 9::x::y",
+        "1" * 19 + "::x::y",
+        "7::a::b::c",
+    ],
+    "ml32_movies": [
+        "1,header,gone",
+        '900001,"a ""b"", c",x\\',
+        '900002,"",',
+        '900003,"open,x',
+        '900004,5" disc,x',
+        "9,x",
+    ],
     "box_office": [
         "id,date,title,revenue,theaters,distributor",
         ',2001-01-01," a,b ",,"007",',

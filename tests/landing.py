@@ -19,7 +19,9 @@ def _file(landing: Path, source: str, name: str) -> Path:
 
 
 def _text(rows: list, separator: str, null: str = "", pattern: str = "{}") -> str:
-    return "".join(separator.join(null if value is None else pattern.format(value) for value in row) + "\n" for row in rows)
+    return "".join(
+        separator.join(null if value is None else pattern.format(value) for value in row) + "\n" for row in rows
+    )
 
 
 def write_downloads(data_dir: str, landing: Path) -> None:
@@ -35,7 +37,9 @@ def write_downloads(data_dir: str, landing: Path) -> None:
     export = _text(_rows(data_dir, "wikidata_ids")[1], "\t", pattern='"{}"')
     _file(landing, "wikidata_ids", "export.tsv").write_text("?imdb\t?lb\t?tmdb\n" + export, "utf-8")
 
-    for (name, feed), lines in itertools.groupby(sorted(_rows(data_dir, "landing_lines")[1]), lambda row: (row[0], row[2])):
+    for (name, feed), lines in itertools.groupby(
+        sorted(_rows(data_dir, "landing_lines")[1]), lambda row: (row[0], row[2])
+    ):
         encoding = "latin-1" if feed == "ml1_movies" else "utf-8"
         _file(landing, feed, name).write_text("\n".join(row[3] for row in lines), encoding)
 

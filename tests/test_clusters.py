@@ -33,7 +33,13 @@ def test_chains_hubs_and_tangles_settle_in_few_passes(table, monkeypatch):
 
 
 def test_slugs_and_catalogue_ids_are_different_kinds_of_node(table):
-    rows = [("tt0000002", "7", None), ("tt0000003", "A", 7), ("tt0000004", "a", None), ("nm1", "7", 7), ("tt0000005", None, None)]
+    rows = [
+        ("tt0000002", "7", None),
+        ("tt0000003", "A", 7),
+        ("tt0000004", "a", None),
+        ("nm1", "7", 7),
+        ("tt0000005", None, None),
+    ]
     export = table("title_id string, slug string, tmdb_id bigint", *rows)
     links = table("movie_id bigint, imdb_id string, tmdb_id bigint", (1, "1", 7), (2, "x", 7))
     tangled = [(f"tt000000{number}", "tt0000001", 3, 1, 1) for number in (1, 3, 4)]

@@ -7,7 +7,7 @@ import pytest
 
 from reelgap.cli import main
 from reelgap.operators.facts import FACT_COLUMNS
-from reelgap.plans import analysis, snapshots, stages
+from reelgap.plans import analysis, snapshots
 from reelgap.plans.study import Study
 from reelgap.queries.registry import expected_sql
 from reelgap.settings import Settings

@@ -32,10 +32,19 @@ def z_vectors(exact):
 
 @pytest.fixture(scope="module")
 def examples(exact):
-    origins, classes = dict(exact("attach_countries", "title_id, origin")), dict(exact("validated_metadata", "title_id, class_br"))
-    traits = {title: [f"runtime {length}", *(genres or ["no genre"])] for title, length, genres in exact("title_traits", "*")}
+    origins, classes = dict(exact("attach_countries", "title_id, origin")), dict(
+        exact("validated_metadata", "title_id, class_br")
+    )
+    traits = {
+        title: [f"runtime {length}", *(genres or ["no genre"])] for title, length, genres in exact("title_traits", "*")
+    }
     return [
-        (title, title[-1] in "05", gap, [str(decade), f"from {origins[title]}", f"class {classes.get(title)}", *traits[title]])
+        (
+            title,
+            title[-1] in "05",
+            gap,
+            [str(decade), f"from {origins[title]}", f"class {classes.get(title)}", *traits[title]],
+        )
         for title, decade, gap in exact("controlled_gap", "title_id, decade, gap_z")
     ]
 
@@ -49,11 +58,21 @@ def test_percentiles_are_close_and_keep_the_order(spark, folder, exact):
 
 
 def test_percentiles_of_tiny_and_heavily_tied_platforms(table):
-    platforms = {"lone": [3.0], "few": [1.0, 2.0, 2.0, 3.0], "tied": [float(value) for value in [*range(400), *[200] * 400]]}
-    rows = [(f"tt{number}", name, rating) for name, ratings in platforms.items() for number, rating in enumerate(ratings)]
-    for row in sketches.approx_rating_percentiles(table("title_id string, platform string, rating double", *rows)).collect():
+    platforms = {
+        "lone": [3.0],
+        "few": [1.0, 2.0, 2.0, 3.0],
+        "tied": [float(value) for value in [*range(400), *[200] * 400]],
+    }
+    rows = [
+        (f"tt{number}", name, rating) for name, ratings in platforms.items() for number, rating in enumerate(ratings)
+    ]
+    for row in sketches.approx_rating_percentiles(
+        table("title_id string, platform string, rating double", *rows)
+    ).collect():
         peers = platforms[row.platform]
-        assert row.pct_approx == pytest.approx(sum(peer < row.rating for peer in peers) / max(len(peers) - 1, 1), abs=0.005)
+        assert row.pct_approx == pytest.approx(
+            sum(peer < row.rating for peer in peers) / max(len(peers) - 1, 1), abs=0.005
+        )
 
 
 def test_distinct_raters_are_within_five_percent(spark, folder, exact):
@@ -68,7 +87,9 @@ def test_volume_quantiles_hold_the_right_ranks(spark, folder):
         "letterboxd": "SELECT count(*) FROM letterboxd_ratings GROUP BY film_id",
         "ml32": "SELECT count(*) FROM ml32_ratings GROUP BY movie_id",
     }
-    volumes = {name: sorted(row[0] for row in open_sources(folder).sql(sql).fetchall()) for name, sql in listings.items()}
+    volumes = {
+        name: sorted(row[0] for row in open_sources(folder).sql(sql).fetchall()) for name, sql in listings.items()
+    }
     rows = rows_of(estimates.approx_volume_quantiles(spark, folder))
     assert {row[:2] for row in rows} == set(itertools.product(volumes, (25, 50, 75, 90, 99)))
     for platform, percentile, n_films, volume in rows:

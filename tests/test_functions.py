@@ -22,12 +22,25 @@ def check(table):
 
 def test_title_ids_are_padded_but_never_cut(check):
     cases = {"502": "tt0000502", "0000502": "tt0000502", "000000000502": "tt0000502", "12345678": "tt12345678"}
-    check(ids.format_title_id, "string", cases | {"0": "tt0000000"} | dict.fromkeys(["", " 5", "5\n", "٥", "1" * 19, None]))
+    check(
+        ids.format_title_id,
+        "string",
+        cases | {"0": "tt0000000"} | dict.fromkeys(["", " 5", "5\n", "٥", "1" * 19, None]),
+    )
 
 
 def test_dirty_catalogue_ids(check):
     cases = {"12": 12, "012-x": 12, "https://www.catalog.example/movie/34-y": 34, "5x/catalog.example/movie/6": 6}
-    unusable = ["Q12", " 12", "12 ", "12\n", "9" * 19, f"{'9' * 19}-catalog.example/movie/1", "catalogXexample/movie/1", ""]
+    unusable = [
+        "Q12",
+        " 12",
+        "12 ",
+        "12\n",
+        "9" * 19,
+        f"{'9' * 19}-catalog.example/movie/1",
+        "catalogXexample/movie/1",
+        "",
+    ]
     check(ids.parse_dirty_id, "string", cases | dict.fromkeys(unusable))
 
 
@@ -46,19 +59,35 @@ def test_years_are_taken_in_utc(check):
 
 
 def test_band_edges(check):
-    check(bands.vote_band, "int", {99: "f. <100", 4999: "d. 1k-5k", 5000: "c. 5k-25k", 100000: "a. 100k+", None: "f. <100"})
+    check(
+        bands.vote_band,
+        "int",
+        {99: "f. <100", 4999: "d. 1k-5k", 5000: "c. 5k-25k", 100000: "a. 100k+", None: "f. <100"},
+    )
     check(bands.quartile_label, "double", {0.0: 1, 0.2499: 1, 0.25: 2, 0.5: 3, 0.75: 4, 1.0: 4})
-    check(bands.runtime_bin, "int", {0: None, 1: "short", 89: "short", 90: "medium", 120: "medium", 121: "long", 10001: None})
+    check(
+        bands.runtime_bin,
+        "int",
+        {0: None, 1: "short", 89: "short", 90: "medium", 120: "medium", 121: "long", 10001: None},
+    )
     check(bands.age_band, "int", {1: "<18", 56: "56+", 0: None, None: None})
 
 
 def test_age_classes(check):
     cases = {"L": "L", "livre": "L", "e Livre": "L", "12 ANOS": "12", "E 12": "12", " e 10 anos ": "10"}
-    check(payload.normalize_certification, "string", cases | dict.fromkeys(["PG", "15", "12anos", "E L", "112", "", None]))
+    check(
+        payload.normalize_certification, "string", cases | dict.fromkeys(["PG", "15", "12anos", "E L", "112", "", None])
+    )
 
 
 def test_csv_lines(check):
-    cases = {'a,"b,""c""",': ["a", 'b,"c"', ""], "": [""], '5" disc,\\': ['5" disc', "\\"], 'a,"b': None, '"a"b,c': None}
+    cases = {
+        'a,"b,""c""",': ["a", 'b,"c"', ""],
+        "": [""],
+        '5" disc,\\': ['5" disc', "\\"],
+        'a,"b': None,
+        '"a"b,c': None,
+    }
     check(text.csv_fields, "string", cases | {'"' + '""x' * 20000 + '"': ['"x' * 20000]})
 
 

@@ -34,7 +34,9 @@ LOOKUP_COLUMNS = ("round_no", "kind", "title_id", "requested_id", "http_status")
 
 @pytest.fixture(scope="module")
 def export(table):
-    return table("title_id string, slug string, tmdb_id bigint", *[(title, title, ids[1]) for title, ids in TITLES.items()])
+    return table(
+        "title_id string, slug string, tmdb_id bigint", *[(title, title, ids[1]) for title, ids in TITLES.items()]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +61,9 @@ def test_every_path_through_the_bridge(spark, tmp_path, proposed, export, catalo
     assert records.count() == 6
 
     validated = materialize(validation.apply_validation(proposed, records))
-    assert_rows(validated.select("title_id", "tmdb_id", "match_method"), [(title, *ids[2:]) for title, ids in TITLES.items()])
+    assert_rows(
+        validated.select("title_id", "tmdb_id", "match_method"), [(title, *ids[2:]) for title, ids in TITLES.items()]
+    )
     assert rows_of(validation.validated_records(validated, records), "tmdb_id") == [(11,), (23,), (33,), (56,)]
     assert_rows(validation.apply_validation(validated, records), validated.collect())
 
@@ -89,12 +93,23 @@ def test_a_later_answer_can_still_validate_a_title(table, proposed):
     schema = "title_id string, tmdb_id bigint, imdb_id string"
     first_pass = materialize(validation.apply_validation(proposed, table(schema)))
     second_pass = validation.apply_validation(first_pass, table(schema, ("tt4", 40, "tt4"), ("tt4", 44, "tt4")))
-    assert rows_of(second_pass.where("title_id = 'tt4'"), "tmdb_id", "match_method", "n_valid") == [(44, "secondary", 2)]
+    assert rows_of(
+        second_pass.where("title_id = 'tt4'"), "tmdb_id", "match_method", "n_valid"
+    ) == [(44, "secondary", 2)]
 
 
 def test_slug_choice_breaks_each_tie_in_turn(table):
-    offers = [("tt1", "dumped"), ("tt1", "busy-but-gone"), ("tt2", "a-quiet"), ("tt2", "busy"), ("tt3", "Z"), ("tt3", "y")]
-    pairs = bridge.clean_bridge_pairs(table("title_id string, slug string, tmdb_id bigint", *[(*row, None) for row in offers]))
+    offers = [
+        ("tt1", "dumped"),
+        ("tt1", "busy-but-gone"),
+        ("tt2", "a-quiet"),
+        ("tt2", "busy"),
+        ("tt3", "Z"),
+        ("tt3", "y"),
+    ]
+    pairs = bridge.clean_bridge_pairs(
+        table("title_id string, slug string, tmdb_id bigint", *[(*row, None) for row in offers])
+    )
     films = table("film_id string", "dumped", "a-quiet", "busy", "Z")
     totals = table("slug string, n_ratings bigint", ("busy-but-gone", 900), ("busy", 2), ("a-quiet", 1))
     chosen = bridge.best_slug(pairs, table("title_id string", "tt1", "tt2", "tt3"), films, totals)

@@ -42,11 +42,16 @@ def test_the_best_title_is_the_best_of_all_pairs(table):
     def word() -> str:
         return "".join(chance.choices("xy", k=chance.randint(7, 10)))
 
-    names = [(f"tt{number}", word(), chance.randrange(3), chance.randint(2000, 2006), chance.randrange(4)) for number in range(400)]
+    names = [
+        (f"tt{number}", word(), chance.randrange(3), chance.randint(2000, 2006), chance.randrange(4))
+        for number in range(400)
+    ]
     entries = [(number, word(), chance.randint(1998, 2008)) for number in range(300)]
 
     def near(key: str) -> set[str]:
-        return {key[:cut] + key[cut + 1 :] for cut in range(len(key) + 1)} if len(key) >= linkage.MIN_TYPO_LENGTH else set()
+        return {
+            key[:cut] + key[cut + 1 :] for cut in range(len(key) + 1)
+        } if len(key) >= linkage.MIN_TYPO_LENGTH else set()
 
     def best(name: str, year: int) -> tuple:
         timely = [row for row in names if abs(row[3] - year) <= 1]
@@ -55,7 +60,9 @@ def test_the_best_title_is_the_best_of_all_pairs(table):
         return (matches[0][0], len(matches) > 1) if matches else (None, None)
 
     linked = linkage.link_titles(table(ENTRIES, *entries), table(NAMES, *names))
-    assert_rows(linked.select("entry_key", "title_id", "ambiguous"), [(key, *best(name, year)) for key, name, year in entries])
+    assert_rows(
+        linked.select("entry_key", "title_id", "ambiguous"), [(key, *best(name, year)) for key, name, year in entries]
+    )
 
 
 def test_links_agree_with_the_held_out_id_export(spark):

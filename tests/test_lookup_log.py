@@ -21,11 +21,22 @@ def is_object(line: str) -> bool:
 
 @pytest.mark.parametrize("payload", [schemas.IDENTITY_PAYLOAD, schemas.MOVIE_PAYLOAD], ids=["identity", "movie"])
 def test_exactly_the_complete_objects_are_records(table, payload):
-    whole = fetched("tt1", 1, title='a "}', genres=[{"name": None}], release_dates={"results": [releases("BR", ("L", 3, ""))]})
+    whole = fetched(
+        "tt1", 1, title='a "}', genres=[{"name": None}], release_dates={"results": [releases("BR", ("L", 3, ""))]}
+    )
     cuts = range(len(whole) + 1)
     torn, overwritten = [whole[:cut] for cut in cuts], [whole[:cut] + whole for cut in cuts]
     holed = [whole[:cut] + whole[cut + 1 :] for cut in cuts]
-    lines = [*torn, *overwritten, *holed, *[whole[cut:] for cut in cuts], f" {whole}\r", f"[{whole}]", "{'kind': 1}", "7"]
+    lines = [
+        *torn,
+        *overwritten,
+        *holed,
+        *[whole[cut:] for cut in cuts],
+        f" {whole}\r",
+        f"[{whole}]",
+        "{'kind': 1}",
+        "7",
+    ]
     numbered = table(schemas.NUMBERED_LINES, *[("movie-1.jsonl", *line) for line in enumerate(lines)])
     accepted = {lines[row.line_no] for row in lookup_log.parse_records(numbered, payload).collect()}
     assert accepted == set(filter(is_object, lines))
@@ -34,7 +45,12 @@ def test_exactly_the_complete_objects_are_records(table, payload):
 @pytest.mark.parametrize("small_file_bytes", [0, 10**6], ids=["in splits", "whole files"])
 def test_log_order_is_finished_then_unfinished(spark, tmp_path, tiny_splits, small_file_bytes):
     batches = {
-        "movie-2.jsonl": [fetched("tt1", 1, title="finished"), "", fetched("tt2", 2, title="early"), fetched("tt2", 2, title="late")],
+        "movie-2.jsonl": [
+            fetched("tt1", 1, title="finished"),
+            "",
+            fetched("tt2", 2, title="early"),
+            fetched("tt2", 2, title="late"),
+        ],
         "movie-1.jsonl.part": [fetched("tt1", 1, title="unfinished"), envelope("movie", "tt2", 2, 503, None), "{"],
         "movie-3.txt": [fetched("tt1", 1, title="not a batch")],
     }
@@ -65,7 +81,9 @@ def test_certification_follows_type_then_date_then_list_order(table):
                 return text.strip(), kind
         return None, None
 
-    movies = lookups.flatten_movies(table(schemas.NUMBERED_LINES, *[("movie-1.jsonl", *line) for line in enumerate(lines)]))
+    movies = lookups.flatten_movies(
+        table(schemas.NUMBERED_LINES, *[("movie-1.jsonl", *line) for line in enumerate(lines)])
+    )
     assert_rows(movies.select("tmdb_id", "cert_br", "cert_br_type"), [(n, *best(film)) for n, film in enumerate(films)])
 
 

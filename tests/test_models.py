@@ -67,7 +67,9 @@ def test_points_within_one_grid_cell_still_fill_the_clusters(table, n_distinct,
 def test_bootstrap_intervals_match_plain_resampling(table):
     random = np.random.default_rng(4)
     groups = {"skewed": random.exponential(size=30), "large": random.normal(size=900), "small": random.normal(size=29)}
-    rows = [(f"{group}{number}", group, gap) for group, gaps in groups.items() for number, gap in enumerate(gaps.tolist())]
+    rows = [
+        (f"{group}{number}", group, gap) for group, gaps in groups.items() for number, gap in enumerate(gaps.tolist())
+    ]
     gaps = table("title_id string, grp string, gap_z double", *rows, ("no gap", "small", None))
 
     intervals = bootstrap.bootstrap_gap_intervals(gaps, ["grp"]).collect()

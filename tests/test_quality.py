@@ -9,13 +9,15 @@ from tests.support import assert_rows, rows_of
 
 # A sound lake of one title.
 SOUND = {
-    "titles": "'t' title_id, 1999 year, 1990 decade, 0.0D popularity_pct, 1 n_countries, 'US' sole_country, true has_us",
+    "titles": """'t' title_id, 1999 year, 1990 decade, 0.0D popularity_pct,
+        1 n_countries, 'US' sole_country, true has_us""",
     "countries": "'t' title_id, 'US' country",
     "bridge": "'t' title_id, 'found' match_method",
     "metadata": "'t' title_id, 't' imdb_id, string(null) class_br",
     "fact": """'t' title_id, explode(array('imdb', 'tmdb')) platform, 10.0D rating, 1.0D scale_min, 10.0D scale_max,
         1 n_votes, current_date() collected_on, 'cumulative' measure_kind""",
-    "demographic": "'t' title_id, int(null) age_code, 'F' user_gender, 1 n_ratings, 5.0D mean_rating, 'window' measure_kind",
+    "demographic": """'t' title_id, int(null) age_code, 'F' user_gender,
+        1 n_ratings, 5.0D mean_rating, 'window' measure_kind""",
     "panel": "'t' title_id",
     "normalized": "30 n_votes, 0.0D z, 1.0D pct",
     "pairs": "'t' title_id, 'a' platform_a, 'b' platform_b, 1.0D z_a, 3.0D z_b, 2.0D gap_z",
@@ -34,13 +36,29 @@ def doubled(condition="true"):
 
 FAULTS = [
     ({}, set()),
-    ({"titles": changed(decade="1980", popularity_pct="double(null)"), "gradient": doubled("age_code = 1")}, {3, 4, 26}),
-    ({"titles": changed(sole_country="string(null)", has_us="false"), "bridge": changed(match_method="'conflict'")}, {5, 6, 9}),
+    (
+        {"titles": changed(decade="1980", popularity_pct="double(null)"), "gradient": doubled("age_code = 1")},
+        {3, 4, 26},
+    ),
+    (
+        {"titles": changed(sole_country="string(null)", has_us="false"), "bridge": changed(match_method="'conflict'")},
+        {5, 6, 9},
+    ),
     ({"titles": doubled(), "metadata": doubled(), "pairs": doubled()}, {2, 8, 10, 18, 23}),
     ({"countries": doubled(), "fact": doubled("platform = 'tmdb'"), "demographic": doubled()}, {6, 7, 13, 19, 21}),
-    ({"metadata": changed(imdb_id="'x'", class_br="'PG'"), "fact": changed(title_id="'x'", rating="0.9D")}, {10, 11, 12, 15}),
+    (
+        {"metadata": changed(imdb_id="'x'", class_br="'PG'"), "fact": changed(title_id="'x'", rating="0.9D")},
+        {10, 11, 12, 15},
+    ),
     ({"fact": changed(platform="replace(platform, 't', 'x')", n_votes="0", measure_kind="'window'")}, {14, 16, 17}),
-    ({"demographic": changed(mean_rating="0.5D"), "normalized": changed(z="double('nan')"), "pairs": changed(z_a="0D")}, {20, 22, 24}),
+    (
+        {
+            "demographic": changed(mean_rating="0.5D"),
+            "normalized": changed(z="double('nan')"),
+            "pairs": changed(z_a="0D"),
+        },
+        {20, 22, 24},
+    ),
     ({"drift": changed(rating_year="2024"), "titles": lambda rows: rows.limit(0)}, {1, 8, 12, 18, 25}),
 ]
 
@@ -69,5 +87,7 @@ def test_a_row_count_check_takes_one_bound(table):
 
 
 def test_measures_are_compared_on_shared_keys(table):
-    stored, recomputed = table("key int, z double", (1, 1.0), (2, 2.0), (3, 9.0)), table("key int, z double", (1, 1.5), (2, 1.0))
+    stored, recomputed = table("key int, z double", (1, 1.0), (2, 2.0), (3, 9.0)), table(
+        "key int, z double", (1, 1.5), (2, 1.0)
+    )
     assert_rows(quality.compare_measures(stored, recomputed, ["key"], ["z"]), [(2, 1.0)])

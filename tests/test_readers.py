@@ -70,7 +70,9 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, tiny_splits
 def test_bad_movie_lines_are_set_aside_with_their_place(table):
     lines = ["1::Up (2009)::Comedy", "2::", "#3::x::y", "4::a::b::c", "5::::"]
     numbered = [("list", "movies.dat", number, line) for number, line in enumerate(lines, start=1)]
-    parsed = feeds.parse_old_movie_list(table("feed string, file_name string, line_no bigint, raw_line string", *numbered))
+    parsed = feeds.parse_old_movie_list(
+        table("feed string, file_name string, line_no bigint, raw_line string", *numbered)
+    )
     assert rows_of(feeds.good_lines(parsed), "movie_id", "title") == [(1, "Up (2009)"), (5, None)]
     assert_rows(feeds.bad_lines(parsed), numbered[1:4])
 

@@ -48,7 +48,9 @@ def test_a_third_of_all_rows_being_copies_does_not_land_in_one_task(spark, confi
     assert max(per_task) < 9_000
 
 
-@pytest.mark.parametrize("name", ["title_frame", "best_slug", "center_ratings", "title_year_overlap", "identity_clusters"])
+@pytest.mark.parametrize(
+    "name", ["title_frame", "best_slug", "center_ratings", "title_year_overlap", "identity_clusters"]
+)
 def test_queries_give_the_same_result_when_every_repeated_key_is_salted(spark, awkward_dir, salt_from, name):
     salt_from(1)
     assert_matches_sql(all_queries()[name](spark, awkward_dir), expected_sql(name), awkward_dir)

@@ -27,7 +27,9 @@ def fact(table):
 
 def test_positions_survive_a_change_of_scale(fact):
     rescaled = fact.withColumn("rating", F.expr("if(platform = 'b', rating * 7.5 + 3, rating)"))
-    before, after = (divergence.pair_divergence(divergence.platform_pairs(rows)).drop("rating_b") for rows in (fact, rescaled))
+    before, after = (
+        divergence.pair_divergence(divergence.platform_pairs(rows)).drop("rating_b") for rows in (fact, rescaled)
+    )
     assert_rows(after, before.collect())
 
 
@@ -49,7 +51,9 @@ def test_a_balanced_panel_leaves_out_titles_that_miss_a_year(table):
     years = [(title, 1999 + year, n, 0.5 * year) for title, ns in counts.items() for year, n in enumerate(ns) if n]
     panel = table("title_id string, rating_year int, n_ratings int, deviation double", *years)
     titles = table("title_id string, year int, quartile int", *[(title, 2000, 4) for title in counts])
-    assert_rows(drift.balanced_drift(panel, titles, horizon=2), [(0, True, 1, 0.5), (1, True, 1, 1.0), (2, True, 1, 1.5)])
+    assert_rows(
+        drift.balanced_drift(panel, titles, horizon=2), [(0, True, 1, 0.5), (1, True, 1, 1.0), (2, True, 1, 1.5)]
+    )
 
 
 def test_choosing_better_films_is_not_mistaken_for_generosity(table):
@@ -71,6 +75,8 @@ def test_increments_add_up_to_a_full_rebuild_and_count_once(spark, table, tmp_pa
     stored.replace(others)
 
     offers = [("first", first), ("second", second), ("second", second), ("first", first)]
-    assert [merge_rating_increment(stored, *offer, links, "movie_id", ML32) for offer in offers] == [True, True, False, False]
+    assert [
+        merge_rating_increment(stored, *offer, links, "movie_id", ML32) for offer in offers
+    ] == [True, True, False, False]
     rebuilt = facts.averaged_fact(facts.rating_totals(first.union(second), "movie_id").join(links, "movie_id"), ML32)
     assert rows_of(stored.read()) == rows_of(others.union(rebuilt))

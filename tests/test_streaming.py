@@ -52,8 +52,12 @@ def test_late_and_repeated_ratings_count_once_each(table, stored, deliver):
 
 
 def test_streamed_ratings_reach_every_title_of_a_slug_and_spare_other_platforms(table, stored, deliver):
-    slugs = table("title_id string, slug string", ("tt1", "shared"), ("tt2", "shared"), ("tt3", "blank"), ("tt4", "unrated"))
-    stored.replace(facts.published_fact(table("title_id string, mean double, n int", ("tt1", 7.0, 9)), IMDB, "mean", "n"))
+    slugs = table(
+        "title_id string, slug string", ("tt1", "shared"), ("tt2", "shared"), ("tt3", "blank"), ("tt4", "unrated")
+    )
+    stored.replace(
+        facts.published_fact(table("title_id string, mean double, n int", ("tt1", 7.0, 9)), IMDB, "mean", "n")
+    )
     first = [("a", "shared", Decimal("4.0")), ("a", "blank", None), ("a", "SHARED", Decimal("0.5"))]
     second = [(None, "shared", Decimal("1.0")), ("b", "shared", None)]
     schema = schemas.TABLES["letterboxd_ratings"]
@@ -63,13 +67,21 @@ def test_streamed_ratings_reach_every_title_of_a_slug_and_spare_other_platforms(
 
 
 def test_log_order_beats_arrival_order(stored, deliver):
-    first = [("movie-1.jsonl.part", 1, fetched("tt1", 1, title="last")), ("movie-2.jsonl", 1, fetched("tt2", 2, title="first"))]
+    first = [
+        ("movie-1.jsonl.part", 1, fetched("tt1", 1, title="last")),
+        ("movie-2.jsonl", 1, fetched("tt2", 2, title="first")),
+    ]
     second = [
         ("movie-2.jsonl", 2, fetched("tt1", 1, title="first")),
         ("movie-2.jsonl", 3, fetched("tt2", 2, title="last")),
         ("movie-2.jsonl", 4, envelope("movie", "tt2", 2, 503, None)),
     ]
-    deliver(schemas.NUMBERED_LINES, first, second, lambda rows, folder: refresh.refresh_catalog_records(rows, stored, folder))
+    deliver(
+        schemas.NUMBERED_LINES,
+        first,
+        second,
+        lambda rows, folder: refresh.refresh_catalog_records(rows, stored, folder),
+    )
     assert rows_of(stored.read(), "title_id", "title") == [("tt1", "last"), ("tt2", "last")]
 
 
