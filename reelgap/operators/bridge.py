@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.ids import format_title_id, is_title_id
+from reelgap.functions.numeric import sum_or_zero
 from reelgap.operators.ranking import first_per_key
 from reelgap.operators.skew import HotKeys, balanced_join
 
@@ -52,6 +53,23 @@ def best_slug(pairs: DataFrame, frame: DataFrame, films: DataFrame, slug_totals:
     return first_per_key(candidates, ["title_id"], [F.desc("in_dump"), F.desc("n_ratings"), F.asc("slug")])
 
 
+def ambiguity_counts(pairs: DataFrame) -> DataFrame:
+    """One row on how many title and slug pairs are ambiguous, which is what a sensitivity analysis would drop."""
+    titles = pairs.groupBy("title_id", "slug_ambiguous").agg(
+        F.count("*").alias("n"), F.count_if("slug_shared").alias("shared"), F.count_if(
+            F.col("n_tmdb") > 1
+        ).alias("torn")
+    )
+    return titles.agg(
+        sum_or_zero("n").alias("n_pairs"),
+        F.count("*").alias("n_titles"),
+        F.count_if("slug_ambiguous").alias("n_ambiguous_titles"),
+        sum_or_zero(F.when(F.col("slug_ambiguous"), F.col("n"))).alias("n_ambiguous_pairs"),
+        sum_or_zero("shared").alias("n_shared_pairs"),
+        sum_or_zero("torn").alias("n_pairs_with_several_ids"),
+    )
+
+
 def with_slug_users(slugs: DataFrame) -> DataFrame:
     """Add ``n_frame_titles``, the number of titles that chose the same slug and so share its ratings."""
     return balanced_join(slugs, slugs.groupBy("slug").agg(F.count("*").alias("n_frame_titles")), "slug")

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.bands import age_band
-from reelgap.functions.numeric import exact_mean, round_half_away, rounded_mean, sum_or_zero
+from reelgap.functions.numeric import exact_mean, percent, round_half_away, rounded_mean, sum_or_zero
 from reelgap.functions.text import genre_entries
 from reelgap.operators.facts import WINDOW, merge_totals, rating_totals
-from reelgap.operators.reshape import complete_groups, with_share
+from reelgap.operators.reshape import complete_groups, row_count, with_share
 from reelgap.operators.skew import HotKeys, balanced_join
 from reelgap.settings import DEFAULTS, PANEL, Platform
 
@@ -43,6 +43,16 @@ def demographic_fact(
     return described.select(*DEMOGRAPHIC_COLUMNS, "n_rated", "rating_tenths")
 
 
+def demographic_reach(fact: DataFrame, frame: DataFrame) -> DataFrame:
+    """One row on how much of the frame the panel has rated."""
+    totals = fact.agg(
+        F.count("*").alias("n_cells"),
+        sum_or_zero("n_ratings").alias("n_ratings"),
+        F.count_distinct("title_id").alias("n_titles"),
+    )
+    return totals.withColumn("pct_frame", percent("n_titles", row_count(frame)))
+
+
 def _title_means(fact: DataFrame) -> DataFrame:
     return merge_totals(fact, "title_id").select("title_id", exact_mean("rating_tenths", "n_rated").alias("title_mean"))
 

@@ -37,6 +37,13 @@ def attach_countries(titles: DataFrame, title_countries: DataFrame) -> DataFrame
     return attached.fillna({"n_countries": 0, "has_us": False}).withColumn("origin", origin_stratum())
 
 
+def country_mix(titles: DataFrame) -> DataFrame:
+    """One row on how the frame divides into films of one country, co-productions and films without a country."""
+    n_countries = F.col("n_countries")
+    kinds = {"n_sole": n_countries == 1, "n_coproductions": n_countries > 1, "n_without_country": n_countries == 0}
+    return condition_counts(titles, {**kinds, "n_with_us": F.col("has_us")}, total="n_titles")
+
+
 def _country_totals(metadata: DataFrame) -> DataFrame:
     entries = metadata.select(
         (F.array_size("countries") == 1).alias("alone"),

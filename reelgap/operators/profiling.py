@@ -11,7 +11,7 @@ from reelgap.functions.bands import volume_band
 from reelgap.functions.dates import utc_year
 from reelgap.functions.numeric import rounded_mean, sum_or_zero, total_tenths
 from reelgap.operators.bridge import linked_titles
-from reelgap.operators.reshape import share_of_total, stack_labelled
+from reelgap.operators.reshape import stack_labelled, with_share
 from reelgap.operators.skew import balanced_join
 
 MISSING = "(missing)"
@@ -136,7 +136,7 @@ def value_distributions(basics: DataFrame, links: DataFrame, stars: DataFrame, t
     """Frequency tables of title types, linked title types, star values and the panel's rating years."""
 
     def frequencies(rows: DataFrame, value: Column) -> DataFrame:
-        counted = share_of_total(rows, value.alias("value"), "n_rows")
+        counted = rows.groupBy(value.alias("value")).agg(F.count("*").alias("n_rows"))
         return counted.withColumn("value", F.coalesce(F.col("value").cast("string"), F.lit(MISSING)))
 
     subjects = {
@@ -145,4 +145,4 @@ def value_distributions(basics: DataFrame, links: DataFrame, stars: DataFrame, t
         "letterboxd_rating": frequencies(stars, F.col("rating")),
         "ml1_year": frequencies(timed, utc_year("ts")),
     }
-    return stack_labelled("subject", subjects)
+    return with_share(stack_labelled("subject", subjects), "n_rows", "pct", within=["subject"])

@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,9 +66,9 @@ def with_percentages(counts: DataFrame, total: str, suffixes: Iterable[str]) ->
     return counts.withColumns({f"pct_{suffix}": percent(f"n_{suffix}", total) for suffix in suffixes})
 
 
-def with_share(counts: DataFrame, count: str, name: str) -> DataFrame:
-    """Add each row's percentage of a count column's total."""
-    return counts.withColumn(name, percent(count, counts.agg(F.sum(count)).scalar()))
+def with_share(tally: DataFrame, count: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add each row's percentage of a count column's total. Only for tallies of a few categories, not for raw rows."""
+    return tally.withColumn(name, percent(count, F.sum(count).over(Window.partitionBy(*within))))
 
 
 def share_of_total(rows: DataFrame, key: str | Column, count: str = "n_titles") -> DataFrame:
@@ -108,7 +108,8 @@ def guard_small_cells(
 
 def complete_groups(cells: DataFrame, group: str, min_size: int, size: str = "n_titles") -> DataFrame:
     """The cells of groups that have no cell under the minimum. An absent cell does not count against one."""
-    return cells.join(cells.where(F.col(size) < min_size).select(group).distinct(), group, "left_anti")
+    smallest = F.min(size).over(Window.partitionBy(group))
+    return cells.withColumn("_smallest", smallest).where(F.col("_smallest") >= min_size).drop("_smallest")
 
 
 def pivot_wide(

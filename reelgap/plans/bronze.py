@@ -28,7 +28,8 @@ def imdb_basics(study: Study) -> DataFrame:
 
 @table(BRONZE)
 def wikidata_ids(study: Study) -> DataFrame:
-    return feeds.parse_id_export(study.sources.table("wikidata_ids"))
+    export = study.sources.table("wikidata_ids")
+    return feeds.parse_id_export(export, study.settings.blank_node_prefix, study.settings.catalog_url_marker)
 
 
 @view()

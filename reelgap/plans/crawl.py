@@ -100,11 +100,12 @@ def crawl_catalog(
     ]
     states = replay()
     for round_no, (kind, plan) in enumerate(rounds, start=1):
-        tasks = lookups.pending_lookups(plan(states), states).select(*lookups.TASK_KEY)
-        answers = catalog.search(tasks) if kind == SEARCH else catalog.fetch(tasks)
-        stamps = {"round_no": F.lit(round_no), "attempts": F.lit(1), "captured_at": F.current_timestamp()}
-        n_batches = append_response_log(answers.withColumns(stamps), log_folder, kind, batch_size)
-        log.info("Crawl round %d appended %d batches", round_no, n_batches)
-        if n_batches:
+        tasks = materialize(lookups.pending_lookups(plan(states), states).select(*lookups.TASK_KEY), "tasks")
+        n_tasks = tasks.count()
+        log.info("Crawl round %d has %d lookups to make", round_no, n_tasks)
+        if n_tasks:
+            answers = catalog.search(tasks) if kind == SEARCH else catalog.fetch(tasks)
+            stamps = {"round_no": F.lit(round_no), "attempts": F.lit(1), "captured_at": F.current_timestamp()}
+            append_response_log(answers.withColumns(stamps), log_folder, kind, batch_size)
             states = replay()
     return states

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.operators import bridge, coverage, drift, lookups, metadata, validation
-from reelgap.operators.reshape import share_of_total
+from reelgap.operators import bridge, coverage, demographics, drift, lookups, metadata, validation
+from reelgap.operators.reshape import share_of_total, stack_labelled
 from reelgap.plans import bronze, gold, silver
 from reelgap.plans.study import Study, table, view
 from reelgap.sources.lake import REPORTS
@@ -20,6 +20,12 @@ def shared_slugs(study: Study) -> DataFrame:
     return bridge.shared_slugs(study.keep(silver.best_slug), study[silver.population])
 
 
+@table(REPORTS)
+def slug_ambiguity(study: Study) -> DataFrame:
+    scopes = {"export": study.keep(silver.bridge_pairs), "frame": study[silver.best_slug]}
+    return stack_labelled("scope", {scope: bridge.ambiguity_counts(pairs) for scope, pairs in scopes.items()})
+
+
 @view()
 def planned_lookups(study: Study) -> DataFrame:
     proposed, states = study.keep_all(silver.proposed_bridge, bronze.lookup_states)
@@ -77,6 +83,16 @@ def countries_per_title(study: Study) -> DataFrame:
     return share_of_total(study[silver.title_metadata], F.array_size("countries").cast("bigint").alias("n_countries"))
 
 
+@table(REPORTS)
+def country_mix(study: Study) -> DataFrame:
+    return metadata.country_mix(study[silver.titles])
+
+
+@table(REPORTS)
+def demographic_reach(study: Study) -> DataFrame:
+    return demographics.demographic_reach(study[silver.demographic_fact], study[silver.population])
+
+
 @table(REPORTS)
 def country_strata(study: Study) -> DataFrame:
     return metadata.country_strata(study[silver.title_metadata], study.settings.min_cell_titles)
@@ -105,11 +121,14 @@ def yearly_volume(study: Study) -> DataFrame:
 CRAWL_STATUS = (lookup_summary, pending_lookups)
 # A closer look at a finished lake than its stages take by themselves.
 DIAGNOSTICS = (
+    slug_ambiguity,
     shared_slugs,
     record_identity,
     arbitration_verdicts,
     rejected_certifications,
+    country_mix,
     country_strata,
+    demographic_reach,
     top_uncovered_titles,
     coverage_matrix,
     yearly_volume,

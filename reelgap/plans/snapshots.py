@@ -74,7 +74,7 @@ def publish_snapshot(
         "checks": str(verdict),
         "source_dates": {source.name: str(source.collected_on) for source in (*settings.platforms, settings.panel)},
         "release": release,
-        "tables": sorted("/".join(place) for place in tables),
+        "tables": {"/".join(place): dict(tables[place].dtypes) for place in sorted(tables)},
     }
     manifests = Commits(folder / "manifests")
     return Snapshot(folder.path, manifests.add(manifest, after=manifests.latest()), copy)

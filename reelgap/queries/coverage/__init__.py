@@ -41,6 +41,11 @@ def countries_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_of(spark, data_dir)[reports.countries_per_title]
 
 
+def country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many frame titles have one country, several or none, and how many involve the US."""
+    return study_of(spark, data_dir)[reports.country_mix]
+
+
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 countries that took part in the most frame titles."""
     return study_of(spark, data_dir)[gold.top_countries]

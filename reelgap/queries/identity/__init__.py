@@ -44,6 +44,11 @@ def shared_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_of(spark, data_dir)[reports.shared_slugs]
 
 
+def slug_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many title and slug pairs are ambiguous, in the whole id export and among those chosen for the frame."""
+    return study_of(spark, data_dir)[reports.slug_ambiguity]
+
+
 def match_method_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per match method once the bridge is validated, and their share of the frame."""
     return study_of(spark, data_dir).sharing(silver.id_bridge)[reports.validated_methods]

@@ -72,6 +72,11 @@ def demographic_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_of(spark, data_dir)[silver.demographic_fact].select(*demographics.DEMOGRAPHIC_COLUMNS)
 
 
+def demographic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many frame titles the rater panel covers, and with how many ratings."""
+    return study_of(spark, data_dir)[reports.demographic_reach]
+
+
 def center_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel rating with its rater's age and gender and its deviation from the title's mean."""
     return demographics.center_ratings(*study_of(spark, data_dir).get(silver.panel_ratings, silver.demographic_fact))

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from reelgap.functions.ids import BLANK_NODE_PREFIX, CATALOG_URL_MARKER
+
 
 @dataclass(frozen=True)
 class Platform:
@@ -37,6 +39,9 @@ class Settings:
     # Limits that the integrity checks enforce.
     min_frame_titles: int = 15000
     rating_years: tuple[int, int] = (1995, 2023)
+    # What marks an unknown value and a catalogue URL in the id export.
+    blank_node_prefix: str = BLANK_NODE_PREFIX
+    catalog_url_marker: str = CATALOG_URL_MARKER
 
     imdb: Platform = IMDB
     letterboxd: Platform = LETTERBOXD

@@ -28,13 +28,11 @@ class Folder:
         names = [path.rpartition("/")[2] for path in listing.splitlines()]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def total_bytes(self) -> int:
-        return self._fs.getContentSummary(self._location).getLength()
-
     def has_file_over(self, n_bytes: int) -> bool:
-        if self._fs.exists(self._location) and self.total_bytes() <= n_bytes:
+        if self._fs.exists(self._location) and self._fs.getContentSummary(self._location).getLength() <= n_bytes:
             return False
-        return self.spark.read.format("binaryFile").load(self.path).where(F.col("length") > n_bytes).count() > 0
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.where(F.col("length") > n_bytes).count() > 0
 
     def read_json(self, name: str) -> dict:
         stream = self._fs.open((self / name)._location)
@@ -44,19 +42,14 @@ class Folder:
             stream.close()
 
     def add_json(self, name: str, document: dict) -> None:
-        """Add a file that appears whole or not at all."""
-        draft = f"_draft-{uuid4().hex}"
-        stream = self._fs.create((self / draft)._location, False)
+        """Add a file that appears whole or not at all, under a name that must still be free."""
+        draft, target = (self / f"_draft-{uuid4().hex}")._location, (self / name)._location
+        stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(document, indent=1).encode())
         finally:
             stream.close()
-        self.promote(draft, name)
-
-    def promote(self, draft: str, name: str) -> None:
-        """Give a finished draft its public name, which must still be free."""
-        target = (self / name)._location
-        if self._fs.exists(target) or not self._fs.rename((self / draft)._location, target):
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Cannot add {self.path}/{name}: is another job writing here?")
 
     def temporary_child(self, prefix: str) -> "Folder":

@@ -1,13 +1,16 @@
-"""The crawler's append-only log: JSONL batches with one envelope per catalogue answer."""
+"""The crawler's append-only log: JSONL batches with one envelope per catalogue answer.
+
+A batch is a file ``<kind>-<run>-<number>.jsonl``, with a further ``.part`` while it is being written.
+A crawl on Spark writes a folder ``<kind>-<run>.jsonl`` instead, in which every file is a finished batch.
+"""
 
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap.sources import schemas
-from reelgap.sources.delimited import SMALL_FILE_BYTES, read_numbered_lines, source_file_name
+from reelgap.sources.delimited import SMALL_FILE_BYTES, read_numbered_lines, source_path
 from reelgap.sources.folders import Folder
 
 FETCH, SEARCH = "movie", "find"
@@ -33,9 +36,10 @@ def read_response_log(spark: SparkSession, folder: str, small_file_bytes: int =
     archived = read_archived_log(spark, *[f"{folder}/{name}" for name in names if name.endswith(ARCHIVE)])
     if not any(name.endswith((FINISHED, UNFINISHED)) for name in names):
         return archived
+    batches = f"{folder}/{BATCH_FILES}"
     if log.has_file_over(small_file_bytes):
-        return archived.unionByName(read_numbered_lines(spark, f"{folder}/{BATCH_FILES}"))
-    return archived.unionByName(number_batches(spark.read.text(folder, wholetext=True, pathGlobFilter=BATCH_FILES)))
+        return archived.unionByName(read_numbered_lines(spark, batches, file_name=_batch_name()))
+    return archived.unionByName(number_batches(spark.read.text(batches, wholetext=True)))
 
 
 def read_archived_log(spark: SparkSession, *paths: str) -> DataFrame:
@@ -51,8 +55,16 @@ def read_archived_log(spark: SparkSession, *paths: str) -> DataFrame:
 
 def number_batches(batches: DataFrame) -> DataFrame:
     """Split text files, each read as one row, into numbered lines. Works on a stream too."""
-    lines = batches.select(source_file_name().alias("file_name"), F.posexplode(F.split("value", "\n")))
-    return lines.select("file_name", (F.col("pos").cast("bigint") + 1).alias("line_no"), F.col("col").alias("raw_line"))
+    lines = batches.select(
+        _batch_name().alias("file_name"), F.posexplode(F.split("value", "\n")).alias("n", "raw_line")
+    )
+    return lines.select("file_name", (F.col("n").cast("bigint") + 1).alias("line_no"), "raw_line")
+
+
+def _batch_name() -> Column:
+    """A file's own name or, for one inside a run's folder, a name of the same form made from both."""
+    in_run_folder = rf"\Q{FINISHED}\E/(part-[^/]*)\z"
+    return F.substring_index(F.regexp_replace(source_path(), in_run_folder, f"-$1{FINISHED}"), "/", -1)
 
 
 def parse_records(lines: DataFrame, payload: str = schemas.IDENTITY_PAYLOAD) -> DataFrame:
@@ -91,19 +103,9 @@ def log_position(file_name: str = "file_name", line_no: str = "line_no") -> Colu
     return F.struct(name.endswith(UNFINISHED).alias("unfinished"), name.alias("file"), F.col(line_no).alias("line"))
 
 
-def append_response_log(answers: DataFrame, folder: str, kind: str, batch_size: int = BATCH_SIZE) -> int:
-    """Append envelopes, whose ``response`` is JSON text, as new batches and return how many were added.
-
-    Executors write the batches to a hidden subfolder, and each joins the log whole by being renamed.
-    """
-    log = Folder(answers.sparkSession, folder)
-    drafts = f"_drafts-{uuid4().hex}"
+def append_response_log(answers: DataFrame, folder: str, kind: str, batch_size: int = BATCH_SIZE) -> None:
+    """Append envelopes, whose ``response`` is JSON text, as a new run of batches. No earlier batch is touched."""
+    run = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ")
     envelopes = answers.withColumn("response", F.try_parse_json("response"))
     lines = envelopes.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}))
-    lines.write.option("maxRecordsPerFile", batch_size).text(f"{log.path}/{drafts}", compression="none")
-
-    run = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ")
-    batches = [name for name in (log / drafts).names() if (log / drafts / name).total_bytes()]
-    for number, name in enumerate(batches):
-        log.promote(f"{drafts}/{name}", f"{kind}-{run}-{number:05d}{FINISHED}")
-    return len(batches)
+    lines.write.option("maxRecordsPerFile", batch_size).text(f"{folder}/{kind}-{run}{FINISHED}")

@@ -16,4 +16,4 @@ def arriving_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A stream reads each file only once, so a batch is taken when it is finished and not while it grows.
     """
-    return number_batches(spark.readStream.text(folder, wholetext=True, pathGlobFilter=f"*{FINISHED}"))
+    return number_batches(spark.readStream.text(f"{folder}/*{FINISHED}", wholetext=True))

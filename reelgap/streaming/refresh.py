@@ -10,7 +10,8 @@ caught up, which suits a scheduled job; with an interval such as ``"1 minute"``
 ``checkpoint`` must be a durable shared folder that belongs to this one stream.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,20 @@ def _start(
     return timed.foreachBatch(lambda batch, _: apply(batch)).start()
 
 
+@contextmanager
+def _held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a micro-batch in full before joining it.
+
+    A join may stop reading early, whereas Spark saves a batch's state only once it is read to the end.
+    Knowing the batch's size also lets Spark join a small one without shuffling the stored side.
+    """
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def refresh_yearly_ratings(
     ratings: DataFrame, panel: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -58,14 +73,9 @@ def refresh_fact(
     hot_slugs = HotKeys(slugs, "slug")
 
     def apply(totals: DataFrame) -> None:
-        totals.persist()
-        try:
-            # A join may stop reading early, and Spark saves a batch's state only once it is read to the end.
-            totals.count()
+        with _held(totals):
             routed = hot_slugs.join(slugs.select("title_id", "slug"), totals)
             fact.upsert(facts.averaged_fact(routed, platform), facts.FACT_KEY)
-        finally:
-            totals.unpersist()
 
     return _start(facts.rating_totals(ratings, F.col("film_id").alias("slug")), apply, checkpoint, every)
 
@@ -76,16 +86,19 @@ def refresh_catalog_records(
     """Keep the catalogue records at the last successful fetch in log order, in whatever order lines arrive."""
 
     def apply(movies: DataFrame) -> None:
-        latest = lookups.latest_response(movies)
-        if records.exists():
-            stored = records.read().select(*lookups.RECORD_KEY, log_position().alias("stored_position"))
-            is_news = F.col("stored_position").isNull() | (log_position() > F.col("stored_position"))
-            latest = latest.join(stored, list(lookups.RECORD_KEY), "left").where(is_news).drop("stored_position")
-        records.upsert(latest, lookups.RECORD_KEY)
+        with _held(lookups.latest_response(movies)) as arrived:
+            news = _later_than_stored(arrived, records.read()) if records.exists() else arrived
+            records.upsert(news, lookups.RECORD_KEY)
 
     return _start(lookups.flatten_movies(lines), apply, checkpoint, every)
 
 
+def _later_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    key = list(lookups.RECORD_KEY)
+    rivals = stored.select(*key, log_position().alias("stored_position")).join(arrived, key)
+    return arrived.join(rivals.where(F.col("stored_position") >= log_position()), key, "left_anti")
+
+
 def crawl_progress(lines: DataFrame) -> DataFrame:
     """Requests and their outcomes per kind and five minutes of capture time. Works on a batch too."""
     timed = parse_records(lines).withColumn("window", F.window(parse_iso_instant("captured_at"), PROGRESS_WINDOW))

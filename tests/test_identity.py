@@ -52,7 +52,7 @@ def catalog(table):
 
 
 def log_lines(folder) -> list[str]:
-    return sorted(line for path in folder.glob("*.jsonl") for line in path.read_text().splitlines())
+    return sorted(line for path in folder.glob("*.jsonl/part-*") for line in path.read_text().splitlines())
 
 
 def test_every_path_through_the_bridge(spark, tmp_path, proposed, export, catalog):

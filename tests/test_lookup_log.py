@@ -87,18 +87,19 @@ def test_certification_follows_type_then_date_then_list_order(table):
     assert_rows(movies.select("tmdb_id", "cert_br", "cert_br_type"), [(n, *best(film)) for n, film in enumerate(films)])
 
 
-def test_appending_adds_bounded_batches_and_touches_no_earlier_one(spark, tmp_path):
+@pytest.mark.parametrize("small_file_bytes", [0, 10**6], ids=["in splits", "whole files"])
+def test_appending_adds_bounded_batches_and_touches_no_earlier_one(spark, tmp_path, small_file_bytes):
     answers = spark.range(0, 25, numPartitions=1).select(
         F.lit("movie").alias("kind"), F.col("id").alias("requested_id"), F.lit('{"id":\n1}').alias("response")
     )
-    assert lookup_log.append_response_log(answers, str(tmp_path), "movie", batch_size=10) == 3
-    first = {path: path.read_text() for path in tmp_path.glob("movie-*.jsonl")}
+    lookup_log.append_response_log(answers, str(tmp_path), "movie", batch_size=10)
+    first = {path: path.read_text() for path in tmp_path.glob("movie-*.jsonl/part-*")}
     assert sorted(text.count("\n") for text in first.values()) == [5, 10, 10]
 
-    assert lookup_log.append_response_log(answers.limit(0), str(tmp_path), "movie") == 0
-    assert lookup_log.append_response_log(answers, str(tmp_path), "movie") == 1
+    lookup_log.append_response_log(answers, str(tmp_path), "movie")
     assert all(path.read_text() == text for path, text in first.items())
-    records = lookup_log.parse_records(lookup_log.read_response_log(spark, str(tmp_path)))
+    records = lookup_log.parse_records(lookup_log.read_response_log(spark, str(tmp_path), small_file_bytes))
+    assert records.where(F.col("file_name").startswith("movie-")).select("file_name").distinct().count() == 4
     assert_rows(records.select("requested_id", "response.id"), [(number, 1) for number in range(25)] * 2)
 
 
