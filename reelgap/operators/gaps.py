@@ -31,11 +31,12 @@ def gap_table(cells: DataFrame) -> DataFrame:
     return pivot_wide(cells, ["decade"], "quartile", QUARTILES, {"mean_gap": "gap_q{}"})
 
 
-def control_gap(gaps: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
+def control_gap(gaps: DataFrame) -> DataFrame:
     """Add ``gap_controlled``: what is left of each gap once the mean of its cell is taken away."""
-    means = gaps.groupBy(*cell).agg(F.avg("gap_z").alias("cell_gap"))
+    # Four rows per decade of the frame.
+    means = F.broadcast(gaps.groupBy(*CELL).agg(F.avg("gap_z").alias("cell_gap")))
     remainder = F.col("gap_z") - F.col("cell_gap")
-    return gaps.join(means, list(cell)).select(*gaps.columns, remainder.alias("gap_controlled"))
+    return gaps.join(means, list(CELL)).select(*gaps.columns, remainder.alias("gap_controlled"))
 
 
 def _effects(rows: DataFrame, by: Sequence[str], gap: str = "gap_controlled") -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from reelgap.operators.skew import HotKeys
 
-# Ranges are about 0.02% wide, so a rating scale spans some 10,000 of them and all vote counts 90,000.
-RANGES_PER_LOG_UNIT = 4096
+# Ranges are about 0.2% wide: a rating scale spans about 1,000 of them, and all possible vote counts 11,000.
+RANGES_PER_LOG_UNIT = 512
 
 # Spark applies a rank limit before the shuffle only below this many rows per group.
 MAP_SIDE_LIMIT = 1000
@@ -72,7 +72,8 @@ def with_z_scores(rows: DataFrame, by: Sequence[str], names: Mapping[str, str])
         deviation = F.when(F.max(value) > F.min(value), F.stddev_samp(value))
         moments += [F.avg(value).alias(f"{name}_mean"), deviation.alias(f"{name}_sd")]
         scores.append(F.try_divide(F.col(value) - F.col(f"{name}_mean"), f"{name}_sd").alias(name))
-    return rows.join(rows.groupBy(*by).agg(*moments), list(by), "left").select(*rows.columns, *scores)
+    # One row per platform or pair of platforms.
+    return rows.join(F.broadcast(rows.groupBy(*by).agg(*moments)), list(by), "left").select(*rows.columns, *scores)
 
 
 def group_medians(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -56,6 +56,7 @@ class Study:
         self._to_keep: set[Table] = set()
         self._rows: dict[Table, DataFrame] = {}
         self._materialized: set[Table] = set()
+        self._failures: dict[Table, Exception] = {}
         self._locks: dict[Table, Lock] = {}
 
     def has(self, wanted: Table) -> bool:
@@ -64,13 +65,14 @@ class Study:
 
     def __getitem__(self, wanted: Table) -> DataFrame:
         with self._locks.setdefault(wanted, Lock()):
-            if wanted not in self._rows:
-                self._rows[wanted] = self._load(wanted)
-            worth_keeping = (wanted.reused or wanted in self._to_keep) and not self.has(wanted)
-            if worth_keeping and wanted not in self._materialized:
-                self._rows[wanted] = materialize(self._rows[wanted], wanted.name)
-                self._materialized.add(wanted)
-            return self._rows[wanted]
+            # The steps that were waiting for a failed table fail with it, instead of each trying it again.
+            if wanted in self._failures:
+                raise self._failures[wanted]
+            try:
+                return self._prepare(wanted)
+            except Exception as failure:
+                self._failures[wanted] = failure
+                raise
 
     def get(self, *wanted: Table) -> list[DataFrame]:
         """Several tables; those that have to be computed first are computed side by side."""
@@ -90,12 +92,22 @@ class Study:
 
     def store(self, *tables: Table) -> Self:
         """Derive these tables and replace them in the lake. One that needs another reads its new stored rows."""
+        self._failures.clear()
         for each in tables:
             self._rows.pop(each, None)
         self._to_store.update(tables)
         self.get(*tables)
         return self
 
+    def _prepare(self, wanted: Table) -> DataFrame:
+        if wanted not in self._rows:
+            self._rows[wanted] = self._load(wanted)
+        worth_keeping = (wanted.reused or wanted in self._to_keep) and not self.has(wanted)
+        if worth_keeping and wanted not in self._materialized:
+            self._rows[wanted] = materialize(self._rows[wanted], wanted.name)
+            self._materialized.add(wanted)
+        return self._rows[wanted]
+
     def _load(self, wanted: Table) -> DataFrame:
         if wanted in self._to_store:
             return self._write(wanted)

@@ -42,7 +42,7 @@ def decade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adult_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adult titles among well-voted movies on either side of the vote cut, to judge whether they need a filter."""
+    """Adult titles among well-voted movies on either side of the vote cut, to see whether they need a filter."""
     return study_of(spark, data_dir)[profile.adult_share]
 
 
