@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgap.operators.skew import input_bytes
+from reelgap.sources.scratch import materialize
+
 # Quantiles are off by at most 1 / ACCURACY in rank.
 ACCURACY = 10_000
 # 2**8 - 1 cut points place a rating to within 0.4% of its rank.
 SEARCH_DEPTH = 8
 # 2**14 registers give distinct counts a standard error of 0.8%.
 LOG_REGISTERS = 14
+# As Parquet; about a million films.
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -47,18 +52,24 @@ def approx_volume_quantiles(volumes: DataFrame, percentiles: Sequence[int] = PER
     return listed.select("platform", "percentile", "n_films", "volume_approx")
 
 
-def rater_sketches(ratings: DataFrame, rater: str, film: str, film_titles: DataFrame) -> DataFrame:
+def rater_sketches(
+    ratings: DataFrame, rater: str, film: str, film_titles: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Per decade and quartile: the exact number of ratings and a sketch of who gave them.
 
-    ``film_titles`` has one row per title, with its ``film`` key, ``decade`` and ``quartile``. Ratings
-    are sketched per film before any join, so the most rated film is shuffled as one sketch per task.
+    ``film_titles`` has one row per title, with its ``film`` key, ``decade`` and ``quartile``. While that
+    map is small, each task looks its ratings up in it and shuffles one sketch per cell. Beyond that,
+    ratings are sketched per film before the join. Neither way shuffles a raw row.
     """
-    hashed = F.when(F.col(rater).isNotNull(), F.xxhash64(rater))
-    films = ratings.groupBy(film).agg(F.count("*").alias("n"), F.hll_sketch_agg(hashed, LOG_REGISTERS).alias("raters"))
-    cells = film_titles.groupBy(film, "decade", "quartile").agg(F.count("*").alias("n_titles"))
-    grouped = films.join(cells, film).groupBy("decade", "quartile")
-    n_ratings = F.sum(F.col("n") * F.col("n_titles"))
-    return grouped.agg(n_ratings.alias("n_ratings"), F.hll_union_agg("raters").alias("raters"))
+    cell = ["decade", "quartile"]
+    cells = materialize(film_titles.groupBy(film, *cell).agg(F.count("*").alias("n_titles")), "cells")
+    raters = F.hll_sketch_agg(F.when(F.col(rater).isNotNull(), F.xxhash64(rater)), LOG_REGISTERS).alias("raters")
+    if input_bytes(cells) <= max_broadcast_bytes:
+        return ratings.join(F.broadcast(cells), film).groupBy(*cell).agg(F.sum("n_titles").alias("n_ratings"), raters)
+
+    films = ratings.groupBy(film).agg(F.count("*").alias("n"), raters)
+    n_ratings = F.sum(F.col("n") * F.col("n_titles")).alias("n_ratings")
+    return films.join(cells, film).groupBy(*cell).agg(n_ratings, F.hll_union_agg("raters").alias("raters"))
 
 
 def approx_distinct_raters(sketches: DataFrame) -> DataFrame:

@@ -1,16 +1,32 @@
 """The models' inputs, their per-title results, and the reports on how well they fit."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelgap.models import clustering, components, gap_models
-from reelgap.operators import divergence
-from reelgap.plans import analysis, gold, silver
+from reelgap.operators import divergence, sketches
+from reelgap.plans import analysis, bronze, gold, silver
 from reelgap.plans.study import Study, table, view
 from reelgap.sources.lake import GOLD, REPORTS
 
 COMPONENT_SCORES = "component_scores"
 
 
+@view()
+def letterboxd_raters(study: Study) -> DataFrame:
+    ratings, titles, slugs = study.get(bronze.letterboxd_ratings, silver.title_frame, silver.best_slug)
+    film_titles = titles.join(slugs, "title_id").withColumnRenamed("slug", "film_id")
+    cells = sketches.rater_sketches(ratings, "user_name", "film_id", film_titles)
+    return cells.withColumn("platform", F.lit(study.settings.letterboxd.name))
+
+
+@view()
+def ml32_raters(study: Study) -> DataFrame:
+    ratings, titles, links = study.get(bronze.ml32_ratings, silver.title_frame, silver.primary_links)
+    cells = sketches.rater_sketches(ratings, "user_id", "movie_id", titles.join(links, "title_id"))
+    return cells.withColumn("platform", F.lit(study.settings.ml32.name))
+
+
 def _z_columns(study: Study) -> list[str]:
     return [f"z_{platform}" for platform in study.settings.platform_names]
 

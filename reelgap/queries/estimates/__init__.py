@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelgap.functions.bands import is_canon
 from reelgap.models import bootstrap, rater_effects
 from reelgap.operators import divergence, sketches
-from reelgap.operators.reshape import stack_labelled
+from reelgap.operators.reshape import stack, stack_labelled
 from reelgap.plans import analysis, bronze, modelling, silver
 from reelgap.plans.study import study_of
 from reelgap.sources.scratch import materialize
@@ -20,16 +20,9 @@ def approx_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people stand behind the ratings of each decade and popularity quartile."""
-    study = study_of(spark, data_dir).sharing(silver.title_frame, silver.best_slug)
-    titles, slugs, links = study.get(silver.title_frame, silver.best_slug, silver.primary_links)
-    by_slug = titles.join(slugs, "title_id").withColumnRenamed("slug", "film_id")
-    by_movie = titles.join(links, "title_id")
-    letterboxd, ml32 = study.get(bronze.letterboxd_ratings, bronze.ml32_ratings)
-    cells = {
-        study.settings.letterboxd.name: sketches.rater_sketches(letterboxd, "user_name", "film_id", by_slug),
-        study.settings.ml32.name: sketches.rater_sketches(ml32, "user_id", "movie_id", by_movie),
-    }
-    return sketches.approx_distinct_raters(stack_labelled("platform", cells))
+    study = study_of(spark, data_dir).sharing(silver.title_frame)
+    cells = study.get(modelling.letterboxd_raters, modelling.ml32_raters)
+    return sketches.approx_distinct_raters(stack(cells))
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
