@@ -9,8 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgap.operators.skew import input_bytes
 from reelgap.sources import schemas
-from reelgap.sources.delimited import SMALL_FILE_BYTES, read_numbered_lines, source_path
+from reelgap.sources.delimited import SMALL_FILE_BYTES, base_name, read_numbered_lines
 from reelgap.sources.folders import Folder
 
 FETCH, SEARCH = "movie", "find"
@@ -19,6 +20,7 @@ OK, NOT_FOUND = 200, 404
 FINISHED, UNFINISHED, ARCHIVE = ".jsonl", ".jsonl.part", ".parquet"
 BATCH_FILES = f"*{{{FINISHED},{UNFINISHED}}}"
 BATCH_SIZE = 1000
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def has_response_log(spark: SparkSession, folder: str) -> bool:
@@ -38,33 +40,32 @@ def read_response_log(spark: SparkSession, folder: str, small_file_bytes: int =
         return archived
     batches = f"{folder}/{BATCH_FILES}"
     if log.has_file_over(small_file_bytes):
-        return archived.unionByName(read_numbered_lines(spark, batches, file_name=_batch_name()))
+        return archived.unionByName(read_numbered_lines(spark, batches, naming=_batch_name))
     return archived.unionByName(number_batches(spark.read.text(batches, wholetext=True)))
 
 
 def read_archived_log(spark: SparkSession, *paths: str) -> DataFrame:
     """Numbered lines kept as Parquet.
 
-    Parsing a line costs far more than moving it, so an archive with fewer files than the cluster has
-    cores, which may be as few row groups, is spread out first.
+    Parsing a line costs far more than moving it, so an archive too small to give every core a row group
+    of its own is spread out first.
     """
     lines = spark.read.schema(schemas.NUMBERED_LINES).parquet(*paths)
     cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores, "file_name", "line_no") if 0 < len(lines.inputFiles()) < cores else lines
+    is_small = paths and input_bytes(lines) < cores * ROW_GROUP_BYTES
+    return lines.repartition(cores, "file_name", "line_no") if is_small else lines
 
 
 def number_batches(batches: DataFrame) -> DataFrame:
     """Split text files, each read as one row, into numbered lines. Works on a stream too."""
-    lines = batches.select(
-        _batch_name().alias("file_name"), F.posexplode(F.split("value", "\n")).alias("n", "raw_line")
-    )
-    return lines.select("file_name", (F.col("n").cast("bigint") + 1).alias("line_no"), "raw_line")
+    named = batches.select(_batch_name(F.col("_metadata.file_path")).alias("file_name"), "value")
+    lines = named.select("file_name", F.posexplode(F.split("value", "\n")).alias("position", "raw_line"))
+    return lines.select("file_name", (F.col("position").cast("bigint") + 1).alias("line_no"), "raw_line")
 
 
-def _batch_name() -> Column:
+def _batch_name(path: Column) -> Column:
     """A file's own name or, for one inside a run's folder, a name of the same form made from both."""
-    in_run_folder = rf"\Q{FINISHED}\E/(part-[^/]*)\z"
-    return F.substring_index(F.regexp_replace(source_path(), in_run_folder, f"-$1{FINISHED}"), "/", -1)
+    return base_name(F.regexp_replace(path, rf"\Q{FINISHED}\E/(part-[^/]*)\z", f"-$1{FINISHED}"))
 
 
 def parse_records(lines: DataFrame, payload: str = schemas.IDENTITY_PAYLOAD) -> DataFrame:
@@ -97,10 +98,9 @@ def _has_body() -> Column:
     return F.when(response.isNull(), False).when(familiar, True).otherwise(F.coalesce(n_keys > 0, F.lit(False)))
 
 
-def log_position(file_name: str = "file_name", line_no: str = "line_no") -> Column:
+def log_position() -> Column:
     """A sortable place in the log: finished batches before unfinished ones, each by name and line."""
-    name = F.col(file_name)
-    return F.struct(name.endswith(UNFINISHED).alias("unfinished"), name.alias("file"), F.col(line_no).alias("line"))
+    return F.struct(F.col("file_name").endswith(UNFINISHED).alias("unfinished"), "file_name", "line_no")
 
 
 def append_response_log(answers: DataFrame, folder: str, kind: str, batch_size: int = BATCH_SIZE) -> None:

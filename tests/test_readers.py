@@ -50,6 +50,17 @@ def test_a_line_that_does_not_fit_fails_the_read(spark, tmp_path, read, separato
         read(spark, str(tmp_path), "a int, b int").collect()
 
 
+@pytest.mark.parametrize("rating", ["3.55", "12.5", "1,5", "x"])
+def test_a_decimal_is_never_rounded_to_fit(spark, tmp_path, rating):
+    def read(text: str) -> list[tuple]:
+        (tmp_path / "ratings.tsv").write_text(f"rating\n{text}\n")
+        return rows_of(delimited.read_unquoted_tsv(spark, str(tmp_path), "rating decimal(2,1)"))
+
+    assert read("0.5\n03.50\n4") == [(Decimal("0.5"),), (Decimal("3.5"),), (Decimal("4.0"),)]
+    with pytest.raises(Exception, match="Column rating holds a value"):
+        read(rating)
+
+
 def test_graph_export_is_read_by_position(spark, tmp_path):
     blank = "<http://graph.example/.well-known/genid/1>"
     (tmp_path / "ids.tsv").write_text(f'?a\t?b\t?c\n"tt1"\t"Q\\"\\t\\\\n"\t"12-x"\n{blank}\t""\t7\n\t\t\n')
