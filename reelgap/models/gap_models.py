@@ -1,17 +1,21 @@
 """Predict the size and the sign of a film's gap from its decade, origin, genres, length and age class."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.bands import runtime_bin
 from reelgap.functions.text import distinct_genres
-from reelgap.operators.ranking import top_rows, value_positions
+from reelgap.operators.ranking import value_positions
+from reelgap.operators.reshape import named
 from reelgap.sources.scratch import materialize
 
-# MLlib's direct solver takes this many features. Rarer categories than these are treated like unseen ones.
-MAX_CATEGORIES = 4095
+# MLlib's direct solver takes this many features. More categories are hashed and fitted iteratively.
+MAX_DIRECT_CATEGORIES = 4095
 # The ridge penalty, in titles: it keeps rare categories tame and overlapping indicators solvable.
 RIDGE = 1.0
 MIN_PENALTY = 1e-6
@@ -43,38 +47,42 @@ def gap_examples(gaps: DataFrame, titles: DataFrame, metadata: DataFrame) -> Dat
 
 def gap_regression(examples: DataFrame) -> DataFrame:
     """Each example's gap as predicted by a ridge regression fitted to the training titles."""
-    predicted = _fit_and_predict(examples, F.col("gap_z"), "gaussian", without_training=0.0)
+    alike = examples.where(~F.col("is_test")).groupBy("categories")
+    training = alike.agg(F.avg("gap_z").alias("label"), F.count("*").alias("weight"))
+    predicted = _fit_and_predict(training, examples, logistic=False)
     return predicted.select("title_id", "is_test", "gap_z", F.col("prediction").alias("predicted_gap"))
 
 
 def gap_sign_classifier(examples: DataFrame) -> DataFrame:
     """Each example's probability of a positive gap, from a logistic regression fitted to the training titles."""
     label, probability = F.col("gap_z") > 0, F.col("prediction")
-    predicted = _fit_and_predict(examples, label.cast("double"), "binomial", without_training=0.5)
-    return predicted.select(
-        "title_id", "is_test", label.alias("label"), probability.alias("probability"), (
-            probability >= 0.5
-        ).alias("predicted")
-    )
+    alike = examples.where(~F.col("is_test")).groupBy("categories", label.cast("double").alias("label"))
+    predicted = _fit_and_predict(alike.agg(F.count("*").alias("weight")), examples, logistic=True)
+    outcome = {"label": label, "probability": probability, "predicted": probability >= 0.5}
+    return predicted.select("title_id", "is_test", *named(outcome))
 
 
-def _fit_and_predict(examples: DataFrame, target: Column, family: str, without_training: float) -> DataFrame:
-    # Titles with the same categories are one weighted observation, which loses nothing for these models.
-    alike = examples.where(~F.col("is_test")).groupBy("categories")
-    training = materialize(alike.agg(F.count("*").alias("weight"), F.avg(target).alias("label")), "training")
+def _fit_and_predict(training: DataFrame, examples: DataFrame, logistic: bool) -> DataFrame:
+    """Add ``prediction``, the expected label. In ``training``, titles that look alike are one weighted row."""
+    training = materialize(training, "training")
     n_titles = training.agg(F.sum("weight")).first()[0]
     if not n_titles:
-        return examples.withColumn("prediction", F.lit(without_training))
-
-    listed = training.select(F.explode("categories").alias("category"), "weight")
-    counts = listed.groupBy("category").agg(F.sum("weight").alias("n"))
-    commonest = top_rows(counts, [F.desc("n"), F.asc("category")], MAX_CATEGORIES)
-    vocabulary = [row["category"] for row in commonest.collect()]
-    indicators = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "features")
-    estimator = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=max(RIDGE / n_titles, MIN_PENALTY)
-    )
-    return estimator.fit(indicators.transform(training)).transform(indicators.transform(examples))
+        return examples.withColumn("prediction", F.lit(0.5 if logistic else 0.0))
+    options = {"weightCol": "weight", "regParam": max(RIDGE / n_titles, MIN_PENALTY)}
+
+    def predict(indicators: Transformer, estimator: Estimator) -> DataFrame:
+        return estimator.fit(indicators.transform(training)).transform(indicators.transform(examples))
+
+    seen = training.select(F.explode("categories")).distinct().take(MAX_DIRECT_CATEGORIES + 1)
+    if len(seen) <= MAX_DIRECT_CATEGORIES:
+        listed = CountVectorizerModel.from_vocabulary(sorted(name for (name,) in seen), "categories", "features")
+        return predict(listed, GeneralizedLinearRegression(family="binomial" if logistic else "gaussian", **options))
+
+    hashed = HashingTF(inputCol="categories", outputCol="features")
+    if not logistic:
+        return predict(hashed, LinearRegression(standardization=False, **options))
+    classified = predict(hashed, LogisticRegression(family="binomial", standardization=False, **options))
+    return classified.withColumn("prediction", vector_to_array("probability")[1])
 
 
 def regression_error(predictions: DataFrame) -> DataFrame:

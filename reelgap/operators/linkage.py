@@ -19,8 +19,8 @@ NAME_KINDS = ("primary_title", "original_title", "alias")
 
 WANTED, BLOCK = ["key", "entry_year"], ["block", "year"]
 
-# Stands in for a missing year, and lies far from any real one.
-UNKNOWN_YEAR = -(2**40)
+# Stand-ins for the missing year of an entry and of a title, far from each other and from any real year.
+ANY_YEAR, NO_YEAR = -(2**40), 2**40
 MAX_YEAR_SHIFT = 1
 # In shorter names a single character is too much of the name to be a typo.
 MIN_TYPO_LENGTH = 8
@@ -51,19 +51,20 @@ def title_names(basics: DataFrame, votes: DataFrame, aliases: DataFrame) -> Data
 def link_titles(entries: DataFrame, names: DataFrame, max_year_shift: int = MAX_YEAR_SHIFT) -> DataFrame:
     """Every entry with its best title, if any, and the evidence for it.
 
-    ``match_method`` is ``name`` for equal name keys, ``name_only`` for the same when the entry has no
+    ``match_method`` is ``name`` for equal name keys, ``name_only`` for the same when either side has no
     year, and ``spelling`` when no key is equal but one becomes so by dropping a character from either
     side or both. The nearest year wins, then the more trusted kind of name, then the most votes.
-    ``ambiguous`` says that another title matched by the same method.
+    ``ambiguous`` says that another title was a candidate too.
     """
-    year = F.coalesce(F.col("year").cast("bigint"), F.lit(UNKNOWN_YEAR))
+    year = F.coalesce(F.col("year").cast("bigint"), F.lit(ANY_YEAR))
     keyed = entries.withColumns({"key": name_key("name"), "entry_year": year})
     keyed, index = side_by_side(entries.sparkSession, materialize, [keyed, _name_index(names)])
     wanted = keyed.where(F.col("key") != "").select(*WANTED).distinct()
-    undated = F.col("entry_year") == UNKNOWN_YEAR
+    undated = F.col("entry_year") == ANY_YEAR
 
-    any_year = index.join(wanted.where(undated), "key", "left_semi").withColumn("year", F.lit(UNKNOWN_YEAR))
-    probes = _in_nearby_years(_whole_key(wanted), max_year_shift)
+    any_year = index.join(wanted.where(undated), "key", "left_semi").withColumn("year", F.lit(ANY_YEAR))
+    last_resort = _whole_key(wanted).withColumns({"year": F.lit(NO_YEAR), "shift": F.lit(max_year_shift + 1)})
+    probes = stack([_in_nearby_years(_whole_key(wanted), max_year_shift), last_resort])
     exact = materialize(_best_titles(probes, _whole_key(stack([index, any_year]))), "links")
 
     # Few entries are left by now, so most variants of the titles' names are dropped as soon as they are made.
@@ -72,13 +73,14 @@ def link_titles(entries: DataFrame, names: DataFrame, max_year_shift: int = MAX_
     close = _best_titles(probes, _near_keys(index).join(probes, BLOCK, "left_semi"))
 
     matches = stack_labelled("match_method", {"name": exact, "spelling": close})
-    method = F.when(undated & F.col("best").isNotNull(), "name_only").otherwise(F.col("match_method"))
+    year_shift = F.col("year") - F.col("best.start_year")
+    method = F.when(year_shift.isNull() & F.col("best").isNotNull(), "name_only").otherwise(F.col("match_method"))
     return balanced_join(keyed, matches, WANTED, "left").select(
         *entries.columns,
         "best.title_id",
         method.alias("match_method"),
         F.get(F.lit(list(NAME_KINDS)), F.col("best.kind")).alias("matched_on"),
-        (F.col("year") - F.col("best.start_year")).alias("year_shift"),
+        year_shift.alias("year_shift"),
         (F.col("lowest_id") != F.col("highest_id")).alias("ambiguous"),
     )
 
@@ -93,7 +95,7 @@ def _winners(candidates: DataFrame, by: list[str], merit: Column | str = "best")
 def _name_index(names: DataFrame) -> DataFrame:
     title, year = F.col("title_id"), F.col("start_year")
     merit = F.struct("kind", (-F.col("num_votes")).alias("obscurity"), title, year)
-    columns = {"year": year.cast("bigint"), "best": merit, "lowest_id": title, "highest_id": title}
+    columns = {"year": F.coalesce(year, F.lit(NO_YEAR)), "best": merit, "lowest_id": title, "highest_id": title}
     return _winners(names.withColumns(columns), ["key", "year"])
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from threading import Lock
 from typing import Self
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgap.session import side_by_side
@@ -120,10 +121,18 @@ class Study:
         rows = self.lake.table(wanted.layer, wanted.name).replace(wanted.derive(self), wanted.allow_empty)
         log.debug("Stored %s/%s", wanted.layer, wanted.name)
         if wanted.layer == REPORTS and log.isEnabledFor(logging.INFO):
-            log.info("%s:%s", wanted.name, "".join(f"\n  {row.asDict()}" for row in rows.take(LOGGED_ROWS)))
+            log.info("%s\n%s", wanted.name, _preview(rows))
         return rows
 
 
+def _preview(report: DataFrame) -> str:
+    head = report.take(LOGGED_ROWS + 1)
+    if not head:
+        return "(no rows)"
+    text = pd.DataFrame(head[:LOGGED_ROWS], columns=report.columns, dtype=object).to_string(index=False)
+    return f"{text}\n(the stored table has more rows)" if len(head) > LOGGED_ROWS else text
+
+
 class AdHocStudy(Study):
     """A study that needs no earlier job: what it has not stored itself, it derives from the raw sources."""
 

@@ -28,6 +28,7 @@ def test_each_kind_of_difference_is_bridged(table):
         ("The Long Voyage", None): ("famous", "name_only", "primary_title", None, True),
         ("The Lnog Voyage", 2015): ("remake", "spelling", "primary_title", 0, False),
         ("The Long Voyge 2", 1990): ("sequel", "spelling", "primary_title", -1, False),
+        ("Up", 2009): ("undated", "name_only", "primary_title", None, False),
         ("Up", None): ("undated", "name_only", "primary_title", None, False),
     }
     unlinked = [("The Long Voyage 3", 1991), ("The Long Voyage", 1993), ("Nothing", None), ("!", None), (None, 1990)]

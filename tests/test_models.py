@@ -110,6 +110,15 @@ def test_classifier_is_as_good_as_logistic_regression_and_reports_its_true_roc_a
     assert_rows(gap_models.gap_sign_classifier(table(EXAMPLES, *examples).repartition(3)), predictions.collect())
 
 
+def test_more_categories_than_the_direct_solver_takes_are_all_used(table, examples, monkeypatch):
+    monkeypatch.setattr(gap_models, "MAX_DIRECT_CATEGORIES", 2)
+    data = table(EXAMPLES, *examples)
+    error = gap_models.regression_error(gap_models.gap_regression(data)).first()
+    assert error.rmse <= 1.01 * brute_force.least_squares_error(examples)
+    quality = gap_models.classifier_quality(gap_models.gap_sign_classifier(data)).first()
+    assert quality.roc_area >= brute_force.logistic_roc_area(examples) - 0.01
+
+
 @pytest.mark.parametrize("training", [[], [["a"]], [["a"], ["a", "b"], ["a", "c"]]], ids=["none", "one", "one label"])
 def test_degenerate_training_sets_still_give_finite_predictions(table, training):
     rows = [(str(number), False, 1.0, listed) for number, listed in enumerate(training)]
