@@ -6,18 +6,16 @@ alone when the other side is an aggregate, or when the next step needs the same
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap.operators.reshape import join_null_safe, literal_rows
 
-# Rows that come from less input than this fit one task whatever their keys, and are not even counted.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-ROWS_PER_SALT = 500_000
-# Only the heaviest keys are split, which bounds the broadcast; any other has under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 4096
+# A key is hot once it holds more than a quarter of an average shuffle partition, and is split into such pieces.
+PIECES_PER_PARTITION = 4
+MIN_PIECE_ROWS = 1000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -26,28 +24,42 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 class HotKeys:
-    """The keys of a table that hold too many rows for one task. Finding them takes one aggregation."""
+    """The keys that hold too many of a table's rows. They are counted once, when a join first needs them."""
 
     def __init__(self, rows: DataFrame, key: str | Sequence[str]):
         self.key = [key] if isinstance(key, str) else list(key)
-        self._salts = None
-        if input_bytes(rows) > SMALL_INPUT_BYTES:
-            crowded = rows.groupBy(*self.key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
-            n_salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
-            heaviest = crowded.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*self.key, n_salts)
-            if found := heaviest.collect():
-                self._salts = F.broadcast(literal_rows(rows.sparkSession, found, heaviest.schema.toDDL()))
+        self._rows = rows
+
+    @cached_property
+    def _salts(self) -> DataFrame | None:
+        """Each hot key with its number of salts: by definition, at most four keys per shuffle partition."""
+        spark, size = self._rows.sparkSession, F.col("_size")
+        sizes = self._rows.groupBy(*self.key).agg(F.count("*").alias("_size"))
+        fair_piece = sizes.agg(F.sum(size)).scalar() / (_shuffle_partitions(spark) * PIECES_PER_PARTITION)
+        pieces = sizes.select(*self.key, F.ceil(size / F.greatest(fair_piece, F.lit(MIN_PIECE_ROWS))).alias("_salts"))
+        hot = pieces.where(F.col("_salts") > 1).collect()
+        return F.broadcast(literal_rows(spark, hot, pieces.schema.toDDL())) if hot else None
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of rows that have these hot keys to a table with few rows per key.
 
         A hot key's rows are dealt over several salts, and its lookup rows are copied to each of them.
+        There is no need where the rows are few enough for one task, or Spark will broadcast the lookup.
         """
-        if self._salts is None:
+        small = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        if input_bytes(self._rows) <= small or _estimated_bytes(lookup) <= small or self._salts is None:
             return rows.join(lookup, self.key, how)
 
-        def salted(side: DataFrame, salt) -> DataFrame:
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
             return join_null_safe(side, self._salts, self.key, "left").withColumn("_salt", salt).drop("_salts")
 
         n_salts = F.coalesce("_salts", F.lit(1))
@@ -63,7 +75,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     The count is fixed, or adaptive execution would merge partitions that are small only on the way in.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *key)
 
 
 def balanced_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:

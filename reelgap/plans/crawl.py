@@ -48,8 +48,9 @@ class TableCatalog:
         fields = F.json_tuple("value", "id", "external_ids").alias("id", "external_ids")
         records = documents.select(F.col("value").alias("response"), fields)
         identified = records.withColumn("tmdb_id", F.col("id").try_cast("bigint")).dropna(subset=["tmdb_id"])
-        newest = identified.groupBy("tmdb_id").agg(F.max(F.struct("response", "external_ids")).alias("record"))
-        entries = materialize(newest.select("tmdb_id", "record.*"), "catalog")
+        # Of repeated records any will do, as long as every run takes the same one.
+        unique = identified.groupBy("tmdb_id").agg(F.max(F.struct("response", "external_ids")).alias("record"))
+        entries = materialize(unique.select("tmdb_id", "record.*"), "catalog")
         return cls(entries, entries.select(F.get_json_object("external_ids", "$.imdb_id").alias("title_id"), "tmdb_id"))
 
     def search(self, tasks: DataFrame) -> DataFrame:

@@ -9,31 +9,30 @@ from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
-def salt_from(monkeypatch):
+def salt_from(monkeypatch, configure):
     """Treat any input as large, and any key with more than the given number of rows as hot."""
 
-    def lower_thresholds(rows_per_salt: int) -> None:
-        monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
-        monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
+    def lower_thresholds(piece_rows: int) -> None:
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(skew, "PIECES_PER_PARTITION", 10**6)
+        monkeypatch.setattr(skew, "MIN_PIECE_ROWS", piece_rows)
 
     return lower_thresholds
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_row_even_beyond_the_cap_on_hot_keys(table, salt_from, monkeypatch, how):
+def test_salting_changes_no_row(table, salt_from, how):
     salt_from(5)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
-    sizes = {"hot": 60, "hot and unlisted": 50, None: 40, "hot but not split": 30, "cold": 2, "unlisted": 1}
+    sizes = {"hot": 60, "hot and unlisted": 50, None: 40, "warm": 30, "cold": 2, "unlisted": 1}
     rows = table("key string, value int", *[(key, number % 2) for key, size in sizes.items() for number in range(size)])
-    listed = ["hot", "hot", None, "hot but not split", "cold", "unused"]
+    listed = ["hot", "hot", None, "warm", "cold", "unused"]
     lookup = table("note int, key string", *enumerate(listed))
     salted, plain = skew.balanced_join(rows, lookup, "key", how), rows.join(lookup, "key", how)
     assert salted.columns == plain.columns
     assert_rows(salted, plain.collect())
 
 
-def test_a_third_of_all_rows_being_copies_does_not_land_in_one_task(spark, configure, salt_from):
-    salt_from(1000)
+def test_a_third_of_all_rows_being_copies_does_not_land_in_one_task(spark, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,6 +47,11 @@ def test_a_third_of_all_rows_being_copies_does_not_land_in_one_task(spark, confi
     assert max(per_task) < 9_000
 
 
+def test_keys_are_not_even_counted_when_the_lookup_will_be_broadcast(spark, table):
+    uncountable = spark.range(10**9).select(F.raise_error("scanned").cast("int").alias("key"))
+    assert skew.balanced_join(uncountable, table("key int, note string", (1, "a")), "key").columns == ["key", "note"]
+
+
 @pytest.mark.parametrize(
     "name", ["title_frame", "best_slug", "center_ratings", "title_year_overlap", "identity_clusters"]
 )
