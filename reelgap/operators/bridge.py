@@ -56,9 +56,9 @@ def best_slug(pairs: DataFrame, frame: DataFrame, films: DataFrame, slug_totals:
 def ambiguity_counts(pairs: DataFrame) -> DataFrame:
     """One row on how many title and slug pairs are ambiguous, which is what a sensitivity analysis would drop."""
     titles = pairs.groupBy("title_id", "slug_ambiguous").agg(
-        F.count("*").alias("n"), F.count_if("slug_shared").alias("shared"), F.count_if(
-            F.col("n_tmdb") > 1
-        ).alias("torn")
+        F.count("*").alias("n"),
+        F.count_if("slug_shared").alias("shared"),
+        F.count_if(F.col("n_tmdb") > 1).alias("several_ids"),
     )
     return titles.agg(
         sum_or_zero("n").alias("n_pairs"),
@@ -66,7 +66,7 @@ def ambiguity_counts(pairs: DataFrame) -> DataFrame:
         F.count_if("slug_ambiguous").alias("n_ambiguous_titles"),
         sum_or_zero(F.when(F.col("slug_ambiguous"), F.col("n"))).alias("n_ambiguous_pairs"),
         sum_or_zero("shared").alias("n_shared_pairs"),
-        sum_or_zero("torn").alias("n_pairs_with_several_ids"),
+        sum_or_zero("several_ids").alias("n_pairs_with_several_ids"),
     )
 
 

@@ -25,9 +25,9 @@ def rating_totals(ratings: DataFrame, *key: str | Column) -> DataFrame:
     shuffle as one row per task.
     """
     return ratings.groupBy(*key).agg(
-        F.count("*").alias("n_ratings"), F.count("rating").alias("n_rated"), total_tenths("rating").alias(
-            "rating_tenths"
-        )
+        F.count("*").alias("n_ratings"),
+        F.count("rating").alias("n_rated"),
+        total_tenths("rating").alias("rating_tenths"),
     )
 
 

@@ -22,9 +22,9 @@ def match_title_year(titles: DataFrame, volumes: DataFrame, title: str = "title"
     best = F.min(F.struct((-F.col("n_ratings")).alias("fewest"), "film_id"))
     names = volumes.groupBy(F.lower("film_name").alias("match_name"), F.col("release_year").alias("match_year"))
     candidates = names.agg(
-        F.count("*").alias("n_candidates"), best["film_id"].alias(
-            "proposed_slug"
-        ), F.max("n_ratings").alias("n_ratings")
+        F.count("*").alias("n_candidates"),
+        best["film_id"].alias("proposed_slug"),
+        F.max("n_ratings").alias("n_ratings"),
     )
     keyed = titles.withColumns({"match_name": F.lower(title), "match_year": F.col(year)})
     matched = balanced_join(keyed, candidates, ["match_name", "match_year"], "left")

@@ -3,7 +3,7 @@
 Each micro-batch writes the new values of the rows it changed, never differences. A batch that Spark
 replays after a restart therefore writes the same values again, and nothing is counted twice.
 There are no watermarks: ratings arrive years late and must still count. State holds one small row
-per result row; on a cluster, keep it off the heap with Spark's RocksDB state store.
+per result row, which a session from ``build_session`` keeps in RocksDB rather than on the heap.
 
 Every function starts its stream and returns it. Without ``every``, the stream stops once it has
 caught up, which suits a scheduled job; with an interval such as ``"1 minute"`` it keeps running.

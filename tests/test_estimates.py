@@ -66,9 +66,8 @@ def test_percentiles_of_tiny_and_heavily_tied_platforms(table):
     rows = [
         (f"tt{number}", name, rating) for name, ratings in platforms.items() for number, rating in enumerate(ratings)
     ]
-    for row in sketches.approx_rating_percentiles(
-        table("title_id string, platform string, rating double", *rows)
-    ).collect():
+    ratings = table("title_id string, platform string, rating double", *rows)
+    for row in sketches.approx_rating_percentiles(ratings).collect():
         peers = platforms[row.platform]
         assert row.pct_approx == pytest.approx(
             sum(peer < row.rating for peer in peers) / max(len(peers) - 1, 1), abs=0.005

@@ -50,9 +50,8 @@ def test_the_best_title_is_the_best_of_all_pairs(table):
     entries = [(number, word(), chance.randint(1998, 2008)) for number in range(300)]
 
     def near(key: str) -> set[str]:
-        return {
-            key[:cut] + key[cut + 1 :] for cut in range(len(key) + 1)
-        } if len(key) >= linkage.MIN_TYPO_LENGTH else set()
+        variants = {key[:cut] + key[cut + 1 :] for cut in range(len(key) + 1)}
+        return variants if len(key) >= linkage.MIN_TYPO_LENGTH else set()
 
     def best(name: str, year: int) -> tuple:
         timely = [row for row in names if abs(row[3] - year) <= 1]

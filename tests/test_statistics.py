@@ -75,8 +75,7 @@ def test_increments_add_up_to_a_full_rebuild_and_count_once(spark, table, tmp_pa
     stored.replace(others)
 
     offers = [("first", first), ("second", second), ("second", second), ("first", first)]
-    assert [
-        merge_rating_increment(stored, *offer, links, "movie_id", ML32) for offer in offers
-    ] == [True, True, False, False]
+    added = [merge_rating_increment(stored, *offer, links, "movie_id", ML32) for offer in offers]
+    assert added == [True, True, False, False]
     rebuilt = facts.averaged_fact(facts.rating_totals(first.union(second), "movie_id").join(links, "movie_id"), ML32)
     assert rows_of(stored.read()) == rows_of(others.union(rebuilt))

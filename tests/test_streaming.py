@@ -1,5 +1,6 @@
 """Streams must end at the batch answer even when a batch is replayed. The log lines are made up for the tests."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ from reelgap.operators import drift, facts
 from reelgap.settings import IMDB
 from reelgap.sources import schemas
 from reelgap.sources.lake import Lake
+from reelgap.sources.lookup_log import append_response_log
 from reelgap.streaming import inputs, refresh
 from tests.awkward import envelope, fetched
 from tests.support import assert_rows, rows_of
@@ -100,3 +102,22 @@ def test_crawl_progress_follows_a_folder_of_batches(spark, tmp_path, stored):
         arriving = inputs.arriving_log_lines(spark, str(tmp_path / "log"))
         refresh.refresh_crawl_progress(arriving, stored, str(tmp_path / "checkpoint")).awaitTermination()
     assert_rows(stored.read(), [("movie", 300, 2, 1, 0, 1, 0), (None, 0, 2, 0, 1, 1, 1)])
+
+
+def test_a_running_stream_picks_up_what_a_crawl_appends(spark, table, tmp_path, stored):
+    def append(title: str) -> None:
+        schema = "kind string, title_id string, requested_id bigint, http_status int, response string"
+        append_response_log(table(schema, ("movie", "tt1", 1, 200, json.dumps({"title": title}))), folder, "movie")
+
+    folder = str(tmp_path / "log")
+    append("first")
+    lines = inputs.arriving_log_lines(spark, folder)
+    stream = refresh.refresh_catalog_records(lines, stored, str(tmp_path / "checkpoint"), every="1 second")
+    try:
+        stream.processAllAvailable()
+        assert rows_of(stored.read(), "title") == [("first",)]
+        append("second")
+        stream.processAllAvailable()
+        assert rows_of(stored.read(), "title") == [("second",)]
+    finally:
+        stream.stop()

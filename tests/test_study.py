@@ -5,9 +5,11 @@ from collections import Counter
 
 import pytest
 
-from reelgap.plans.study import AdHocStudy, Study, table
+from reelgap.plans import gold
+from reelgap.plans.study import AdHocStudy, Study, study_of, table
+from reelgap.settings import Settings
 from reelgap.sources.lake import GOLD, REPORTS, SILVER, Lake, MissingTableError
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows, data_dir
 
 
 @pytest.fixture
@@ -61,3 +63,10 @@ def test_reports_are_logged_in_part_and_stored_whole(lake, caplog):
         study = Study(lake).store(listing, numbers)
     assert "listing" in caplog.text and "more rows" in caplog.text
     assert study[listing].count() == 40
+
+
+def test_settings_reach_the_tables(spark):
+    folder = data_dir("sf0.001")
+    study = study_of(spark, folder, Settings(years=(1990, 2009), min_votes=100, min_ratings=5))
+    sql = expected_sql("normalize_ratings").replace(">= 5000", ">= 100").replace("1930 AND 2023", "1990 AND 2009")
+    assert assert_matches_sql(study[gold.normalized_ratings], sql.replace(">= 30", ">= 5"), folder) > 0
