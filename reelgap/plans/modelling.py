@@ -56,7 +56,7 @@ def cluster_centres(study: Study) -> DataFrame:
 
 @view(reused=True)
 def gap_examples(study: Study) -> DataFrame:
-    study.sharing(silver.best_slug, silver.title_metadata)
+    study.sharing(silver.slug_totals, silver.title_metadata)
     return gap_models.gap_examples(*study.get(analysis.headline_gaps, silver.titles, silver.title_metadata))
 
 

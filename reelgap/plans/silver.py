@@ -117,8 +117,8 @@ PLATFORM_FACTS = (imdb_fact, letterboxd_fact, ml32_fact, tmdb_fact)
 
 @table(SILVER, reused=True)
 def ratings_fact(study: Study) -> DataFrame:
-    # The slugs lead both to the letterboxd ratings and, through the bridge, to the catalogue's.
-    return stack(study.sharing(best_slug).get(*PLATFORM_FACTS))
+    # The totals give the letterboxd rows and also decide the slugs, through which the catalogue's rows are found.
+    return stack(study.sharing(slug_totals).get(*PLATFORM_FACTS))
 
 
 @view()

@@ -35,13 +35,13 @@ def pair_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disagreement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every pair's gap for any mix of decade, origin and genre, for a dashboard to slice."""
-    study = study_of(spark, data_dir).sharing(silver.best_slug, silver.title_metadata)
+    study = study_of(spark, data_dir).sharing(silver.slug_totals, silver.title_metadata)
     return study.store(gold.disagreement_cube)[gold.disagreement_cube]
 
 
 def origin_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a film's country of origin shifts the controlled gap, with a 95% interval."""
-    return study_of(spark, data_dir).sharing(silver.best_slug)[analysis.origin_effect]
+    return study_of(spark, data_dir).sharing(silver.slug_totals)[analysis.origin_effect]
 
 
 def runtime_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +56,12 @@ def runtime_effect_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def certification_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a film's age class shifts the controlled gap."""
-    return study_of(spark, data_dir).sharing(silver.best_slug)[analysis.certification_effect]
+    return study_of(spark, data_dir).sharing(silver.slug_totals)[analysis.certification_effect]
 
 
 def visibility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which films get much or little letterboxd attention for their imdb votes, by cell and by origin."""
-    return study_of(spark, data_dir).sharing(silver.best_slug)[analysis.visibility_profile]
+    return study_of(spark, data_dir).sharing(silver.slug_totals)[analysis.visibility_profile]
 
 
 def visibility_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

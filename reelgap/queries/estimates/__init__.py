@@ -38,7 +38,7 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_gap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resampled 95% intervals for the canon's gap per decade, with and without US involvement."""
-    gaps, titles = study_of(spark, data_dir).sharing(silver.best_slug).get(analysis.headline_gaps, silver.titles)
+    gaps, titles = study_of(spark, data_dir).sharing(silver.slug_totals).get(analysis.headline_gaps, silver.titles)
     canon = gaps.where(is_canon()).join(titles.select("title_id", "has_us"), "title_id")
     return bootstrap.bootstrap_gap_intervals(materialize(canon, "canon"), ["decade", "has_us"])
 

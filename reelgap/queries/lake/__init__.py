@@ -77,7 +77,7 @@ def attach_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ratings_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the four platforms into one row per title and platform; also store countries and demographics."""
-    study = study_of(spark, data_dir).sharing(silver.best_slug, silver.title_metadata).store(*stages.FACTS)
+    study = study_of(spark, data_dir).sharing(silver.slug_totals, silver.title_metadata).store(*stages.FACTS)
     return study[silver.ratings_fact].select(*FACT_COLUMNS)
 
 
