@@ -63,9 +63,9 @@ class HotKeys:
             return join_null_safe(side, self._salts, self.key, "left").withColumn("_salt", salt).drop("_salts")
 
         n_salts = F.coalesce("_salts", F.lit(1))
-        # Unlike a random number, the partition of origin is the same when a lost task is run again;
-        # unlike a hash of the row, it also separates identical rows.
-        dealt = salted(rows, F.spark_partition_id() % n_salts)
+        # Unlike a random number, this is the same when a lost task is run again. The row's hash splits a key
+        # that arrives in one partition, and the partition of origin separates identical rows.
+        dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts).cast("int"))
         copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return dealt.join(copied, [*self.key, "_salt"], how).drop("_salt")
 
