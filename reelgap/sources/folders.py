@@ -1,11 +1,17 @@
 """Folders on whichever file system Spark is set up for: local, HDFS or an object store."""
 
 import json
+import re
+from datetime import UTC, datetime
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that makes Spark read exactly this path, whatever characters it has."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path) if re.search(r"[][{}*?\\]", path) else path
 
 
 class Folder:
@@ -20,7 +26,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries that Spark would read, in order; none if the folder does not exist."""
-        if not self._fs.exists(self._location):
+        if not self.exists():
             return []
         # Joined inside the JVM, so that a long listing is one call and not several per entry.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._location))
@@ -28,11 +34,14 @@ class Folder:
         names = [path.rpartition("/")[2] for path in listing.splitlines()]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def has_file_over(self, n_bytes: int) -> bool:
-        if self._fs.exists(self._location) and self._fs.getContentSummary(self._location).getLength() <= n_bytes:
-            return False
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return files.where(F.col("length") > n_bytes).count() > 0
+    def exists(self) -> bool:
+        return self._fs.exists(self._location)
+
+    def n_bytes(self) -> int:
+        return self._fs.getContentSummary(self._location).getLength()
+
+    def modified_at(self) -> datetime:
+        return datetime.fromtimestamp(self._fs.getFileStatus(self._location).getModificationTime() / 1000, UTC)
 
     def read_json(self, name: str) -> dict:
         stream = self._fs.open((self / name)._location)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelgap.operators.skew import input_bytes
 from reelgap.sources import schemas
-from reelgap.sources.delimited import SMALL_FILE_BYTES, base_name, read_numbered_lines
-from reelgap.sources.folders import Folder
+from reelgap.sources.delimited import base_name, read_numbered_lines
+from reelgap.sources.folders import Folder, escape_glob
 
 FETCH, SEARCH = "movie", "find"
 OK, NOT_FOUND = 200, 404
@@ -27,21 +27,18 @@ def has_response_log(spark: SparkSession, folder: str) -> bool:
     return any(name.endswith((FINISHED, UNFINISHED, ARCHIVE)) for name in Folder(spark, folder).names())
 
 
-def read_response_log(spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+def read_response_log(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of a log folder; none if it does not exist yet.
 
     The folder holds finished and unfinished batches, Parquet archives of numbered lines, or both.
-    Batches are normally small enough to be numbered one per task; if not, they are read in splits.
+    Only LF ends a line, and a byte-order mark is skipped. Large batches are read in parallel splits.
     """
-    log = Folder(spark, folder)
-    names = log.names()
-    archived = read_archived_log(spark, *[f"{folder}/{name}" for name in names if name.endswith(ARCHIVE)])
+    names = Folder(spark, folder).names()
+    archived = read_archived_log(spark, *[escape_glob(f"{folder}/{name}") for name in names if name.endswith(ARCHIVE)])
     if not any(name.endswith((FINISHED, UNFINISHED)) for name in names):
         return archived
-    batches = f"{folder}/{BATCH_FILES}"
-    if log.has_file_over(small_file_bytes):
-        return archived.unionByName(read_numbered_lines(spark, batches, naming=_batch_name))
-    return archived.unionByName(number_batches(spark.read.text(batches, wholetext=True)))
+    batches = read_numbered_lines(spark, f"{escape_glob(folder)}/{BATCH_FILES}", naming=batch_name, line_end="\n")
+    return archived.unionByName(batches)
 
 
 def read_archived_log(spark: SparkSession, *paths: str) -> DataFrame:
@@ -56,14 +53,7 @@ def read_archived_log(spark: SparkSession, *paths: str) -> DataFrame:
     return lines.repartition(cores, "file_name", "line_no") if is_small else lines
 
 
-def number_batches(batches: DataFrame) -> DataFrame:
-    """Split text files, each read as one row, into numbered lines. Works on a stream too."""
-    named = batches.select(_batch_name(F.col("_metadata.file_path")).alias("file_name"), "value")
-    lines = named.select("file_name", F.posexplode(F.split("value", "\n")).alias("position", "raw_line"))
-    return lines.select("file_name", (F.col("position").cast("bigint") + 1).alias("line_no"), "raw_line")
-
-
-def _batch_name(path: Column) -> Column:
+def batch_name(path: Column) -> Column:
     """A file's own name or, for one inside a run's folder, a name of the same form made from both."""
     return base_name(F.regexp_replace(path, rf"\Q{FINISHED}\E/(part-[^/]*)\z", f"-$1{FINISHED}"))
 
@@ -71,23 +61,36 @@ def _batch_name(path: Column) -> Column:
 def parse_records(lines: DataFrame, payload: str = schemas.IDENTITY_PAYLOAD) -> DataFrame:
     """One row per line that is a complete JSON object: its place, envelope, ``response`` and ``has_body``.
 
-    ``from_json`` alone would accept the readable half of a torn line and ignore trailing text. So each
-    line is wrapped in an object, which leaves no room for either, and the few lines on which that one
-    parse stumbles go to the slower variant parser, which tells broken text from a mistyped field.
+    ``from_json`` alone would accept the readable half of a torn line and ignore trailing text. So each line is
+    parsed as the middle of a list of three, between two fences that hold its hash and that it therefore cannot
+    imitate. The few lines on which that parse stumbles go to the slower variant parser, which tells broken text
+    from a mistyped field. An id, status or count that is no JSON integer is null.
     """
-    record_type = f"struct<{schemas.ENVELOPE}, response struct<{payload}>>"
-    wrapped = F.concat(F.lit('{"record":'), "raw_line", F.lit(',"whole":true}'))
+    envelope = [f"{name} string" for name in schemas.ENVELOPE_TEXTS]
+    envelope += [f"{name} variant" for name in schemas.ENVELOPE_NUMBERS]
+    items = f"items array<struct<fence bigint, {', '.join(envelope)}, response struct<{payload}>>>"
+    fence = F.concat(F.lit('{"fence":'), F.xxhash64("raw_line").cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), fence, F.lit(","), "raw_line", F.lit(","), fence, F.lit("]}"))
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "troubled"}
-    first_parse = F.from_json(wrapped, f"record {record_type}, whole boolean, troubled string", options)
-    second_parse = F.try_variant_get(F.try_parse_json("troubled"), "$", f"struct<record {record_type}, whole boolean>")
-    outcome = F.when(F.col("troubled").isNull(), F.struct("record", "whole")).otherwise(second_parse)
+    first_parse = F.from_json(wrapped, f"{items}, troubled string", options)
+    second_parse = F.try_variant_get(F.try_parse_json("troubled"), "$", f"struct<{items}>")
+    outcome = F.when(F.col("troubled").isNull(), F.struct("items")).otherwise(second_parse)
 
     # The generators keep Catalyst from copying a parse into every later filter on its fields.
     line, file_name = ("file_name", "line_no", "raw_line"), F.col("file_name")
     batches = lines.where(file_name.endswith(FINISHED) | file_name.endswith(UNFINISHED))
     parsed = batches.select(*line, F.inline(F.array(first_parse))).select(*line, F.inline(F.array(outcome)))
-    records = parsed.where(F.col("whole") & F.col("record").isNotNull())
-    return records.select("file_name", "line_no", "record.*", _has_body().alias("has_body"))
+    before, record, after = (F.get("items", place) for place in range(3))
+    fenced = (F.size("items") == 3) & (before["fence"] == F.xxhash64("raw_line")) & (after["fence"] == before["fence"])
+    records = parsed.where(fenced & record.isNotNull()).withColumn("record", record)
+
+    record = F.col("record")
+    texts = [record[name].alias(name) for name in schemas.ENVELOPE_TEXTS]
+    numbers = [
+        F.when(F.schema_of_variant(record[name]) == "BIGINT", record[name].try_cast(kind)).alias(name)
+        for name, kind in schemas.ENVELOPE_NUMBERS.items()
+    ]
+    return records.select("file_name", "line_no", *texts, *numbers, "record.response", _has_body().alias("has_body"))
 
 
 def _has_body() -> Column:

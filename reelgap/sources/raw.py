@@ -1,5 +1,6 @@
 """The two forms in which raw sources can be supplied. Both give the same DataFrames."""
 
+from collections.abc import Collection, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelgap.sources import delimited, feeds, lookup_log, schemas
-from reelgap.sources.folders import Folder
+from reelgap.sources.folders import Folder, escape_glob
 
 LOOKUP_LOG = "tmdb_log"
 
+# The dialects of the downloaded tables. The id export has its own, and all others are quoted CSV.
+TAB_SEPARATED = ("imdb_basics", "imdb_ratings", "imdb_akas")
+COLON_SEPARATED = ("ml1_users", "ml1_ratings")
+ID_EXPORT = "wikidata_ids"
+# The CSV sources with free text, in which a quoted field may hold a line break.
+MULTILINE = ("letterboxd_films", "film_listings")
+
+SOURCE_NAMES = (*schemas.TABLES, feeds.OLD_MOVIE_LIST, feeds.NEW_MOVIE_LIST, feeds.BOX_OFFICE, LOOKUP_LOG)
+
+
+class MissingSourceError(FileNotFoundError):
+    """A source's files are not where they were said to be."""
+
 
 class RawSources(Protocol):
     def table(self, name: str) -> DataFrame:
         """One of the sources in ``schemas.TABLES``."""
 
+    def text(self, name: str) -> DataFrame:
+        """The same source with every value as text, for finding out what its types are."""
+
     def feed(self, name: str) -> DataFrame:
         """The numbered, unparsed lines of a movie list or of the box office feed."""
 
@@ -36,6 +53,10 @@ class ParquetSources:
     def table(self, name: str) -> DataFrame:
         return self._scan(name, schemas.TABLES[name])
 
+    def text(self, name: str) -> DataFrame:
+        rows = self.table(name)
+        return rows.select([F.col(column).cast("string") for column in rows.columns])
+
     def feed(self, name: str) -> DataFrame:
         return self._scan("landing_lines", schemas.FEED_LINES).where(F.col("feed") == name)
 
@@ -49,39 +70,59 @@ class ParquetSources:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
 
-def _read_id_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return delimited.read_rdf_tsv(spark, path, StructType.fromDDL(schema).names)
-
-
-READERS = {
-    "imdb_basics": delimited.read_unquoted_tsv,
-    "imdb_ratings": delimited.read_unquoted_tsv,
-    "imdb_akas": delimited.read_unquoted_tsv,
-    "movielens_links": delimited.read_typed_csv,
-    "ml32_ratings": delimited.read_typed_csv,
-    "letterboxd_films": delimited.read_typed_csv,
-    "letterboxd_ratings": delimited.read_typed_csv,
-    "ml1_users": delimited.read_multichar_dat,
-    "ml1_ratings": delimited.read_multichar_dat,
-    "wikidata_ids": _read_id_export,
-}
-
-
 class LandingZone:
-    """A folder with one subfolder per source, holding its files as they were downloaded."""
-
-    def __init__(self, spark: SparkSession, folder: str):
+    """The sources as they were downloaded, read where they lie.
+
+    ``paths`` gives a file or folder per source. The others are looked for in a subfolder of ``folder``
+    that has the source's name. ``multiline`` names the CSV sources whose fields may hold line breaks.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        paths: Mapping[str, str] | None = None,
+        multiline: Collection[str] = MULTILINE,
+    ):
+        if unknown := set(paths or ()) - set(SOURCE_NAMES):
+            raise ValueError(f"Unknown sources: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = folder
-        self.log_folder = f"{folder}/{LOOKUP_LOG}"
+        self.paths = {name: str((paths or {}).get(name, f"{folder}/{name}")) for name in SOURCE_NAMES}
+        self.multiline = multiline
+        self.log_folder = self.paths[LOOKUP_LOG]
+
+    def locate(self, name: str) -> str:
+        """The path to give Spark for a source. Raises ``MissingSourceError`` if Spark would find nothing there."""
+        place = Folder(self.spark, self.paths[name])
+        if not place.exists():
+            raise MissingSourceError(f"Source {name} is missing: there is no {place.path}")
+        if not place.names():
+            raise MissingSourceError(f"Source {name} is missing: {place.path} is empty, or hidden by a leading _ or .")
+        return escape_glob(place.path)
 
     def table(self, name: str) -> DataFrame:
-        return READERS[name](self.spark, f"{self.folder}/{name}", schemas.TABLES[name])
+        return self._read(name, schemas.TABLES[name])
+
+    def text(self, name: str) -> DataFrame:
+        if name not in (*COLON_SEPARATED, ID_EXPORT):
+            return self._read(name, None)
+        columns = StructType.fromDDL(schemas.TABLES[name]).names
+        return self._read(name, ", ".join(f"{column} string" for column in columns))
+
+    def _read(self, name: str, schema: str | None) -> DataFrame:
+        path = self.locate(name)
+        if name in TAB_SEPARATED:
+            return delimited.read_unquoted_tsv(self.spark, path, schema)
+        if name in COLON_SEPARATED:
+            return delimited.read_multichar_dat(self.spark, path, schema)
+        if name == ID_EXPORT:
+            return delimited.read_rdf_tsv(self.spark, path, StructType.fromDDL(schema).names)
+        return delimited.read_typed_csv(self.spark, path, schema, multiline=name in self.multiline)
 
     def feed(self, name: str) -> DataFrame:
         encoding = delimited.LATIN_1 if name == feeds.OLD_MOVIE_LIST else None
-        lines = delimited.read_numbered_lines(self.spark, f"{self.folder}/{name}", encoding)
-        return lines.withColumn("feed", F.lit(name))
+        return delimited.read_numbered_lines(self.spark, self.locate(name), encoding).withColumn("feed", F.lit(name))
 
     def log(self) -> DataFrame:
         return lookup_log.read_response_log(self.spark, self.log_folder)

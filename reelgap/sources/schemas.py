@@ -15,16 +15,17 @@ TABLES = {
     "letterboxd_films": "film_id string, film_name string, release_year int, poster_url string",
     "letterboxd_ratings": "user_name string, film_id string, rating decimal(2,1)",
     "wikidata_ids": "imdb string, lb string, tmdb string",
+    "film_listings": "listing_id bigint, listed_name string, release_year int, show_date date",
+    "rating_retractions": "request_id bigint, kind string, user_id bigint, delivery_year int",
 }
 
 # Unparsed text, one row per line of a file.
 NUMBERED_LINES = "file_name string, line_no bigint, raw_line string"
 FEED_LINES = f"{NUMBERED_LINES}, feed string"
 
-# What the crawler records around each answer of the catalogue.
-ENVELOPE = """
-    kind string, title_id string, requested_id bigint, round_no int, http_status int, attempts int,
-    captured_at string"""
+# What the crawler records around each answer of the catalogue: its texts, and its whole numbers with their types.
+ENVELOPE_TEXTS = ("kind", "title_id", "captured_at")
+ENVELOPE_NUMBERS = {"requested_id": "bigint", "round_no": "int", "http_status": "int", "attempts": "int"}
 
 _NAMED = "array<struct<name string>>"
 

@@ -1,8 +1,12 @@
 """Folders of arriving files as streams with a declared schema."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelgap.sources.lookup_log import FINISHED, number_batches
+from reelgap.sources.folders import Folder, escape_glob
+from reelgap.sources.lookup_log import FINISHED, UNFINISHED, batch_name
 
 
 def arriving_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -11,9 +15,22 @@ def arriving_parquet(spark: SparkSession, folder: str, schema: str, files_per_ba
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def arriving_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of a running crawl's batches.
+def arriving_log_lines(spark: SparkSession, folder: str, abandoned_after: timedelta = timedelta(hours=1)) -> DataFrame:
+    """The numbered lines of a running crawl's batches, cut by the same rule as in ``read_response_log``.
 
-    A stream reads each file only once, so a batch is taken when it is finished and not while it grows.
+    A stream reads each file once and whole, so a batch is taken when it has stopped growing: when it is finished,
+    or when the stream starts and finds it untouched for ``abandoned_after``. Should such a batch be finished
+    after all, only the lines that it has gained are new.
     """
-    return number_batches(spark.readStream.text(f"{folder}/*{FINISHED}", wholetext=True))
+    log, idle_since = Folder(spark, folder), datetime.now(UTC) - abandoned_after
+    abandoned = [name for name in log.names() if name.endswith(UNFINISHED) and (log / name).modified_at() <= idle_since]
+    names = ",".join([f"*{FINISHED}", *map(escape_glob, abandoned)])
+    # By default Spark ignores a file that is a week older than the newest, which an abandoned one may well be.
+    batches = spark.readStream.option("maxFileAge", "36500d").text(f"{escape_glob(folder)}/{{{names}}}", wholetext=True)
+
+    named = batches.select(batch_name(F.col("_metadata.file_path")).alias("file_name"), "value")
+    cut = F.split(F.regexp_replace("value", r"\A\uFEFF", ""), "\n")
+    lines = named.select("file_name", F.posexplode(cut).alias("position", "raw_line"))
+    identity = {"batch": F.regexp_replace("file_name", rf"\Q{UNFINISHED}\E\z", FINISHED), "hash": F.xxhash64("raw_line")}
+    unseen = lines.withColumns(identity).dropDuplicates(["batch", "position", "hash"])
+    return unseen.select("file_name", (F.col("position").cast("bigint") + 1).alias("line_no"), "raw_line")

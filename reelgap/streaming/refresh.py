@@ -23,7 +23,7 @@ from reelgap.operators.reshape import condition_counts
 from reelgap.operators.skew import HotKeys
 from reelgap.settings import LETTERBOXD, Platform
 from reelgap.sources.lake import StoredTable
-from reelgap.sources.lookup_log import NOT_FOUND, log_position, parse_records
+from reelgap.sources.lookup_log import NOT_FOUND, UNFINISHED, log_position, parse_records
 
 PROGRESS_WINDOW = "5 minutes"
 PROGRESS_KEY = ("kind", "window_start")
@@ -94,8 +94,13 @@ def refresh_catalog_records(
 
 
 def _later_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    key = list(lookups.RECORD_KEY)
-    rivals = stored.select(*key, log_position().alias("stored_position")).join(arrived, key)
+    """The arrived records that no stored one follows in the log.
+
+    Batches mostly arrive in order, so the filter on the file name lets Parquet skip nearly all that is stored.
+    """
+    key, earliest = list(lookups.RECORD_KEY), arrived.agg(F.min("file_name")).first()[0]
+    recent = stored.where((F.col("file_name") >= earliest) | F.col("file_name").endswith(UNFINISHED))
+    rivals = recent.select(*key, log_position().alias("stored_position")).join(arrived, key)
     return arrived.join(rivals.where(F.col("stored_position") >= log_position()), key, "left_anti")
 
 

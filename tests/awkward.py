@@ -77,6 +77,8 @@ _FETCHES = [
     envelope("movie", "tt0000005", 54, 200, "text", captured_at="2026-13-13T08:00:00Z"),
     envelope("movie", None, 55, 200, {"id": 55}),
     envelope(None, "tt0000005", None, None, None, attempts=None),
+    envelope("movie", "tt0000005", 12.7, 200.9, {"id": 12}, attempts="2"),
+    fetched("tt0000005", 63) + ',"x":1',
     "{}",
     "[]",
     "null",
@@ -121,6 +123,10 @@ _FEEDS = {
         'x,2001-01-01,t,1,1,"cut',
         f"x,2001-01-01,{'long ' * 5000},{'9' * 18},1,d",
         "",
+        *["a,1999-12-31,TWIN,,,"] * 2,
+        "b,1998-12-31,Twin,5,1,d",
+        "c,2001-01-01,Twin ,5,1,d",
+        *[f"{number},2001-01-01,long ID,{'9' * 18},{number},d" for number in range(10)],
     ],
 }
 
@@ -157,6 +163,7 @@ EXTRA_ROWS = {
         *[(2, 900002, stars, 1577836800) for stars in _stars(29, "4.8")],
         (1, 900004, Decimal("0.0"), -1),
     ],
+    "rating_retractions": [(900001, "user", 2, 2019), (900002, "delivery", 1, 1969), (900003, "User", 1, None)],
     "ml1_users": [(900001, "f", 99, None, "a::b\nçあ"), (900002, "", None, None, ""), (900003, '"F', 56, 1, " 01 ")],
     "ml1_ratings": [(user, 900001, 1 + number % 5, 0) for user in (900001, 900002, 900009) for number in range(11)],
     "letterboxd_films": [

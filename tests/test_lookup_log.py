@@ -36,14 +36,28 @@ def test_exactly_the_complete_objects_are_records(table, payload):
         f"[{whole}]",
         "{'kind': 1}",
         "7",
+        *[whole + tail for tail in (',"x":1', ",{}", "]}", ',{"fence":1}]}', '],"items":[{},{}', " x")],
     ]
     numbered = table(schemas.NUMBERED_LINES, *[("movie-1.jsonl", *line) for line in enumerate(lines)])
     accepted = {lines[row.line_no] for row in lookup_log.parse_records(numbered, payload).collect()}
     assert accepted == set(filter(is_object, lines))
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 10**6], ids=["in splits", "whole files"])
-def test_log_order_is_finished_then_unfinished(spark, tmp_path, tiny_splits, small_file_bytes):
+def test_a_number_that_is_no_json_integer_is_null(table):
+    values = [12, 12.7, True, "12", [12], None, 2**40]
+    lines = [envelope("movie", "tt1", value, value, None) for value in values]
+    records = lookup_log.parse_records(table(schemas.NUMBERED_LINES, *[("a.jsonl", *line) for line in enumerate(lines)]))
+    assert_rows(records.select("requested_id", "http_status"), [(12, 12), *[(None, None)] * 5, (2**40, None)])
+
+
+def test_only_a_line_feed_ends_a_line_and_a_byte_order_mark_is_skipped(spark, tmp_path, tiny_splits):
+    first, second, third = (fetched("tt1", number) for number in (1, 2, 3))
+    (tmp_path / "movie-1.jsonl").write_text(f"{first}\r\n{{\r{second[1:]}\n{third}\r{third}", "utf-8-sig")
+    records = lookup_log.parse_records(lookup_log.read_response_log(spark, str(tmp_path)))
+    assert rows_of(records, "line_no", "requested_id") == [(1, 1), (2, 2)]
+
+
+def test_log_order_is_finished_then_unfinished(spark, tmp_path, tiny_splits):
     batches = {
         "movie-2.jsonl": [
             fetched("tt1", 1, title="finished"),
@@ -56,7 +70,7 @@ def test_log_order_is_finished_then_unfinished(spark, tmp_path, tiny_splits, sma
     }
     for name, lines in batches.items():
         (tmp_path / name).write_text("\n".join(lines))
-    lines = lookup_log.read_response_log(spark, str(tmp_path), small_file_bytes)
+    lines = lookup_log.read_response_log(spark, str(tmp_path))
 
     records = lookups.latest_response(lookups.flatten_movies(lines))
     assert rows_of(records, "title_id", "title", "line_no") == [("tt1", "unfinished", 1), ("tt2", "late", 4)]
@@ -87,8 +101,7 @@ def test_certification_follows_type_then_date_then_list_order(table):
     assert_rows(movies.select("tmdb_id", "cert_br", "cert_br_type"), [(n, *best(film)) for n, film in enumerate(films)])
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 10**6], ids=["in splits", "whole files"])
-def test_appending_adds_bounded_batches_and_touches_no_earlier_one(spark, tmp_path, small_file_bytes):
+def test_appending_adds_bounded_batches_and_touches_no_earlier_one(spark, tmp_path):
     answers = spark.range(0, 25, numPartitions=1).select(
         F.lit("movie").alias("kind"), F.col("id").alias("requested_id"), F.lit('{"id":\n1}').alias("response")
     )
@@ -98,7 +111,7 @@ def test_appending_adds_bounded_batches_and_touches_no_earlier_one(spark, tmp_pa
 
     lookup_log.append_response_log(answers, str(tmp_path), "movie")
     assert all(path.read_text() == text for path, text in first.items())
-    records = lookup_log.parse_records(lookup_log.read_response_log(spark, str(tmp_path), small_file_bytes))
+    records = lookup_log.parse_records(lookup_log.read_response_log(spark, str(tmp_path)))
     assert records.where(F.col("file_name").startswith("movie-")).select("file_name").distinct().count() == 4
     assert_rows(records.select("requested_id", "response.id"), [(number, 1) for number in range(25)] * 2)
 

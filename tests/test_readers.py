@@ -18,18 +18,35 @@ def test_unquoted_tsv_keeps_quotes_backslashes_and_spaces(spark, tmp_path):
     assert_rows(rows, [(key, name, rating and Decimal(rating)) for key, name, rating in expected])
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, delimited.SMALL_FILE_BYTES])
-def test_csv_nulls_only_the_empty_field(spark, tmp_path, tiny_splits, small_file_bytes):
+def test_csv_nulls_only_the_empty_field(spark, tmp_path, tiny_splits):
     (tmp_path / "films.csv").write_text('id,name\nnull,nan\n0114709," a,""b""\nc\\"\nx,\ny,""\n' + "z,filler\n" * 50)
-    rows = delimited.read_typed_csv(spark, str(tmp_path), "id string, name string", small_file_bytes)
+    rows = delimited.read_typed_csv(spark, str(tmp_path), "id string, name string", multiline=True)
     assert_rows(rows, [("null", "nan"), ("0114709", ' a,"b"\nc\\'), ("x", None), ("y", None), *[("z", "filler")] * 50])
 
 
-def test_a_large_csv_without_quoted_line_breaks_is_read_in_splits(spark, tmp_path, tiny_splits):
-    (tmp_path / "ratings.csv").write_text("id,name\r\n" + "".join(f'{number},"a,b"\r\n' for number in range(200)))
-    rows = delimited.read_typed_csv(spark, str(tmp_path), "id int, name string", small_file_bytes=0)
+def test_a_csv_is_read_in_splits_even_with_a_bare_quote(spark, tmp_path, tiny_splits):
+    lines = ["id,name", '-1,12" single', *[f'{number},"a,b"' for number in range(200)]]
+    (tmp_path / "ratings.csv").write_text("\r\n".join(lines))
+    rows = delimited.read_typed_csv(spark, str(tmp_path), "id int, name string")
     assert rows.rdd.getNumPartitions() > 1
-    assert_rows(rows, [(number, "a,b") for number in range(200)])
+    assert_rows(rows, [(-1, '12" single'), *[(number, "a,b") for number in range(200)]])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"], ids=["lf first", "crlf first"])
+def test_line_endings_may_be_mixed_after_a_byte_order_mark(spark, tmp_path, multiline, header_end):
+    (tmp_path / "films.csv").write_text(f'id,n{header_end}a,1\r\nb,2\nc,"3"\r\n5" disc,\r\ne,4', "utf-8-sig")
+    expected = [("a", 1), ("b", 2), ("c", 3), ('5" disc', None), ("e", 4)]
+    assert_rows(delimited.read_typed_csv(spark, str(tmp_path), "id string, n int", multiline), expected)
+    text = delimited.read_typed_csv(spark, str(tmp_path), None, multiline)
+    assert text.columns == ["id", "n"]
+    assert_rows(text, [(key, number and str(number)) for key, number in expected])
+
+
+def test_quoted_line_breaks_are_kept_as_they_are(spark, tmp_path):
+    (tmp_path / "films.csv").write_text('name,note\r\n"a\r\nb\nc\r","d\r\ne"\r\n')
+    rows = delimited.read_typed_csv(spark, str(tmp_path), "name string, note string", multiline=True)
+    assert_rows(rows, [("a\r\nb\nc\r", "d\r\ne")])
 
 
 def test_dat_files_are_latin_1(spark, tmp_path):
@@ -44,10 +61,12 @@ def test_dat_files_are_latin_1(spark, tmp_path):
     [(delimited.read_unquoted_tsv, "\t"), (delimited.read_typed_csv, ","), (delimited.read_multichar_dat, "::")],
     ids=["tsv", "csv", "dat"],
 )
-def test_a_line_that_does_not_fit_fails_the_read(spark, tmp_path, read, separator, line):
+def test_a_line_that_does_not_fit_fails_any_projection(spark, tmp_path, read, separator, line):
     (tmp_path / "rows.txt").write_text(f"0|0\n{line}\n".replace("|", separator))
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        read(spark, str(tmp_path), "a int, b int").collect()
+    rows = read(spark, str(tmp_path), "a int, b int")
+    for action in (rows.collect, rows.select("b").collect, rows.count):
+        with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+            action()
 
 
 @pytest.mark.parametrize("rating", ["3.55", "12.5", "1,5", "x"])
@@ -59,6 +78,8 @@ def test_a_decimal_is_never_rounded_to_fit(spark, tmp_path, rating):
     assert read("0.5\n03.50\n4") == [(Decimal("0.5"),), (Decimal("3.5"),), (Decimal("4.0"),)]
     with pytest.raises(Exception, match="Column rating holds a value"):
         read(rating)
+    with pytest.raises(Exception, match="Column rating holds a value"):
+        delimited.read_unquoted_tsv(spark, str(tmp_path), "rating decimal(2,1)").count()
 
 
 def test_graph_export_is_read_by_position(spark, tmp_path):

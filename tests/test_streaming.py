@@ -1,16 +1,17 @@
 """Streams must end at the batch answer even when a batch is replayed. The log lines are made up for the tests."""
 
 import json
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelgap.operators import drift, facts
+from reelgap.operators import drift, facts, lookups
 from reelgap.settings import IMDB
 from reelgap.sources import schemas
 from reelgap.sources.lake import Lake
-from reelgap.sources.lookup_log import append_response_log
+from reelgap.sources.lookup_log import append_response_log, read_response_log
 from reelgap.streaming import inputs, refresh
 from tests.awkward import envelope, fetched
 from tests.support import assert_rows, rows_of
@@ -87,7 +88,7 @@ def test_log_order_beats_arrival_order(stored, deliver):
     assert rows_of(stored.read(), "title_id", "title") == [("tt1", "last"), ("tt2", "last")]
 
 
-def test_crawl_progress_follows_a_folder_of_batches(spark, tmp_path, stored):
+def test_crawl_progress_waits_for_a_batch_that_is_still_growing(spark, tmp_path, stored):
     def at(instant: str, kind="movie", status=200, response=None, attempts=1) -> str:
         return envelope(kind, "tt1", 1, status, response, captured_at=f"1970-01-01T{instant}", attempts=attempts)
 
@@ -104,6 +105,31 @@ def test_crawl_progress_follows_a_folder_of_batches(spark, tmp_path, stored):
     assert_rows(stored.read(), [("movie", 300, 2, 1, 0, 1, 0), (None, 0, 2, 0, 1, 1, 1)])
 
 
+def test_an_abandoned_batch_is_taken_up_and_counts_once_if_it_is_finished_after_all(spark, tmp_path, stored):
+    progress, folder = Lake(spark, str(tmp_path / "lake")).table("reports", "progress"), tmp_path / "log"
+
+    def catch_up(start, table) -> None:
+        lines = inputs.arriving_log_lines(spark, str(folder))
+        start(lines, table, str(tmp_path / start.__name__)).awaitTermination()
+
+    folder.mkdir()
+    (folder / "movie-2.jsonl").write_text(f"{fetched('tt1', 1)}\r\n{fetched('tt2', 2, title='early')}", "utf-8-sig")
+    abandoned = folder / "movie-1.jsonl.part"
+    abandoned.write_text(fetched("tt2", 2, title="late") + "\n" + fetched("tt3", 3)[:20])
+    os.utime(abandoned, (1_600_000_000, 1_600_000_000))
+    catch_up(refresh.refresh_catalog_records, stored)
+    in_batch = lookups.latest_response(lookups.flatten_movies(read_response_log(spark, str(folder))))
+    assert rows_of(stored.read(), "title_id", "title") == [("tt1", None), ("tt2", "late")]
+    assert_rows(stored.read(), in_batch.collect())
+
+    catch_up(refresh.refresh_crawl_progress, progress)
+    assert rows_of(progress.read(), "n_requests") == [(3,)]
+    abandoned.write_text(fetched("tt2", 2, title="late") + "\n" + fetched("tt3", 3))
+    abandoned.rename(folder / "movie-1.jsonl")
+    catch_up(refresh.refresh_crawl_progress, progress)
+    assert rows_of(progress.read(), "n_requests") == [(4,)]
+
+
 def test_a_running_stream_picks_up_what_a_crawl_appends(spark, table, tmp_path, stored):
     def append(title: str) -> None:
         schema = "kind string, title_id string, requested_id bigint, http_status int, response string"
