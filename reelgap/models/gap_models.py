@@ -1,24 +1,29 @@
-"""Predict the size and the sign of a film's gap from its decade, origin, genres, length and age class."""
+"""Predict the size and the sign of a film's gap from its decade, origin, genres, length and age class.
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+Both models have one coefficient per category and the same ridge penalty, however many titles or categories there
+are. They are fitted by Newton's method: Spark sums the gradient and curvature per pair of categories that occur
+together, and only those sums leave the cluster.
+"""
+
+import json
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.bands import runtime_bin
+from reelgap.functions.numeric import sum_or_zero
 from reelgap.functions.text import distinct_genres
 from reelgap.operators.ranking import value_positions
 from reelgap.operators.reshape import named
 from reelgap.sources.scratch import materialize
 
-# MLlib's direct solver takes this many features. More categories are hashed and fitted iteratively.
-MAX_DIRECT_CATEGORIES = 4095
 # The ridge penalty, in titles: it keeps rare categories tame and overlapping indicators solvable.
 RIDGE = 1.0
-MIN_PENALTY = 1e-6
+INTERCEPT = "(intercept)"
+TOLERANCE = 1e-7
+MAX_STEPS = 50
 
 
 def gap_examples(gaps: DataFrame, titles: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -65,30 +70,60 @@ def gap_sign_classifier(examples: DataFrame) -> DataFrame:
 def _fit_and_predict(training: DataFrame, examples: DataFrame, logistic: bool) -> DataFrame:
     """Add ``prediction``, the expected label. In ``training``, titles that look alike are one weighted row."""
     training = materialize(training, "training")
-    n_titles = training.agg(F.sum("weight")).first()[0]
-    if not n_titles:
-        return examples.withColumn("prediction", F.lit(0.5 if logistic else 0.0))
-    options = {"weightCol": "weight", "regParam": max(RIDGE / n_titles, MIN_PENALTY)}
-
-    def predict(indicators: Transformer, estimator: Estimator) -> DataFrame:
-        return estimator.fit(indicators.transform(training)).transform(indicators.transform(examples))
+    terms, weight, fitted = F.array_append("categories", INTERCEPT), F.col("weight"), F.col("prediction")
+    curvature = weight * fitted * (1 - fitted) if logistic else weight
+
+    coefficients: dict[str, float] = {}
+    for _ in range(MAX_STEPS):
+        sums = (
+            training.withColumn("prediction", _prediction(coefficients, logistic))
+            .withColumn("row", F.explode(terms))
+            .withColumn("column", F.explode(terms))
+            .groupBy("row", "column")
+            .agg(F.sum(curvature).alias("curvature"), F.sum(weight * (F.col("label") - fitted)).alias("residual"))
+            .toArrow()
+            .to_pandas()
+        )
+        names, row = np.unique(sums["row"], return_inverse=True)
+        column = np.searchsorted(names, sums["column"])
+        current = np.array([coefficients.get(name, 0.0) for name in names])
+        gradient = np.bincount(row, sums["residual"] * (row == column)) - RIDGE * current
+        step = _solve(row, column, sums["curvature"].to_numpy(), gradient)
+        coefficients = dict(zip(names, (current + step).tolist()))
+        if np.abs(step).max(initial=0) < TOLERANCE:
+            return examples.withColumn("prediction", _prediction(coefficients, logistic))
+    raise ArithmeticError(f"The coefficients did not settle in {MAX_STEPS} steps")
+
+
+def _prediction(coefficients: Mapping[str, float], logistic: bool) -> Column:
+    """The expected label of a row's ``categories``; one that training never saw adds nothing."""
+    lookup = F.from_json(F.lit(json.dumps(coefficients)), "map<string, double>")
+    total = F.aggregate(
+        F.array_append("categories", INTERCEPT),
+        F.lit(0.0),
+        lambda so_far, name: so_far + F.coalesce(F.try_element_at(lookup, name), F.lit(0.0)),
+    )
+    return 1 / (1 + F.exp(-total)) if logistic else total
 
-    seen = training.select(F.explode("categories")).distinct().take(MAX_DIRECT_CATEGORIES + 1)
-    if len(seen) <= MAX_DIRECT_CATEGORIES:
-        listed = CountVectorizerModel.from_vocabulary(sorted(name for (name,) in seen), "categories", "features")
-        return predict(listed, GeneralizedLinearRegression(family="binomial" if logistic else "gaussian", **options))
 
-    hashed = HashingTF(inputCol="categories", outputCol="features")
-    if not logistic:
-        return predict(hashed, LinearRegression(standardization=False, **options))
-    classified = predict(hashed, LogisticRegression(family="binomial", standardization=False, **options))
-    return classified.withColumn("prediction", vector_to_array("probability")[1])
+def _solve(row: np.ndarray, column: np.ndarray, curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The Newton step: conjugate gradients on the sparse curvature plus the penalty, scaled by its diagonal."""
+    diagonal = np.bincount(row, curvature * (row == column)) + RIDGE
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient / diagonal
+    first_norm = norm = residual @ direction
+    while norm > 1e-26 * first_norm:
+        product = np.bincount(row, curvature * direction[column]) + RIDGE * direction
+        length = norm / (direction @ product)
+        step, residual = step + length * direction, residual - length * product
+        previous_norm, norm = norm, residual @ (residual / diagonal)
+        direction = residual / diagonal + direction * (norm / previous_norm)
+    return step
 
 
 def regression_error(predictions: DataFrame) -> DataFrame:
     """The root mean squared error on the held-out titles, beside that of always predicting the training mean."""
     training_mean = predictions.where(~F.col("is_test")).agg(F.avg("gap_z")).scalar()
-    held_out = predictions.where("is_test").withColumn("training_mean", training_mean)
+    held_out = predictions.where(F.col("is_test")).withColumn("training_mean", training_mean)
 
     def error(guess: str) -> Column:
         return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("gap_z"), 2)))
@@ -100,12 +135,17 @@ def regression_error(predictions: DataFrame) -> DataFrame:
 
 def classifier_quality(predictions: DataFrame) -> DataFrame:
     """Accuracy and the exact area under the ROC curve on the held-out titles, from the positives' rank sum."""
-    held_out = predictions.where("is_test")
-    ranked = held_out.join(value_positions(held_out, [], "probability"), "probability")
-    positives, negatives = F.count_if("label").cast("double"), F.count_if(~F.col("label"))
-    rank_sum = F.sum(F.when(F.col("label"), F.col("n_below") + (F.col("n_equal") + 1) / 2))
+    held_out = predictions.where(F.col("is_test"))
+    # Titles that look alike share their probability, so they are counted before the join.
+    tied = held_out.groupBy("probability").agg(
+        F.count_if("label").alias("n_positive"), F.count_if(F.col("label") == F.col("predicted")).alias("n_right")
+    )
+    ranked = tied.join(value_positions(held_out, [], "probability"), "probability")
+    n_test, positives = sum_or_zero("n_equal"), F.sum("n_positive").cast("double")
+    negatives = n_test - positives
+    rank_sum = F.sum(F.col("n_positive") * (F.col("n_below") + (F.col("n_equal") + 1) / 2))
     return ranked.agg(
-        F.count("*").alias("n_test"),
-        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
+        n_test.alias("n_test"),
+        F.try_divide(F.sum("n_right"), n_test).alias("accuracy"),
         F.try_divide(rank_sum - positives * (positives + 1) / 2, positives * negatives).alias("roc_area"),
     )

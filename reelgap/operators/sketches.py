@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.operators.skew import input_bytes
+from reelgap.operators.skew import balanced_join
 from reelgap.sources.scratch import materialize
 
 # Quantiles are off by at most 1 / ACCURACY in rank.
@@ -14,8 +14,6 @@ ACCURACY = 10_000
 SEARCH_DEPTH = 8
 # 2**14 registers give distinct counts a standard error of 0.8%.
 LOG_REGISTERS = 14
-# As Parquet; about a million films.
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -26,7 +24,7 @@ def approx_rating_percentiles(ratings: DataFrame) -> DataFrame:
     One pass sketches evenly spaced quantiles per platform; a binary search then counts those below the rating.
     """
     n_cuts = 2**SEARCH_DEPTH - 1
-    levels = F.expr(f"array({', '.join(f'{(cut + 0.5) / n_cuts}D' for cut in range(n_cuts))})")
+    levels = [(cut + 0.5) / n_cuts for cut in range(n_cuts)]
     sketches = ratings.groupBy("platform").agg(
         F.percentile_approx("rating", levels, ACCURACY).alias("cuts"), F.count("*").alias("n")
     )
@@ -52,24 +50,17 @@ def approx_volume_quantiles(volumes: DataFrame, percentiles: Sequence[int] = PER
     return listed.select("platform", "percentile", "n_films", "volume_approx")
 
 
-def rater_sketches(
-    ratings: DataFrame, rater: str, film: str, film_titles: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def rater_sketches(ratings: DataFrame, rater: str, film: str, film_titles: DataFrame) -> DataFrame:
     """Per decade and quartile: the exact number of ratings and a sketch of who gave them.
 
-    ``film_titles`` has one row per title, with its ``film`` key, ``decade`` and ``quartile``. While that
-    map is small, each task looks its ratings up in it and shuffles one sketch per cell. Beyond that,
-    ratings are sketched per film before the join. Neither way shuffles a raw row.
+    ``film_titles`` has one row per title, with its ``film`` key, ``decade`` and ``quartile``. That map is written
+    out first, so that Spark chooses the join from its real size. Each task then shuffles one sketch per cell.
     """
     cell = ["decade", "quartile"]
     cells = materialize(film_titles.groupBy(film, *cell).agg(F.count("*").alias("n_titles")), "cells")
-    raters = F.hll_sketch_agg(F.when(F.col(rater).isNotNull(), F.xxhash64(rater)), LOG_REGISTERS).alias("raters")
-    if input_bytes(cells) <= max_broadcast_bytes:
-        return ratings.join(F.broadcast(cells), film).groupBy(*cell).agg(F.sum("n_titles").alias("n_ratings"), raters)
-
-    films = ratings.groupBy(film).agg(F.count("*").alias("n"), raters)
-    n_ratings = F.sum(F.col("n") * F.col("n_titles")).alias("n_ratings")
-    return films.join(cells, film).groupBy(*cell).agg(n_ratings, F.hll_union_agg("raters").alias("raters"))
+    raters = F.hll_sketch_agg(F.when(F.col(rater).isNotNull(), F.xxhash64(rater)), LOG_REGISTERS)
+    placed = balanced_join(ratings.select(film, rater), cells, film)
+    return placed.groupBy(*cell).agg(F.sum("n_titles").alias("n_ratings"), raters.alias("raters"))
 
 
 def approx_distinct_raters(sketches: DataFrame) -> DataFrame:

@@ -80,8 +80,9 @@ def test_distinct_raters_are_within_five_percent(spark, folder, exact):
     assert estimated == pytest.approx(expected, rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [-1, 10**6], ids=["sketch first", "look up first"])
-def test_a_shared_slug_counts_its_ratings_twice_and_its_raters_once(table, max_broadcast_bytes):
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"], ids=["shuffled", "broadcast"])
+def test_a_shared_slug_counts_its_ratings_twice_and_its_raters_once(table, configure, broadcast_up_to):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
     rows = [
         ("ann", "shared"),
         ("ann", "shared"),
@@ -93,7 +94,7 @@ def test_a_shared_slug_counts_its_ratings_twice_and_its_raters_once(table, max_b
     titles = [("shared", 1990, 1), ("shared", 1990, 1), ("shared", 1990, 2), ("anonymous", 1990, 3)]
     ratings = table("user string, film string", *rows)
     film_titles = table("film string, decade int, quartile int", *titles)
-    cells = sketches.rater_sketches(ratings, "user", "film", film_titles, max_broadcast_bytes)
+    cells = sketches.rater_sketches(ratings, "user", "film", film_titles)
     merged = sketches.approx_distinct_raters(cells.selectExpr("'p' AS platform", "*")).where("decade = 'all'")
     expected = [("1", 8, 2), ("2", 4, 2), ("3", 1, 0), ("all", 13, 2)]
     assert rows_of(merged, "quartile", "n_ratings", "n_raters_approx") == expected

@@ -110,13 +110,14 @@ def test_classifier_is_as_good_as_logistic_regression_and_reports_its_true_roc_a
     assert_rows(gap_models.gap_sign_classifier(table(EXAMPLES, *examples).repartition(3)), predictions.collect())
 
 
-def test_more_categories_than_the_direct_solver_takes_are_all_used(table, examples, monkeypatch):
-    monkeypatch.setattr(gap_models, "MAX_DIRECT_CATEGORIES", 2)
-    data = table(EXAMPLES, *examples)
-    error = gap_models.regression_error(gap_models.gap_regression(data)).first()
-    assert error.rmse <= 1.01 * brute_force.least_squares_error(examples)
-    quality = gap_models.classifier_quality(gap_models.gap_sign_classifier(data)).first()
-    assert quality.roc_area >= brute_force.logistic_roc_area(examples) - 0.01
+def test_thousands_of_categories_each_get_their_own_coefficient(table):
+    # Three titles per category and a penalty of one title shrink each gap to three quarters.
+    gaps = {f"genre={number}": 2.0 if number % 2 else -2.0 for number in range(5000)}
+    data = table(EXAMPLES, *[(f"{name} {copy}", False, gap, [name]) for name, gap in gaps.items() for copy in range(3)])
+    gap, predicted = np.array(rows_of(gap_models.gap_regression(data), "gap_z", "predicted_gap")).T
+    assert predicted == pytest.approx(0.75 * gap)
+    label, chance = np.array(rows_of(gap_models.gap_sign_classifier(data), "label", "probability")).T
+    assert np.log(chance / (1 - chance)) == pytest.approx(3 * (label - chance))
 
 
 @pytest.mark.parametrize("training", [[], [["a"]], [["a"], ["a", "b"], ["a", "c"]]], ids=["none", "one", "one label"])
