@@ -7,13 +7,14 @@ All vectors stay in tables; only their dot products leave the cluster.
 """
 
 import itertools
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.numeric import exact_mean
 from reelgap.operators.facts import rating_totals
-from reelgap.operators.skew import HotKeys
+from reelgap.operators.skew import HotKeys, spread
 from reelgap.session import side_by_side
 from reelgap.sources.scratch import materialize
 
@@ -30,8 +31,8 @@ def rater_adjusted_ratings(ratings: DataFrame, penalty: float = PENALTY, toleran
     users, films = (side.withColumn("weight", F.col("n_ratings") + penalty) for side in (users, films))
     mean = films.agg(exact_mean(F.sum("rating_tenths"), F.sum("n_ratings"))).first()[0] or 0.0
 
-    graph = _RatingGraph(rated.select(user, film))
-    effects = _solve(_system(graph, users, films, mean, penalty), graph, users, tolerance)
+    with closing(RatingGraph(rated.select(user, film))) as graph:
+        effects = _solve(_system(graph, users, films, mean, penalty), graph, users, tolerance)
     return films.join(effects.select("film", "effect"), "film").select(
         "film_id",
         "n_ratings",
@@ -52,20 +53,36 @@ def _numbered(ratings: DataFrame, key: str, name: str) -> tuple[DataFrame, Colum
             return totals.select("*", number), number
 
 
-class _RatingGraph:
-    """Who rated what how often: the one large table, which every step reads, cut down to three integers."""
+class RatingGraph:
+    """Who rated what how often: the one large table, which every step reads, cut down to three integers.
+
+    It is laid out once by user and once by film, so that a step shuffles only the vectors. Both layouts are cached,
+    and what a lost executor held of them is recomputed from the written pairs.
+    """
 
     def __init__(self, ratings: DataFrame):
-        self._pairs = materialize(ratings.groupBy("user", "film").count(), "pairs")
-        self._hot = {side: HotKeys(self._pairs, side) for side in ("user", "film")}
+        pairs = materialize(ratings.groupBy("user", "film").count(), "pairs")
+        self._hot = {side: HotKeys(pairs, side) for side in ("user", "film")}
+
+        def lay_out(hot: HotKeys) -> DataFrame:
+            laid_out = spread(hot.deal(pairs), *hot.salted_key).sortWithinPartitions(*hot.salted_key).persist()
+            laid_out.count()
+            return laid_out
+
+        self._pairs = dict(zip(self._hot, side_by_side(ratings.sparkSession, lay_out, self._hot.values())))
 
     def carry(self, values: DataFrame, source: str, target: str) -> DataFrame:
         """Sum each value column of one side over the ratings of every member of the other side."""
         sums = [F.sum(F.col("count") * F.col(name)).alias(name) for name in values.columns if name != source]
-        return self._hot[source].join(self._pairs, values).groupBy(target).agg(*sums)
+        hot = self._hot[source]
+        return self._pairs[source].join(hot.copy(values), hot.salted_key).groupBy(target).agg(*sums)
+
+    def close(self) -> None:
+        for pairs in self._pairs.values():
+            pairs.unpersist()
 
 
-def _system(graph: _RatingGraph, users: DataFrame, films: DataFrame, mean: float, penalty: float) -> DataFrame:
+def _system(graph: RatingGraph, users: DataFrame, films: DataFrame, mean: float, penalty: float) -> DataFrame:
     """Per film: the system's right-hand side as the first ``residual``, and its row sum as ``margin``."""
     excess, weight = F.col("rating_tenths") / 10 - F.col("n_ratings") * mean, F.col("weight")
     raters = users.select("user", (excess / weight).alias("generosity"), (penalty / weight).alias("shrinkage"))
@@ -74,7 +91,7 @@ def _system(graph: _RatingGraph, users: DataFrame, films: DataFrame, mean: float
     return audiences.select("film", "weight", residual.alias("residual"), margin.alias("margin"))
 
 
-def _with_product(state: DataFrame, graph: _RatingGraph, users: DataFrame) -> DataFrame:
+def _with_product(state: DataFrame, graph: RatingGraph, users: DataFrame) -> DataFrame:
     """Add ``product``, the system's matrix times ``direction``: out to the users and back to the films."""
     received = graph.carry(state.select("film", "direction"), "film", "user").join(users, "user")
     # Written out so that Spark knows its size, and spares the ratings a shuffle whenever it is small.
@@ -83,7 +100,7 @@ def _with_product(state: DataFrame, graph: _RatingGraph, users: DataFrame) -> Da
     return state.join(graph.carry(responses, "user", "film"), "film").withColumn("product", product).drop("echo")
 
 
-def _solve(system: DataFrame, graph: _RatingGraph, users: DataFrame, tolerance: float) -> DataFrame:
+def _solve(system: DataFrame, graph: RatingGraph, users: DataFrame, tolerance: float) -> DataFrame:
     """Iterate until every film's ``effect`` is provably within the tolerance.
 
     The matrix is diagonally dominant with no positive entry off the diagonal, so no effect can be

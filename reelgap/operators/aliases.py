@@ -63,6 +63,7 @@ def region_multiplicity(proxies: DataFrame) -> DataFrame:
 
 def original_alias_fill(aliases: DataFrame, movies: DataFrame) -> DataFrame:
     """How many original-title aliases name a region or a language, which would settle the origin directly."""
-    originals = aliases.where(F.col("is_original") == 1).join(movies, "title_id", "left_semi")
     filled = {"n_with_region": F.col("region_code").isNotNull(), "n_with_language": F.col("language_code").isNotNull()}
-    return condition_counts(originals, filled)
+    per_title = condition_counts(aliases.where(F.col("is_original") == 1), filled, ["title_id"])
+    totals = [sum_or_zero(name).alias(name) for name in ("n_rows", *filled)]
+    return per_title.join(movies, "title_id", "left_semi").agg(*totals)

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges never multiply, and a hub's neighbours are only ever aggregated, never listed.
     """
     edges = materialize(edges.select("high", "low", F.lit(True).alias("moved")), "edges")
-    while not edges.where("moved").isEmpty():
+    while not edges.where(F.col("moved")).isEmpty():
         edges = materialize(_small_star(_large_star(edges)), "edges")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reelgap.operators.ranking import average_rank, percent_rank, value_positions, with_ranks, with_z_scores
 from reelgap.operators.reshape import pivot_wide
+from reelgap.operators.skew import HotKeys
 from reelgap.settings import DEFAULTS
+from reelgap.sources.scratch import materialize
 
 PAIR = ("platform_a", "platform_b")
 
@@ -65,10 +67,32 @@ def with_z_gap(pairs: DataFrame) -> DataFrame:
 
 
 def pair_divergence(pairs: DataFrame) -> DataFrame:
-    """Each title's position on both sides of a pair, as z-score and percent rank, and the two gaps."""
-    ranked = with_ranks(with_z_gap(pairs), PAIR, {"rating_a": "pct_a", "rating_b": "pct_b"})
-    gap_pct = (F.col("pct_b") - F.col("pct_a")).alias("gap_pct")
-    return ranked.select(*pairs.columns, "z_a", "z_b", "pct_a", "pct_b", "gap_z", gap_pct)
+    """Each title's position on both sides of a pair, as z-score and percent rank, and the two gaps.
+
+    The pairs are read twice: to tally their ratings, from which ranks, moments and hot values all follow,
+    and to look those up.
+    """
+    group, n, rating = [*PAIR, "side"], F.col("count"), F.col("rating")
+    sides = pairs.unpivot(list(PAIR), ["rating_a", "rating_b"], "side", "rating")
+    tally = materialize(sides.groupBy(*group, "rating").count(), "pair-ratings")
+
+    # One row per side of a pair of platforms.
+    means = F.broadcast(tally.groupBy(*group).agg((F.sum(n * rating) / F.sum(n)).alias("mean")))
+    variance = F.try_divide(F.sum(n * (rating - F.col("mean")) ** 2), F.sum(n) - 1)
+    deviation = F.when(F.max(rating) > F.min(rating), F.sqrt(variance))
+    moments = F.broadcast(tally.join(means, group).groupBy(*group, "mean").agg(deviation.alias("sd")))
+    scores = value_positions(tally, group, "rating", "count").join(moments, group)
+    z = F.try_divide(rating - F.col("mean"), "sd")
+    scores = materialize(scores.select(*group, rating, "n_equal", z.alias("z"), percent_rank().alias("pct")), "scores")
+
+    placed = pairs
+    for side in "ab":
+        own_names = {name: f"{name}_{side}" for name in ("rating", "z", "pct")}
+        lookup = scores.where(F.col("side") == f"rating_{side}").withColumnsRenamed(own_names)
+        hot_ratings = HotKeys(lookup, [*PAIR, f"rating_{side}"], "n_equal")
+        placed = hot_ratings.join(placed, lookup.drop("side", "n_equal"), "left")
+    gaps = [(F.col(f"{name}_b") - F.col(f"{name}_a")).alias(f"gap_{name}") for name in ("z", "pct")]
+    return placed.select(*pairs.columns, "z_a", "z_b", "pct_a", "pct_b", *gaps)
 
 
 def one_pair(divergence: DataFrame, platform_a: str, platform_b: str) -> DataFrame:

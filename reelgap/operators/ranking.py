@@ -24,13 +24,17 @@ MAP_SIDE_LIMIT = 1000
 TOP_SALTS = 256
 
 
-def value_positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct non-null value: how many rows lie below it, equal it, and are in the group."""
+def value_positions(rows: DataFrame, by: Sequence[str], value: str, count: str | None = None) -> DataFrame:
+    """Per group and distinct non-null value: how many rows lie below it, equal it, and are in the group.
+
+    Where ``rows`` is already a tally, ``count`` names its column with the number of rows that each stands for.
+    """
     value_range = F.signum(value) * F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * RANGES_PER_LOG_UNIT)
-    values = rows.where(F.col(value).isNotNull()).select(*by, value, value_range.alias("range"))
+    values = rows.where(F.col(value).isNotNull()).withColumn("range", value_range)
+    size = F.sum(count) if count else F.count("*")
 
     ranges_in_order = Window.partitionBy(*by).orderBy("range")
-    range_counts = values.groupBy(*by, "range").count()
+    range_counts = values.groupBy(*by, "range").agg(size.alias("count"))
     ranges = range_counts.select(
         *by,
         "range",
@@ -39,7 +43,7 @@ def value_positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
     )
 
     values_in_order = Window.partitionBy(*by, "range").orderBy(value)
-    value_counts = values.groupBy(*by, value).agg(F.count("*").alias("n_equal")).withColumn("range", value_range)
+    value_counts = values.groupBy(*by, value).agg(size.alias("n_equal")).withColumn("range", value_range)
     ranked = value_counts.withColumn("n_lower_in_range", F.sum("n_equal").over(values_in_order) - F.col("n_equal"))
     n_below = F.col("n_in_lower_ranges") + F.col("n_lower_in_range")
     return ranked.join(ranges, [*by, "range"]).select(*by, value, n_below.alias("n_below"), "n_equal", "n_total")

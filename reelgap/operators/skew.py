@@ -33,17 +33,21 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 class HotKeys:
-    """The keys that hold too many of a table's rows. They are counted once, when a join first needs them."""
+    """The keys that hold too many of a table's rows. They are counted once, when a join first needs them.
 
-    def __init__(self, rows: DataFrame, key: str | Sequence[str]):
+    Where ``rows`` is already a tally, ``count`` names its column with the number of rows that each stands for.
+    """
+
+    def __init__(self, rows: DataFrame, key: str | Sequence[str], count: str | None = None):
         self.key = [key] if isinstance(key, str) else list(key)
         self._rows = rows
+        self._size = F.sum(count) if count else F.count("*")
 
     @cached_property
     def _salts(self) -> DataFrame | None:
         """Each hot key with its number of salts: by definition, at most four keys per shuffle partition."""
         spark, size = self._rows.sparkSession, F.col("_size")
-        sizes = self._rows.groupBy(*self.key).agg(F.count("*").alias("_size"))
+        sizes = self._rows.groupBy(*self.key).agg(self._size.alias("_size"))
         fair_piece = sizes.agg(F.sum(size)).scalar() / (_shuffle_partitions(spark) * PIECES_PER_PARTITION)
         pieces = sizes.select(*self.key, F.ceil(size / F.greatest(fair_piece, F.lit(MIN_PIECE_ROWS))).alias("_salts"))
         hot = pieces.where(F.col("_salts") > 1).collect()
@@ -56,18 +60,29 @@ class HotKeys:
         There is no need where the rows are few enough for one task, or Spark will broadcast the lookup.
         """
         small = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-        if input_bytes(self._rows) <= small or _estimated_bytes(lookup) <= small or self._salts is None:
+        if input_bytes(self._rows) <= small or _estimated_bytes(lookup) <= small:
             return rows.join(lookup, self.key, how)
+        return self.deal(rows).join(self.copy(lookup), self.salted_key, how).drop("_salt")
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            return join_null_safe(side, self._salts, self.key, "left").withColumn("_salt", salt).drop("_salts")
+    @property
+    def salted_key(self) -> list[str]:
+        return self.key if self._salts is None else [*self.key, "_salt"]
 
-        n_salts = F.coalesce("_salts", F.lit(1))
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts."""
         # Unlike a random number, this is the same when a lost task is run again. The row's hash splits a key
         # that arrives in one partition, and the partition of origin separates identical rows.
-        dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts).cast("int"))
-        copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return dealt.join(copied, [*self.key, "_salt"], how).drop("_salt")
+        return self._salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts"))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        if self._salts is None:
+            return side
+        counted = join_null_safe(side, self._salts, self.key, "left").fillna(1, ["_salts"])
+        return counted.withColumn("_salt", salt).drop("_salts")
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Traits of the physical plans that small data would never miss and large data depends on."""
 
 import re
+from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelgap.operators import ranking
+from reelgap.models.rater_effects import RatingGraph
+from reelgap.operators import divergence, ranking
 from reelgap.plans import bronze, silver
 from reelgap.plans.study import study_of
+from reelgap.sources.scratch import materialize
 from tests.support import data_dir
 
 
@@ -48,3 +52,21 @@ def test_log_lines_are_parsed_once_and_repeats_dropped_before_their_shuffle(stud
 
 def test_the_bridge_needs_no_broadcast_no_product_and_no_python(study, explain):
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", explain(study[silver.titles]))
+
+
+def test_pairs_are_scanned_once_more_after_their_ratings_are_tallied(table, explain):
+    schema = "title_id string, platform_a string, platform_b string, rating_a double, rating_b double"
+    plan = explain(divergence.pair_divergence(materialize(table(schema, ("tt1", "a", "b", 1.0, 2.0)))))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*rating_a", plan)) == 1
+
+
+@pytest.mark.parametrize("n_films", [3, 3000], ids=["hot films", "even films"])
+def test_a_solver_step_shuffles_the_vector_and_not_the_ratings(spark, configure, explain, n_films):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings = spark.range(9000).select(F.col("id").alias("user"), (F.col("id") % n_films).alias("film"))
+    vector = spark.range(n_films).select(F.col("id").alias("film"), F.lit(1).alias("value"))
+    with closing(RatingGraph(ratings)) as graph:
+        carried = graph.carry(vector, "film", "user")
+        plan = explain(carried)
+        assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+        assert carried.agg(F.sum("value")).first()[0] == 9000

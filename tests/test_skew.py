@@ -32,7 +32,8 @@ def test_salting_changes_no_row(table, salt_from, how):
     assert_rows(salted, plain.collect())
 
 
-def test_a_third_of_all_rows_being_copies_does_not_land_in_one_task(spark, configure):
+@pytest.mark.parametrize("gathered", [False, True], ids=["scattered copies", "partitioned by the key"])
+def test_a_third_of_all_rows_sharing_a_key_does_not_land_in_one_task(spark, configure, gathered):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,7 +41,8 @@ def test_a_third_of_all_rows_being_copies_does_not_land_in_one_task(spark, confi
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    rows = spark.range(0, 90_000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    rows = spark.range(0, 90_000, numPartitions=30).withColumn("key", F.col("id") * F.least(F.col("id") % 3, F.lit(1)))
+    rows = rows.repartition("key") if gathered else rows.drop("id")
     joined = skew.balanced_join(rows, rows.groupBy("key").count(), "key")
     per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()]
     assert sum(per_task) == 90_000
