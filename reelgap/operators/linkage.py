@@ -1,121 +1,148 @@
-"""Link entries that have only a name and a year to titles, despite spelling, articles and translation.
+"""Link entries that have only a name and perhaps a year to titles, despite spelling, articles and translation.
 
-No two names are ever compared. Both sides are turned into keys that similar names share, and the
-titles under each key are reduced to the best one before the join. The work therefore grows with the
-total length of the names, however many namesakes there are, and no candidate is cut off.
+No two names are ever compared. Both sides are turned into keys that similar names share, and the titles under a key
+are reduced to the best of each year before the join. The work therefore grows with the total length of the names,
+however many namesakes there are.
+
+Every title that shares a key is a candidate, whatever its year or type. Whatever speaks against it adds to its
+penalty; the least penalty wins, and sets the confidence of the link.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.names import name_key, without_character
-from reelgap.operators.reshape import stack, stack_labelled
 from reelgap.operators.skew import balanced_join, spread
 from reelgap.session import side_by_side
 from reelgap.sources.scratch import materialize
 
-# Kinds of name, from the most to the least trusted.
+# Kinds of name and ways of matching one, each from the most to the least trusted.
 NAME_KINDS = ("primary_title", "original_title", "alias")
+METHODS = ("name", "reworded", "spelling")
 
-WANTED, BLOCK = ["key", "entry_year"], ["block", "year"]
+# Penalties. A stated year that is one or two off costs just that much.
+REWORDED, MISSPELT, MISSPELT_SHORT = 1, 3, 4
+RE_RELEASE, UNDATED, WRONG_YEAR = 1, 2, 4
+NOT_A_MOVIE = 2
+CONFIDENCE_PER_PENALTY = 0.85
 
-# Stand-ins for the missing year of an entry and of a title, far from each other and from any real year.
-ANY_YEAR, NO_YEAR = -(2**40), 2**40
-MAX_YEAR_SHIFT = 1
-# In shorter names a single character is too much of the name to be a typo.
-MIN_TYPO_LENGTH = 8
+# In a name of fewer characters, one that differs is more often another word than a typo.
+SHORT_NAME = 8
 
 
 def unlinked_entries(films: DataFrame, box_office: DataFrame) -> DataFrame:
     """Dump films and box office lines in the shape that ``link_titles`` takes."""
-    columns = ("entry_key", "name", "year")
-    line = F.concat_ws(":", "file_name", "line_no")
-    sources = {
-        "letterboxd": films.select("film_id", "film_name", "release_year").toDF(*columns),
-        "box_office": box_office.select(line, "title", F.year("show_date")).toDF(*columns),
-    }
-    return stack_labelled("source", sources)
+    dumped = films.select(
+        F.lit("letterboxd").alias("source"),
+        F.col("film_id").alias("entry_key"),
+        F.col("film_name").alias("name"),
+        F.col("release_year").alias("year"),
+    )
+    shown = box_office.select(
+        F.lit("box_office").alias("source"),
+        F.concat_ws(":", "file_name", "line_no").alias("entry_key"),
+        F.col("title").alias("name"),
+        F.year("show_date").alias("shown_in"),
+    )
+    return dumped.unionByName(shown, allowMissingColumns=True)
 
 
 def title_names(basics: DataFrame, votes: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each title's distinct name keys, with the title's year and votes and the best kind of name behind the key."""
+    """Each title's distinct name keys, with its year, type and votes and the best kind of name behind the key."""
     own = basics.select("title_id", F.posexplode(F.array("primary_title", "original_title")).alias("kind", "name"))
     translated = aliases.select(
         "title_id", F.lit(NAME_KINDS.index("alias")).alias("kind"), F.col("title").alias("name")
     )
-    keys = stack([own, translated]).groupBy("title_id", name_key("name").alias("key")).agg(F.min("kind").alias("kind"))
-    titles = basics.join(votes, "title_id", "left").select("title_id", "start_year", "num_votes")
-    return keys.join(titles, "title_id").fillna(0, ["num_votes"])
+    names = own.unionByName(translated).groupBy("title_id", name_key("name").alias("key"))
+    titles = basics.join(votes, "title_id", "left").select(
+        "title_id", "start_year", (F.col("title_type") == "movie").alias("is_movie"), "num_votes"
+    )
+    return balanced_join(names.agg(F.min("kind").alias("kind")), titles, "title_id").fillna(0, ["num_votes"])
 
 
-def link_titles(entries: DataFrame, names: DataFrame, max_year_shift: int = MAX_YEAR_SHIFT) -> DataFrame:
+def link_titles(entries: DataFrame, names: DataFrame) -> DataFrame:
     """Every entry with its best title, if any, and the evidence for it.
 
-    ``match_method`` is ``name`` for equal name keys, ``name_only`` for the same when either side has no
-    year, and ``spelling`` when no key is equal but one becomes so by dropping a character from either
-    side or both. The nearest year wins, then the more trusted kind of name, then the most votes.
-    ``ambiguous`` says that another title was a candidate too.
+    An entry has a ``name``, the ``year`` of release that it states and the year that it was ``shown_in``; any may be
+    null. ``match_method`` is ``name`` for equal name keys, ``reworded`` when they are equal without a closing remark
+    such as ``(Restored)`` or with the last word moved to the front, and ``spelling`` when they become so by dropping a
+    character from either side or both. Among equal penalties the more trusted method and kind of name win, then the
+    most votes; ``ambiguous`` says that there was such a tie.
     """
-    year = F.coalesce(F.col("year").cast("bigint"), F.lit(ANY_YEAR))
-    keyed = entries.withColumns({"key": name_key("name"), "entry_year": year})
-    keyed, index = side_by_side(entries.sparkSession, materialize, [keyed, _name_index(names)])
-    wanted = keyed.where(F.col("key") != "").select(*WANTED).distinct()
-    undated = F.col("entry_year") == ANY_YEAR
-
-    any_year = index.join(wanted.where(undated), "key", "left_semi").withColumn("year", F.lit(ANY_YEAR))
-    last_resort = _whole_key(wanted).withColumns({"year": F.lit(NO_YEAR), "shift": F.lit(max_year_shift + 1)})
-    probes = stack([_in_nearby_years(_whole_key(wanted), max_year_shift), last_resort])
-    exact = materialize(_best_titles(probes, _whole_key(stack([index, any_year]))), "links")
-
-    # Few entries are left by now, so most variants of the titles' names are dropped as soon as they are made.
-    unmatched = spread(wanted.where(~undated).join(exact, WANTED, "left_anti"), "key")
-    probes = materialize(_in_nearby_years(_near_keys(unmatched), max_year_shift), "probes")
-    close = _best_titles(probes, _near_keys(index).join(probes, BLOCK, "left_semi"))
-
-    matches = stack_labelled("match_method", {"name": exact, "spelling": close})
-    year_shift = F.col("year") - F.col("best.start_year")
-    method = F.when(year_shift.isNull() & F.col("best").isNotNull(), "name_only").otherwise(F.col("match_method"))
-    return balanced_join(keyed, matches, WANTED, "left").select(
+    keyed = entries.withColumn("query", F.md5(F.to_json(F.struct("name", "year", "shown_in"))))
+    merit = F.struct("kind", (-F.col("num_votes")).alias("obscurity"), "title_id")
+    candidates = names.withColumns({"best": merit, "lowest": F.col("title_id"), "highest": F.col("title_id")})
+    index = _winners(candidates, "key", "start_year", "is_movie")
+    keyed, index = side_by_side(entries.sparkSession, materialize, [keyed, index])
+
+    bare = F.regexp_replace("name", r"\s*[(\[][^()\[\]]*[)\]]\s*\z", "")
+    rotated = F.regexp_replace(F.trim(bare), r"(?s)^(.*\S)\s+(\S+)\z", "$2 $1")
+    keys = F.array_distinct(F.transform(F.array("name", bare, rotated), name_key))
+    queries = keyed.select("query", "name", "year", "shown_in").distinct()
+    wanted = queries.select("query", "year", "shown_in", F.posexplode(keys).alias("wording", "key"))
+    wanted = materialize(wanted.where(F.col("key") != ""), "wanted")
+
+    reworded = F.least("wording", F.lit(1))
+    probes = wanted.withColumns({"method": reworded, "name_penalty": reworded * REWORDED})
+    exact = materialize(_best_titles(probes, index, "key"), "links")
+
+    # Only a match that a misspelt name could equal needs the second pass. Few entries are left by then,
+    # so most variants of the titles' names are dropped as soon as they are made.
+    unsettled = wanted.join(exact.where(F.col("best.penalty") < MISSPELT), "query", "left_anti")
+    misspelt = F.when(F.length("key") < SHORT_NAME, MISSPELT_SHORT).otherwise(MISSPELT) + reworded * REWORDED
+    probes = unsettled.withColumns({"method": F.lit(METHODS.index("spelling")), "name_penalty": misspelt})
+    probes = materialize(_near_keys(spread(probes, "query")), "probes")
+    near = _near_keys(index).join(probes, "block", "left_semi")
+    close = _best_titles(probes, _winners(near, "block", "start_year", "is_movie"), "block")
+
+    return balanced_join(keyed, _winners(exact.unionByName(close), "query"), "query", "left").select(
         *entries.columns,
         "best.title_id",
-        method.alias("match_method"),
+        F.get(F.lit(list(METHODS)), F.col("best.method")).alias("match_method"),
         F.get(F.lit(list(NAME_KINDS)), F.col("best.kind")).alias("matched_on"),
-        year_shift.alias("year_shift"),
-        (F.col("lowest_id") != F.col("highest_id")).alias("ambiguous"),
+        "best.year_shift",
+        F.round(F.pow(F.lit(CONFIDENCE_PER_PENALTY), F.col("best.penalty")), 2).alias("confidence"),
+        (F.col("lowest.title_id") != F.col("highest.title_id")).alias("ambiguous"),
     )
 
 
-def _winners(candidates: DataFrame, by: list[str], merit: Column | str = "best") -> DataFrame:
+def _winners(candidates: DataFrame, *by: str) -> DataFrame:
     """Per group the best candidate, and the range of title ids, which tells whether there was another."""
     return candidates.groupBy(*by).agg(
-        F.min(merit).alias("best"), F.min("lowest_id").alias("lowest_id"), F.max("highest_id").alias("highest_id")
+        F.min("best").alias("best"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
     )
 
 
-def _name_index(names: DataFrame) -> DataFrame:
-    title, year = F.col("title_id"), F.col("start_year")
-    merit = F.struct("kind", (-F.col("num_votes")).alias("obscurity"), title, year)
-    columns = {"year": F.coalesce(year, F.lit(NO_YEAR)), "best": merit, "lowest_id": title, "highest_id": title}
-    return _winners(names.withColumns(columns), ["key", "year"])
-
-
-def _whole_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("block", F.col("key"))
-
-
 def _near_keys(rows: DataFrame) -> DataFrame:
-    """One row for the key and one per way of dropping a character. Digits must agree: they tell sequels apart."""
-    length = F.length("key")
-    long_names = rows.where(length >= MIN_TYPO_LENGTH).withColumn("digits", F.regexp_replace("key", r"\P{N}+", ""))
-    variants = long_names.withColumn("dropped", F.explode(F.sequence(F.lit(0), length)))
-    return variants.withColumn("block", F.concat_ws("|", without_character("key", "dropped"), "digits"))
-
-
-def _in_nearby_years(wanted: DataFrame, max_shift: int) -> DataFrame:
-    shifted = wanted.withColumn("shift", F.explode(F.sequence(F.lit(-max_shift), F.lit(max_shift))))
-    return shifted.select(*WANTED, "block", (F.col("entry_year") + F.col("shift")).alias("year"), "shift")
+    """A ``block`` for the key and for each way of dropping a character. Digits must agree: they tell sequels apart."""
+    numbered = rows.withColumn("digits", F.regexp_replace("key", r"\P{N}+", ""))
+    variants = numbered.withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length("key"))))
+    rest = without_character("key", "dropped")
+    return variants.where(rest != "").withColumn("block", F.xxhash64(rest, "digits")).drop("key", "digits", "dropped")
+
+
+def _best_titles(probes: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """Per query, the best title under any key that it probes. A key has at most two rows per year in the index."""
+    # A year of two digits is taken in the nearest century.
+    stated = F.col("year").cast("bigint") - F.col("start_year")
+    stated = F.when(F.col("year").between(0, 99), F.pmod(stated + 50, F.lit(100)) - 50).otherwise(stated)
+    age = F.col("shown_in").cast("bigint") - F.col("start_year")
+    penalty = F.col("name_penalty") + _year_penalty(stated, age) + F.when(F.col("is_movie"), 0).otherwise(NOT_A_MOVIE)
+    candidates = balanced_join(probes, index, key).withColumn("penalty", penalty).select(
+        "query",
+        F.struct("penalty", "method", "best.*", F.coalesce(stated, age).alias("year_shift")).alias("best"),
+        F.struct("penalty", F.col("lowest").alias("title_id")).alias("lowest"),
+        F.struct((-F.col("penalty")).alias("fit"), F.col("highest").alias("title_id")).alias("highest"),
+    )
+    return _winners(candidates, "query")
 
 
-def _best_titles(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Per wanted key and year, the best title in any of the blocks that it probes."""
-    return _winners(probes.join(_winners(index, BLOCK), BLOCK), WANTED, F.struct(F.abs("shift"), "best.*"))
+def _year_penalty(stated_shift: Column, age_when_shown: Column) -> Column:
+    """A film is shown in the year of its release or the next, in a preview the year before, or again at any time."""
+    return (
+        F.when((age_when_shown < -1) | (F.abs(stated_shift) > 2), WRONG_YEAR)
+        .when(stated_shift.isNotNull(), F.abs(stated_shift))
+        .when(age_when_shown.between(0, 1), 0)
+        .when(age_when_shown.isNotNull(), RE_RELEASE)
+        .otherwise(UNDATED)
+    )

@@ -136,3 +136,16 @@ def fuzzy_title_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = linkage.unlinked_entries(study[bronze.letterboxd_films], good_lines(study[bronze.box_office_lines]))
     names = linkage.title_names(*study.get(bronze.imdb_basics, bronze.imdb_ratings, bronze.imdb_akas))
     return linkage.link_titles(entries, names)
+
+
+def link_film_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the title behind each hand-typed cinema listing, with a confidence to decide which links to review."""
+    study = study_of(spark, data_dir)
+    listings = study.sources.table("film_listings").select(
+        "listing_id",
+        F.col("listed_name").alias("name"),
+        F.col("release_year").alias("year"),
+        F.year("show_date").alias("shown_in"),
+    )
+    names = linkage.title_names(*study.get(bronze.imdb_basics, bronze.imdb_ratings, bronze.imdb_akas))
+    return linkage.link_titles(listings, names)

@@ -3,37 +3,45 @@
 import random
 
 from reelgap.operators import linkage
-from reelgap.queries.identity import fuzzy_title_linkage
+from reelgap.queries.identity import fuzzy_title_linkage, link_film_listings
 from tests.support import assert_rows, data_dir, open_sources, rows_of
 
-ENTRIES = "entry_key int, name string, year int"
-NAMES = "title_id string, key string, kind int, start_year int, num_votes int"
+ENTRIES = "name string, year int, shown_in int"
+NAMES = "title_id string, key string, kind int, start_year int, is_movie boolean, num_votes int"
 
 
-def test_each_kind_of_difference_is_bridged(table):
+def test_each_kind_of_difference_is_bridged_at_a_cost_in_confidence(table):
     basics = table(
-        "title_id string, primary_title string, original_title string, start_year int",
-        ("famous", "The Long Voyage", "Le Long Périple", 1990),
-        ("namesake", "Long Voyage", None, 1990),
-        ("remake", "The Long Voyage", None, 2015),
-        ("sequel", "The Long Voyage 2", None, 1991),
-        ("undated", "Up", "?", None),
+        "title_id string, title_type string, primary_title string, original_title string, start_year int",
+        ("famous", "movie", "The Long Voyage", "Le Long Périple", 1990),
+        ("namesake", "movie", "Long Voyage", None, 1990),
+        ("remake", "movie", "The Long Voyage", None, 2015),
+        ("sequel", "movie", "The Long Voyage 2", None, 1991),
+        ("undated", "movie", "Up", "?", None),
+        ("classic", "movie", "Vertigo", None, 1958),
+        ("episode", "tvEpisode", "Vertigo", None, 1959),
     )
-    votes = table("title_id string, num_votes int", ("famous", 900), ("remake", 50))
+    votes = table("title_id string, num_votes int", ("famous", 900), ("remake", 50), ("episode", 5))
     aliases = table("title_id string, title string", ("remake", "A Longa Viagem"), ("unknown", "Nothing"))
     expected = {
-        ("LONG VOYAGE, THE", 1990): ("famous", "name", "primary_title", 0, True),
-        ("Long periple!", 1991): ("famous", "name", "original_title", 1, False),
-        ("Longa Viagem", 2014): ("remake", "name", "alias", -1, False),
-        ("The Long Voyage", None): ("famous", "name_only", "primary_title", None, True),
-        ("The Lnog Voyage", 2015): ("remake", "spelling", "primary_title", 0, False),
-        ("The Long Voyge 2", 1990): ("sequel", "spelling", "primary_title", -1, False),
-        ("Up", 2009): ("undated", "name_only", "primary_title", None, False),
-        ("Up", None): ("undated", "name_only", "primary_title", None, False),
+        ("LONG VOYAGE, THE", 1990, None): ("famous", "name", "primary_title", 0, 1.0, True),
+        ("Long periple!", 1991, None): ("famous", "name", "original_title", 1, 0.85, False),
+        ("Longa Viagem", 14, None): ("remake", "name", "alias", -1, 0.85, False),
+        ("The Long Voyage", None, None): ("famous", "name", "primary_title", None, 0.72, True),
+        ("The Long Voyage", 2003, None): ("famous", "name", "primary_title", 13, 0.52, True),
+        ("The Long Voyage", None, 2016): ("remake", "name", "primary_title", 1, 1.0, False),
+        ("The Lnog Voyage", 2015, None): ("remake", "spelling", "primary_title", 0, 0.61, False),
+        ("The Long Voyge 2", 1990, None): ("sequel", "spelling", "primary_title", -1, 0.52, False),
+        ("Voyage Long (Restored)", 2015, 2020): ("remake", "reworded", "primary_title", 0, 0.85, False),
+        ("Up", 2009, None): ("undated", "name", "primary_title", None, 0.72, False),
+        ("Vertgio", 1958, None): ("classic", "spelling", "primary_title", 0, 0.52, False),
+        ("Vertgo", None, None): ("classic", "spelling", "primary_title", None, 0.38, False),
+        ("Vertigo", None, 2018): ("classic", "name", "primary_title", 60, 0.85, False),
+        ("Vertigo", 1959, None): ("classic", "name", "primary_title", 1, 0.85, False),
     }
-    unlinked = [("The Long Voyage 3", 1991), ("The Long Voyage", 1993), ("Nothing", None), ("!", None), (None, 1990)]
-    expected |= dict.fromkeys(unlinked, (None,) * 5)
-    linked = linkage.link_titles(table("name string, year int", *expected), linkage.title_names(basics, votes, aliases))
+    unlinked = [("The Long Voyage 3", 1991, None), ("Nothing", None, None), ("!", None, None), (None, 1990, 2000)]
+    expected |= dict.fromkeys(unlinked, (None,) * 6)
+    linked = linkage.link_titles(table(ENTRIES, *expected), linkage.title_names(basics, votes, aliases))
     assert_rows(linked, [(*entry, *link) for entry, link in expected.items()])
 
 
@@ -41,28 +49,39 @@ def test_the_best_title_is_the_best_of_all_pairs(table):
     chance = random.Random(5)
 
     def word() -> str:
-        return "".join(chance.choices("xy", k=chance.randint(7, 10)))
+        return "".join(chance.choices("xy", k=chance.randint(6, 11)))
 
     names = [
-        (f"tt{number}", word(), chance.randrange(3), chance.randint(2000, 2006), chance.randrange(4))
+        (f"tt{number}", word(), chance.randrange(3), chance.randint(2000, 2006), number % 3 > 0, chance.randrange(4))
         for number in range(400)
     ]
-    entries = [(number, word(), chance.randint(1998, 2008)) for number in range(300)]
+    entries = [(word(), chance.randint(1998, 2008), None) for _ in range(300)]
 
     def near(key: str) -> set[str]:
-        variants = {key[:cut] + key[cut + 1 :] for cut in range(len(key) + 1)}
-        return variants if len(key) >= linkage.MIN_TYPO_LENGTH else set()
+        return {key[:cut] + key[cut + 1 :] for cut in range(len(key) + 1)}
 
     def best(name: str, year: int) -> tuple:
-        timely = [row for row in names if abs(row[3] - year) <= 1]
-        matches = [row for row in timely if row[1] == name] or [row for row in timely if near(row[1]) & near(name)]
-        matches.sort(key=lambda row: (abs(row[3] - year), row[2], -row[4], row[0]))
-        return (matches[0][0], len(matches) > 1) if matches else (None, None)
+        matches = []
+        for title, key, kind, released, is_movie, votes in names:
+            if near(key) & near(name):
+                spelling = 0 if key == name else 3 + (len(name) < 8)
+                shift = abs(released - year) if abs(released - year) <= 2 else 4
+                matches.append((spelling + shift + 2 * (not is_movie), key != name, kind, -votes, title))
+        matches.sort()
+        return (matches[0][-1], sum(match[0] == matches[0][0] for match in matches) > 1) if matches else (None, None)
 
     linked = linkage.link_titles(table(ENTRIES, *entries), table(NAMES, *names))
-    assert_rows(
-        linked.select("entry_key", "title_id", "ambiguous"), [(key, *best(name, year)) for key, name, year in entries]
-    )
+    expected = [(name, year, *best(name, year)) for name, year, _ in entries]
+    assert_rows(linked.select("name", "year", "title_id", "ambiguous"), expected)
+
+
+def test_most_listings_find_a_title_and_each_has_one_row(spark):
+    folder = data_dir("sf0.01")
+    links = rows_of(link_film_listings(spark, folder), "listing_id", "match_method")
+    listed = open_sources(folder).sql("SELECT listing_id FROM film_listings").fetchall()
+    assert sorted((key,) for key, _ in links) == sorted(listed)
+    assert {method for _, method in links} == {*linkage.METHODS, None}
+    assert sum(method is not None for _, method in links) / len(links) > 0.7
 
 
 def test_links_agree_with_the_held_out_id_export(spark):
