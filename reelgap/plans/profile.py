@@ -11,7 +11,8 @@ from reelgap.operators.ranking import top_rows
 from reelgap.operators.reshape import stack, stack_labelled, table_counts
 from reelgap.plans import bronze, silver
 from reelgap.plans.study import Study, table, view
-from reelgap.sources.feeds import good_lines
+from reelgap.sources.feeds import BOX_OFFICE, OLD_MOVIE_LIST, box_office_text, good_lines
+from reelgap.sources.inference import describe_source
 from reelgap.sources.lake import REPORTS
 
 PROFILED_SOURCES = (
@@ -19,16 +20,37 @@ PROFILED_SOURCES = (
     bronze.imdb_ratings,
     bronze.imdb_akas,
     bronze.movielens_links,
+    bronze.ml32_ratings,
     bronze.ml1_users,
     bronze.ml1_ratings,
     bronze.letterboxd_films,
     bronze.letterboxd_ratings,
 )
+DESCRIBED_SOURCES = (
+    "imdb_basics",
+    "imdb_ratings",
+    "imdb_akas",
+    "movielens_links",
+    "letterboxd_films",
+    "letterboxd_ratings",
+    "ml1_users",
+)
 
 
 @table(REPORTS)
 def source_row_counts(study: Study) -> DataFrame:
-    return table_counts({source.name: study[source] for source in PROFILED_SOURCES})
+    """The rows of each source; for a feed, its good and bad lines without the headers."""
+    sources = {source.name: source for source in PROFILED_SOURCES}
+    sources |= {BOX_OFFICE: bronze.box_office_lines, OLD_MOVIE_LIST: bronze.old_movie_lines}
+    return table_counts({name: study[source] for name, source in sources.items()})
+
+
+@table(REPORTS)
+def source_schemas(study: Study) -> DataFrame:
+    """The columns of each source with the types that their values suggest, to hold the declared ones against."""
+    texts = {name: study.sources.text(name) for name in DESCRIBED_SOURCES}
+    texts[BOX_OFFICE] = box_office_text(study.sources.feed(BOX_OFFICE))
+    return stack_labelled("source", {name: describe_source(text) for name, text in texts.items()})
 
 
 @view()
@@ -212,6 +234,7 @@ def top_revenue_days(study: Study) -> DataFrame:
 # What it takes to choose the frame.
 CALIBRATION = (
     source_row_counts,
+    source_schemas,
     vote_calibration,
     decade_profile,
     crosswalk_coverage,
