@@ -12,7 +12,7 @@ from reelgap.operators.lookups import PLAIN_FIELDS, RECORD_KEY
 from reelgap.operators.metadata import COUNTRY_COLUMNS
 from reelgap.operators.reshape import literal_rows, stack, table_counts
 from reelgap.operators.validation import list_valid_ids
-from reelgap.plans import analysis, bronze, checks, gold, silver, snapshots, stages
+from reelgap.plans import analysis, box_office, bronze, checks, gold, silver, snapshots, stages
 from reelgap.plans.study import Study, study_of
 from reelgap.session import side_by_side
 from reelgap.sources.scratch import scratch_path
@@ -81,6 +81,11 @@ def build_ratings_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return study[silver.ratings_fact].select(*FACT_COLUMNS)
 
 
+def build_box_office_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute daily takings to frame titles by name and year, set the other lines aside, and total them per title."""
+    return study_of(spark, data_dir).store(*box_office.TABLES)[box_office.box_office_totals]
+
+
 def build_coverage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the frame titles that survive each link to usable letterboxd ratings, at three grains."""
     return study_of(spark, data_dir).store(*stages.COVERAGE)[gold.coverage_funnel]
