@@ -1,13 +1,13 @@
 """Age and gender effects in the rater panel, measured within each film.
 
-The raw ratings are reduced once, by ``demographic_fact``. Everything else works from its exact totals.
+The raw ratings are reduced once, by ``demographic_fact``. All but the per-rater measures work from its exact totals.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.bands import age_band
-from reelgap.functions.numeric import exact_mean, percent, round_half_away, rounded_mean, sum_or_zero
+from reelgap.functions.numeric import NORMAL_95, exact_mean, percent, round_half_away, rounded_mean, sum_or_zero
 from reelgap.functions.text import genre_entries
 from reelgap.operators.facts import WINDOW, merge_totals, rating_totals
 from reelgap.operators.reshape import complete_groups, row_count, with_share
@@ -64,6 +64,25 @@ def center_ratings(panel: DataFrame, fact: DataFrame) -> DataFrame:
     return rated.select("title_id", "user_id", "age_code", "user_gender", "rating", "title_mean", deviation)
 
 
+def rater_gender_effect(centered: DataFrame, min_raters: int = 30) -> DataFrame:
+    """Per age band, how much higher women rate the same films than men do, with the half-width of a 95% interval.
+
+    Each rater is first reduced to a lean, the mean of their deviations. So a prolific rater weighs no more than
+    another, and the interval reflects the number of people and not of ratings.
+    """
+    raters = centered.where(F.col("user_gender").isin("F", "M")).groupBy("user_id", "age_code", "user_gender")
+    leans = raters.agg(F.avg("deviation").alias("lean"))
+    women, men = (F.when(F.col("user_gender") == gender, F.col("lean")) for gender in "FM")
+    variance = F.try_divide(F.var_samp(women), F.count(women)) + F.try_divide(F.var_samp(men), F.count(men))
+    return leans.groupBy("age_code", age_band().alias("age_band")).agg(
+        F.count(women).alias("n_women"),
+        F.count(men).alias("n_men"),
+        (F.least(F.count(women), F.count(men)) < min_raters).alias("small_sample"),
+        (F.avg(women) - F.avg(men)).alias("difference"),
+        (NORMAL_95 * F.sqrt(variance)).alias("ci95"),
+    )
+
+
 def age_band_deviation(fact: DataFrame) -> DataFrame:
     """How each age band rates a title compared with everyone who rated that title."""
     bands = merge_totals(fact, "title_id", "age_code").join(_title_means(fact), "title_id")

@@ -104,9 +104,30 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
 
 
 def compare_measures(
-    stored: DataFrame, recomputed: DataFrame, key: Sequence[str], measures: Sequence[str]
+    stored: DataFrame,
+    recomputed: DataFrame,
+    key: Sequence[str],
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    tolerance: float = 1e-9,
 ) -> DataFrame:
-    """One row: how many keys two versions of a table share, and each measure's largest absolute difference."""
-    other = recomputed.select(*key, *[F.col(name).alias(f"other_{name}") for name in measures])
-    gaps = [F.max(F.abs(F.col(name) - F.col(f"other_{name}"))).alias(f"max_{name}_difference") for name in measures]
-    return stored.join(other, list(key)).agg(F.count("*").alias("n_matched"), *gaps)
+    """Reconcile a table with its recomputation, in all or per group of some key columns.
+
+    Rows are matched, missing from ``stored`` or extra in it. A match is different if any of its other columns, all
+    numeric, is further off than ``tolerance`` or null on one side only. Each measure gets its largest difference.
+    """
+    values = [name for name in recomputed.columns if name not in key]
+    ours, theirs = F.col("stored"), F.col("recomputed")
+    both = stored.select(*key, F.struct(*values).alias("stored")).join(
+        recomputed.select(*key, F.struct(*values).alias("recomputed")), list(key), "full"
+    )
+    matched = ours.isNotNull() & theirs.isNotNull()
+    gaps = {name: F.abs(ours[name] - theirs[name]) for name in values}
+    differs = [(gaps[name] > tolerance) | (ours[name].isNull() != theirs[name].isNull()) for name in values]
+    return both.groupBy(*by).agg(
+        F.count_if(matched).alias("n_matched"),
+        F.count_if(ours.isNull()).alias("n_missing"),
+        F.count_if(theirs.isNull()).alias("n_extra"),
+        F.count_if(matched & reduce(or_, differs)).alias("n_different"),
+        *[F.max(gaps[name]).alias(f"max_{name}_difference") for name in measures],
+    )

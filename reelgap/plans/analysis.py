@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.operators import demographics, divergence, drift, facts, gaps, visibility
+from reelgap.operators import demographics, divergence, drift, facts, gaps, reconciliation, visibility
 from reelgap.operators.quality import compare_measures
 from reelgap.operators.reshape import stack
 from reelgap.plans import gold, silver
@@ -60,8 +60,8 @@ def gap_table(study: Study) -> DataFrame:
 
 @table(REPORTS)
 def normalization_error(study: Study) -> DataFrame:
-    """How far the stored z-scores and percent ranks lie from a recomputation on the stored fact."""
-    recomputed = divergence.normalize_ratings(study[silver.ratings_fact], study.settings.min_ratings)
+    """How far the stored z-scores and percent ranks lie from an independent recomputation on the stored fact."""
+    recomputed = reconciliation.implied_normalized(study[silver.ratings_fact], study.settings.min_ratings)
     return compare_measures(study[gold.normalized_ratings], recomputed, facts.FACT_KEY, ["z", "pct"])
 
 

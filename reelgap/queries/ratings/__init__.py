@@ -18,7 +18,7 @@ def normalize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalization_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest difference between the stored normalised ratings and a recomputation from the fact."""
+    """Missing, extra and differing rows of the stored normalised ratings, by an independent recomputation."""
     return study_of(spark, data_dir).store(gold.normalized_ratings)[analysis.normalization_error]
 
 
@@ -90,3 +90,8 @@ def age_band_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age band, the raw mean beside the within-film deviation: are older raters kinder, or just choosier?"""
     return study_of(spark, data_dir)[gold.age_gradient]
+
+
+def rater_gender_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per age band, whether women and men rate the same films differently, and how sure so few raters can make us."""
+    return demographics.rater_gender_effect(center_ratings(spark, data_dir))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelgap.operators import integrity, quality
+from reelgap.operators import integrity, quality, reconciliation
 from reelgap.settings import Settings
 from tests.support import assert_rows, rows_of
 
@@ -86,8 +86,20 @@ def test_a_row_count_check_takes_one_bound(table):
         quality.check_row_count(table("key int"))
 
 
-def test_measures_are_compared_on_shared_keys(table):
-    stored, recomputed = table("key int, z double", (1, 1.0), (2, 2.0), (3, 9.0)), table(
-        "key int, z double", (1, 1.5), (2, 1.0)
-    )
-    assert_rows(quality.compare_measures(stored, recomputed, ["key"], ["z"]), [(2, 1.0)])
+def test_reconciliation_finds_a_wrong_score_a_null_and_rows_on_one_side(table):
+    schema = "title_id string, platform string, rating double, n_votes int, z double, pct double"
+    right = [
+        ("tt1", "p", 1.0, 30, -1.0, 0.0),
+        ("tt2", "p", 1.0, 30, -1.0, 0.0),
+        ("tt3", "p", 2.0, 30, 0.0, 0.5),
+        ("tt4", "p", 3.0, 30, 1.0, 0.75),
+        ("tt5", "p", 3.0, 30, 1.0, 0.75),
+        ("tt1", "q", 5.0, 30, None, 0.0),
+    ]
+    fact = table(schema, *right, ("few", "p", 9.0, 29, None, None)).drop("z", "pct")
+    implied = reconciliation.implied_normalized(fact, min_ratings=30)
+    assert_rows(implied, right)
+
+    damaged = [("tt1", "p", 1.0, 30, -0.5, 0.0), ("tt2", "p", 1.0, 30, None, 0.0), ("stray", "p", 2.0, 30, 0.0, 0.5)]
+    compared = quality.compare_measures(table(schema, *damaged, *right[3:]), implied, ["title_id", "platform"], ["z"])
+    assert_rows(compared, [(5, 1, 1, 2, 0.5)])

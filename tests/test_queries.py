@@ -17,6 +17,7 @@ SENSITIVE = """
     title_frame primary_links clean_bridge_pairs best_slug pending_lookups audit_title_identity validate_id_bridge
     validated_metadata attach_countries build_ratings_fact ratings_by_year demographic_fact recover_missing_slugs
     runtime_effect key_profile duplicate_taxonomy audit_raw_sources alias_origin_proxy edition_id_stability
+    build_box_office_fact rater_gender_effect
 """.split()
 
 
@@ -40,4 +41,4 @@ def test_integrity_checks_find_what_the_awkward_rows_break(spark, awkward_dir):
 def test_every_query_is_described_and_has_sql_unless_it_is_tested_otherwise():
     assert all(inspect.getdoc(query) for query in QUERIES.values())
     without_sql = {name for name in QUERIES if name not in EXACT and not hasattr(estimates, name)}
-    assert without_sql == {"run_integrity_checks", "fuzzy_title_linkage"}
+    assert without_sql == {"run_integrity_checks", "fuzzy_title_linkage", "link_film_listings"}
