@@ -40,7 +40,7 @@ def z_vectors(study: Study) -> DataFrame:
 def platform_components(study: Study) -> DataFrame:
     """The principal components. Fitting them also stores every title's scores as gold."""
     fitted = components.fit_components(study[z_vectors], study.settings.platform_names)
-    study.lake.table(GOLD, COMPONENT_SCORES).replace(fitted.scores(study[z_vectors]))
+    study.lake.table(GOLD, COMPONENT_SCORES).replace(fitted.scores(study[z_vectors]), inputs=study.inputs)
     return fitted.summary(study.spark)
 
 

@@ -7,6 +7,7 @@ needed is derived straight from the raw sources.
 
 import logging
 from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
 from threading import Lock
 from typing import Self
@@ -53,6 +54,9 @@ class Study:
         self.lake = lake
         self.sources = sources
         self.settings = settings
+        # The stored versions behind all that this study has handed out, and behind each table.
+        self.inputs: dict[str, int] = {}
+        self._versions: dict[Table, dict[str, int]] = {}
         self._to_store: set[Table] = set()
         self._to_keep: set[Table] = set()
         self._rows: dict[Table, DataFrame] = {}
@@ -70,10 +74,18 @@ class Study:
             if wanted in self._failures:
                 raise self._failures[wanted]
             try:
-                return self._prepare(wanted)
+                rows = self._prepare(wanted)
             except Exception as failure:
                 self._failures[wanted] = failure
                 raise
+            self.inputs.update(self._versions.get(wanted, {}))
+            return rows
+
+    def optional(self, layer: str, name: str) -> DataFrame | None:
+        """A stored table that is derived from no other and that a lake need not have."""
+        stored = self.lake.table(layer, name)
+        version = self.inputs[stored.name] = stored.version()
+        return stored.read(version) if version else None
 
     def get(self, *wanted: Table) -> list[DataFrame]:
         """Several tables; those that have to be computed first are computed side by side."""
@@ -112,13 +124,24 @@ class Study:
     def _load(self, wanted: Table) -> DataFrame:
         if wanted in self._to_store:
             return self._write(wanted)
-        return self._read(wanted) if self.has(wanted) else wanted.derive(self)
+        return self._read(wanted) if self.has(wanted) else self._derive(wanted)
+
+    def _derive(self, wanted: Table) -> DataFrame:
+        # The copy shares everything but ``inputs``, which then holds just what this one definition asked for.
+        reader = copy(self)
+        reader.inputs = self._versions[wanted] = {}
+        return wanted.derive(reader)
 
     def _read(self, wanted: Table) -> DataFrame:
-        return self.lake.table(wanted.layer, wanted.name).read()
+        stored = self.lake.table(wanted.layer, wanted.name)
+        version = stored.version()
+        self._versions[wanted] = {stored.name: version}
+        return stored.read(version)
 
     def _write(self, wanted: Table) -> DataFrame:
-        rows = self.lake.table(wanted.layer, wanted.name).replace(wanted.derive(self), wanted.allow_empty)
+        derived, stored = self._derive(wanted), self.lake.table(wanted.layer, wanted.name)
+        version = stored.replace(derived, wanted.allow_empty, inputs=self._versions[wanted])
+        rows, self._versions[wanted] = stored.read(version), {stored.name: version}
         log.debug("Stored %s/%s", wanted.layer, wanted.name)
         if wanted.layer == REPORTS and log.isEnabledFor(logging.INFO):
             log.info("%s\n%s", wanted.name, _preview(rows))

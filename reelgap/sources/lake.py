@@ -7,15 +7,16 @@ So each write goes to a new folder, and a small numbered file added afterwards m
     <lake>/silver/titles/commits/00000002.json
 
 A job that stops earlier leaves the previous version in force. Nothing here deletes data.
+A commit also names the versions of the tables that its rows were computed from, which tells when they are stale.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from reelgap.operators.ranking import first_per_key
 from reelgap.operators.reshape import join_null_safe
@@ -24,8 +25,12 @@ from reelgap.sources.folders import Folder
 BRONZE, SILVER, GOLD, REPORTS = "bronze", "silver", "gold", "reports"
 LAYERS = (BRONZE, SILVER, GOLD, REPORTS)
 
-# Upserts that may pile up on a table before the next one folds them all in.
+# Upserts that may pile up on a table before the next one folds some of them together.
 MAX_PENDING_UPSERTS = 8
+# An upserted row in which this column is true removes its key.
+DELETED = "_deleted"
+
+_FRESH = {"appends": [], "upserts": [], "deliveries": [], "inputs": {}}
 
 
 class MissingTableError(LookupError):
@@ -43,8 +48,15 @@ class Commits:
         self._folder = folder
 
     def latest(self) -> dict | None:
+        version = self.latest_version()
+        return self.get(version) if version else None
+
+    def latest_version(self) -> int:
         names = self._folder.names()
-        return self._folder.read_json(names[-1]) if names else None
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def get(self, version: int) -> dict:
+        return self._folder.read_json(f"{version:08d}.json")
 
     def add(self, document: dict, after: dict | None) -> dict:
         """Add the successor of ``after``; fails if another writer has added one in the meantime."""
@@ -58,72 +70,122 @@ class StoredTable:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self.name = "/".join(folder.path.split("/")[-2:])
         self._commits = Commits(folder / "commits")
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._commits.latest_version()
+
     def exists(self) -> bool:
-        return self._commits.latest() is not None
+        return self.version() > 0
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing this version after later writes."""
-        commit = self._commits.latest()
-        if commit is None:
-            raise MissingTableError(f"{self.folder.path} has not been built")
-        return self._rows(commit)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. The DataFrame keeps showing it after later writes."""
+        return self._rows(self._commit(version))
 
-    def replace(self, rows: DataFrame, allow_empty: bool = True) -> DataFrame:
-        """Make ``rows``, which may derive from this very table, its contents and return a scan of them."""
+    def inputs(self, version: int | None = None) -> dict[str, int]:
+        """The version of each ``layer/table`` from which the rows were computed."""
+        return self._commit(version)["inputs"]
+
+    def replace(self, rows: DataFrame, allow_empty: bool = True, inputs: Mapping[str, int] | None = None) -> int:
+        """Make ``rows``, which may derive from this very table, its contents. Returns the new version."""
         previous = self._commits.latest()
-        version = {"schema": rows.schema.jsonValue(), "data": self._write(rows), "upserts": [], "deliveries": []}
-        written = self._rows(version)
-        if not allow_empty and written.isEmpty():
+        commit = {**_FRESH, "schema": rows.schema.jsonValue(), "data": self._write(rows), "inputs": dict(inputs or {})}
+        if not allow_empty and self._rows(commit).isEmpty():
             raise EmptyTableError(f"No rows for {self.folder.path}; it is left as it was")
-        self._commits.add(version, after=previous)
-        return written
-
-    def upsert(self, changes: DataFrame, key: Sequence[str], delivery: str | None = None) -> None:
-        """Insert or replace the rows of ``changes``, which holds each key once, writing only them.
-
-        A ``delivery`` name is recorded in the same commit, for ``has_delivery`` to find.
-        """
+        return self._commits.add(commit, after=previous)["version"]
+
+    def append(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Add rows to an existing table. A ``delivery`` name is recorded in the same commit, for ``has_delivery``."""
+        previous = self._commit()
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in _schema(previous)])
+        appends = [*previous["appends"], self._write(typed)]
+        deliveries = previous["deliveries"] + ([delivery] if delivery else [])
+        self._commits.add({**previous, "appends": appends, "deliveries": deliveries}, after=previous)
+
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows that were appended after a version."""
+        then, now = self._commit(version), self._commit()
+        if then["data"] != now["data"]:
+            raise MissingTableError(f"{self.name} has been replaced, and the later stages have not run since")
+        return self._scan(_schema(now), *now["appends"][len(then["appends"]) :])
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        delivery: str | None = None,
+        inputs: Mapping[str, int] | None = None,
+    ) -> None:
+        """Insert, replace or remove the rows of ``changes``, which holds each key once, writing only them."""
         previous = self._commits.latest()
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
         if previous is None:
-            version = {"schema": changes.schema.jsonValue(), "data": self._write(changes), "upserts": []}
+            rows = changes.where(~F.col(DELETED)).drop(DELETED)
+            commit = {**_FRESH, "schema": rows.schema.jsonValue(), "data": self._write(rows)}
         else:
-            typed = changes.select([F.col(field.name).cast(field.dataType) for field in _schema(previous)])
-            version = {**previous, "key": list(key), "upserts": [*previous["upserts"], self._write(typed)]}
-            if len(version["upserts"]) > MAX_PENDING_UPSERTS:
-                version = {**version, "data": self._write(self._rows(version)), "upserts": []}
-        deliveries = (previous["deliveries"] if previous else []) + ([delivery] if delivery else [])
-        self._commits.add({**version, "deliveries": deliveries}, after=previous)
+            typed = changes.select(*[F.col(field.name).cast(field.dataType) for field in _schema(previous)], DELETED)
+            commit = {**_FRESH, **previous, "key": list(key), "upserts": [*previous["upserts"], self._write(typed)]}
+            if len(commit["upserts"]) > MAX_PENDING_UPSERTS:
+                commit = self._fold(commit)
+        commit["deliveries"] = commit["deliveries"] + ([delivery] if delivery else [])
+        commit["inputs"] = {**commit["inputs"], **(inputs or {})}
+        self._commits.add(commit, after=previous)
 
     def has_delivery(self, delivery: str) -> bool:
-        """Whether that delivery was upserted since the table was last replaced."""
-        commit = self._commits.latest()
-        return commit is not None and delivery in commit["deliveries"]
+        """Whether that delivery was added since the table was last replaced."""
+        return self.exists() and delivery in self._commit()["deliveries"]
 
     def unused_folders(self) -> list[str]:
         """Data that the current version does not need, for a retention job to expire."""
-        commit = self._commits.latest()
-        used = {commit["data"], *commit["upserts"]} if commit else set()
+        commit = {"data": None, **_FRESH, **(self._commits.latest() or {})}
+        used = {commit["data"], *commit["appends"], *commit["upserts"]}
         unused = [name for name in self.folder.names() if name.startswith("data-") and name not in used]
         return [f"{self.folder.path}/{name}" for name in unused]
 
+    def _fold(self, commit: dict) -> dict:
+        """Merge the newest upserts, taking in an older one only once they have outgrown it.
+
+        The same goes for the table's main data, so what is rewritten stays in proportion to what has changed.
+        """
+        upserts = commit["upserts"]
+        sizes = [(self.folder / name).n_bytes() for name in upserts]
+        if sum(sizes) >= sum((self.folder / name).n_bytes() for name in [commit["data"], *commit["appends"]]):
+            return {**commit, "data": self._write(self._rows(commit)), "appends": [], "upserts": []}
+        first = len(upserts) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = self._write(self._newest_changes(commit, upserts[first:]))
+        return {**commit, "upserts": [*upserts[:first], merged]}
+
+    def _commit(self, version: int | None = None) -> dict:
+        version = version or self.version()
+        if not version:
+            raise MissingTableError(f"{self.folder.path} has not been built")
+        return {**_FRESH, **self._commits.get(version)}
+
     def _write(self, rows: DataFrame) -> str:
         name = f"data-{uuid4().hex}"
         rows.write.parquet(f"{self.folder.path}/{name}", compression="zstd")
         return name
 
-    def _rows(self, commit: dict) -> DataFrame:
-        def scan(name: str) -> DataFrame:
-            return self.folder.spark.read.schema(_schema(commit)).parquet(f"{self.folder.path}/{name}")
+    def _scan(self, schema: StructType, *names: str) -> DataFrame:
+        return self.folder.spark.read.schema(schema).parquet(*[f"{self.folder.path}/{name}" for name in names])
+
+    def _newest_changes(self, commit: dict, upserts: Sequence[str]) -> DataFrame:
+        schema = _schema(commit).add(DELETED, BooleanType())
+        turns = [self._scan(schema, name).withColumn("_turn", F.lit(turn)) for turn, name in enumerate(upserts)]
+        return first_per_key(reduce(DataFrame.unionByName, turns), commit["key"], [F.desc("_turn")]).drop("_turn")
 
-        rows = scan(commit["data"])
+    def _rows(self, commit: dict) -> DataFrame:
+        rows = self._scan(_schema(commit), commit["data"], *commit["appends"])
         if not commit["upserts"]:
             return rows
-        upserts = [scan(name).withColumn("_turn", F.lit(turn)) for turn, name in enumerate(commit["upserts"])]
-        changed = reduce(DataFrame.unionByName, upserts)
-        newest = first_per_key(changed, commit["key"], [F.desc("_turn")]).drop("_turn")
-        return join_null_safe(rows, changed, commit["key"], "left_anti").unionByName(newest)
+        changed_keys = self._scan(_schema(commit), *commit["upserts"]).select(*commit["key"])
+        changed = self._newest_changes(commit, commit["upserts"]).where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+        return join_null_safe(rows, changed_keys, commit["key"], "left_anti").unionByName(changed)
 
 
 def _schema(commit: dict) -> StructType:
@@ -144,6 +206,12 @@ class Lake:
         names = Folder(self.spark, f"{self.root}/{layer}").names()
         return [name for name in names if self.table(layer, name).exists()]
 
+    def stale_tables(self, layer: str) -> list[str]:
+        """The tables of a layer that were computed from a table which has changed since."""
+        inputs = {name: self.table(layer, name).inputs() for name in self.table_names(layer)}
+        current = {source: self.table(*source.split("/")).version() for source in set().union(*inputs.values())}
+        return [name for name, versions in inputs.items() if not versions.items() <= current.items()]
+
     def open_views(self, layers: Sequence[str] = (SILVER, GOLD)) -> list[str]:
         """Expose each table of these layers as a temporary view of its own name, and list the views."""
         views = {name: layer for layer in layers for name in self.table_names(layer)}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgap.sources.folders import Folder
-from reelgap.sources.lake import MAX_PENDING_UPSERTS, Commits, EmptyTableError, Lake, MissingTableError
+from reelgap.sources.lake import DELETED, MAX_PENDING_UPSERTS, Commits, EmptyTableError, Lake, MissingTableError
 from reelgap.sources.scratch import materialize, shared_folder
 from tests.support import assert_rows
 
@@ -59,6 +59,19 @@ def test_upserts_behave_like_a_dictionary_through_compaction(stored, table):
     assert stored.has_delivery("turn 0")
 
 
+def test_small_upserts_and_removals_never_rewrite_the_rows_they_leave_alone(spark, stored, table):
+    stored.replace(spark.range(20_000).select(F.col("id").alias("key"), F.md5(F.hex("id")).alias("value")))
+    untouched, expected = set(stored.read().inputFiles()), dict(stored.read().collect())
+    for turn in range(20):
+        changes = table(f"{SCHEMA}, {DELETED} boolean", (turn // 2, f"turn {turn}", False), (turn + 5, None, True))
+        stored.upsert(changes, ["key"])
+        expected[turn // 2] = f"turn {turn}"
+        del expected[turn + 5]
+    assert untouched < set(stored.read().inputFiles())
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) <= MAX_PENDING_UPSERTS + 1
+    assert_rows(stored.read(), list(expected.items()))
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     commits = Commits(Folder(spark, str(tmp_path)))
     start = commits.add({"by": "nobody"}, after=None)
