@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from reelgap.operators.reshape import table_counts
 from reelgap.plans import analysis, bronze, checks, crawl, gold, increments, modelling, profile, reports, silver, stages
+from reelgap.plans.freshness import refresh_gold
 from reelgap.plans.snapshots import PublicationRefused, open_snapshot, publish_snapshot
 from reelgap.plans.study import AdHocStudy, Study, log
 from reelgap.queries.registry import all_queries
@@ -17,7 +19,7 @@ from reelgap.settings import DEFAULTS, Settings
 from reelgap.sources import schemas
 from reelgap.sources.delimited import read_typed_csv
 from reelgap.sources.lake import LAYERS, Lake, MissingTableError
-from reelgap.sources.raw import LandingZone, ParquetSources, RawSources
+from reelgap.sources.raw import MULTILINE, LandingZone, MissingSourceError, ParquetSources, RawSources
 
 THRESHOLDS = {
     "min_votes": "imdb votes that a movie needs to be in the frame",
@@ -27,18 +29,31 @@ THRESHOLDS = {
     "min_genre_titles": "titles that a genre needs in every age band",
     "min_frame_titles": "titles that the frame needs to pass its check",
 }
+MARKERS = {
+    "blank_node_prefix": "how an unknown value starts in the id export",
+    "catalog_url_marker": "what precedes the id in a catalogue URL",
+}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text}")
+    return name, value
 
 
 def _sources(lake: Lake, args: argparse.Namespace) -> RawSources:
     if args.parquet:
         return ParquetSources(lake.spark, args.parquet)
-    return LandingZone(lake.spark, args.landing) if args.landing else stages.landing_zone(lake)
+    folder = args.landing or stages.landing_zone(lake).folder
+    return LandingZone(lake.spark, folder, dict(args.source), [*MULTILINE, *args.multiline])
 
 
 def _study(spark: SparkSession, args: argparse.Namespace, kind: type[Study] = Study) -> Study:
     lake = Lake(spark, args.lake)
-    settings = Settings(years=tuple(args.years), **{name: getattr(args, name) for name in THRESHOLDS})
-    return kind(lake, _sources(lake, args), settings)
+    settings = Settings(years=tuple(args.years), **{name: getattr(args, name) for name in THRESHOLDS | MARKERS})
+    days = {platform: date.fromisoformat(day) for platform, day in args.collected_on}
+    return kind(lake, _sources(lake, args), settings.with_collection_dates(days))
 
 
 def run_profile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,15 +84,24 @@ def run_crawl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add a delivery of new ml32 ratings to the stored fact, unless it has been added before."""
-    study = _study(spark, args)
-    fact = study.lake.table(silver.ratings_fact.layer, silver.ratings_fact.name)
+    """Add a delivery of new ml32 ratings to bronze and the stored fact, unless it has been added before."""
     ratings = read_typed_csv(spark, args.ratings, schemas.TABLES["ml32_ratings"])
-    movie_titles, platform = study[silver.movie_titles], study.settings.ml32
-    added = increments.merge_rating_increment(fact, args.delivery, ratings, movie_titles, "movie_id", platform)
+    added = increments.merge_rating_increment(_study(spark, args), args.delivery, ratings)
     log.info("Delivery %s %s", args.delivery, "was added" if added else "had been added before")
 
 
+def run_retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the ml32 ratings of deleted users and withdrawn years out of the stored fact, for good."""
+    requests = read_typed_csv(spark, args.requests, schemas.TABLES["rating_retractions"])
+    log.info("%d users and years were newly withdrawn", increments.retract_ratings(_study(spark, args), requests))
+
+
+def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reconcile gold with the stored fact, and rewrite the gold tables that are stale or damaged."""
+    study = _study(spark, args)
+    refresh_gold(study.lake, study.settings).show(truncate=False)
+
+
 def run_check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the 26 integrity checks on the stored tables."""
     return 0 if checks.check_lake(_study(spark, args)).passed else 1
@@ -94,7 +118,7 @@ def run_model(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Freeze the lake into a dated snapshot if every check passes."""
+    """Freeze the lake into a dated snapshot if gold is current and every check passes."""
     log.info("Published %s", publish_snapshot(_study(spark, args), args.destination).folder)
 
 
@@ -136,6 +160,17 @@ def _parser() -> argparse.ArgumentParser:
     source = on_study.add_mutually_exclusive_group()
     source.add_argument("--landing", help="folder of the downloaded files (default: LAKE/landing)")
     source.add_argument("--parquet", help="folder of the sources as Parquet, instead of downloaded files")
+    repeatable = {"action": "append", "default": []}
+    on_study.add_argument(
+        "--source", type=_assignment, metavar="NAME=PATH", help="a source that lies elsewhere", **repeatable
+    )
+    on_study.add_argument("--multiline", metavar="NAME", help="a CSV source with line breaks in fields", **repeatable)
+    on_study.add_argument(
+        "--collected-on", type=_assignment, metavar="PLATFORM=DATE", help="when a platform was collected", **repeatable
+    )
+    for name, meaning in MARKERS.items():
+        option, default = f"--{name.replace('_', '-')}", getattr(DEFAULTS, name)
+        on_study.add_argument(option, default=default, metavar="TEXT", help=f"{meaning} (default: {default})")
     on_study.add_argument("--years", type=int, nargs=2, default=DEFAULTS.years, metavar=("FIRST", "LAST"))
     for name, meaning in THRESHOLDS.items():
         option, default = f"--{name.replace('_', '-')}", getattr(DEFAULTS, name)
@@ -159,6 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     merge = command(run_merge, on_study)
     merge.add_argument("delivery", help="a name that identifies this delivery")
     merge.add_argument("ratings", help="CSV files with the new ratings")
+    command(run_retract, on_study).add_argument("requests", help="CSV files of request id, kind, user id and year")
+    command(run_refresh, on_study)
     command(run_check, on_study)
     command(run_diagnose, on_study)
     command(run_model, on_study)
@@ -182,6 +219,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(), args) or 0
-    except (MissingTableError, PublicationRefused) as problem:
+    except (MissingSourceError, MissingTableError, PublicationRefused) as problem:
         log.error("Stopped: %s", problem)
         return 1

@@ -8,20 +8,49 @@ from pyspark.sql import functions as F
 from reelgap.functions.bands import is_canon
 from reelgap.functions.dates import utc_year
 from reelgap.functions.numeric import rounded_mean
-from reelgap.operators.facts import rating_totals
+from reelgap.operators.facts import merge_totals, rating_totals
 from reelgap.operators.reshape import guard_small_cells
+from reelgap.operators.skew import balanced_join
 from reelgap.settings import DEFAULTS
 
 PANEL_KEY = ("movie_id", "rating_year")
 PANEL_COLUMNS = (*PANEL_KEY, "n_ratings", "mean_rating")
 
+# What can be withdrawn: all ratings by a user, or all of one year.
+USER, DELIVERY = "user", "delivery"
+
 
 def ratings_by_year(ratings: DataFrame) -> DataFrame:
     """Totals per movie and UTC year of rating, with their mean to four decimals. Works on a stream too."""
-    totals = rating_totals(ratings, "movie_id", utc_year("ts").alias("rating_year"))
+    return with_yearly_mean(rating_totals(ratings, "movie_id", utc_year("ts").alias("rating_year")))
+
+
+def with_yearly_mean(totals: DataFrame) -> DataFrame:
     return totals.withColumn("mean_rating", rounded_mean("rating_tenths", "n_rated", 4))
 
 
+def totals_by_withdrawal(ratings: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Totals per movie and year, split by ``withdrawn_in``: the first batch that withdraws them, or null if none does.
+
+    ``withdrawals`` holds each ``kind`` and ``target`` once, with the ``batch`` in which it was requested.
+    """
+    users, years = (
+        withdrawals.where(F.col("kind") == kind).select(F.col("target").alias(key), F.col("batch").alias(f"{kind}_batch"))
+        for kind, key in ((USER, "user_id"), (DELIVERY, "rating_year"))
+    )
+    marked = balanced_join(ratings, users, "user_id", "left")
+    totals = rating_totals(marked, "movie_id", utc_year("ts").alias("rating_year"), "user_batch")
+    return totals.join(years, "rating_year", "left").withColumn("withdrawn_in", F.least("user_batch", "delivery_batch"))
+
+
+def standing_ratings_by_year(ratings: DataFrame, withdrawals: DataFrame | None) -> DataFrame:
+    """``ratings_by_year`` of the ratings that have not been withdrawn."""
+    if withdrawals is None:
+        return ratings_by_year(ratings)
+    standing = totals_by_withdrawal(ratings, withdrawals).where(F.col("withdrawn_in").isNull())
+    return with_yearly_mean(merge_totals(standing, *PANEL_KEY))
+
+
 def rating_drift(by_year: DataFrame, movie_titles: DataFrame) -> DataFrame:
     """Each title's yearly means, and their deviation from its count-weighted mean over all years."""
     years = movie_titles.join(by_year, "movie_id").select("title_id", "rating_year", "n_ratings", "mean_rating")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.numeric import exact_mean, percent, total_tenths
 from reelgap.operators.ranking import group_medians
-from reelgap.operators.reshape import row_count
+from reelgap.operators.reshape import join_null_safe, row_count
 from reelgap.settings import DEFAULTS, Platform
 
 FACT_KEY = ("title_id", "platform")
@@ -64,12 +64,18 @@ def _fact_rows(
     )
 
 
-def add_to_fact(fact: DataFrame, new_totals: DataFrame, platform: Platform) -> DataFrame:
-    """The fact rows that change when a platform's titles receive ``new_totals``."""
+def add_totals(stored: DataFrame, changes: DataFrame, *key: str) -> DataFrame:
+    """The new totals of the keys in ``changes``, whose own totals may be negative."""
+    old = stored.select(*key, *[F.col(name).alias(f"old_{name}") for name in TOTALS])
+    sums = [F.coalesce(F.col(name) + F.col(f"old_{name}"), name, f"old_{name}").alias(name) for name in TOTALS]
+    return join_null_safe(changes, old, key, "left").select(*key, *sums)
+
+
+def add_to_fact(fact: DataFrame, changes: DataFrame, platform: Platform) -> DataFrame:
+    """The fact rows of a platform's titles after their totals change; one left without ratings has no votes."""
     stored = fact.where(F.col("platform") == platform.name).withColumnRenamed("n_votes", "n_ratings")
-    old = stored.select("title_id", *[F.col(name).alias(f"old_{name}") for name in TOTALS])
-    sums = {name: F.coalesce(F.col(name) + F.col(f"old_{name}"), name, f"old_{name}") for name in TOTALS}
-    return averaged_fact(new_totals.join(old, "title_id", "left").withColumns(sums), platform)
+    totals = add_totals(stored, changes, "title_id")
+    return _fact_rows(totals, platform, exact_mean("rating_tenths", "n_rated"), *map(F.col, TOTALS))
 
 
 def platform_summary(

@@ -64,8 +64,15 @@ def list_valid_ids(records: DataFrame) -> DataFrame:
 
 
 def validated_records(bridge: DataFrame, records: DataFrame) -> DataFrame:
-    """The catalogue record of each title's confirmed id, with its Brazilian age class normalised."""
-    chosen = choose_validated_id(bridge, records.drop("file_name", "line_no"))
+    """The catalogue record of each title's confirmed id, with its Brazilian age class normalised.
+
+    A validated bridge already holds that id, which spares choosing it a second time.
+    """
+    records = records.drop("file_name", "line_no")
+    if "n_valid" in bridge.columns:
+        chosen = records.join(bridge.where(F.col("n_valid") > 0), ["title_id", "tmdb_id"], "left_semi")
+    else:
+        chosen = choose_validated_id(bridge, records)
     return chosen.withColumn("class_br", normalize_certification("cert_br"))
 
 

@@ -7,6 +7,9 @@ from reelgap.plans.study import Study, Table, table, view
 from reelgap.sources import feeds
 from reelgap.sources.lake import BRONZE
 
+# The users and years whose ml32 ratings no longer count. Only a retraction writes this table, so it outlasts rebuilds.
+WITHDRAWALS = "withdrawals"
+
 
 def _unchanged(name: str) -> Table:
     return Table(name, BRONZE, lambda study: study.sources.table(name))
@@ -49,7 +52,7 @@ def ml1_movies_rejected(study: Study) -> DataFrame:
 
 @table(BRONZE)
 def ratings_by_year(study: Study) -> DataFrame:
-    return drift.ratings_by_year(study[ml32_ratings])
+    return drift.standing_ratings_by_year(study[ml32_ratings], study.optional(BRONZE, WITHDRAWALS))
 
 
 @table(BRONZE, allow_empty=False)

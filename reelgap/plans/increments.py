@@ -1,27 +1,87 @@
-"""Merge a new delivery of raw ratings into the stored fact, without reading the earlier ones again."""
+"""Add deliveries of ml32 ratings to a built lake and take withdrawn ones out, without rebuilding it.
+
+Either job first records its news in bronze, in one commit. The yearly panel and the fact know which versions they
+were computed from, and then each catch up by the difference. So a job that was stopped is finished by the next
+one, nothing counts twice, and the fact stage, which adds up the panel, arrives at the same rows.
+Gold is left stale, and cannot be published until it is refreshed.
+"""
+
+from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelgap.operators import drift, facts
+from reelgap.plans import bronze, silver
+from reelgap.plans.study import Study
+from reelgap.sources.lake import BRONZE, DELETED, SILVER
+from reelgap.sources.scratch import materialize
 
-from reelgap.operators import facts
-from reelgap.settings import Platform
-from reelgap.sources.lake import StoredTable
+
+def merge_rating_increment(study: Study, delivery: str, ratings: DataFrame) -> bool:
+    """Add a named delivery without reading the earlier ratings; returns False if it had been added before.
+
+    Those of its ratings that an earlier retraction covers do not count.
+    """
+    stored = study.lake.table(BRONZE, bronze.ml32_ratings.name)
+    is_new = not stored.has_delivery(delivery)
+    if is_new:
+        stored.append(ratings, delivery)
+    _catch_up(study)
+    return is_new
 
 
-def merge_rating_increment(
-    fact: StoredTable, delivery: str, ratings: DataFrame, film_titles: DataFrame, film: str, platform: Platform
-) -> bool:
-    """Add a named delivery to one platform's fact rows; returns False if it had been added before.
+def retract_ratings(study: Study, requests: DataFrame) -> int:
+    """Withdraw the ratings that rows of ``kind, user_id, delivery_year`` name; returns how many targets were new.
 
-    ``film_titles`` maps the ratings' ``film`` column to ``title_id``. Only the changed rows are
-    written, and they become visible together with the delivery's name, so a merge that was
-    stopped can be offered again.
+    Kind ``user`` withdraws all ratings by ``user_id``, and ``delivery`` all of the UTC year ``delivery_year``.
+    Other kinds and null targets withdraw nothing. A rating is taken out once, however many requests cover it,
+    and a title left without ratings loses its fact row.
     """
-    if fact.has_delivery(delivery):
-        return False
-    totals = facts.rating_totals(ratings, film).join(film_titles.select("title_id", film), film)
-    if fact.exists():
-        changes = facts.add_to_fact(fact.read(), totals, platform)
-    else:
-        changes = facts.averaged_fact(totals, platform)
-    fact.upsert(changes, facts.FACT_KEY, delivery)
-    return True
+    kind = F.col("kind")
+    target = F.when(kind == drift.USER, F.col("user_id")).when(kind == drift.DELIVERY, F.col("delivery_year"))
+    targets = requests.select("kind", target.cast("bigint").alias("target")).dropna().distinct()
+
+    withdrawals = study.lake.table(BRONZE, bronze.WITHDRAWALS)
+    if withdrawals.exists():
+        targets = targets.join(withdrawals.read(), ["kind", "target"], "left_anti")
+    targets = materialize(targets.withColumn("batch", F.lit(withdrawals.version() + 1)), "withdrawals")
+    n_new = targets.count()
+    if n_new and withdrawals.exists():
+        withdrawals.append(targets)
+    elif n_new:
+        withdrawals.replace(targets)
+    _catch_up(study)
+    return n_new
+
+
+def _catch_up(study: Study) -> None:
+    """Bring the yearly panel and the fact up to the ratings and withdrawals in bronze."""
+    ratings = study.lake.table(BRONZE, bronze.ml32_ratings.name)
+    withdrawals = study.lake.table(BRONZE, bronze.WITHDRAWALS)
+    panel = study.lake.table(BRONZE, bronze.ratings_by_year.name)
+    fact = study.lake.table(SILVER, silver.ratings_fact.name)
+    current = {ratings.name: ratings.version(), withdrawals.name: withdrawals.version()}
+    withdrawn = withdrawals.read() if withdrawals.exists() else None
+
+    @cache
+    def changes_since(panel_version: int) -> DataFrame:
+        seen = panel.inputs(panel_version)
+        arrived = drift.standing_ratings_by_year(ratings.appended_since(seen[ratings.name]), withdrawn)
+        changes = arrived.select(*drift.PANEL_KEY, *facts.TOTALS)
+        if seen[withdrawals.name] < current[withdrawals.name]:
+            counted = drift.totals_by_withdrawal(ratings.read(seen[ratings.name]), withdrawn)
+            gone = counted.where(F.col("withdrawn_in") > seen[withdrawals.name])
+            negated = [(-F.col(name)).alias(name) for name in facts.TOTALS]
+            changes = facts.merge_totals(changes.unionByName(gone.select(*drift.PANEL_KEY, *negated)), *drift.PANEL_KEY)
+        return materialize(changes, "changes")
+
+    if panel.inputs() != current:
+        years = drift.with_yearly_mean(facts.add_totals(panel.read(), changes_since(panel.version()), *drift.PANEL_KEY))
+        panel.upsert(years.withColumn(DELETED, F.col("n_ratings") == 0), drift.PANEL_KEY, inputs=current)
+
+    if fact.exists() and fact.inputs()[panel.name] != panel.version():
+        per_movie = facts.merge_totals(changes_since(fact.inputs()[panel.name]), "movie_id")
+        per_title = per_movie.join(study[silver.movie_titles], "movie_id")
+        rows = facts.add_to_fact(fact.read(), per_title, study.settings.ml32).withColumn(DELETED, F.col("n_votes") == 0)
+        fact.upsert(rows, facts.FACT_KEY, inputs={panel.name: panel.version()})

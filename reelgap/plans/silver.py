@@ -73,7 +73,8 @@ def id_bridge(study: Study) -> DataFrame:
 
 @table(SILVER)
 def title_metadata(study: Study) -> DataFrame:
-    return validation.validated_records(*study.get(proposed_bridge, bronze.catalog_records))
+    ids = id_bridge if study.has(id_bridge) else proposed_bridge
+    return validation.validated_records(*study.get(ids, bronze.catalog_records))
 
 
 @table(SILVER)

@@ -1,4 +1,4 @@
-"""Freeze the tables that analysts use into a dated snapshot, if they pass every integrity check.
+"""Freeze the tables that analysts use into a dated snapshot, if they are current and pass every integrity check.
 
 A snapshot folder holds one copy of the tables per publication, and the manifests that name them::
 
@@ -25,7 +25,7 @@ SILVER_TABLES = checks.DIMENSION_TABLES + checks.FACT_TABLES
 
 
 class PublicationRefused(Exception):
-    """At least one integrity check failed, and nothing was written."""
+    """Gold is stale or an integrity check failed, and nothing was written."""
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,9 @@ def publish_snapshot(
     name: str = "ratings-study",
     day: date | None = None,
 ) -> Snapshot:
-    """Check the lake, then copy six silver tables and all gold. Raises ``PublicationRefused`` on any violation."""
+    """Check the lake, then copy six silver tables and all gold. Raises ``PublicationRefused`` on any fault."""
     lake, settings = study.lake, settings or study.settings
+    _refuse_stale_gold(lake)
     verdict = checks.read_verdict(checks.check_results(study, settings))
     if not verdict.passed:
         raise PublicationRefused(str(verdict))
@@ -60,6 +61,8 @@ def publish_snapshot(
     # The study still holds the versions that were checked, even if a rebuild has replaced them since.
     tables = {(GOLD, table_name): lake.table(GOLD, table_name).read() for table_name in lake.table_names(GOLD)}
     tables |= {(checked.layer, checked.name): study[checked] for checked in SILVER_TABLES + checks.GOLD_TABLES}
+    # A merge may have come in while those were being opened.
+    _refuse_stale_gold(lake)
 
     now = datetime.now(UTC)
     day = day or now.date()
@@ -78,3 +81,8 @@ def publish_snapshot(
     }
     manifests = Commits(folder / "manifests")
     return Snapshot(folder.path, manifests.add(manifest, after=manifests.latest()), copy)
+
+
+def _refuse_stale_gold(lake: Lake) -> None:
+    if stale := lake.stale_tables(GOLD):
+        raise PublicationRefused(f"Refresh gold first: the inputs of {', '.join(stale)} have changed")

@@ -1,11 +1,16 @@
 """The stages of the lake, each being the tables that it writes, and the full rebuild."""
 
-from reelgap.plans import bronze, gold, reports, silver
+from collections.abc import Collection, Mapping
+from dataclasses import replace
+from datetime import date
+
+from reelgap.plans import box_office, bronze, gold, reports, silver
 from reelgap.plans.checks import Verdict, check_lake
 from reelgap.plans.study import Study, log
+from reelgap.session import side_by_side
 from reelgap.settings import DEFAULTS, Settings
 from reelgap.sources.lake import Lake
-from reelgap.sources.raw import LandingZone, RawSources
+from reelgap.sources.raw import MULTILINE, SOURCE_NAMES, LandingZone, RawSources
 
 INGEST = (
     bronze.imdb_basics,
@@ -51,10 +56,17 @@ DIVERGENCE = (
     gold.age_gradient,
 )
 
-BEFORE_CRAWL = {"ingest": INGEST, "bridge": BRIDGE}
-# The three groups of gold tables do not depend on each other, so a rebuild writes them together.
-AFTER_CRAWL = {"flatten": FLATTEN, "validate": VALIDATE, "facts": FACTS, "gold": COVERAGE + METADATA + DIVERGENCE}
-ALL = BEFORE_CRAWL | AFTER_CRAWL
+# The three groups of gold tables do not depend on each other, so they are written together.
+# The box office feed is optional, and so no part of a rebuild.
+ALL = {
+    "ingest": INGEST,
+    "bridge": BRIDGE,
+    "flatten": FLATTEN,
+    "validate": VALIDATE,
+    "facts": FACTS,
+    "gold": COVERAGE + METADATA + DIVERGENCE,
+    "box_office": box_office.TABLES,
+}
 
 
 def landing_zone(lake: Lake) -> LandingZone:
@@ -72,11 +84,39 @@ def rebuild(lake: Lake, sources: RawSources | None = None, settings: Settings =
     is replaced in one step, so a rebuild that was stopped anywhere can simply be started again.
     """
     sources = sources or landing_zone(lake)
-    crawled = sources.has_log()
-    for name, tables in (ALL if crawled else BEFORE_CRAWL).items():
-        Study(lake, sources, settings).store(*tables)
-        log.info("Stage %s is done", name)
-    if not crawled:
+
+    def run(names: list[str]) -> None:
+        for name in names:
+            Study(lake, sources, settings).store(*ALL[name])
+            log.info("Stage %s is done", name)
+
+    if not sources.has_log():
+        run(["ingest", "bridge"])
         log.info("There is no lookup log yet: crawl the catalogue, then rebuild again")
         return None
+    # Flattening needs nothing but the log.
+    side_by_side(lake.spark, run, [["ingest", "bridge"], ["flatten"]])
+    run(["validate", "facts", "gold"])
     return check_lake(Study(lake, sources, settings))
+
+
+def build_from_downloads(
+    lake: Lake,
+    paths: Mapping[str, str],
+    blank_node_prefix: str,
+    catalog_url_marker: str,
+    collected_on: Mapping[str, date],
+    settings: Settings = DEFAULTS,
+    multiline: Collection[str] = MULTILINE,
+) -> Verdict | None:
+    """Rebuild a lake from files wherever they were downloaded to, which are only read.
+
+    ``paths`` has a file or folder per source, ``collected_on`` a day per platform, and the two markers say how this
+    id export writes an unknown value and a catalogue URL. A missing source is named before anything is written.
+    """
+    downloads = LandingZone(lake.spark, landing_zone(lake).folder, paths, multiline)
+    for source in INGEST:
+        if source.name in SOURCE_NAMES:
+            downloads.locate(source.name)
+    marked = replace(settings, blank_node_prefix=blank_node_prefix, catalog_url_marker=catalog_url_marker)
+    return rebuild(lake, downloads, marked.with_collection_dates(collected_on))

@@ -1,7 +1,9 @@
 """The choices that define a study: its platforms, its population and its minimum sample sizes."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 from reelgap.functions.ids import BLANK_NODE_PREFIX, CATALOG_URL_MARKER
 
@@ -58,5 +60,13 @@ class Settings:
     def platform_names(self) -> list[str]:
         return [platform.name for platform in self.platforms]
 
+    def with_collection_dates(self, days: Mapping[str, date]) -> Self:
+        """These settings with other days of collection for the named platforms."""
+        fields = {value.name: field for field, value in vars(self).items() if isinstance(value, Platform)}
+        if unknown := days.keys() - fields.keys():
+            raise ValueError(f"Unknown platforms: {', '.join(sorted(unknown))}")
+        dated = {fields[name]: replace(getattr(self, fields[name]), collected_on=day) for name, day in days.items()}
+        return replace(self, **dated)
+
 
 DEFAULTS = Settings()

@@ -142,24 +142,52 @@ def test_a_crawl_of_a_catalogue_export_leaves_nothing_pending(spark, run, source
     assert summary.n_confirmed > 10 * summary.n_unconfirmed
 
 
-def test_a_delivery_is_merged_once(lake, run, tmp_path):
-    def votes() -> int:
-        return lake.table("silver", "ratings_fact").read().groupBy().sum("n_votes").first()[0]
+def test_a_merged_delivery_counts_once_and_is_published_only_with_refreshed_gold(lake, run, tmp_path):
+    def totals() -> list[int]:
+        fact, drift = lake.table("silver", "ratings_fact").read(), lake.table("gold", "rating_drift").read()
+        return [fact.groupBy().sum("n_votes").first()[0], drift.groupBy().sum("n_ratings").first()[0]]
 
     movie = lake.table("silver", "primary_links").read().join(lake.table("silver", "titles").read(), "title_id").first()
-    (tmp_path / "new.csv").write_text(f"user,movie,rating,ts\n1,{movie.movie_id},4.5,1700000000\n")
-    before = votes()
+    new_ratings = [f"{user},{movie.movie_id},4.5,1600000000\n" for user in (-1, -2)]
+    (tmp_path / "new.csv").write_text("".join(["user,movie,rating,ts\n", *new_ratings]))
+    (tmp_path / "requests.csv").write_text("id,kind,user,year\n1,user,-2,\n")
+    before = totals()
     assert [run("merge", lake.root, "november", tmp_path / "new.csv") for _ in range(2)] == [0, 0]
-    assert votes() == before + 1
+    assert run("retract", lake.root, tmp_path / "requests.csv") == 0
+    assert lake.stale_tables("gold") == ["normalized_ratings", "pair_divergence", "rating_drift"]
+    assert run("publish", lake.root, tmp_path / "out", *SMALL_FRAME) == 1
 
+    assert run("stage", lake.root, "facts") == run("refresh", lake.root) == 0
+    assert totals() == [total + 1 for total in before]
+    assert run("publish", lake.root, tmp_path / "out", *SMALL_FRAME) == 0
 
-@pytest.mark.parametrize(
-    ("command", "report", "query"),
-    [("profile", "edition_summary", "edition_summary"), ("diagnose", "top_uncovered_titles", "top_uncovered_titles")],
-)
-def test_reporting_commands(lake, run, sources, command, report, query):
-    assert run(command, lake.root) == 0
-    assert assert_matches_sql(lake.table("reports", report).read(), expected_sql(query), sources) > 0
+
+def test_a_source_is_read_where_it_lies_with_its_own_markers_and_date(lake, run, tmp_path, caplog):
+    export = tmp_path / "query [1].tsv"
+    options = ["--source", f"wikidata_ids={export}", "--blank-node-prefix", "_:", "--catalog-url-marker", "/film/"]
+    assert run("stage", lake.root, "ingest", *options) == 1
+    assert "Source wikidata_ids is missing" in caplog.text
+
+    export.write_text('?a\t?b\t?c\n"tt1"\t_:b0\t"https://films.example/film/7"\n')
+    assert run("stage", lake.root, "ingest", *options) == 0
+    assert rows_of(lake.table("bronze", "wikidata_ids").read()) == [("tt1", None, 7)]
+    assert run("stage", lake.root, "facts", "--collected-on", "ml1=2003-01-31") == 0
+    assert set(rows_of(lake.table("silver", "demographic_fact").read(), "collected_on")) == {(date(2003, 1, 31),)}
+
+
+def test_profiling_stores_the_size_and_the_types_of_the_sources(lake, run, sources):
+    assert run("profile", lake.root) == 0
+    for report in ("edition_summary", "source_row_counts"):
+        assert assert_matches_sql(lake.table("reports", report).read(), expected_sql(report), sources) > 0
+    types = rows_of(lake.table("reports", "source_schemas").read(), "source", "column_name", "inferred_type")
+    assert len({source for source, _, _ in types}) == 8
+    assert ("movielens_links", "imdb_id", "string") in types and ("ml1_users", "age_code", "bigint") in types
+
+
+def test_diagnosis_lists_the_titles_that_the_bridge_loses(lake, run, sources):
+    assert run("diagnose", lake.root) == 0
+    lost = lake.table("reports", "top_uncovered_titles").read()
+    assert assert_matches_sql(lost, expected_sql("top_uncovered_titles"), sources) > 0
 
 
 def test_models_are_added_to_gold_and_can_be_queried(lake, run, capsys):

@@ -2,15 +2,11 @@
 
 import math
 import random
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelgap.operators import demographics, divergence, drift, facts, gaps
-from reelgap.plans.increments import merge_rating_increment
-from reelgap.settings import IMDB, ML32
-from reelgap.sources.lake import Lake
+from reelgap.operators import demographics, divergence, drift, gaps
 from tests.support import assert_rows, rows_of
 
 
@@ -63,19 +59,3 @@ def test_choosing_better_films_is_not_mistaken_for_generosity(table):
     links = table("title_id string, movie_id int", ("poor", 10), ("good", 20))
     gradient = demographics.age_gradient(demographics.demographic_fact(ratings, users, links))
     assert_rows(gradient, [(18, "18-24", 4, 2, 2.75, 0.0, 0.0, None), (56, "56+", 4, 2, 4.25, 0.0, None, 0.0)])
-
-
-def test_increments_add_up_to_a_full_rebuild_and_count_once(spark, table, tmp_path):
-    schema = "movie_id int, rating decimal(2,1)"
-    first = table(schema, (1, Decimal("0.1")), (1, Decimal("0.1")), (2, None), (4, Decimal("3.0")))
-    second = table(schema, (1, Decimal("0.2")), (1, None), (2, Decimal("4.5")), (3, None), (99, Decimal("1.0")))
-    links = table("title_id string, movie_id int", *[(f"tt{number}", number) for number in range(1, 5)])
-    others = facts.published_fact(links, IMDB, "movie_id", "movie_id")
-    stored = Lake(spark, str(tmp_path)).table("silver", "ratings_fact")
-    stored.replace(others)
-
-    offers = [("first", first), ("second", second), ("second", second), ("first", first)]
-    added = [merge_rating_increment(stored, *offer, links, "movie_id", ML32) for offer in offers]
-    assert added == [True, True, False, False]
-    rebuilt = facts.averaged_fact(facts.rating_totals(first.union(second), "movie_id").join(links, "movie_id"), ML32)
-    assert rows_of(stored.read()) == rows_of(others.union(rebuilt))
