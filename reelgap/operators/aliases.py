@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.functions.numeric import any_true, percent, rounded_ratio
+from reelgap.functions.numeric import any_true, percent, rounded_ratio, sum_or_zero
 from reelgap.functions.text import join_values
 from reelgap.operators.metadata import US
 from reelgap.operators.ranking import group_medians, top_rows
