@@ -30,6 +30,8 @@ from reelgap.llm.text import WORD_PATTERN, WORDS_ONLY, ngram_hashes, split_words
 
 # Within a shard of a million n-grams, 48 bits confuse about one n-gram in 300 million with another.
 FINGERPRINT_BYTES = 6
+# Beyond so many tasks per shuffle partition, a task works through several batches or shards, one at a time.
+TASKS_PER_PARTITION = 4
 
 REQUESTS = "shard long, batch long, n long, fingerprints binary, counts binary"
 ANSWERS = "shard long, batch long, n long, counts binary"
@@ -71,22 +73,37 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
-def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, batch_words: int = 1_000_000) -> DataFrame:
+def score_documents(
+    docs: DataFrame,
+    training: DataFrame | None = None,
+    order: int = 3,
+    backoff: float = 0.4,
+    batch_words: int = 1_000_000,
+) -> DataFrame:
     """Return ``doc_id, n_words, n_unseen, log10_score, perplexity`` for each row of ``doc_id, text``.
 
     A word scores ``count(context, word) / count(context)`` for the longest context, of up to
     ``order - 1`` words, with which it was seen, times ``backoff`` for each word of context given up.
-    A word seen nowhere backs off once more, to a count of one. The counts leave out the scored document
-    itself, so a text cannot earn a good score by repeating itself.
+    A word seen nowhere backs off once more, to a count of one. The counts are those of ``training``, other rows of
+    ``doc_id, text``. Without it they are those of ``docs``, leaving out the scored document itself, so that a
+    text cannot earn a good score by repeating itself.
 
     A null text, or one without words, has a score of 0 and a null perplexity. Each of several repeated
     rows is a document of its own. Other columns are ignored, and an empty table gives an empty result.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    spark = docs.sparkSession
-    corpus_words = docs.agg(F.sum(F.regexp_count("text", F.lit(WORD_PATTERN)))).first()[0] or 0
-    n_shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(corpus_words / batch_words))
+    columns = F.col("doc_id").cast("long"), "text"
+    texts = docs.select(*columns, F.lit(True).alias("scored"), F.lit(training is None).alias("counted"))
+    if training is not None:
+        texts = texts.unionByName(training.select(*columns, F.lit(False).alias("scored"), F.lit(True).alias("counted")))
+
+    sizes = texts.select("counted", F.regexp_count("text", F.lit(WORD_PATTERN)).alias("n_words"))
+    n_words = dict(sizes.groupBy("counted").sum("n_words").collect())
+    corpus_words = n_words.get(True) or 0
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = max(n_partitions, math.ceil(sum(filter(None, n_words.values())) / batch_words))
+    n_tasks = min(n_shards, TASKS_PER_PARTITION * n_partitions)
 
     @F.arrow_udf("binary")
     def compressed_words(texts: pa.Array) -> pa.Array:
@@ -106,15 +123,17 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, batch
         return _Batch(documents, answers, corpus_words).scores(order, backoff)
 
     def joined_to_counts(requests: DataFrame) -> DataFrame:
-        shards = requests.repartition(n_shards, "shard").groupBy("shard", "n")
-        return shards.applyInArrow(_count_and_join, ANSWERS).repartition(n_shards, "batch")
+        shards = requests.repartition(n_tasks, "shard").groupBy("shard", "n")
+        return shards.applyInArrow(_count_and_join, ANSWERS).repartition(n_tasks, "batch")
 
     # Every step below reads this one shuffle of the documents.
-    batches = docs.select(
+    batches = texts.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).alias("batch"),
-        F.col("doc_id").cast("long"),
+        "doc_id",
+        "scored",
+        "counted",
         compressed_words("text").alias("words"),
-    ).repartition(n_shards, "batch")
+    ).repartition(n_tasks, "batch")
 
     answers = joined_to_counts(batches.groupBy("batch").applyInArrow(explode_short, REQUESTS))
     for _ in range(3, order + 1):
@@ -128,7 +147,8 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, batch
 class _Batch:
     """The words of a batch of documents, with the corpus counts that have come back so far.
 
-    ``elsewhere[n][i]`` is how often the n-gram that ends at word ``i`` occurs in other documents.
+    ``elsewhere[n][i]`` is how often the n-gram that ends at word ``i`` occurs in the counted documents, other than
+    the one being scored.
     """
 
     def __init__(self, documents: pa.Table, answers: pa.Table | None, corpus_words: int):
@@ -138,7 +158,9 @@ class _Batch:
         self.documents = documents
         self.hashes, self.owner, self.lengths = words.hashes(), words.owners(), np.diff(words.bounds)
         self.position = np.arange(len(self.owner)) - words.bounds[self.owner]
-        self.elsewhere = [np.maximum(corpus_words - self.lengths, 1)[self.owner]]
+        self.counted = documents["counted"].to_numpy()
+        left_out = self.counted & documents["scored"].to_numpy()
+        self.elsewhere = [np.maximum(corpus_words - self.lengths * left_out, 1)[self.owner]]
 
         for n in sorted(pc.unique(answers["n"]).to_pylist()) if answers else ():
             corpus_counts, _ = _from_varints(answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["counts"])
@@ -147,7 +169,7 @@ class _Batch:
             in_document = self.owner[ends] * len(corpus_counts) + ngram
             _, own, own_counts = np.unique(in_document, return_inverse=True, return_counts=True)
             self.elsewhere.append(np.zeros(len(self.owner), np.int64))
-            self.elsewhere[n][ends] = corpus_counts[ngram] - own_counts[own]
+            self.elsewhere[n][ends] = corpus_counts[ngram] - own_counts[own] * left_out[self.owner[ends]]
 
     def _ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the n-grams worth looking up end, and their hashes."""
@@ -159,7 +181,9 @@ class _Batch:
 
     def requests(self, n: int, n_shards: int) -> pa.Table:
         """One row per shard with the batch's distinct n-grams and their counts, in order of hash."""
-        keys, counts = np.unique(self._ngrams(n)[1], return_counts=True)
+        ends, hashes = self._ngrams(n)
+        keys, counts = np.unique(hashes, return_counts=True)
+        np.subtract.at(counts, np.searchsorted(keys, hashes[~self.counted[self.owner[ends]]]), 1)
         shard_of_key = (keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
         shards, starts = np.unique(shard_of_key.astype(np.int64), return_index=True)
         bounds = np.append(starts, len(keys))
@@ -190,7 +214,7 @@ class _Batch:
                 "n_unseen": np.bincount(self.owner[elsewhere[1] == 0], minlength=n_docs),
                 "log10_score": np.bincount(self.owner, np.log10(score), n_docs).astype(np.float64),
             }
-        )
+        ).filter(self.documents["scored"])
 
 
 def _count_and_join(requests: pa.Table) -> pa.Table:

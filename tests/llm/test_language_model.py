@@ -48,6 +48,14 @@ def test_odd_rows_and_hot_ngrams_match_brute_force(documents, order):
     assert_rows(score_documents(documents(rows), order=order, batch_words=3000), list(brute_force(rows, order)))
 
 
+def test_a_training_corpus_scores_other_documents_without_counting_them(documents):
+    draw = random.Random(0)
+    training = [(number, " ".join(draw.choices("aabcdef", k=12))) for number in range(12)] + [(12, None)]
+    scored = [(0, training[0][1]), (1, "a b z z a"), (2, "a b z z a"), (3, None)]
+    expected = [next(brute_force([row, *training], 3)) for row in scored]
+    assert_rows(score_documents(documents(scored), documents(training), batch_words=10), expected)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""], ["alone alone"]])
 def test_corpora_with_nothing_to_learn_from(documents, texts):
     assert_rows(score_documents(documents(texts)), list(brute_force(list(enumerate(texts)), 3)))
