@@ -216,7 +216,8 @@ def _scan_passages(
             places = np.flatnonzero(covered)
             opening = np.flatnonzero((np.diff(places, prepend=-2) > 1) | (np.diff(owner[places], prepend=-1) > 0))
             firsts = places[opening]
-            spelt = pa.ListArray.from_arrays(np.append(opening, len(places)), words.vocabulary.take(words.codes[places]))
+            covered_words = words.vocabulary.take(words.codes[places])
+            spelt = pa.ListArray.from_arrays(np.append(opening, len(places)), covered_words)
             passages = pa.StructArray.from_arrays([firsts - words.bounds[owner[firsts]], spelt], ["start", "words"])
             yield pa.record_batch(
                 {

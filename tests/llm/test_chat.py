@@ -33,7 +33,8 @@ RECORDS = [
 
 def test_layouts_are_chosen_by_their_field_paths(table):
     lines = [*(json.dumps(record) for record, _, _ in RECORDS), None, "", "{cut"]
-    records = table("row int, record string, turns string, paths string", *[(*row, "x", "y") for row in enumerate(lines)])
+    schema = "row int, record string, turns string, paths string"
+    records = table(schema, *[(*row, "x", "y") for row in enumerate(lines)])
     found = chat.canonical_turns(records).orderBy("row").collect()
     turns = [(row.layout, row.turns and [tuple(turn) for turn in row.turns]) for row in found]
     assert turns == [(layout, expected) for _, layout, expected in RECORDS] + [(None, None)] * 3
@@ -68,7 +69,7 @@ def test_hostile_turns_survive_the_round_trip(spark):
 
 
 def test_rows_are_gathered_in_a_fixed_order(table):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None), (1, 1, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 0, None, None), *[(1, 1, "user", "a")] * 2]
     schema = "conv_id long, turn long, role string, text string"
     gathered = chat.gather_turns(table(schema, *rows)).first()
     assert [turn.text for turn in gathered.turns] == ["", "a", "a", "b", "last"]

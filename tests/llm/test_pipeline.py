@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from reelgap.llm.__main__ import main
 from tests.support import rows_of
 
 DOCUMENTS = pa.schema({"score": pa.string(), "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
@@ -54,3 +55,9 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
 def test_a_stage_passes_an_empty_table_on(spark, tmp_path, stage):
     write_tables(tmp_path, [], [], [])
     assert stage(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path)).collect() == []
+
+
+def test_one_job_runs_from_the_command_line(spark, tmp_path):
+    write_tables(tmp_path, [("extra", 1, "the house", "en"), ("extra", 2, None, "en")], [], [])
+    main(["tokens", str(tmp_path), str(tmp_path / "out")], spark)
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 9, 2, False), (2, 0, 0, False)]

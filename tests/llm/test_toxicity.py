@@ -36,7 +36,8 @@ def test_matches_are_whole_words_outside_exception_phrases(documents):
     found = scored(documents(texts), lexicon)
     weights, lengths = [0, 2.0, 0.5, 0.9, 0.5, 2.0, 0, 0], [2, 2, 1, 1, 4, 2, 0, 0]
     assert [row.n_matches for row in found] == [0, 2, 1, 1, 1, 1, 0, 0]
-    assert [row.strength**2 for row in found] == pytest.approx([w / math.sqrt(n + 25) for w, n in zip(weights, lengths)])
+    densities = [weight / math.sqrt(n_words + 25) for weight, n_words in zip(weights, lengths)]
+    assert [row.strength**2 for row in found] == pytest.approx(densities)
 
 
 def test_scores_weigh_the_whole_text_against_its_length(documents):
