@@ -6,6 +6,7 @@ together, and only those sums leave the cluster.
 """
 
 import json
+import zlib
 from collections.abc import Mapping
 
 import numpy as np
@@ -97,12 +98,17 @@ def _fit_and_predict(training: DataFrame, examples: DataFrame, logistic: bool) -
 
 def _prediction(coefficients: Mapping[str, float], logistic: bool) -> Column:
     """The expected label of a row's ``categories``; one that training never saw adds nothing."""
-    lookup = F.from_json(F.lit(json.dumps(coefficients)), "map<string, double>")
-    total = F.aggregate(
-        F.array_append("categories", INTERCEPT),
-        F.lit(0.0),
-        lambda so_far, name: so_far + F.coalesce(F.try_element_at(lookup, name), F.lit(0.0)),
-    )
+    # Spark searches a map from its start, so the coefficients are dealt into many small ones.
+    buckets = [{} for _ in range(len(coefficients) + 1)]
+    for name, coefficient in coefficients.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = coefficient
+    lookup = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
+
+    def add(so_far: Column, name: Column) -> Column:
+        bucket = lookup[(F.crc32(name) % len(buckets)).cast("int")]
+        return so_far + F.coalesce(F.try_element_at(bucket, name), F.lit(0.0))
+
+    total = F.aggregate(F.array_append("categories", INTERCEPT), F.lit(0.0), add)
     return 1 / (1 + F.exp(-total)) if logistic else total
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reelgap.models import bootstrap, clustering, components, gap_models, rater_effects
+from reelgap.sources.scratch import materialize
 from tests import brute_force
 from tests.support import assert_rows, rows_of
 
@@ -113,7 +114,8 @@ def test_classifier_is_as_good_as_logistic_regression_and_reports_its_true_roc_a
 def test_thousands_of_categories_each_get_their_own_coefficient(table):
     # Three titles per category and a penalty of one title shrink each gap to three quarters.
     gaps = {f"genre={number}": 2.0 if number % 2 else -2.0 for number in range(5000)}
-    data = table(EXAMPLES, *[(f"{name} {copy}", False, gap, [name]) for name, gap in gaps.items() for copy in range(3)])
+    rows = [(f"{name} {copy}", False, gap, [name]) for name, gap in gaps.items() for copy in range(3)]
+    data = materialize(table(EXAMPLES, *rows))
     gap, predicted = np.array(rows_of(gap_models.gap_regression(data), "gap_z", "predicted_gap")).T
     assert predicted == pytest.approx(0.75 * gap)
     label, chance = np.array(rows_of(gap_models.gap_sign_classifier(data), "label", "probability")).T
