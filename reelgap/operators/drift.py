@@ -34,10 +34,8 @@ def totals_by_withdrawal(ratings: DataFrame, withdrawals: DataFrame) -> DataFram
 
     ``withdrawals`` holds each ``kind`` and ``target`` once, with the ``batch`` in which it was requested.
     """
-    users, years = (
-        withdrawals.where(F.col("kind") == kind).select(F.col("target").alias(key), F.col("batch").alias(f"{kind}_batch"))
-        for kind, key in ((USER, "user_id"), (DELIVERY, "rating_year"))
-    )
+    users = withdrawals.where(F.col("kind") == USER).select("target", "batch").toDF("user_id", "user_batch")
+    years = withdrawals.where(F.col("kind") == DELIVERY).select("target", "batch").toDF("rating_year", "delivery_batch")
     marked = balanced_join(ratings, users, "user_id", "left")
     totals = rating_totals(marked, "movie_id", utc_year("ts").alias("rating_year"), "user_batch")
     return totals.join(years, "rating_year", "left").withColumn("withdrawn_in", F.least("user_batch", "delivery_batch"))

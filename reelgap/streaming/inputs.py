@@ -31,6 +31,7 @@ def arriving_log_lines(spark: SparkSession, folder: str, abandoned_after: timede
     named = batches.select(batch_name(F.col("_metadata.file_path")).alias("file_name"), "value")
     cut = F.split(F.regexp_replace("value", r"\A\uFEFF", ""), "\n")
     lines = named.select("file_name", F.posexplode(cut).alias("position", "raw_line"))
-    identity = {"batch": F.regexp_replace("file_name", rf"\Q{UNFINISHED}\E\z", FINISHED), "hash": F.xxhash64("raw_line")}
-    unseen = lines.withColumns(identity).dropDuplicates(["batch", "position", "hash"])
+    batch = F.regexp_replace("file_name", rf"\Q{UNFINISHED}\E\z", FINISHED)
+    identified = lines.withColumns({"batch": batch, "hash": F.xxhash64("raw_line")})
+    unseen = identified.dropDuplicates(["batch", "position", "hash"])
     return unseen.select("file_name", (F.col("position").cast("bigint") + 1).alias("line_no"), "raw_line")

@@ -19,8 +19,8 @@ IMDB_ROWS = [(f"tt{number}", "imdb", 7.0, 9000) for number in (1, 2, 3)]
 @pytest.fixture
 def ratings(table):
     def build(*rows):
-        timed = [(*key, Decimal(stars), int(datetime(year, 1, 1, tzinfo=UTC).timestamp())) for *key, stars, year in rows]
-        return table(TABLES["ml32_ratings"], *timed)
+        new_year = {year: int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) for *_, year in rows}
+        return table(TABLES["ml32_ratings"], *[(*key, Decimal(stars), new_year[year]) for *key, stars, year in rows])
 
     return build
 

@@ -46,7 +46,8 @@ def test_exactly_the_complete_objects_are_records(table, payload):
 def test_a_number_that_is_no_json_integer_is_null(table):
     values = [12, 12.7, True, "12", [12], None, 2**40]
     lines = [envelope("movie", "tt1", value, value, None) for value in values]
-    records = lookup_log.parse_records(table(schemas.NUMBERED_LINES, *[("a.jsonl", *line) for line in enumerate(lines)]))
+    numbered = table(schemas.NUMBERED_LINES, *[("movie-1.jsonl", *line) for line in enumerate(lines)])
+    records = lookup_log.parse_records(numbered)
     assert_rows(records.select("requested_id", "http_status"), [(12, 12), *[(None, None)] * 5, (2**40, None)])
 
 
