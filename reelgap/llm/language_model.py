@@ -98,7 +98,12 @@ def score_documents(
     if training is not None:
         texts = texts.unionByName(training.select(*columns, F.lit(False).alias("scored"), F.lit(True).alias("counted")))
 
-    sizes = texts.select("counted", F.regexp_count("text", F.lit(WORD_PATTERN)).alias("n_words"))
+    @F.arrow_udf("long")
+    def count_words(texts: pa.Array) -> pa.Array:
+        raw = texts.fill_null("").cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return pa.array([len(text.translate(WORDS_ONLY).split()) for text in raw], pa.int64())
+
+    sizes = texts.select("counted", count_words("text").alias("n_words"))
     n_words = dict(sizes.groupBy("counted").sum("n_words").collect())
     corpus_words = n_words.get(True) or 0
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
