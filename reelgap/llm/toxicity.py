@@ -3,7 +3,7 @@
 Texts are folded, so that look-alike letters and digits do not hide a word, and one Aho-Corasick automaton
 finds all terms and exception phrases in a single pass. The weights of the matches are summed, divided by
 the square root of the text's length, and mapped to a probability. Labelled texts extend the built-in
-English terms to the corpus's own vocabulary and fit that mapping.
+English terms and exceptions to the corpus's own vocabulary, and fit that mapping.
 """
 
 import math
@@ -55,6 +55,8 @@ MIN_TOXIC_TEXTS = 2
 MIN_RATE_RATIO = 15
 SURE_RATE_RATIO = 100
 VOTES_PER_TEXT = 3
+MIN_EVERYDAY_USES = 3
+MAX_EVERYDAY_RATIO = 5
 
 
 class Lexicon(NamedTuple):
@@ -156,6 +158,7 @@ def fit_lexicon(
 ) -> Lexicon:
     """Extend ``seed`` with up to ``max_terms`` words and stems that mark toxic texts, and fit its curve.
 
+    Up to as many everyday words become exceptions, because a learned stem would match them by accident.
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic``. At most ``texts_per_class`` documents of
     each label are used. Labels other than 0 and 1 are ignored, copies of a text count once, and without
     texts of both labels the seed is returned as it is.
@@ -177,17 +180,21 @@ def fit_lexicon(
     if not (words_of_class.get(0) and words_of_class.get(1)):
         return seed
 
-    learned = _learn_terms(sample, words_of_class[1] / sum(words_of_class.values()), max_terms)
-    lexicon = seed._replace(terms={**seed.terms, **learned})
+    learned, everyday = _learn_terms(sample, words_of_class[1] / sum(words_of_class.values()), max_terms)
+    # An exception silences every term that starts inside it, so "shut" must not become one while "shut up" is a term.
+    openers = {term.split()[0] for term in seed.terms if " " in term.strip()}
+    exceptions = (*seed.exceptions, *(word for word in everyday if word not in openers))
+    lexicon = seed._replace(terms={**seed.terms, **learned}, exceptions=exceptions)
 
     points = sample.select("toxic", toxicity_scorer(lexicon)("text")["strength"].alias("strength")).toArrow()
     return _fit_curve(lexicon, points["strength"].to_numpy(), points["toxic"].to_numpy(), class_sizes)
 
 
-def _learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
-    """Find the terms that toxic texts use far more often, given the share of all words that are in toxic texts."""
-    word = F.col("word")
-    stems = [F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS]
+def _learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> tuple[dict[str, float], list[str]]:
+    """The terms that toxic texts use far more often, with their weights, and the harmless words that they cover.
+
+    ``toxic_share`` is the share of all words that are in toxic texts.
+    """
 
     @F.arrow_udf("array<string>")
     def evidence_words(texts: pa.Array) -> pa.Array:
@@ -196,21 +203,26 @@ def _learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> dict[
         lists = [[*counts, *(word for word, n in counts.items() if n > 1)] for counts in counted]
         return pa.array(lists, pa.list_(pa.string()))
 
+    word, is_toxic = F.col("word"), F.col("toxic") == 1
+    stems = [F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS]
+    covering_term = F.explode(F.array_compact(F.array(word, *stems))).alias("term")
+
     words = sample.select("toxic", F.xxhash64("text").alias("text_id"), evidence_words("text").alias("words"))
     words = words.select("toxic", "text_id", F.explode("words").alias("word"))
-    mentions = words.select("toxic", "text_id", F.explode(F.array(word, *stems)).alias("term")).dropna(subset="term")
+    uses = words.groupBy("word").agg(F.count_if(is_toxic).alias("in_toxic"), F.count_if(~is_toxic).alias("in_clean"))
+    uses = materialize(uses, "word-uses").select("*", covering_term)
 
-    in_toxic = mentions.where(F.col("toxic") == 1).groupBy("text_id", "term").count()
-    toxic_counts = in_toxic.groupBy("term").agg(
+    mentions = words.where(is_toxic).select("text_id", covering_term).groupBy("text_id", "term").count()
+    toxic_counts = mentions.groupBy("term").agg(
         F.count("*").alias("n_texts"), F.sum(F.least("count", F.lit(MAX_EVIDENCE_PER_TEXT))).alias("in_toxic")
     )
-    clean_counts = mentions.where(F.col("toxic") == 0).groupBy("term").agg(F.count("*").alias("in_clean"))
-    counts = toxic_counts.where(F.col("n_texts") >= MIN_TOXIC_TEXTS).join(clean_counts, "term", "left")
+    clean_counts = uses.groupBy("term").agg(F.sum("in_clean").alias("in_clean"))
+    counts = toxic_counts.where(F.col("n_texts") >= MIN_TOXIC_TEXTS).join(clean_counts, "term")
 
-    a, b = F.col("in_toxic"), F.coalesce("in_clean", F.lit(0))
-    rate_ratio = (a / toxic_share) / ((b + 0.5) / (1 - toxic_share))
+    a, b = F.col("in_toxic"), F.col("in_clean")
     surprise = a * F.log(a / (a + b) / toxic_share) + b * F.log(F.greatest(b, F.lit(1)) / (a + b) / (1 - toxic_share))
-    tested = materialize(counts.select("term", rate_ratio.alias("ratio"), surprise.alias("surprise")), "toxic-terms")
+    tested = counts.select("term", _rate_ratio(a, b, toxic_share).alias("ratio"), surprise.alias("surprise"))
+    tested = materialize(tested, "toxic-terms")
     # The log-likelihood ratio must be well above what chance would give the luckiest of the tested terms.
     by_chance = math.log(100 * (tested.count() + 1))
     significant = tested.where((F.col("ratio") >= MIN_RATE_RATIO) & (F.col("surprise") >= by_chance))
@@ -218,10 +230,43 @@ def _learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> dict[
     # Near copies of one toxic text make all of its words look toxic. Each text therefore vouches only for its
     # most telling terms, which leaves out the words that merely keep them company.
     most_telling = Window.partitionBy("text_id").orderBy(F.desc("surprise"), F.length("term").desc(), "term")
-    votes = in_toxic.join(significant, "term").withColumn("place", F.row_number().over(most_telling))
-    chosen = votes.where(F.col("place") <= VOTES_PER_TEXT).select("term", "ratio", "surprise").distinct()
+    votes = mentions.join(significant, "term").withColumn("place", F.row_number().over(most_telling))
+    chosen = votes.where(F.col("place") <= VOTES_PER_TEXT).select("term", "surprise").distinct()
+    chosen = F.broadcast(chosen.orderBy(F.desc("surprise"), "term").limit(max_terms))
+    return _weigh_terms(materialize(uses.join(chosen, "term", "left_semi"), "covered-words"), toxic_share, max_terms)
+
+
+def _weigh_terms(covered: DataFrame, toxic_share: float, max_exceptions: int) -> tuple[dict[str, float], list[str]]:
+    """Weights and exceptions from rows of ``term, word, in_toxic, in_clean``, one for each word that a term covers."""
+    a, b = F.col("in_toxic"), F.col("in_clean")
+
+    # An everyday word that starts like an insult would dilute the stem's weight and flag clean texts.
+    everyday = covered.where((b >= MIN_EVERYDAY_USES) & (_rate_ratio(a, b, toxic_share) < MAX_EVERYDAY_RATIO))
+    everyday = everyday.select("word", "in_clean").distinct().orderBy(F.desc("in_clean"), "word").limit(max_exceptions)
+    telling = covered.join(F.broadcast(everyday), "word", "left_anti")
+
+    # A stem must earn its place on the words that no narrower term covers, or "loser" would bring in "lose*".
+    narrowest_first = Window.partitionBy("word").orderBy(F.col("term").endswith("*"), F.length("term").desc())
+    own = F.col("own").cast("int")
+    ratios = telling.withColumn("own", F.row_number().over(narrowest_first) == 1).groupBy("term").agg(
+        _rate_ratio(F.sum(a), F.sum(b), toxic_share).alias("ratio"),
+        _rate_ratio(F.sum(a * own), F.sum(b * own), toxic_share).alias("own_ratio"),
+    )
     weight = F.least(F.log("ratio") / math.log(SURE_RATE_RATIO), F.lit(1.0))
-    return dict(chosen.orderBy(F.desc("surprise"), "term").limit(max_terms).select("term", weight).collect())
+    weights = dict(ratios.where(F.least("ratio", "own_ratio") >= MAX_EVERYDAY_RATIO).select("term", weight).collect())
+
+    # Only the heaviest match of a word counts, so a term adds nothing under a stem that weighs as much.
+    def outweighed(term: str) -> bool:
+        stems = {f"{term[:size]}*" for size in STEM_LENGTHS} - {term}
+        return any(weights.get(stem, 0.0) >= weights[term] for stem in stems)
+
+    terms = {term: weights[term] for term in sorted(weights) if not outweighed(term)}
+    return terms, [row.word for row in everyday.collect()]
+
+
+def _rate_ratio(in_toxic: Column, in_clean: Column, toxic_share: float) -> Column:
+    """How many times as often, per word, toxic texts use something as clean ones do."""
+    return (in_toxic / toxic_share) / ((in_clean + 0.5) / (1 - toxic_share))
 
 
 def _fit_curve(lexicon: Lexicon, strength: np.ndarray, toxic: np.ndarray, class_sizes: Mapping[int, int]) -> Lexicon:

@@ -68,6 +68,23 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_text(documents, ta
     assert [row.score >= TOXIC_FROM for row in found] == [True, False]
 
 
+def test_everyday_words_become_exceptions_and_stems_stay_as_narrow_as_their_evidence(documents, table):
+    draw = random.Random(1)
+    vocabulary = ["".join(draw.choices("bcdfghaeiou", k=6)) for _ in range(300)]
+
+    def text(*extra):
+        return " ".join([*draw.choices(vocabulary, k=40), *extra])
+
+    toxic = [text(*[f"zork{ending}" for ending in draw.sample(vocabulary, 4)]) for _ in range(20)]
+    toxic += [text("plimsy", "plimsy") for _ in range(20)]
+    texts = toxic + [text("zorkmid") for _ in range(15)] + [text() for _ in range(300)]
+    labels = table("doc_id long, toxic int", *[(n, int(n < len(toxic))) for n in range(len(texts))])
+    lexicon = fit_lexicon(documents(texts), labels, seed=Lexicon({}, ()))
+    assert (lexicon.terms, lexicon.exceptions) == ({"plimsy": 1.0, "zork*": 1.0}, ("zorkmid",))
+    found = scored(documents(["a zorkmid", "a plimsoll", "a zorkish zorkmid", "pl1msy"]), lexicon)
+    assert [row.n_matches for row in found] == [0, 0, 1, 1]
+
+
 def test_without_both_labels_the_seed_stays(documents, table):
     assert fit_lexicon(documents(["fine", "good"]), table("doc_id long, toxic int", (0, 0), (1, None))) == Lexicon()
     assert fit_lexicon(documents([]), table("doc_id long, toxic int")) == Lexicon()
