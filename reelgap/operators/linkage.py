@@ -1,8 +1,8 @@
 """Link entries that have only a name and perhaps a year to titles, despite spelling, articles and translation.
 
-No two names are ever compared. Both sides are turned into keys that similar names share, and the titles under a key
-are reduced to the best of each year before the join. The work therefore grows with the total length of the names,
-however many namesakes there are.
+Both sides are turned into keys that similar names share, and the titles under a key are reduced to the best of each
+year before the join. The work therefore grows with the total length of the names, however many namesakes there are.
+Only a name that finds nothing this way is compared with others, and only with those that start almost alike.
 
 Every title that shares a key is a candidate, whatever its year or type. Whatever speaks against it adds to its
 penalty; the least penalty wins, and sets the confidence of the link.
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.names import name_key, without_character
-from reelgap.operators.skew import balanced_join, spread
+from reelgap.operators.skew import balanced_join
 from reelgap.session import side_by_side
 from reelgap.sources.scratch import materialize
 
@@ -21,13 +21,20 @@ NAME_KINDS = ("primary_title", "original_title", "alias")
 METHODS = ("name", "reworded", "spelling")
 
 # Penalties. A stated year that is one or two off costs just that much.
-REWORDED, MISSPELT, MISSPELT_SHORT = 1, 3, 4
+REWORDED, MISSPELT, MISSPELT_SHORT, SECOND_TYPO = 1, 3, 4, 3
 RE_RELEASE, UNDATED, WRONG_YEAR = 1, 2, 4
 NOT_A_MOVIE = 2
 CONFIDENCE_PER_PENALTY = 0.85
 
 # In a name of fewer characters, one that differs is more often another word than a typo.
 SHORT_NAME = 8
+# Names with two typos are looked up by so many of their first characters, and then compared in full.
+OPENING = 12
+# What two typos must leave of a name. Any fewer characters are found in countless unrelated names.
+MIN_INTACT = 4
+
+# A remark in brackets, or after a plus sign or dash that stands alone, at the end of a name.
+CLOSING_REMARK = r"\s*[(\[][^()\[\]]*[)\]]\s*\z|\s[-+–]\s[^-+–]*\z"
 
 
 def unlinked_entries(films: DataFrame, box_office: DataFrame) -> DataFrame:
@@ -65,17 +72,19 @@ def link_titles(entries: DataFrame, names: DataFrame) -> DataFrame:
 
     An entry has a ``name``, the ``year`` of release that it states and the year that it was ``shown_in``; any may be
     null. ``match_method`` is ``name`` for equal name keys, ``reworded`` when they are equal without a closing remark
-    such as ``(Restored)`` or with the last word moved to the front, and ``spelling`` when they become so by dropping a
-    character from either side or both. Among equal penalties the more trusted method and kind of name win, then the
-    most votes; ``ambiguous`` says that there was such a tie.
+    such as ``(Restored)`` or ``+ Q&A`` or with the last word moved to the front, and ``spelling`` when they become so
+    by dropping a character from either side or both. Failing all that, two typos are mended where the year allows it.
+    Among equal penalties the more trusted method and kind of name win, then the most votes; ``ambiguous`` says that
+    there was such a tie.
     """
+    n_partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = entries.withColumn("query", F.md5(F.to_json(F.struct("name", "year", "shown_in"))))
     merit = F.struct("kind", (-F.col("num_votes")).alias("obscurity"), "title_id")
     candidates = names.withColumns({"best": merit, "lowest": F.col("title_id"), "highest": F.col("title_id")})
     index = _winners(candidates, "key", "start_year", "is_movie")
     keyed, index = side_by_side(entries.sparkSession, materialize, [keyed, index])
 
-    bare = F.regexp_replace("name", r"\s*[(\[][^()\[\]]*[)\]]\s*\z", "")
+    bare = F.regexp_replace("name", CLOSING_REMARK, "")
     rotated = F.regexp_replace(F.trim(bare), r"(?s)^(.*\S)\s+(\S+)\z", "$2 $1")
     keys = F.array_distinct(F.transform(F.array("name", bare, rotated), name_key))
     queries = keyed.select("query", "name", "year", "shown_in").distinct()
@@ -90,12 +99,20 @@ def link_titles(entries: DataFrame, names: DataFrame) -> DataFrame:
     # so most variants of the titles' names are dropped as soon as they are made.
     unsettled = wanted.join(exact.where(F.col("best.penalty") < MISSPELT), "query", "left_anti")
     misspelt = F.when(F.length("key") < SHORT_NAME, MISSPELT_SHORT).otherwise(MISSPELT) + reworded * REWORDED
-    probes = unsettled.withColumns({"method": F.lit(METHODS.index("spelling")), "name_penalty": misspelt})
-    probes = materialize(_near_keys(spread(probes, "query")), "probes")
+    unsettled = unsettled.withColumns({"method": F.lit(METHODS.index("spelling")), "name_penalty": misspelt})
+    probes = materialize(_near_keys(unsettled.repartition(n_partitions, "query")), "probes")
     near = _near_keys(index).join(probes, "block", "left_semi")
     close = _best_titles(probes, _winners(near, "block", "start_year", "is_movie"), "block")
+    linked = materialize(_winners(exact.unionByName(close), "query"), "links")
+
+    lost = unsettled.join(linked, "query", "left_anti").withColumn("name_penalty", F.col("name_penalty") + SECOND_TYPO)
+    lost = materialize(lost, "lost")
+    corrections = materialize(_two_typos_away(lost, index, n_partitions), "corrections")
+    corrected = balanced_join(lost, corrections, "key").withColumn("key", F.col("known"))
+    # Two edits also lead from many an unknown film to a known one, so here the year must not speak against the link.
+    links = linked.unionByName(_best_titles(corrected, index, "key", any_year=False))
 
-    return balanced_join(keyed, _winners(exact.unionByName(close), "query"), "query", "left").select(
+    return balanced_join(keyed, links, "query", "left").select(
         *entries.columns,
         "best.title_id",
         F.get(F.lit(list(METHODS)), F.col("best.method")).alias("match_method"),
@@ -121,14 +138,55 @@ def _near_keys(rows: DataFrame) -> DataFrame:
     return variants.where(rest != "").withColumn("block", F.xxhash64(rest, "digits")).drop("key", "digits", "dropped")
 
 
-def _best_titles(probes: DataFrame, index: DataFrame, key: str) -> DataFrame:
+def _two_typos_away(lost: DataFrame, index: DataFrame, n_partitions: int) -> DataFrame:
+    """Pairs of a lost ``key`` and a ``known`` one, with the same digits, that differ by two edits or swaps.
+
+    Dropping at most two characters from each makes such keys equal, and so their openings too. That gives a key about
+    a hundred blocks at most, however long it is.
+    """
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        keys = rows.select("key").distinct().repartition(n_partitions, "key")
+        keys = keys.withColumns(
+            {"digits": F.regexp_replace("key", r"\P{N}+", ""), "opening": F.left("key", F.lit(OPENING + 2))}
+        )
+        once = keys.withColumn("later", F.explode(F.sequence(F.lit(0), F.length("opening"))))
+        once = once.withColumn("opening", without_character("opening", "later"))
+        twice = once.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0)))))
+        n_left = F.length("opening") - F.least("earlier", F.lit(1))
+        rest = F.left(without_character("opening", "earlier"), F.lit(OPENING))
+        return twice.where(n_left >= MIN_INTACT).select("key", F.xxhash64(rest, "digits").alias("block"))
+
+    wanted = materialize(blocks(lost), "openings")
+    offered = blocks(index).join(wanted, "block", "left_semi").withColumnRenamed("key", "known")
+    pairs = balanced_join(wanted, materialize(offered, "openings"), "block").select("key", "known").distinct()
+
+    def swaps(name: str) -> Column:
+        places = F.sequence(F.lit(1), F.length(name) - 1)
+        return F.transform(places, lambda place: F.overlay(name, F.reverse(F.substr(name, place, F.lit(2))), place))
+
+    with_a_swap = (
+        F.arrays_overlap(swaps("key"), swaps("known"))
+        | F.exists(swaps("key"), lambda swapped: F.levenshtein(swapped, "known", 1) >= 0)
+        | F.exists(swaps("known"), lambda swapped: F.levenshtein(swapped, "key", 1) >= 0)
+    )
+    # Edit distance counts a swap as two edits. It is -1 above the threshold.
+    edits = F.levenshtein("key", "known", 4)
+    return pairs.where(F.when(edits < 0, False).when(edits <= 2, True).otherwise(with_a_swap))
+
+
+def _best_titles(probes: DataFrame, index: DataFrame, key: str, any_year: bool = True) -> DataFrame:
     """Per query, the best title under any key that it probes. A key has at most two rows per year in the index."""
     # A year of two digits is taken in the nearest century.
     stated = F.col("year").cast("bigint") - F.col("start_year")
     stated = F.when(F.col("year").between(0, 99), F.pmod(stated + 50, F.lit(100)) - 50).otherwise(stated)
     age = F.col("shown_in").cast("bigint") - F.col("start_year")
-    penalty = F.col("name_penalty") + _year_penalty(stated, age) + F.when(F.col("is_movie"), 0).otherwise(NOT_A_MOVIE)
-    candidates = balanced_join(probes, index, key).withColumn("penalty", penalty).select(
+    year_penalty = _year_penalty(stated, age)
+    penalty = F.col("name_penalty") + year_penalty + F.when(F.col("is_movie"), 0).otherwise(NOT_A_MOVIE)
+    candidates = balanced_join(probes, index, key)
+    if not any_year:
+        candidates = candidates.where(year_penalty < WRONG_YEAR)
+    candidates = candidates.withColumn("penalty", penalty).select(
         "query",
         F.struct("penalty", "method", "best.*", F.coalesce(stated, age).alias("year_shift")).alias("best"),
         F.struct("penalty", F.col("lowest").alias("title_id")).alias("lowest"),

@@ -1,6 +1,7 @@
 """Fuzzy linkage against a comparison of all pairs, and against ids that it never saw."""
 
 import random
+from functools import cache
 
 from reelgap.operators import linkage
 from reelgap.queries.identity import fuzzy_title_linkage, link_film_listings
@@ -33,6 +34,9 @@ def test_each_kind_of_difference_is_bridged_at_a_cost_in_confidence(table):
         ("The Lnog Voyage", 2015, None): ("remake", "spelling", "primary_title", 0, 0.61, False),
         ("The Long Voyge 2", 1990, None): ("sequel", "spelling", "primary_title", -1, 0.52, False),
         ("Voyage Long (Restored)", 2015, 2020): ("remake", "reworded", "primary_title", 0, 0.85, False),
+        ("Long Voyage + Q&A", 2015, None): ("remake", "reworded", "primary_title", 0, 0.85, False),
+        ("The Lnog Voyaeg", 2015, None): ("remake", "spelling", "primary_title", 0, 0.38, False),
+        ("Vrtgo", 1958, None): ("classic", "spelling", "primary_title", 0, 0.32, False),
         ("Up", 2009, None): ("undated", "name", "primary_title", None, 0.72, False),
         ("Vertgio", 1958, None): ("classic", "spelling", "primary_title", 0, 0.52, False),
         ("Vertgo", None, None): ("classic", "spelling", "primary_title", None, 0.38, False),
@@ -40,6 +44,7 @@ def test_each_kind_of_difference_is_bridged_at_a_cost_in_confidence(table):
         ("Vertigo", 1959, None): ("classic", "name", "primary_title", 1, 0.85, False),
     }
     unlinked = [("The Long Voyage 3", 1991, None), ("Nothing", None, None), ("!", None, None), (None, 1990, 2000)]
+    unlinked += [("The Lnog Voyaeg 3", 1991, None), ("The Lang Vayoge", 1990, None), ("Vrtgo", 2001, None)]
     expected |= dict.fromkeys(unlinked, (None,) * 6)
     linked = linkage.link_titles(table(ENTRIES, *expected), linkage.title_names(basics, votes, aliases))
     assert_rows(linked, [(*entry, *link) for entry, link in expected.items()])
@@ -60,14 +65,23 @@ def test_the_best_title_is_the_best_of_all_pairs(table):
     def near(key: str) -> set[str]:
         return {key[:cut] + key[cut + 1 :] for cut in range(len(key) + 1)}
 
+    @cache
+    def within_a_typo(key: str) -> set[str]:
+        halves = [(key[:cut], key[cut:]) for cut in range(len(key) + 1)]
+        edited = {head + new + tail[n_lost:] for head, tail in halves for new in ("", "x", "y") for n_lost in (0, 1)}
+        return edited | {head + tail[1::-1] + tail[2:] for head, tail in halves}
+
     def best(name: str, year: int) -> tuple:
-        matches = []
+        matches, last_resorts = [], []
         for title, key, kind, released, is_movie, votes in names:
+            spelling = 0 if key == name else 3 + (len(name) < 8)
+            shift = abs(released - year) if abs(released - year) <= 2 else 4
+            match = (spelling + shift + 2 * (not is_movie), key != name, kind, -votes, title)
             if near(key) & near(name):
-                spelling = 0 if key == name else 3 + (len(name) < 8)
-                shift = abs(released - year) if abs(released - year) <= 2 else 4
-                matches.append((spelling + shift + 2 * (not is_movie), key != name, kind, -votes, title))
-        matches.sort()
+                matches.append(match)
+            elif shift <= 2 and within_a_typo(key) & within_a_typo(name):
+                last_resorts.append(match)
+        matches = sorted(matches or last_resorts)
         return (matches[0][-1], sum(match[0] == matches[0][0] for match in matches) > 1) if matches else (None, None)
 
     linked = linkage.link_titles(table(ENTRIES, *entries), table(NAMES, *names))
@@ -75,6 +89,24 @@ def test_the_best_title_is_the_best_of_all_pairs(table):
     assert_rows(linked.select("name", "year", "title_id", "ambiguous"), expected)
 
 
+def test_any_two_typos_are_mended_wherever_they_fall(table):
+    chance, letters = random.Random(2), "bcdfghjklmnpqrstvwxz"
+
+    def mistype(name: str) -> str:
+        cut, other = chance.randrange(len(name) - 1), chance.choice(letters)
+        first, second = name[cut : cut + 2]
+        typed = chance.choice([second, other + second, other + first + second, second + first])
+        return name[:cut] + typed + name[cut + 2 :]
+
+    keys = ["".join(chance.choices(letters, k=length)) for length in [*range(8, 30), 300]]
+    names = table(NAMES, *[(key, key, 0, 2000, True, 0) for key in keys])
+    # One typo on each side of a cut, so that the second never falls inside the first.
+    cuts = [(key, chance.randint(2, len(key) - 2)) for key in keys for _ in range(30)]
+    expected = {mistype(key[:cut]) + mistype(key[cut:]): key for key, cut in cuts}
+    linked = linkage.link_titles(table(ENTRIES, *[(typed, 2000, None) for typed in expected]), names)
+    assert_rows(linked.select("name", "title_id"), list(expected.items()))
+
+
 def test_most_listings_find_a_title_and_each_has_one_row(spark):
     folder = data_dir("sf0.01")
     links = rows_of(link_film_listings(spark, folder), "listing_id", "match_method")
