@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.operators.reshape import guard_small_cells
-from reelgap.operators.skew import spread
 from reelgap.settings import DEFAULTS
 
 RESAMPLES = 2000
@@ -38,9 +37,11 @@ def bootstrap_gap_intervals(
 ) -> DataFrame:
     """Per group, the mean ``gap_z`` and the 2.5th and 97.5th percentiles of that mean over the resamples."""
     rows = gaps.where(F.col("gap_z").isNotNull()).select(*by, "gap_z", F.xxhash64(F.lit(seed), "title_id").alias("row"))
+    # The count is fixed, or adaptive execution would merge partitions that are small only on the way in.
+    rows = rows.repartition(int(gaps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row")
 
     # The resampled rows are summed within each task and never reach a shuffle.
-    draws = spread(rows, "row").withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    draws = rows.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
     hashed = draws.withColumn("bits", F.xxhash64("row", "resample"))
     weighted = hashed.withColumn("weight", poisson_weight(F.col("bits")))
     means = weighted.groupBy(*by, "resample").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.numeric import exact_mean
 from reelgap.operators.facts import rating_totals
-from reelgap.operators.skew import HotKeys, spread
+from reelgap.operators.skew import HotKeys
 from reelgap.session import side_by_side
 from reelgap.sources.scratch import materialize
 
@@ -63,9 +63,11 @@ class RatingGraph:
     def __init__(self, ratings: DataFrame):
         pairs = materialize(ratings.groupBy("user", "film").count(), "pairs")
         self._hot = {side: HotKeys(pairs, side) for side in ("user", "film")}
+        n_partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
         def lay_out(hot: HotKeys) -> DataFrame:
-            laid_out = spread(hot.deal(pairs), *hot.salted_key).sortWithinPartitions(*hot.salted_key).persist()
+            dealt = hot.deal(pairs).repartition(n_partitions, *hot.salted_key)
+            laid_out = dealt.sortWithinPartitions(*hot.salted_key).persist()
             laid_out.count()
             return laid_out
 

@@ -1,5 +1,7 @@
 """Replay the catalogue lookup log: what was answered, what it says, and what is still owed."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from reelgap.functions.payload import extract_credits, integer_ids, keyword_name
 from reelgap.functions.text import join_values
 from reelgap.operators.bridge import CONFLICT
 from reelgap.operators.ranking import first_per_key
-from reelgap.operators.reshape import join_null_safe, named, stack
+from reelgap.operators.reshape import join_null_safe, named
 from reelgap.operators.skew import balanced_join
 from reelgap.sources import schemas
 from reelgap.sources.lookup_log import FETCH, NOT_FOUND, OK, SEARCH, log_position, parse_records
@@ -119,12 +121,12 @@ def search_hits(states: DataFrame) -> DataFrame:
 def proposed_ids(bridge: DataFrame, export: DataFrame) -> DataFrame:
     """Each title's current id and, where the sources conflict, every id that the export offers for it."""
     disputed = balanced_join(export, bridge.where(F.col("match_method") == CONFLICT), "title_id", "left_semi")
-    return stack(rows.select(*RECORD_KEY) for rows in (bridge, disputed)).where(F.col("tmdb_id").isNotNull())
+    return bridge.select(*RECORD_KEY).unionByName(disputed.select(*RECORD_KEY)).where(F.col("tmdb_id").isNotNull())
 
 
 def fetch_tasks(*candidates: DataFrame) -> DataFrame:
     """One fetch per distinct title and catalogue id among the candidates."""
-    ids = stack(candidates).distinct()
+    ids = reduce(DataFrame.unionByName, candidates).distinct()
     return ids.select(F.lit(FETCH).alias("kind"), "title_id", F.col("tmdb_id").alias("requested_id"))
 
 

@@ -8,7 +8,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgap.operators.reshape import row_count, stack
+from reelgap.operators.reshape import row_count
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,7 +96,8 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
             )
             by_table.setdefault(rule.rows, []).append(outcome)
 
-    counted = stack(rows.agg(F.array(*outcomes).alias("outcomes")) for rows, outcomes in by_table.items())
+    per_table = [rows.agg(F.array(*outcomes).alias("outcomes")) for rows, outcomes in by_table.items()]
+    counted = reduce(DataFrame.unionByName, per_table)
     per_check = counted.select(F.inline("outcomes")).groupBy("check_no", "check_name")
     results = per_check.agg(F.sum("violations").alias("violations")).withColumn("passed", F.col("violations") == 0)
     # One row per check reaches this window.

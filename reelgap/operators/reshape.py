@@ -20,13 +20,10 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
-
-
 def stack_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack tables of the same shape, with a leading column that says where each row came from."""
-    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

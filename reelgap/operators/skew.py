@@ -8,7 +8,7 @@ alone when the other side is an aggregate, or when the next step needs the same
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.operators.reshape import join_null_safe, literal_rows
@@ -24,10 +24,6 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -48,7 +44,8 @@ class HotKeys:
         """Each hot key with its number of salts: by definition, at most four keys per shuffle partition."""
         spark, size = self._rows.sparkSession, F.col("_size")
         sizes = self._rows.groupBy(*self.key).agg(self._size.alias("_size"))
-        fair_piece = sizes.agg(F.sum(size)).scalar() / (_shuffle_partitions(spark) * PIECES_PER_PARTITION)
+        n_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
+        fair_piece = sizes.agg(F.sum(size)).scalar() / n_pieces
         pieces = sizes.select(*self.key, F.ceil(size / F.greatest(fair_piece, F.lit(MIN_PIECE_ROWS))).alias("_salts"))
         hot = pieces.where(F.col("_salts") > 1).collect()
         return F.broadcast(literal_rows(spark, hot, pieces.schema.toDDL())) if hot else None
@@ -85,14 +82,6 @@ class HotKeys:
         return counted.withColumn("_salt", salt).drop("_salts")
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows over all shuffle partitions ahead of a step that multiplies them.
-
-    The count is fixed, or adaptive execution would merge partitions that are small only on the way in.
-    """
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *key)
-
-
 def balanced_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, key, how)``, salted if ``rows`` turns out to have hot keys."""
     return HotKeys(rows, key).join(rows, lookup, how)

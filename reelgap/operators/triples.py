@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.operators.skew import balanced_join, spread
+from reelgap.operators.skew import balanced_join
 
 # The graph's properties for a title id, a slug and a catalogue id.
 TITLE_PROPERTY, SLUG_PROPERTY, CATALOG_PROPERTY = "P345", "P6127", "P4947"
@@ -35,7 +35,9 @@ def bridge_from_triples(statements: DataFrame, rows_per_shard: int = ROWS_PER_SH
     sized = balanced_join(facts, subjects.where(F.col("n_shards") > 0), "subject")
 
     key = ["subject", "dealt_property", "shard"]
-    sharded = spread(sized.withColumn("shard", F.explode(shards)), *key)
+    # The count is fixed, or adaptive execution would merge partitions that are small only on the way in.
+    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sharded = sized.withColumn("shard", F.explode(shards)).repartition(n_partitions, *key)
     titles, slugs, ids = (
         sharded.where(F.col("property") == name).select(*key, F.col("value").alias(column))
         for name, column in names.items()

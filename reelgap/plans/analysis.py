@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelgap.operators import demographics, divergence, drift, facts, gaps, reconciliation, visibility
 from reelgap.operators.quality import compare_measures
-from reelgap.operators.reshape import stack
 from reelgap.plans import gold, silver
 from reelgap.plans.study import Study, Table, log, table, view
 from reelgap.settings import DEFAULTS, Settings
@@ -22,7 +21,8 @@ def headline_fact(study: Study) -> DataFrame:
     """The fact rows of the headline pair; the other platforms are not derived just to be filtered out."""
     if study.has(silver.ratings_fact):
         return study[silver.ratings_fact].where(F.col("platform").isin(*headline_pair(study)))
-    return stack(study.get(silver.imdb_fact, silver.letterboxd_fact))
+    imdb, letterboxd = study.get(silver.imdb_fact, silver.letterboxd_fact)
+    return imdb.unionByName(letterboxd)
 
 
 @view(reused=True)

@@ -1,5 +1,7 @@
 """A first look at the raw sources: what is in them, how they connect, and where to cut the frame."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from reelgap.operators import aliases, audit, calibration, demographics, matchin
 from reelgap.operators.bridge import linked_titles
 from reelgap.operators.quality import in_range
 from reelgap.operators.ranking import top_rows
-from reelgap.operators.reshape import stack, stack_labelled, table_counts
+from reelgap.operators.reshape import stack_labelled, table_counts
 from reelgap.plans import bronze, silver
 from reelgap.plans.study import Study, table, view
 from reelgap.sources.feeds import BOX_OFFICE, OLD_MOVIE_LIST, box_office_text, good_lines
@@ -181,7 +183,7 @@ def source_audit(study: Study) -> DataFrame:
         audit.audit_votes(study[bronze.imdb_ratings], study[bronze.imdb_basics]),
         audit.audit_movies(study[well_voted_movies]),
     ]
-    return stack(findings)
+    return reduce(DataFrame.unionByName, findings)
 
 
 @table(REPORTS)

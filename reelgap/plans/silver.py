@@ -1,10 +1,11 @@
 """Silver: the frame, the id bridge and the facts. Everything joins to ``titles`` on ``title_id``."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.operators import bridge, demographics, facts, frame, metadata, validation
-from reelgap.operators.reshape import stack
 from reelgap.plans import bronze
 from reelgap.plans.study import Study, table, view
 from reelgap.sources.lake import SILVER
@@ -119,7 +120,7 @@ PLATFORM_FACTS = (imdb_fact, letterboxd_fact, ml32_fact, tmdb_fact)
 @table(SILVER, reused=True)
 def ratings_fact(study: Study) -> DataFrame:
     # The totals give the letterboxd rows and also decide the slugs, through which the catalogue's rows are found.
-    return stack(study.sharing(slug_totals).get(*PLATFORM_FACTS))
+    return reduce(DataFrame.unionByName, study.sharing(slug_totals).get(*PLATFORM_FACTS))
 
 
 @view()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelgap.functions.bands import is_canon
 from reelgap.models import bootstrap, rater_effects
 from reelgap.operators import divergence, sketches
-from reelgap.operators.reshape import stack, stack_labelled
+from reelgap.operators.reshape import stack_labelled
 from reelgap.plans import analysis, bronze, modelling, silver
 from reelgap.plans.study import study_of
 from reelgap.sources.scratch import materialize
@@ -21,8 +21,8 @@ def approx_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people stand behind the ratings of each decade and popularity quartile."""
     study = study_of(spark, data_dir).sharing(silver.title_frame)
-    cells = study.get(modelling.letterboxd_raters, modelling.ml32_raters)
-    return sketches.approx_distinct_raters(stack(cells))
+    letterboxd, ml32 = study.get(modelling.letterboxd_raters, modelling.ml32_raters)
+    return sketches.approx_distinct_raters(letterboxd.unionByName(ml32))
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

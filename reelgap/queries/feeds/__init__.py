@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgap.functions.text import join_values
 from reelgap.operators.lookups import RECORD_KEY
-from reelgap.operators.reshape import stack
 from reelgap.plans import bronze, profile, reports
 from reelgap.plans.study import study_of
 from reelgap.sources.feeds import good_lines
@@ -14,7 +13,8 @@ def read_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both editions of the movie list as one typed table; bad lines are set aside with their file and line."""
     editions = (bronze.old_movie_lines, bronze.new_movie_lines)
     study = study_of(spark, data_dir).sharing(*editions).store(bronze.ml1_movies_rejected, bronze.ml32_movies_rejected)
-    return good_lines(stack(study.get(*editions)))
+    old, new = study.get(*editions)
+    return good_lines(old.unionByName(new))
 
 
 def read_box_office(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from reelgap.operators.bridge import AMBIGUITY_FLAGS
 from reelgap.operators.facts import FACT_COLUMNS
 from reelgap.operators.lookups import PLAIN_FIELDS, RECORD_KEY
 from reelgap.operators.metadata import COUNTRY_COLUMNS
-from reelgap.operators.reshape import literal_rows, stack, table_counts
+from reelgap.operators.reshape import literal_rows, table_counts
 from reelgap.operators.validation import list_valid_ids
 from reelgap.plans import analysis, box_office, bronze, checks, gold, silver, snapshots, stages
 from reelgap.plans.study import Study, study_of
@@ -124,7 +124,8 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = table_counts({name: frozen.table(t.layer, t.name).read() for name, t in PUBLISHED_TABLES.items()})
         return outcome.join(counts, "table_name").select(*outcome.columns, F.lit(True).alias("published"), "row_count")
 
-    return stack(side_by_side(spark, attempt, [study.settings.min_frame_titles, 1]))
+    standard, lenient = side_by_side(spark, attempt, [study.settings.min_frame_titles, 1])
+    return standard.unionByName(lenient)
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:

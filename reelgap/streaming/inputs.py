@@ -1,4 +1,4 @@
-"""Folders of arriving files as streams with a declared schema."""
+"""The folder of a running crawl as a stream of numbered log lines."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -9,12 +9,6 @@ from reelgap.sources.folders import Folder, escape_glob
 from reelgap.sources.lookup_log import FINISHED, UNFINISHED, batch_name
 
 
-def arriving_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
-
-
 def arriving_log_lines(spark: SparkSession, folder: str, abandoned_after: timedelta = timedelta(hours=1)) -> DataFrame:
     """The numbered lines of a running crawl's batches, cut by the same rule as in ``read_response_log``.
 

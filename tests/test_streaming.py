@@ -28,7 +28,7 @@ def deliver(spark, table, tmp_path, stored, monkeypatch):
 
     def run(schema: str, first: list, second: list, start) -> None:
         def catch_up() -> None:
-            rows = inputs.arriving_parquet(spark, str(tmp_path / "inbox"), schema)
+            rows = spark.readStream.schema(schema).parquet(str(tmp_path / "inbox"))
             start(rows, str(tmp_path / "checkpoint")).awaitTermination()
 
         def upsert_and_crash(*args, upsert=stored.upsert) -> None:
