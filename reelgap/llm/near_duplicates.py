@@ -78,8 +78,9 @@ def group_near_duplicates(
     is the smallest id that links lead to, and that document is ``kept``. With the default 48 bands of six values,
     a pair at exactly 80% shares no bucket once in two million times, and a pair at 85% once in seven billion.
 
-    A text that is null or has no words, and a row without an id, is linked with nothing. Repeated rows are one
-    document, and each of them gets its result. Other columns are ignored, and an empty table gives no rows.
+    A text that is null or has no words, and a row without an id, is linked with nothing. Rows with the same id
+    are one document, linked through any of its texts, and each of them gets a row with that document's
+    component. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(_sketch(texts, shingle_words, n_bands, band_permutations), "sketches")
@@ -87,7 +88,7 @@ def group_near_duplicates(
 
     copied = filled.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n_copies"))
     copies = balanced_join(filled.select("digest", "doc_id"), copied.where(F.col("n_copies") > 1), "digest")
-    copies = copies.select("doc_id", "original").distinct()
+    copies = materialize(copies.select("doc_id", "original").distinct(), "copies")
 
     originals = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
@@ -114,19 +115,26 @@ def group_near_duplicates(
     compared = balanced_join(sets, leader_sets.dropDuplicates(["leader"]), "leader").select(
         "doc_id",
         "leader",
+        F.xxhash64("shingles").alias("set_hash"),
         F.size("shingles").cast("long").alias("size"),
         F.size("leader_shingles").alias("leader_size"),
         F.size(F.array_intersect("shingles", "leader_shingles")).cast("long").alias("overlap"),
     )
     similar = 100 * F.col("overlap") >= similarity_pct * (F.col("size") + F.col("leader_size") - F.col("overlap"))
-    compared = materialize(compared.select("doc_id", "size", "leader", similar.alias("led")), "leader-comparisons")
+    compared = compared.select("doc_id", "set_hash", "size", "leader", similar.alias("led")).distinct()
+    compared = materialize(compared, "leader-comparisons")
 
     links = compared.where(F.col("led")).select("doc_id", F.col("leader").alias("other"))
     links = links.unionByName(_remaining_links(compared, sets, members, similarity_pct))
+    # An id with several texts cannot be folded into one original: it ties the originals of all of them together.
+    versions = filled.groupBy("doc_id").agg(F.count_distinct("digest").alias("n_texts"))
+    ties = copies.join(versions.where(F.col("n_texts") > 1), "doc_id", "left_semi")
+    links = links.unionByName(ties.withColumnRenamed("original", "other"))
     edges = links.select(F.greatest("doc_id", "other").alias("high"), F.least("doc_id", "other").alias("low"))
     roots = connected_components(edges.where(F.col("high") > F.col("low"))).withColumnRenamed("node", "original")
 
-    folded = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
+    first_originals = copies.groupBy("doc_id").agg(F.min("original").alias("original"))
+    folded = sketches.select("doc_id", "n_shingles").join(first_originals, "doc_id", "left")
     grouped = folded.withColumn("original", F.coalesce("original", "doc_id")).join(roots, "original", "left")
     component = F.coalesce("root", "original")
     return grouped.select(
@@ -193,7 +201,10 @@ def _remaining_links(compared: DataFrame, sets: DataFrame, members: DataFrame, s
     holders = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
     private = holders.where(F.col("doc_id") == F.col("last")).groupBy("doc_id").agg(F.count("*").alias("n_private"))
     n_shared = F.col("size") - F.coalesce("n_private", F.lit(0))
-    linkable = compared.join(private, "doc_id", "left").where(100 * n_shared >= similarity_pct * F.col("size"))
+    # Private shingles are counted per id, which says nothing about any one of an id's several texts.
+    n_texts = F.count("*").over(Window.partitionBy("doc_id"))
+    counted = compared.join(private, "doc_id", "left").withColumn("n_texts", n_texts)
+    linkable = counted.where((100 * n_shared >= similarity_pct * F.col("size")) | (F.col("n_texts") > 1))
 
     # A cell is the documents with one leader that are all linked to it, or all not. Cells are cut into blocks.
     linkable = materialize(linkable.select("doc_id", "size", F.struct("leader", "led").alias("cell")), "linkable")
@@ -222,7 +233,7 @@ def _remaining_links(compared: DataFrame, sets: DataFrame, members: DataFrame, s
         linked = root != np.arange(len(ids))
         return pa.table({"doc_id": ids[linked], "other": ids[root[linked]]})
 
-    seated = seats.join(sets.select("doc_id", "shingles"), "doc_id")
+    seated = seats.join(sets.select("doc_id", "shingles"), "doc_id").distinct()
     return seated.groupBy("tile").applyInArrow(link_tile, "doc_id long, other long")
 
 

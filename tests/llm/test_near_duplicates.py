@@ -86,6 +86,15 @@ def test_crowds_chains_and_shared_passages_match_brute_force(documents, monkeypa
     assert_rows(group_near_duplicates(documents(texts)), brute_force(texts))
 
 
+def test_an_id_with_several_texts_is_linked_through_each_of_them(documents):
+    a, b, c, d, e = (" ".join(f"{letter}{number}" for number in range(54)) for letter in "abcde")
+    copying = [(1, a), (2, b), (5, a), (5, b)]
+    nearly_copying = [(10, c), (11, d), (12, f"{c} more"), (12, f"{d} more"), *[(12, e)] * 2000]
+    expected = [(1, 50, 1, True), (2, 50, 1, False), *[(5, 50, 1, False)] * 2]
+    expected += [(10, 50, 10, True), (11, 50, 10, False), *[(12, 51, 10, False)] * 2, *[(12, 50, 10, False)] * 2000]
+    assert_rows(group_near_duplicates(documents(copying + nearly_copying)), expected)
+
+
 def test_an_empty_table(documents):
     assert_rows(group_near_duplicates(documents([])), [])
 
