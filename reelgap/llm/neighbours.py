@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelgap.sources.scratch import materialize
+
 N_TABLES = 12
 SUBSTRING_BITS = 13
 # About two rows per key of a table.
@@ -46,8 +48,9 @@ def nearest_neighbours(
 
     Both tables have ``vec_id, embedding``, and a query never matches its own id. The rotations are learned on at
     most ``sample_rows`` vectors; all are indexed. Rows whose id is null, or whose vector is null, zero or has
-    a null or non-finite component, take no part. A repeated id counts once, shorter vectors are padded with
-    zeros, and other columns are ignored. With fewer than ``k`` candidates, a query gets them all.
+    a null or non-finite component, take no part. A repeated id counts once, with the least of its vectors in
+    lexicographic order. Shorter vectors are padded with zeros, and other columns are ignored. With fewer than
+    ``k`` candidates, a query gets them all.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
@@ -109,9 +112,11 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """One valid vector per id, so that no id can overfill a shard. Written out, as several steps read them."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    return rows.where(usable).select(F.col("vec_id").cast("long"), "embedding")
+    valid = rows.where(usable).select(F.col("vec_id").cast("long"), "embedding")
+    return materialize(valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
 
 
 def _search_shards(
@@ -147,12 +152,12 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _to_matrix(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and their vectors in double precision."""
+    """The ids in order, and their vectors in double precision."""
+    rows = rows.sort_by("vec_id")
     vectors = rows["embedding"].combine_chunks()
     matrix = np.zeros((len(vectors), dimension))
     matrix[np.arange(dimension) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    return ids, matrix[first]
+    return rows["vec_id"].to_numpy(), matrix
 
 
 def _to_table(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:

@@ -60,6 +60,13 @@ def test_unusable_vectors_ties_and_repeated_rows(spark):
     assert_rows(nearest_neighbours(queries, vectors.limit(0)), [])
 
 
+def test_a_repeated_id_takes_its_least_vector_whichever_comes_first(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [9.0, 0.0])] * 500, (1, [2.0, 5.0]), (1, None), (2, [3.0, 0.0])]
+    vectors = spark.createDataFrame([(*row, "x", "y") for row in rows], VECTORS)
+    found = nearest_neighbours(vectors.where(F.col("vec_id") == 0), vectors)
+    assert_rows(found, [(0, 1, 2, 3.0), (0, 2, 1, 2.0)])
+
+
 def test_recall_on_the_embeddings(spark):
     folder = data_dir("sf0.1")
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
