@@ -40,24 +40,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents whose five-word shingles are 80% alike.
 
-    Of rows that repeat an id, one stays.
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
     """
     groups = group_near_duplicates(docs).groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept"))
     affected = materialize(groups.where(~F.col("kept") | (F.col("n") > 1)).drop("n"), "duplicates")
     if affected.count() <= MAX_BROADCAST_IDS:
         affected = F.broadcast(affected)
-    repeated = docs.join(affected.where(F.col("kept")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    repeated = docs.join(affected.where(F.col("kept")), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(affected, "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Each row is judged by its own text, even if its id is null or repeated.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    contaminated = find_contamination(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id")
-    contaminated = materialize(contaminated, "contaminated")
+    contaminated = find_contamination(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id", "text_hash")
+    contaminated = materialize(contaminated.distinct(), "contaminated")
+    same_row = docs["doc_id"].eqNullSafe(contaminated["doc_id"]) & (F.xxhash64("text") == contaminated["text_hash"])
     if contaminated.count() <= MAX_BROADCAST_IDS:
         contaminated = F.broadcast(contaminated)
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(contaminated, same_row, "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ the words themselves.
 
 The corpus is read once and never shuffled. A bit filter of fixed size applies the same length bound during
 the scan, so only passages with enough benchmark shingles reach the join, whatever the benchmark's size.
+Documents with the same passages in the same places, such as copies, go through the join as one.
 """
 
 import math
@@ -72,16 +73,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3, containment_pct: int = 100
 ) -> DataFrame:
-    """Return ``doc_id, n_words, n_hit, spans, item_ids`` for each row of ``doc_id, text``.
+    """Return ``doc_id, n_words, n_hit, spans, item_ids, text_hash`` for each row of ``doc_id, text``.
 
     ``benchmark`` has ``item_id, text``. A window is ``window_words`` consecutive words of an item, or all of a
     shorter one; case (A-Z) and ASCII punctuation do not count. It occurs where at least ``containment_pct``
     percent of its shingles are in place. ``spans`` are the merged occurrences as word positions ``(start, end)``,
     from 0 and without the end, and ``n_hit`` is the number of words in them.
 
-    Null texts have no words, on either side. An item without an id hits words but is not listed, and a
-    document without an id gets no hits. Repeated items count once, and repeated documents each get the same
-    row. Other columns are ignored.
+    Null texts have no words, on either side. An item without an id hits words but is not listed, and repeated
+    items count once. Every row is judged by its own text, even if its id is null or repeated; ``text_hash``, the
+    ``xxhash64`` of the text, tells such rows apart. Other columns are ignored, and no documents give no rows.
     """
     if not 0 < containment_pct <= 100:
         raise ValueError("containment_pct must be above 0 and at most 100")
@@ -100,16 +101,20 @@ def find_contamination(
 
     sizes = [row[0] for row in item_windows.select(size).distinct().collect()]
     scanned = _scan_passages(docs, _shingle_filter(window_shingles), sizes, shingle_words, containment_pct)
-    scanned = materialize(scanned, "passages")
+    # Hits depend on the passages alone, so their digest stands for all documents that have just those.
+    quoter = F.when(F.size("passages") > 0, F.unhex(F.sha2(F.to_json("passages"), 256)))
+    scanned = materialize(scanned.withColumn("quoter", quoter), "passages")
+    suspects = scanned.where(F.col("quoter").isNotNull())
+    quoters = materialize(suspects.select("quoter", "passages").dropDuplicates(["quoter"]), "distinct-passages")
 
     # Each shingle of a passage carries just the words around it that a window could reach.
     widths = F.lit(sorted({min(n_words, shingle_words) for n_words in sizes})).cast("array<int>")
-    passages = scanned.select("doc_id", F.inline("passages")).withColumn("width", F.explode(widths))
+    passages = quoters.select("quoter", F.inline("passages")).withColumn("width", F.explode(widths))
     passages = passages.where(F.size("words") >= F.col("width"))
     placed = passages.select("*", F.posexplode(_runs(F.col("words"), F.col("width"))).alias("place", "shingle"))
     n_before = F.least("place", F.lit(window_words - 1))
     doc_shingles = placed.select(
-        "doc_id",
+        "quoter",
         "shingle",
         (F.col("start") + F.col("place")).alias("position"),
         n_before.alias("n_before"),
@@ -133,28 +138,31 @@ def find_contamination(
     occurrences = balanced_join(doc_shingles, prefixes, "shingle").where(contained)
     start = F.col("position") - F.col("offset")
     occurrences = materialize(
-        occurrences.select("doc_id", "window", start.alias("start"), (start + size).alias("end")), "occurrences"
+        occurrences.select("quoter", "window", start.alias("start"), (start + size).alias("end")), "occurrences"
     )
 
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    in_order = Window.partitionBy("quoter").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = occurrences.withColumn("opens", reach.isNull() | (F.col("start") > reach)).withColumn(
         "span", F.count_if("opens").over(in_order)
     )
-    spans = numbered.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    hits = spans.groupBy("doc_id").agg(
+    spans = numbered.groupBy("quoter", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    hits = spans.groupBy("quoter").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
     )
-    found_items = balanced_join(occurrences.select("doc_id", "window"), item_windows, "window")
-    hits = hits.join(found_items.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids")), "doc_id")
+    found_items = balanced_join(occurrences.select("quoter", "window"), item_windows, "window")
+    hits = hits.join(found_items.groupBy("quoter").agg(F.collect_set("item_id").alias("item_ids")), "quoter")
 
-    return scanned.join(hits, "doc_id", "left").select(
+    judged = balanced_join(suspects.drop("passages"), hits, "quoter", "left")
+    clean = scanned.where(F.col("quoter").isNull()).drop("passages")
+    return judged.unionByName(clean, allowMissingColumns=True).select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
+        "text_hash",
     )
 
 
@@ -222,10 +230,12 @@ def _scan_passages(
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
+                    "text_hash": rows["text_hash"],
                     "n_words": np.diff(words.bounds),
                     "passages": pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), passages),
                 }
             )
 
-    schema = "doc_id long, n_words long, passages array<struct<start: long, words: array<string>>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    schema = "doc_id long, text_hash long, n_words long, passages array<struct<start: long, words: array<string>>>"
+    return texts.mapInArrow(scan, schema)

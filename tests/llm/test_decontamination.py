@@ -64,11 +64,19 @@ def test_random_texts_match_brute_force_even_with_a_full_filter(
         documents(texts), table(BENCHMARK, *enumerate(items)), window_words=7, containment_pct=containment_pct
     )
     expected = [(doc_id, *brute_force(text, items, 7, containment_pct)) for doc_id, text in enumerate(texts)]
-    assert_rows(found.drop("spans"), expected)
+    assert_rows(found.drop("spans", "text_hash"), expected)
+
+
+def test_rows_are_judged_by_their_own_text_whatever_their_id(documents, table):
+    copies = [(doc_id, "a secret answer") for doc_id in range(10, 3000)]
+    rows = [(None, "secret answer"), (None, "harmless"), (1, "the very secret answer"), (1, "harmless"), *copies]
+    found = find_contamination(documents(rows), table(BENCHMARK, (7, "secret answer")))
+    expected = [(None, 2, 2, [7]), (None, 1, 0, []), (1, 4, 2, [7]), (1, 1, 0, [])]
+    assert_rows(found.drop("spans", "text_hash"), expected + [(doc_id, 3, 2, [7]) for doc_id, _ in copies])
 
 
 def test_empty_tables(documents, table):
-    assert_rows(find_contamination(documents(["two words"]), table(BENCHMARK)), [(0, 2, 0, [], [])])
+    assert_rows(find_contamination(documents(["two words"]), table(BENCHMARK)).drop("text_hash"), [(0, 2, 0, [], [])])
     assert_rows(find_contamination(documents([]), table(BENCHMARK, (1, "two words"))), [])
 
 

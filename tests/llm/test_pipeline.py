@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from reelgap.llm.__main__ import main
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 DOCUMENTS = pa.schema({"score": pa.string(), "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -51,6 +51,19 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert sorted(row.doc_id for row in manifest.collect() if row.start == 0) == list(range(31))
 
 
+def test_contaminated_rows_go_and_clean_ones_stay_whatever_their_id(spark, table, tmp_path):
+    write_tables(tmp_path, [], [], [(1, "secret answer")])
+    clean = [("x", None, "harmless"), ("x", 1, "harmless"), ("x", 2, None)]
+    quoting = [("x", None, "the secret answer"), ("x", 1, "Secret answer!")]
+    docs = table("text_hash string, doc_id long, text string", *clean, *quoting)
+    assert_rows(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)), clean)
+
+
+def test_different_texts_under_one_id_both_survive_deduplication(spark, table, tmp_path):
+    docs = table("doc_id long, text string", (1, "one text"), (1, "one text"), (1, "another"), (2, "another"))
+    assert_rows(corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)), [(1, "one text"), (1, "another")])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_passes_an_empty_table_on(spark, tmp_path, stage):
     write_tables(tmp_path, [], [], [])
