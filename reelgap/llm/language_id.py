@@ -76,7 +76,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """The fixed quarter of the documents that is kept out of training, to measure accuracy on."""
+    """The fixed quarter of the documents that is kept out of training, to measure accuracy on.
+
+    It is null for a row without an id, which gets a prediction but is neither learned from nor measured.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 

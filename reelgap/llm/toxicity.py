@@ -79,7 +79,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """The fixed third of the documents whose labels are kept out of training, to measure accuracy on."""
+    """The fixed third of the documents whose labels are kept out of training, to measure accuracy on.
+
+    It is null for a row without an id, which is scored but neither learned from nor measured.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
@@ -160,10 +163,10 @@ def fit_lexicon(
 
     Up to as many everyday words become exceptions, because a learned stem would match them by accident.
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic``. At most ``texts_per_class`` documents of
-    each label are used. Labels other than 0 and 1 are ignored, copies of a text count once, and without
-    texts of both labels the seed is returned as it is.
+    each label are used. Labels other than 0 and 1 are ignored, repeated labels and copies of a text count once,
+    and without texts of both labels the seed is returned as it is.
     """
-    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int")).distinct()
     class_sizes = dict(labels.groupBy("toxic").count().collect())
     clean, toxic = (
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(texts_per_class) for label in (0, 1)

@@ -85,6 +85,14 @@ def test_everyday_words_become_exceptions_and_stems_stay_as_narrow_as_their_evid
     assert [row.n_matches for row in found] == [0, 0, 1, 1]
 
 
+def test_repeated_labels_do_not_crowd_others_out_of_the_sample(documents, table):
+    docs = documents([*[f"you idiot{' and moron' * n}" for n in range(5)], *["kind words " * n for n in range(1, 6)]])
+    labels = [(n, int(n < 5)) for n in range(10)]
+    once = fit_lexicon(docs, table("doc_id long, toxic int", *labels), texts_per_class=5)
+    repeated = fit_lexicon(docs, table("doc_id long, toxic int", *labels * 6), texts_per_class=5)
+    assert (repeated.intercept, repeated.slope) == pytest.approx((once.intercept, once.slope))
+
+
 def test_without_both_labels_the_seed_stays(documents, table):
     assert fit_lexicon(documents(["fine", "good"]), table("doc_id long, toxic int", (0, 0), (1, None))) == Lexicon()
     assert fit_lexicon(documents([]), table("doc_id long, toxic int")) == Lexicon()
