@@ -16,7 +16,7 @@ from reelgap.functions.numeric import exact_mean
 from reelgap.operators.facts import rating_totals
 from reelgap.operators.skew import HotKeys
 from reelgap.session import side_by_side
-from reelgap.sources.scratch import materialize
+from reelgap.sources.scratch import WorkingTable, materialize
 
 PENALTY = 10.0
 TOLERANCE = 2e-4
@@ -93,11 +93,11 @@ def _system(graph: RatingGraph, users: DataFrame, films: DataFrame, mean: float,
     return audiences.select("film", "weight", residual.alias("residual"), margin.alias("margin"))
 
 
-def _with_product(state: DataFrame, graph: RatingGraph, users: DataFrame) -> DataFrame:
+def _with_product(state: DataFrame, graph: RatingGraph, users: DataFrame, echoes: WorkingTable) -> DataFrame:
     """Add ``product``, the system's matrix times ``direction``: out to the users and back to the films."""
     received = graph.carry(state.select("film", "direction"), "film", "user").join(users, "user")
     # Written out so that Spark knows its size, and spares the ratings a shuffle whenever it is small.
-    responses = materialize(received.select("user", (F.col("direction") / F.col("weight")).alias("echo")), "responses")
+    responses = echoes.replace(received.select("user", (F.col("direction") / F.col("weight")).alias("echo")))
     product = F.col("weight") * F.col("direction") - F.col("echo")
     return state.join(graph.carry(responses, "user", "film"), "film").withColumn("product", product).drop("echo")
 
@@ -110,14 +110,15 @@ def _solve(system: DataFrame, graph: RatingGraph, users: DataFrame, tolerance: f
     """
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     descent = residual / F.col("weight")
-    state = materialize(system.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), "effects")
+    effects, echoes = WorkingTable("effects"), WorkingTable("echoes")
+    state = effects.replace(system.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
     previous_norm = float("inf")
     for _ in range(MAX_STEPS):
         norm, worst_error = state.agg(F.sum(residual * descent), F.max(F.abs(residual) / F.col("margin"))).first()
         if worst_error is None or worst_error <= tolerance:
             return state
         turned = state.withColumn("direction", descent + direction * (norm / previous_norm))
-        state = materialize(_with_product(turned, graph, users), "effects")
+        state = effects.replace(_with_product(turned, graph, users, echoes))
         step = norm / state.agg(F.sum(direction * product)).first()[0]
         state = state.withColumns({"effect": F.col("effect") + direction * step, "residual": residual - product * step})
         previous_norm = norm

@@ -43,3 +43,22 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class WorkingTable:
+    """The state of an iteration. It takes the space of two versions at most, however many steps there are."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._written: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may read the last version, and return a scan of them. The last version is removed."""
+        spark = rows.sparkSession
+        path = scratch_path(spark, self._label)
+        rows.write.parquet(path)
+        if self._written:
+            superseded = spark._jvm.org.apache.hadoop.fs.Path(self._written)
+            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
+        self._written = path
+        return spark.read.schema(rows.schema).parquet(path)
