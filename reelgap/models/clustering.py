@@ -76,11 +76,13 @@ def _best_seeds(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
 
 
 def _squared_distances(columns: Sequence[str], centres: Centres) -> Column:
-    def to_centre(centre: list[float]) -> str:
-        offsets = [f"(`{name}` - {value!r}D)" for name, value in zip(columns, centre)]
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+    coordinates = [F.col(f"`{name}`") for name in columns]
 
-    return F.expr(f"array({', '.join(map(to_centre, centres))})")
+    def to_centre(centre: list[float]) -> Column:
+        offsets = [coordinate - value for coordinate, value in zip(coordinates, centre)]
+        return sum(offset * offset for offset in offsets)
+
+    return F.array(*map(to_centre, centres))
 
 
 def _nearest(columns: Sequence[str], centres: Centres) -> Column:

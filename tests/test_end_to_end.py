@@ -4,6 +4,7 @@ import shutil
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelgap.cli import main
 from reelgap.operators.facts import FACT_COLUMNS
@@ -97,7 +98,7 @@ def test_a_log_without_a_successful_fetch_fails_and_keeps_the_old_records(lake,
 
 def test_a_failed_check_gives_status_1_and_blocks_publication(lake, run, tmp_path):
     assert run("check", lake.root) == 1
-    assert rows_of(lake.table("reports", "integrity_checks").read().where("not passed"), "check_no") == [(1,)]
+    assert rows_of(lake.table("reports", "integrity_checks").read().where(~F.col("passed")), "check_no") == [(1,)]
     assert run("publish", lake.root, tmp_path / "out") == 1
     assert not (tmp_path / "out").exists()
 

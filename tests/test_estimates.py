@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelgap.operators import sketches
 from reelgap.queries import estimates
@@ -95,7 +96,7 @@ def test_a_shared_slug_counts_its_ratings_twice_and_its_raters_once(table, confi
     ratings = table("user string, film string", *rows)
     film_titles = table("film string, decade int, quartile int", *titles)
     cells = sketches.rater_sketches(ratings, "user", "film", film_titles)
-    merged = sketches.approx_distinct_raters(cells.selectExpr("'p' AS platform", "*")).where("decade = 'all'")
+    merged = sketches.approx_distinct_raters(cells.withColumn("platform", F.lit("p"))).where(F.col("decade") == "all")
     expected = [("1", 8, 2), ("2", 4, 2), ("3", 1, 0), ("all", 13, 2)]
     assert rows_of(merged, "quartile", "n_ratings", "n_raters_approx") == expected
 

@@ -93,7 +93,7 @@ def test_a_later_answer_can_still_validate_a_title(table, proposed):
     schema = "title_id string, tmdb_id bigint, imdb_id string"
     first_pass = materialize(validation.apply_validation(proposed, table(schema)))
     second_pass = validation.apply_validation(first_pass, table(schema, ("tt4", 40, "tt4"), ("tt4", 44, "tt4")))
-    answered = second_pass.where("title_id = 'tt4'")
+    answered = second_pass.where(second_pass["title_id"] == "tt4")
     assert rows_of(answered, "tmdb_id", "match_method", "n_valid") == [(44, "secondary", 2)]
 
 

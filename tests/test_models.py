@@ -103,7 +103,7 @@ def test_regression_is_as_good_as_least_squares_and_blind_to_test_titles(table,
 
 def test_classifier_is_as_good_as_logistic_regression_and_reports_its_true_roc_area(table, examples):
     predictions = gap_models.gap_sign_classifier(table(EXAMPLES, *examples))
-    labels, scores = np.array(rows_of(predictions.where("is_test"), "label", "probability")).T
+    labels, scores = np.array(rows_of(predictions.where(predictions["is_test"]), "label", "probability")).T
     reported = gap_models.classifier_quality(predictions).first()
     assert reported.roc_area == pytest.approx(brute_force.roc_area(labels == 1, scores))
     assert reported.accuracy == pytest.approx(np.mean((scores >= 0.5) == labels))

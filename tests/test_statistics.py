@@ -22,7 +22,8 @@ def fact(table):
 
 
 def test_positions_survive_a_change_of_scale(fact):
-    rescaled = fact.withColumn("rating", F.expr("if(platform = 'b', rating * 7.5 + 3, rating)"))
+    rating = F.col("rating")
+    rescaled = fact.withColumn("rating", F.when(F.col("platform") == "b", rating * 7.5 + 3).otherwise(rating))
     before, after = (
         divergence.pair_divergence(divergence.platform_pairs(rows)).drop("rating_b") for rows in (fact, rescaled)
     )
@@ -37,7 +38,8 @@ def test_gaps_average_zero_and_their_spread_follows_the_correlation(fact):
 
 
 def test_a_constant_platform_gives_null_gaps(fact):
-    flat = fact.where("platform in ('a', 'b')").withColumn("rating", F.expr("if(platform = 'b', 3.3D, rating)"))
+    flat_rating = F.when(F.col("platform") == "b", 3.3).otherwise(F.col("rating"))
+    flat = fact.where(F.col("platform").isin("a", "b")).withColumn("rating", flat_rating)
     agreement = gaps.pair_agreement(divergence.with_z_gap(divergence.platform_pairs(flat)))
     assert rows_of(agreement, "correlation", "sd_gap", "mean_abs_gap") == [(None, None, None)]
 

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelgap.plans import gold
 from reelgap.plans.study import AdHocStudy, Study, study_of, table
@@ -25,7 +26,7 @@ def numbers(study):
 
 @table(GOLD)
 def total(study):
-    return study[numbers].selectExpr("sum(id) AS total")
+    return study[numbers].agg(F.sum("id").alias("total"))
 
 
 @table(REPORTS)
