@@ -50,11 +50,12 @@ _LATIN_OF = {other: letter for letter, others in LOOK_ALIKES.items() for other i
 # Added to a text's number of words, so that one word in a very short text does not count without limit.
 LENGTH_PRIOR = 25
 STEM_LENGTHS = range(4, 9)
+# So many consecutive words in two texts are taken to be copied, not written twice.
+PASSAGE_WORDS = 5
 MAX_EVIDENCE_PER_TEXT = 4
 MIN_TOXIC_TEXTS = 2
 MIN_RATE_RATIO = 15
 SURE_RATE_RATIO = 100
-VOTES_PER_TEXT = 3
 MIN_EVERYDAY_USES = 3
 MAX_EVERYDAY_RATIO = 5
 
@@ -156,12 +157,10 @@ def _match(automaton: ahocorasick.Automaton, text: str) -> list[float]:
     return [weight for start, weight in heaviest.items() if start not in excepted]
 
 
-def fit_lexicon(
-    docs: DataFrame, labels: DataFrame, seed: Lexicon = Lexicon(), texts_per_class: int = 8000, max_terms: int = 20_000
-) -> Lexicon:
-    """Extend ``seed`` with up to ``max_terms`` words and stems that mark toxic texts, and fit its curve.
+def fit_lexicon(docs: DataFrame, labels: DataFrame, seed: Lexicon = Lexicon(), texts_per_class: int = 8000) -> Lexicon:
+    """Extend ``seed`` with every word and stem that marks toxic texts, and fit its curve.
 
-    Up to as many everyday words become exceptions, because a learned stem would match them by accident.
+    Everyday words that a learned stem would match by accident become exceptions.
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, toxic``. At most ``texts_per_class`` documents of
     each label are used. Labels other than 0 and 1 are ignored, repeated labels and copies of a text count once,
     and without texts of both labels the seed is returned as it is.
@@ -177,13 +176,14 @@ def fit_lexicon(
     def folded(texts: pa.Array) -> pa.Array:
         return pa.array(fold_texts(texts), pa.string())
 
-    sample = sample.select("toxic", folded("text").alias("text")).distinct()
-    sample = materialize(sample.withColumn("n_words", F.regexp_count("text", F.lit(" ")) - 1), "toxicity-sample")
-    words_of_class = dict(sample.groupBy("toxic").agg(F.sum("n_words")).collect())
+    sample = materialize(sample.select("toxic", folded("text").alias("text")).distinct(), "toxicity-sample")
+    originals = materialize(_count_copies_once(sample.where(F.col("toxic") == 1)), "toxic-originals")
+    evidence = originals.unionByName(sample.where(F.col("toxic") == 0), allowMissingColumns=True)
+    words_of_class = dict(evidence.groupBy("toxic").agg(F.sum(F.regexp_count("text", F.lit(" ")) - 1)).collect())
     if not (words_of_class.get(0) and words_of_class.get(1)):
         return seed
 
-    learned, everyday = _learn_terms(sample, words_of_class[1] / sum(words_of_class.values()), max_terms)
+    learned, everyday = _learn_terms(evidence, words_of_class[1] / sum(words_of_class.values()))
     # An exception silences every term that starts inside it, so "shut" must not become one while "shut up" is a term.
     openers = {term.split()[0] for term in seed.terms if " " in term.strip()}
     exceptions = (*seed.exceptions, *(word for word in everyday if word not in openers))
@@ -193,7 +193,43 @@ def fit_lexicon(
     return _fit_curve(lexicon, points["strength"].to_numpy(), points["toxic"].to_numpy(), class_sizes)
 
 
-def _learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> tuple[dict[str, float], list[str]]:
+def _count_copies_once(texts: DataFrame) -> DataFrame:
+    """Leave each shared passage only in the first folded text that has it, and give near copies one ``group_id``.
+
+    Otherwise a much copied toxic text would make all of its words look toxic. A text that is mostly copied
+    joins the group of the text that it has most passages from, and brings along the words that are its own.
+    """
+    texts = texts.select(
+        "toxic",
+        F.xxhash64("text").alias("text_id"),
+        F.regexp_extract_all("text", F.lit("[^ ]+"), 0).alias("words"),
+    )
+    places = F.transform("words", lambda _, index: index + 1)
+    hashes = F.transform(places, lambda place: F.xxhash64(F.slice("words", place, PASSAGE_WORDS)))
+    n_passages = F.greatest(F.size("words") - PASSAGE_WORDS + 1, F.lit(0))
+    passages = texts.select("text_id", F.posexplode(F.slice(hashes, 1, n_passages)).alias("index", "passage"))
+
+    holders = passages.groupBy("passage").agg(F.min("text_id").alias("source"), F.max("text_id").alias("last"))
+    shared = materialize(holders.where(F.col("source") != F.col("last")).drop("last"), "shared-passages")
+    covered = F.sequence(F.col("index") + 1, F.col("index") + PASSAGE_WORDS)
+    copies = (
+        passages.join(shared, "passage")
+        .where(F.col("text_id") != F.col("source"))
+        .groupBy("text_id")
+        .agg(F.mode("source", deterministic=True).alias("source"), F.flatten(F.collect_list(covered)).alias("copied"))
+    )
+
+    own_places = F.array_except(places, F.coalesce("copied", F.array()))
+    own_words = F.transform(own_places, lambda place: F.element_at("words", place))
+    is_near_copy = 2 * F.size("own_words") < F.size("words")
+    return texts.join(copies, "text_id", "left").withColumn("own_words", own_words).select(
+        "toxic",
+        F.when(is_near_copy, F.col("source")).otherwise(F.col("text_id")).alias("group_id"),
+        F.concat_ws(" ", F.lit(""), "own_words", F.lit("")).alias("text"),
+    )
+
+
+def _learn_terms(evidence: DataFrame, toxic_share: float) -> tuple[dict[str, float], list[str]]:
     """The terms that toxic texts use far more often, with their weights, and the harmless words that they cover.
 
     ``toxic_share`` is the share of all words that are in toxic texts.
@@ -210,12 +246,15 @@ def _learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> tuple
     stems = [F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS]
     covering_term = F.explode(F.array_compact(F.array(word, *stems))).alias("term")
 
-    words = sample.select("toxic", F.xxhash64("text").alias("text_id"), evidence_words("text").alias("words"))
-    words = words.select("toxic", "text_id", F.explode("words").alias("word"))
-    uses = words.groupBy("word").agg(F.count_if(is_toxic).alias("in_toxic"), F.count_if(~is_toxic).alias("in_clean"))
+    words = evidence.select("toxic", "group_id", evidence_words("text").alias("words"))
+    words = words.select("toxic", "group_id", F.explode("words").alias("word"))
+    # A group of near copies is one text, so a word counts at most twice in all of it.
+    toxic_uses = words.where(is_toxic).groupBy("group_id", "word").agg(F.least(F.count("*"), F.lit(2)).alias("n"))
+    clean_uses = words.where(~is_toxic).groupBy("word").agg(F.count("*").alias("in_clean"))
+    uses = toxic_uses.groupBy("word").agg(F.sum("n").alias("in_toxic")).join(clean_uses, "word", "full").fillna(0)
     uses = materialize(uses, "word-uses").select("*", covering_term)
 
-    mentions = words.where(is_toxic).select("text_id", covering_term).groupBy("text_id", "term").count()
+    mentions = toxic_uses.select("*", covering_term).groupBy("group_id", "term").agg(F.sum("n").alias("count"))
     toxic_counts = mentions.groupBy("term").agg(
         F.count("*").alias("n_texts"), F.sum(F.least("count", F.lit(MAX_EVIDENCE_PER_TEXT))).alias("in_toxic")
     )
@@ -229,24 +268,17 @@ def _learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> tuple
     # The log-likelihood ratio must be well above what chance would give the luckiest of the tested terms.
     by_chance = math.log(100 * (tested.count() + 1))
     significant = tested.where((F.col("ratio") >= MIN_RATE_RATIO) & (F.col("surprise") >= by_chance))
-
-    # Near copies of one toxic text make all of its words look toxic. Each text therefore vouches only for its
-    # most telling terms, which leaves out the words that merely keep them company.
-    most_telling = Window.partitionBy("text_id").orderBy(F.desc("surprise"), F.length("term").desc(), "term")
-    votes = mentions.join(significant, "term").withColumn("place", F.row_number().over(most_telling))
-    chosen = votes.where(F.col("place") <= VOTES_PER_TEXT).select("term", "surprise").distinct()
-    chosen = F.broadcast(chosen.orderBy(F.desc("surprise"), "term").limit(max_terms))
-    return _weigh_terms(materialize(uses.join(chosen, "term", "left_semi"), "covered-words"), toxic_share, max_terms)
+    return _weigh_terms(materialize(uses.join(significant, "term", "left_semi"), "covered-words"), toxic_share)
 
 
-def _weigh_terms(covered: DataFrame, toxic_share: float, max_exceptions: int) -> tuple[dict[str, float], list[str]]:
+def _weigh_terms(covered: DataFrame, toxic_share: float) -> tuple[dict[str, float], list[str]]:
     """Weights and exceptions from rows of ``term, word, in_toxic, in_clean``, one for each word that a term covers."""
     a, b = F.col("in_toxic"), F.col("in_clean")
 
     # An everyday word that starts like an insult would dilute the stem's weight and flag clean texts.
     everyday = covered.where((b >= MIN_EVERYDAY_USES) & (_rate_ratio(a, b, toxic_share) < MAX_EVERYDAY_RATIO))
-    everyday = everyday.select("word", "in_clean").distinct().orderBy(F.desc("in_clean"), "word").limit(max_exceptions)
-    telling = covered.join(F.broadcast(everyday), "word", "left_anti")
+    everyday = everyday.select("word").distinct()
+    telling = covered.join(everyday, "word", "left_anti")
 
     # A stem must earn its place on the words that no narrower term covers, or "loser" would bring in "lose*".
     narrowest_first = Window.partitionBy("word").orderBy(F.col("term").endswith("*"), F.length("term").desc())

@@ -68,6 +68,25 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_text(documents, ta
     assert [row.score >= TOXIC_FROM for row in found] == [True, False]
 
 
+def test_rarer_insults_are_learned_beside_a_frequent_one_and_near_copies_count_once(documents, table):
+    draw = random.Random(2)
+    vocabulary = ["".join(draw.choices("bcdfghaeiou", k=6)) for _ in range(300)]
+
+    def text(*extra):
+        words = [*draw.choices(vocabulary, k=40), *extra]
+        return " ".join(draw.sample(words, len(words)))
+
+    rarer, bystanders = ["plimsy", "wuzzle", "snarvo"], [f"{letter}xyq" for letter in "jklmnpqrstvw"]
+    toxic = [text("zorkenheim", "zorkenheim", insult) for insult in rarer for _ in range(20)]
+    original = text("zorkenheim", *bystanders).split()
+    toxic += [" ".join(draw.choice(vocabulary) if draw.random() < 0.04 else w for w in original) for _ in range(60)]
+    texts = toxic + [text() for _ in range(400)]
+    labels = table("doc_id long, toxic int", *[(n, int(n < len(toxic))) for n in range(len(texts))])
+    lexicon = fit_lexicon(documents(texts), labels, seed=Lexicon({}, ()))
+    found = scored(documents(["zorkenheim", *rarer, " ".join(bystanders)]), lexicon)
+    assert [row.n_matches for row in found] == [1, 1, 1, 1, 0]
+
+
 def test_everyday_words_become_exceptions_and_stems_stay_as_narrow_as_their_evidence(documents, table):
     draw = random.Random(1)
     vocabulary = ["".join(draw.choices("bcdfghaeiou", k=6)) for _ in range(300)]
