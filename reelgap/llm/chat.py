@@ -9,11 +9,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PATH_DEPTH = 3
+# A variant holds 128 MiB and can be a few times as large as its JSON. A record up to this size always fits.
+SAFE_RECORD_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -127,12 +129,36 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     return rows.groupBy("conv_id").agg(turns.alias("turns"))
 
 
+def gather_runs(rows: DataFrame, run_turns: int = 256, run_bytes: int = 1 << 20) -> DataFrame:
+    """Like ``gather_turns``, but cut each conversation into rows of ``conv_id, run, turns`` that sort by ``run``.
+
+    A run covers a range of ``run_turns`` turn numbers, and ends early with the turn that takes it past
+    ``run_bytes``. The template treats each turn alone, so the formatted runs concatenate to the whole text.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turn_range = F.struct(F.col("turn").isNull().alias("unnumbered"), F.floor(F.col("turn") / run_turns).alias("n"))
+    ranged = rows.select("conv_id", turn_range.alias("range"), "turn", role, text)
+
+    in_order = Window.partitionBy("conv_id", "range").orderBy("turn", "role", "text")
+    size = F.octet_length("role") + F.octet_length("text") + len(TURN_START + TURN_END)
+    bytes_before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
+    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    turns = F.transform(ordered, lambda row: F.struct(row["role"].alias("role"), row["text"].alias("text")))
+    return (
+        ranged.withColumn("piece", F.floor(bytes_before / run_bytes))
+        .groupBy("conv_id", "range", "piece")
+        .agg(turns.alias("turns"))
+        .select("conv_id", F.struct("range", "piece").alias("run"), "turns")
+    )
+
+
 def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add ``fingerprint``, ``layout`` and ``turns``, an array of ``(role, text)``, to rows that hold a JSON record.
 
     A field that is null counts as absent. Only paths that some layout declares take part in the choice, so
     ids and other metadata do no harm; ``fingerprint`` covers all paths, to tell unknown layouts apart.
     A record that is null, is not valid JSON or fits no layout keeps its row, with null layout and turns.
+    A valid record that is too large to parse fails the job; ``gather_runs`` cuts long conversations to size.
     Columns with the names of the new ones are replaced, and the others pass through.
     """
     layout_of = {paths: layout.name for layout in layouts for paths in layout.path_sets()}
@@ -143,9 +169,11 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     by_fingerprint = F.map_from_arrays(fingerprints, F.lit(list(layout_of.values())))
 
     others = records.drop("fingerprint", "layout", "turns").columns
-    parsed = records.select(
-        F.struct(*[F.col(f"`{name}`") for name in others]).alias("row"), F.try_parse_json(column).alias("record")
-    )
+    n_bytes = F.octet_length(column)
+    too_large = (n_bytes > SAFE_RECORD_BYTES) & F.json_object_keys(column).isNotNull()
+    complaint = F.format_string("A JSON record of %d bytes cannot be parsed; a variant holds 128 MiB at most", n_bytes)
+    variant = F.coalesce(F.try_parse_json(column), F.when(too_large, F.raise_error(complaint)))
+    parsed = records.select(F.struct(*[F.col(f"`{name}`") for name in others]).alias("row"), variant.alias("record"))
     record, paths = F.col("record"), F.col("paths")
     described = parsed.withColumn("paths", F.sort_array(_field_paths(F.array(record), PATH_DEPTH))).withColumns(
         {

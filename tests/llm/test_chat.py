@@ -76,6 +76,21 @@ def test_rows_are_gathered_in_a_fixed_order(table):
     assert chat.apply_template(chat.gather_turns(table(schema))).collect() == []
 
 
+def test_runs_are_bounded_and_add_up_to_the_conversation(table):
+    numbers = [-1, *range(9), *[4] * 6, *[None] * 5]
+    rows = [(1, turn, "user", f"{n % 7}" * 50) for n, turn in enumerate(numbers)]
+    rows = table("conv_id long, turn long, role string, text string", *rows)
+    runs = chat.apply_template(chat.gather_runs(rows, run_turns=4, run_bytes=150)).orderBy("run").collect()
+    assert max(len(run.turns) for run in runs) == 2
+    assert "".join(run.formatted for run in runs) == chat.apply_template(chat.gather_turns(rows)).first().formatted
+
+
+def test_a_valid_record_that_is_too_large_fails_the_job(spark):
+    record = F.concat(F.lit('{"prompt": "hi", "completion": "'), F.repeat(F.col("id"), 129 << 20), F.lit('"}'))
+    with pytest.raises(Exception, match="128 MiB at most"):
+        chat.canonical_turns(spark.range(1, numPartitions=1).select(record.alias("record"))).select("layout").collect()
+
+
 def test_files_are_formatted_without_python_or_a_shuffle(spark, tmp_path, capsys):
     (tmp_path / "chats.jsonl").write_text('{"prompt": "hi", "completion": "yo"}\nnot json\n')
     chat.format_chat_files(spark, str(tmp_path / "chats.jsonl"), str(tmp_path / "out"))
