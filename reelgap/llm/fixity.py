@@ -8,7 +8,7 @@ descends only into the branches that differ. Archives are read as streams, and o
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgap.sources.scratch import materialize
@@ -16,6 +16,7 @@ from reelgap.sources.scratch import materialize
 # What the first line of every record starts with.
 VERSION_MARK = "WARC/1."
 ROOT_LEVEL = 3
+RAW_RANGE_BYTES = 128 << 10
 
 
 class MerkleTrees(NamedTuple):
@@ -28,9 +29,70 @@ class MerkleTrees(NamedTuple):
 
 
 def audit_replicas(spark: SparkSession, primary: str, replica: str, name_pattern: str = r"[^/]+$") -> DataFrame:
-    """Hash the archives in two folders and return the findings of ``compare_trees``."""
-    trees = [build_trees(hash_records(spark, folder, name_pattern)) for folder in (primary, replica)]
-    return compare_trees(*trees)
+    """Hash the archives in two folders and return the findings of ``compare_trees``, and those on broken files.
+
+    An archive that cannot be read to its end is ``unreadable``, once for each such side, with the offset in its
+    content up to which it was hashed. Records beyond that count as absent from that side. The stored bytes of
+    its two copies are then compared undecoded: each range that differs is ``raw_altered``, with offsets in the file.
+    For that a task holds one such file whole, and Spark fails the job on one of 2 GiB or more.
+    """
+    folders = {"primary": primary, "replica": replica}
+    trees = {side: build_trees(hash_records(spark, folder, name_pattern)) for side, folder in folders.items()}
+    findings = compare_trees(**trees)
+
+    # These are names of files, which the driver has listed already.
+    broken = set()
+    for side, folder in folders.items():
+        unreadable = materialize(find_unreadable(spark, folder, trees[side].records, name_pattern), "unreadable")
+        broken.update(row.archive for row in unreadable.collect())
+        stops = unreadable.select("archive", F.col("n_hashed").alias(f"{side}_offset"))
+        findings = findings.unionByName(stops.withColumn("finding", F.lit("unreadable")), allowMissingColumns=True)
+    if not broken:
+        return findings
+
+    def hash_range(offset: Column) -> Column:
+        data = F.substring("content", offset + 1, RAW_RANGE_BYTES)
+        return F.struct(offset.alias("offset"), F.octet_length(data).alias("length"), F.sha2(data, 256).alias("sha256"))
+
+    archive = F.regexp_extract("_metadata.file_path", name_pattern, 0)
+    offsets = F.sequence(F.lit(0), F.col("length") - 1, F.lit(RAW_RANGE_BYTES))
+    ranges = {}
+    for side, folder in folders.items():
+        files = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True).format("binaryFile").load(folder)
+        files = files.where(archive.isin(sorted(broken)) & (F.col("length") > 0))
+        hashed = files.select(archive.alias("archive"), F.inline(F.transform(offsets, hash_range)))
+        details = [F.col(name).alias(f"{side}_{name}") for name in ("offset", "length", "sha256")]
+        ranges[side] = hashed.select("archive", "offset", *details)
+    paired = ranges["primary"].join(ranges["replica"], ["archive", "offset"], "full").drop("offset")
+    altered = paired.where(~F.col("primary_sha256").eqNullSafe(F.col("replica_sha256")))
+    return findings.unionByName(altered.withColumn("finding", F.lit("raw_altered")), allowMissingColumns=True)
+
+
+def find_unreadable(spark: SparkSession, folder: str, records: DataFrame, name_pattern: str = r"[^/]+$") -> DataFrame:
+    """Return ``archive, n_hashed`` for each file that its ``records`` do not cover to the end.
+
+    Spark gives up on a corrupt file in silence, after the last separator that it could read. So the files are
+    measured again with the version mark less its first letter as separator. A sound file is as long either way,
+    whereas a broken one now ends at least that letter later.
+    """
+    archive = F.regexp_extract("_metadata.file_path", name_pattern, 0)
+    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True}
+    files = spark.read.options(**options).format("binaryFile").load(folder).where(F.col("length") > 0)
+    files = files.select(archive.alias("archive"))
+
+    mark = VERSION_MARK[1:]
+    n_read = F.sum(F.octet_length("value").cast("long") + len(mark)) - len(mark)
+    pieces = spark.read.options(**options).text(folder, lineSep=mark)
+    read = pieces.groupBy(archive.alias("archive")).agg(n_read.alias("n_read"))
+    hashed = records.groupBy("archive").agg(F.sum("length").alias("n_hashed"))
+    sizes = files.join(read, "archive", "left").join(hashed, "archive", "left").fillna(0, "n_hashed")
+    suspects = materialize(sizes.where(~F.col("n_read").eqNullSafe(F.col("n_hashed"))), "suspect-archives")
+
+    # A file that gave no piece broke before its first record, unless it is a sound archive of nothing.
+    if silent := [row.archive for row in suspects.where(F.col("n_read").isNull()).collect()]:
+        sound = spark.read.options(**options).text(folder, wholetext=True).where(archive.isin(silent))
+        suspects = suspects.join(sound.select(archive.alias("archive")), "archive", "left_anti")
+    return suspects.drop("n_read")
 
 
 def hash_records(spark: SparkSession, folder: str, name_pattern: str = r"[^/]+$") -> DataFrame:
@@ -40,7 +102,7 @@ def hash_records(spark: SparkSession, folder: str, name_pattern: str = r"[^/]+$"
     found by their version line and not by their stated length, which may be the very thing that is damaged.
     So every byte is covered even in a broken file; bytes before the first record, or after a version mark
     inside a payload, form a leaf without an id. Offsets in a compressed archive refer to its content, and
-    what cannot be decompressed is left out, to be reported as missing. An empty file has no records.
+    reading stops where it cannot be decompressed, which ``find_unreadable`` detects. An empty file has no records.
     """
     pieces = spark.read.options(lineSep=VERSION_MARK, recursiveFileLookup=True, ignoreCorruptFiles=True).text(folder)
     header = F.substring_index("value", "\r\n\r\n", 1)

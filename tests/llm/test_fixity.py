@@ -105,9 +105,30 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
             ("byte_order_mark", "resized", None),
             ("emptied", "missing", "<1>"),
             ("broken.gz", "missing", "<1>"),
+            ("broken.gz", "unreadable", None),
+            ("broken.gz", "raw_altered", None),
         ],
     )
 
 
+def test_damage_shared_by_both_replicas_is_reported_and_hides_no_later_difference(spark, tmp_path):
+    a, b, c = (gzip.compress(record(number)) for number in range(3))
+    d = gzip.compress(record(3, random.Random(3).randbytes(200_000)))
+    pairs = {
+        "same.gz": ([a, b, flipped(c, 0), d],) * 2,
+        "differs.gz": ([a, b, flipped(c, 0), d], [a, b, flipped(c, 0), flipped(d)]),
+        "cut.gz": ([a, b[:100]],) * 2,
+        "headless.gz": ([flipped(a, 0), b],) * 2,
+        "sound.gz": ([a, b],) * 2,
+        "blank.gz": ([gzip.compress(b"")],) * 2,
+    }
+    folders = [write(tmp_path / str(side), {name: pair[side] for name, pair in pairs.items()}) for side in (0, 1)]
+    findings = audit_replicas(spark, *folders).collect()
+    unreadable = [(name, "unreadable") for name in ("same.gz", "differs.gz", "cut.gz", "headless.gz")]
+    assert sorted(row[:2] for row in findings) == sorted([*unreadable * 2, ("differs.gz", "raw_altered")])
+    (altered,) = (row for row in findings if row.finding == "raw_altered")
+    assert (altered.replica_offset, altered.replica_length) == (128 << 10, len(a + b + c + d) - (128 << 10))
+
+
 def test_empty_replicas_agree(spark, tmp_path):
     assert audit_replicas(spark, write(tmp_path / "a", {}), write(tmp_path / "b", {})).collect() == []
