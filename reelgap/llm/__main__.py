@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from reelgap.llm import (
+    alignment,
+    centroids,
     chat,
     decontamination,
+    exact_search,
     fixity,
     language_id,
     language_model,
@@ -28,6 +31,9 @@ TABLE_JOBS = {
     "contamination": decontamination.benchmark_contamination,
     "neighbours": neighbours.embedding_neighbours,
     "duplicates": near_duplicates.near_duplicate_groups,
+    "matches": exact_search.top_embedding_matches,
+    "clusters": centroids.embedding_clusters,
+    "align": alignment.align_corpus,
 }
 
 
