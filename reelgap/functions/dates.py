@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgap.functions import ColumnOrName, as_column
 
-SECONDS_PER_DAY = 86400
+SECONDS_PER_HOUR, SECONDS_PER_DAY = 3600, 86400
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"

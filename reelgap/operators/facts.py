@@ -36,6 +36,13 @@ def merge_totals(totals: DataFrame, *key: str) -> DataFrame:
     return totals.groupBy(*key).agg(*[F.sum(name).alias(name) for name in TOTALS])
 
 
+def subtract_totals(totals: DataFrame, taken: DataFrame, *key: str) -> DataFrame:
+    """Per key, how much the first totals exceed the second, which may be negative. Keys that agree have no row."""
+    negated = taken.select(*key, *[(-F.col(name)).alias(name) for name in TOTALS])
+    differences = merge_totals(totals.select(*key, *TOTALS).unionByName(negated), *key)
+    return differences.where(F.greatest(*map(F.abs, TOTALS)) > 0)
+
+
 def published_fact(titles: DataFrame, platform: Platform, rating: str, votes: str) -> DataFrame:
     """Fact rows of a platform that publishes only a mean and a vote count per title."""
     return _fact_rows(titles, platform, F.col(rating), F.col(votes), F.lit(None), F.lit(None))

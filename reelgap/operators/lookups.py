@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.functions.dates import parse_iso_date
+from reelgap.functions.dates import SECONDS_PER_HOUR, parse_iso_date, parse_iso_instant
 from reelgap.functions.numeric import sum_or_zero
 from reelgap.functions.payload import extract_credits, integer_ids, keyword_names, pick_certification, pluck_names
 from reelgap.functions.text import join_values
@@ -81,6 +81,7 @@ def flatten_movies(lines: DataFrame) -> DataFrame:
         "companies": pluck_names(response["production_companies"]),
         "languages": pluck_names(response["spoken_languages"], "iso_639_1"),
         **extract_credits(response["credits"]),
+        "capture_hour": F.floor(F.unix_seconds(parse_iso_instant("captured_at")) / SECONDS_PER_HOUR),
     }
     return certified.select(
         "title_id",

@@ -68,7 +68,7 @@ def validated_records(bridge: DataFrame, records: DataFrame) -> DataFrame:
 
     A validated bridge already holds that id, which spares choosing it a second time.
     """
-    records = records.drop("file_name", "line_no")
+    records = records.drop("file_name", "line_no", "capture_hour")
     if "n_valid" in bridge.columns:
         chosen = records.join(bridge.where(F.col("n_valid") > 0), ["title_id", "tmdb_id"], "left_semi")
     else:

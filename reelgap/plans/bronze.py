@@ -1,14 +1,17 @@
 """Bronze: the sources with proper types, and otherwise as they came."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelgap.operators import drift, lookups
 from reelgap.plans.study import Study, Table, table, view
 from reelgap.sources import feeds
-from reelgap.sources.lake import BRONZE
+from reelgap.sources.lake import BRONZE, Layout
 
 # The users and years whose ml32 ratings no longer count. Only a retraction writes this table, so it outlasts rebuilds.
 WITHDRAWALS = "withdrawals"
+# The delivery that the downloaded ml32 ratings count as.
+DOWNLOAD = "download"
 
 
 def _unchanged(name: str) -> Table:
@@ -17,13 +20,17 @@ def _unchanged(name: str) -> Table:
 
 imdb_ratings = _unchanged("imdb_ratings")
 movielens_links = _unchanged("movielens_links")
-ml32_ratings = _unchanged("ml32_ratings")
 ml1_users = _unchanged("ml1_users")
 ml1_ratings = _unchanged("ml1_ratings")
 letterboxd_films = _unchanged("letterboxd_films")
 letterboxd_ratings = _unchanged("letterboxd_ratings")
 
 
+@table(BRONZE, layout=Layout(["delivery"], grouped=True))
+def ml32_ratings(study: Study) -> DataFrame:
+    return study.sources.table("ml32_ratings").withColumn("delivery", F.lit(DOWNLOAD))
+
+
 @table(BRONZE)
 def imdb_basics(study: Study) -> DataFrame:
     return feeds.parse_titles(study.sources.table("imdb_basics"))
@@ -50,12 +57,12 @@ def ml1_movies_rejected(study: Study) -> DataFrame:
     return feeds.bad_lines(study[old_movie_lines])
 
 
-@table(BRONZE)
+@table(BRONZE, layout=Layout(["rating_year"]))
 def ratings_by_year(study: Study) -> DataFrame:
     return drift.standing_ratings_by_year(study[ml32_ratings], study.optional(BRONZE, WITHDRAWALS))
 
 
-@table(BRONZE, allow_empty=False)
+@table(BRONZE, allow_empty=False, layout=Layout(["capture_hour"]))
 def catalog_records(study: Study) -> DataFrame:
     return lookups.latest_response(lookups.flatten_movies(study.sources.log()))
 

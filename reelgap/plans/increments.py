@@ -1,33 +1,34 @@
 """Add deliveries of ml32 ratings to a built lake and take withdrawn ones out, without rebuilding it.
 
-Either job first records its news in bronze, in one commit. The yearly panel and the fact know which versions they
-were computed from, and then each catch up by the difference. So a job that was stopped is finished by the next
-one, nothing counts twice, and the fact stage, which adds up the panel, arrives at the same rows.
-Gold is left stale, and cannot be published until it is refreshed.
+Either job first records its news in bronze, as one new partition. The yearly panel then rewrites the years that
+change, and the fact its ml32 rows, by the difference in those years. Each knows which versions it was computed from.
+So a job that was stopped is finished by the next one, nothing counts twice, and the fact stage, which adds up the
+panel, arrives at the same rows. Gold is left stale, and cannot be published until it is refreshed.
 """
 
-from functools import cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.operators import drift, facts
 from reelgap.plans import bronze, silver
 from reelgap.plans.study import Study
-from reelgap.sources.lake import BRONZE, DELETED, SILVER
+from reelgap.sources.lake import BRONZE, Lake, Layout, differing_partitions
 from reelgap.sources.scratch import materialize
 
 
 def merge_rating_increment(study: Study, delivery: str, ratings: DataFrame) -> bool:
-    """Add a named delivery without reading the earlier ratings; returns False if it had been added before.
+    """Add a named delivery without reading the earlier ratings; returns False if the lake has its ratings already.
 
     Those of its ratings that an earlier retraction covers do not count.
     """
-    stored = study.lake.table(BRONZE, bronze.ml32_ratings.name)
-    is_new = not stored.has_delivery(delivery)
+    if delivery in ("", bronze.DOWNLOAD):
+        raise ValueError(f"A delivery cannot be named {delivery!r}")
+    stored = study.lake[bronze.ml32_ratings.full_name]
+    is_new = (delivery,) not in stored.partitions()
     if is_new:
-        stored.append(ratings, delivery)
-    _catch_up(study)
+        named = ratings.withColumn("delivery", F.lit(delivery))
+        stored.replace_partitions(named, [(delivery,)], bronze.ml32_ratings.layout)
+    catch_up(study)
     return is_new
 
 
@@ -36,7 +37,7 @@ def retract_ratings(study: Study, requests: DataFrame) -> int:
 
     Kind ``user`` withdraws all ratings by ``user_id``, and ``delivery`` all of the UTC year ``delivery_year``.
     Other kinds and null targets withdraw nothing. A rating is taken out once, however many requests cover it,
-    and a title left without ratings loses its fact row.
+    and a title left without ratings loses its fact row. Only withdrawing a user reads any raw ratings.
     """
     kind = F.col("kind")
     target = F.when(kind == drift.USER, F.col("user_id")).when(kind == drift.DELIVERY, F.col("delivery_year"))
@@ -45,43 +46,53 @@ def retract_ratings(study: Study, requests: DataFrame) -> int:
     withdrawals = study.lake.table(BRONZE, bronze.WITHDRAWALS)
     if withdrawals.exists():
         targets = targets.join(withdrawals.read(), ["kind", "target"], "left_anti")
-    targets = materialize(targets.withColumn("batch", F.lit(withdrawals.version() + 1)), "withdrawals")
-    n_new = targets.count()
-    if n_new and withdrawals.exists():
-        withdrawals.append(targets)
-    elif n_new:
-        withdrawals.replace(targets)
-    _catch_up(study)
+    batch = withdrawals.version() + 1
+    targets = materialize(targets.withColumn("batch", F.lit(batch)), "withdrawals")
+    if n_new := targets.count():
+        withdrawals.replace_partitions(targets, [(str(batch),)], Layout(["batch"], grouped=True))
+    catch_up(study)
     return n_new
 
 
-def _catch_up(study: Study) -> None:
-    """Bring the yearly panel and the fact up to the ratings and withdrawals in bronze."""
-    ratings = study.lake.table(BRONZE, bronze.ml32_ratings.name)
-    withdrawals = study.lake.table(BRONZE, bronze.WITHDRAWALS)
-    panel = study.lake.table(BRONZE, bronze.ratings_by_year.name)
-    fact = study.lake.table(SILVER, silver.ratings_fact.name)
-    current = {ratings.name: ratings.version(), withdrawals.name: withdrawals.version()}
-    withdrawn = withdrawals.read() if withdrawals.exists() else None
+def catch_up(study: Study) -> None:
+    """Bring the yearly panel up to the ratings and withdrawals in bronze, and the fact up to the panel."""
+    _update_panel(study.lake)
+    panel, fact = study.lake[bronze.ratings_by_year.full_name], study.lake[silver.ratings_fact.full_name]
+    if not fact.exists() or (seen := fact.inputs()[panel.name]) == (version := panel.version()):
+        return
+    years = differing_partitions(panel.partitions(seen), panel.partitions(version))
+    per_movie = facts.subtract_totals(panel.read(version, years), panel.read(seen, years), "movie_id")
+    rows = facts.add_to_fact(fact.read(), per_movie.join(study[silver.movie_titles], "movie_id"), study.settings.ml32)
+    fact.upsert(rows, facts.FACT_KEY, keep=F.col("n_votes") > 0, inputs={panel.name: version})
+
+
+def _update_panel(lake: Lake) -> None:
+    ratings, panel = lake[bronze.ml32_ratings.full_name], lake[bronze.ratings_by_year.full_name]
+    withdrawals = lake.table(BRONZE, bronze.WITHDRAWALS)
+    seen, current = panel.inputs(), {ratings.name: ratings.version(), withdrawals.name: withdrawals.version()}
+    if seen == current:
+        return
+    counted = ratings.partitions(seen[ratings.name])
+    deliveries = differing_partitions(counted, ratings.partitions())
+    # Ratings that were counted have been replaced by a new download, so there is nothing to build on.
+    if deliveries & counted.keys():
+        Study(lake).store(bronze.ratings_by_year)
+        return
 
-    @cache
-    def changes_since(panel_version: int) -> DataFrame:
-        seen = panel.inputs(panel_version)
-        arrived = drift.standing_ratings_by_year(ratings.appended_since(seen[ratings.name]), withdrawn)
-        changes = arrived.select(*drift.PANEL_KEY, *facts.TOTALS)
-        if seen[withdrawals.name] < current[withdrawals.name]:
-            counted = drift.totals_by_withdrawal(ratings.read(seen[ratings.name]), withdrawn)
-            gone = counted.where(F.col("withdrawn_in") > seen[withdrawals.name])
-            negated = [(-F.col(name)).alias(name) for name in facts.TOTALS]
-            changes = facts.merge_totals(changes.unionByName(gone.select(*drift.PANEL_KEY, *negated)), *drift.PANEL_KEY)
-        return materialize(changes, "changes")
-
-    if panel.inputs() != current:
-        years = drift.with_yearly_mean(facts.add_totals(panel.read(), changes_since(panel.version()), *drift.PANEL_KEY))
-        panel.upsert(years.withColumn(DELETED, F.col("n_ratings") == 0), drift.PANEL_KEY, inputs=current)
-
-    if fact.exists() and fact.inputs()[panel.name] != panel.version():
-        per_movie = facts.merge_totals(changes_since(fact.inputs()[panel.name]), "movie_id")
-        per_title = per_movie.join(study[silver.movie_titles], "movie_id")
-        rows = facts.add_to_fact(fact.read(), per_title, study.settings.ml32).withColumn(DELETED, F.col("n_votes") == 0)
-        fact.upsert(rows, facts.FACT_KEY, inputs={panel.name: panel.version()})
+    withdrawn = withdrawals.read() if withdrawals.exists() else None
+    changes = drift.standing_ratings_by_year(ratings.read(partitions=deliveries), withdrawn)
+    if (last_batch := seen[withdrawals.name]) < current[withdrawals.name]:
+        news, kind = withdrawn.where(F.col("batch") > last_batch), F.col("kind")
+        held = [int(year) for (year,) in panel.partitions() if year]
+        years = news.where((kind == drift.DELIVERY) & F.col("target").isin(held)).collect()
+        gone = panel.read(partitions=[(str(year.target),) for year in years])
+        if not news.where(kind == drift.USER).isEmpty():
+            by_users = drift.totals_by_withdrawal(ratings.read(seen[ratings.name]), withdrawn)
+            in_other_years = by_users.where((F.col("user_batch") > last_batch) & F.col("delivery_batch").isNull())
+            gone = gone.unionByName(in_other_years, allowMissingColumns=True)
+        changes = facts.subtract_totals(changes, gone, *drift.PANEL_KEY)
+
+    changes = materialize(changes, "changes")
+    years = list(map(tuple, changes.select(F.col("rating_year").cast("string")).distinct().collect()))
+    totals = drift.with_yearly_mean(facts.add_totals(panel.read(partitions=years), changes, *drift.PANEL_KEY))
+    panel.upsert(totals, drift.PANEL_KEY, keep=F.col("n_ratings") > 0, inputs=current)

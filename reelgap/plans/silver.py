@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelgap.operators import bridge, demographics, facts, frame, metadata, validation
 from reelgap.plans import bronze
 from reelgap.plans.study import Study, table, view
-from reelgap.sources.lake import SILVER
+from reelgap.sources.lake import SILVER, Layout
 
 
 @view()
@@ -117,7 +117,7 @@ def ml32_fact(study: Study) -> DataFrame:
 PLATFORM_FACTS = (imdb_fact, letterboxd_fact, ml32_fact, tmdb_fact)
 
 
-@table(SILVER, reused=True)
+@table(SILVER, reused=True, layout=Layout(["platform"], grouped=True))
 def ratings_fact(study: Study) -> DataFrame:
     # The totals give the letterboxd rows and also decide the slugs, through which the catalogue's rows are found.
     return reduce(DataFrame.unionByName, study.sharing(slug_totals).get(*PLATFORM_FACTS))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgap.session import side_by_side
 from reelgap.settings import DEFAULTS, Settings
-from reelgap.sources.lake import REPORTS, Lake
+from reelgap.sources.lake import REPORTS, Lake, Layout
 from reelgap.sources.raw import ParquetSources, RawSources
 from reelgap.sources.scratch import materialize, scratch_path
 
@@ -35,11 +35,16 @@ class Table:
     derive: Callable[["Study"], DataFrame]
     reused: bool = False
     allow_empty: bool = True
+    layout: Layout = Layout()
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.layer}/{self.name}"
 
-def table(layer: str | None, *, name: str | None = None, reused: bool = False, allow_empty: bool = True):
+
+def table(layer: str | None, *, name: str | None = None, **traits):
     """Define a table by the function that derives it. ``reused`` marks one that its consumers read repeatedly."""
-    return lambda derive: Table(name or derive.__name__, layer, derive, reused, allow_empty)
+    return lambda derive: Table(name or derive.__name__, layer, derive, **traits)
 
 
 def view(*, reused: bool = False):
@@ -87,6 +92,11 @@ class Study:
         version = self.inputs[stored.name] = stored.version()
         return stored.read(version) if version else None
 
+    def versions_behind(self, *wanted: Table) -> dict[str, int]:
+        """The stored versions on which this study's rows of some tables rest; the oldest, should they differ."""
+        self.get(*wanted)
+        return dict(sorted((seen for each in wanted for seen in self._versions[each].items()), reverse=True))
+
     def get(self, *wanted: Table) -> list[DataFrame]:
         """Several tables; those that have to be computed first are computed side by side."""
         return side_by_side(self.spark, self.__getitem__, wanted)
@@ -140,7 +150,7 @@ class Study:
 
     def _write(self, wanted: Table) -> DataFrame:
         derived, stored = self._derive(wanted), self.lake.table(wanted.layer, wanted.name)
-        version = stored.replace(derived, wanted.allow_empty, inputs=self._versions[wanted])
+        version = stored.replace(derived, wanted.layout, self._versions[wanted], wanted.allow_empty)
         rows, self._versions[wanted] = stored.read(version), {stored.name: version}
         log.debug("Stored %s/%s", wanted.layer, wanted.name)
         if wanted.layer == REPORTS and log.isEnabledFor(logging.INFO):

@@ -3,9 +3,10 @@
 import json
 import re
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cache, cached_property
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +15,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path) if re.search(r"[][{}*?\\]", path) else path
 
 
+@cache
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
 class Folder:
     """Lists a folder and handles its small bookkeeping files. Table data goes through Spark jobs."""
 
@@ -28,18 +34,23 @@ class Folder:
         """The entries that Spark would read, in order; none if the folder does not exist."""
         if not self.exists():
             return []
+        return self._relative(self._fs.listStatus(self._location), depth=1)
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that fit a pattern such as ``data-1/*=*``, in order."""
+        found = self._fs.globStatus(Folder(self.spark, f"{escape_glob(self.path)}/{pattern}")._location)
+        return [] if found is None else self._relative(found, depth=pattern.count("/") + 1)
+
+    def _relative(self, statuses, depth: int) -> list[str]:
         # Joined inside the JVM, so that a long listing is one call and not several per entry.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._location))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        names = [path.rpartition("/")[2] for path in listing.splitlines()]
+        names = ["/".join(path.split("/")[-depth:]) for path in listing.split("\n") if path]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
-    def n_bytes(self) -> int:
-        return self._fs.getContentSummary(self._location).getLength()
-
     def modified_at(self) -> datetime:
         return datetime.fromtimestamp(self._fs.getFileStatus(self._location).getModificationTime() / 1000, UTC)
 
@@ -51,11 +62,14 @@ class Folder:
             stream.close()
 
     def add_json(self, name: str, document: dict) -> None:
+        self.add_text(name, json.dumps(document, indent=1))
+
+    def add_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all, under a name that must still be free."""
         draft, target = (self / f"_draft-{uuid4().hex}")._location, (self / name)._location
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(document, indent=1).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
@@ -69,7 +83,7 @@ class Folder:
         return child
 
     def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark.sparkContext, class_name)
 
     @cached_property
     def _location(self):

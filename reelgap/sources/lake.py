@@ -1,36 +1,47 @@
-"""Layered Parquet tables that a job can replace while it, or anyone else, is reading them.
+"""Layered Parquet tables that a job can change while it, or anyone else, is reading them.
 
-Overwriting a Parquet folder destroys it first, and renaming one is not atomic on an object store.
-So each write goes to a new folder, and a small numbered file added afterwards makes it current::
+Overwriting a Parquet folder destroys it first, and renaming one is not atomic on an object store. So each write goes
+to a new folder, and a small numbered file added afterwards says which folder now holds each partition::
 
-    <lake>/silver/titles/data-<id>/part-*.parquet
-    <lake>/silver/titles/commits/00000002.json
+    <lake>/silver/ratings_fact/data-<id>/platform=imdb/part-*.parquet
+    <lake>/silver/ratings_fact/data-<later id>/platform=ml32/part-*.parquet
+    <lake>/silver/ratings_fact/commits/00000002.json
 
-A job that stops earlier leaves the previous version in force. Nothing here deletes data.
-A commit also names the versions of the tables that its rows were computed from, which tells when they are stale.
+The rows of a table are just the rows in those folders. A job that stops early leaves the previous version in force,
+and nothing here deletes data. A commit also names the versions of the tables that its rows were computed from.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import cache
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from reelgap.operators.ranking import first_per_key
 from reelgap.operators.reshape import join_null_safe
-from reelgap.sources.folders import Folder
+from reelgap.sources.folders import Folder, escape_glob
 
 BRONZE, SILVER, GOLD, REPORTS = "bronze", "silver", "gold", "reports"
 LAYERS = (BRONZE, SILVER, GOLD, REPORTS)
 
-# Upserts that may pile up on a table before the next one folds some of them together.
-MAX_PENDING_UPSERTS = 8
-# An upserted row in which this column is true removes its key.
-DELETED = "_deleted"
+# What Spark writes for null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_FRESH = {"appends": [], "upserts": [], "deliveries": [], "inputs": {}}
+# The values of the partition columns, as text. A table without such columns has the one partition ``()``.
+type Partition = tuple[str | None, ...]
+
+
+class Layout(NamedTuple):
+    """The columns by which a table is partitioned; none of them may hold empty text.
+
+    Rows are regrouped by them before a write, into tasks of even size, unless they come ``grouped`` anyway.
+    """
+
+    columns: Sequence[str] = ()
+    grouped: bool = False
 
 
 class MissingTableError(LookupError):
@@ -80,116 +91,160 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version() > 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. The DataFrame keeps showing it after later writes."""
-        return self._rows(self._commit(version))
-
     def inputs(self, version: int | None = None) -> dict[str, int]:
         """The version of each ``layer/table`` from which the rows were computed."""
         return self._commit(version)["inputs"]
 
-    def replace(self, rows: DataFrame, allow_empty: bool = True, inputs: Mapping[str, int] | None = None) -> int:
-        """Make ``rows``, which may derive from this very table, its contents. Returns the new version."""
-        previous = self._commits.latest()
-        commit = {**_FRESH, "schema": rows.schema.jsonValue(), "data": self._write(rows), "inputs": dict(inputs or {})}
-        if not allow_empty and self._rows(commit).isEmpty():
+    def partitions(self, version: int | None = None) -> dict[Partition, str]:
+        """The folder that holds each partition."""
+        return {_partition(name): f"{self.folder.path}/{name}" for name in self._commit(version)["folders"]}
+
+    def read(self, version: int | None = None, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. The DataFrame keeps showing it after later writes.
+
+        Spark skips the partitions that a filter rules out; those not named in ``partitions`` are not even listed.
+        """
+        return self._scan(self._commit(version), partitions)
+
+    def path(self) -> str:
+        """One folder of files in which any Parquet reader finds exactly the current rows, with all their columns.
+
+        The partitions of a table can lie in several places, so such a table is copied, once for each version.
+        """
+        commit = self._commit()
+        if not Layout(*commit["layout"]).columns:
+            return f"{self.folder.path}/{commit['folders'][0]}"
+        flat, source = StoredTable(self.folder / "flat"), {self.name: commit["version"]}
+        if not flat.exists() or flat.inputs() != source:
+            flat.replace(self._scan(commit), inputs=source)
+        return flat.path()
+
+    def replace(
+        self,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        inputs: Mapping[str, int] | None = None,
+        allow_empty: bool = True,
+    ) -> int:
+        """Make ``rows`` the table's contents, and return the new version.
+
+        They may derive from this very table, whose own inputs then count among theirs.
+        """
+        previous, inputs = self._commits.latest(), dict(inputs or {})
+        if own_version := inputs.pop(self.name, None):
+            inputs = self.inputs(own_version) | inputs
+        folders = self._write(rows, layout)
+        commit = {"schema": rows.schema.jsonValue(), "layout": layout, "folders": folders, "inputs": inputs}
+        if not allow_empty and self._scan(commit).isEmpty():
             raise EmptyTableError(f"No rows for {self.folder.path}; it is left as it was")
         return self._commits.add(commit, after=previous)["version"]
 
-    def append(self, rows: DataFrame, delivery: str | None = None) -> None:
-        """Add rows to an existing table. A ``delivery`` name is recorded in the same commit, for ``has_delivery``."""
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        layout: Layout,
+        inputs: Mapping[str, int] | None = None,
+    ) -> None:
+        """Make ``rows`` the contents of these partitions, all in one step. The files of the others stay as they are."""
+        if not self.exists():
+            self.replace(rows, layout, inputs)
+            return
         previous = self._commit()
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in _schema(previous)])
-        appends = [*previous["appends"], self._write(typed)]
-        deliveries = previous["deliveries"] + ([delivery] if delivery else [])
-        self._commits.add({**previous, "appends": appends, "deliveries": deliveries}, after=previous)
-
-    def appended_since(self, version: int) -> DataFrame:
-        """The rows that were appended after a version."""
-        then, now = self._commit(version), self._commit()
-        if then["data"] != now["data"]:
-            raise MissingTableError(f"{self.name} has been replaced, and the later stages have not run since")
-        return self._scan(_schema(now), *now["appends"][len(then["appends"]) :])
+        if list(layout.columns) != Layout(*previous["layout"]).columns:
+            raise ValueError(f"{self.name} is not partitioned by {', '.join(layout.columns)}")
+        self._swap(previous, partitions, rows, inputs)
 
     def upsert(
         self,
         changes: DataFrame,
         key: Sequence[str],
-        delivery: str | None = None,
+        layout: Layout = Layout(),
+        keep: Column | None = None,
         inputs: Mapping[str, int] | None = None,
     ) -> None:
-        """Insert, replace or remove the rows of ``changes``, which holds each key once, writing only them."""
-        previous = self._commits.latest()
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if previous is None:
-            rows = changes.where(~F.col(DELETED)).drop(DELETED)
-            commit = {**_FRESH, "schema": rows.schema.jsonValue(), "data": self._write(rows)}
-        else:
-            typed = changes.select(*[F.col(field.name).cast(field.dataType) for field in _schema(previous)], DELETED)
-            commit = {**_FRESH, **previous, "key": list(key), "upserts": [*previous["upserts"], self._write(typed)]}
-            if len(commit["upserts"]) > MAX_PENDING_UPSERTS:
-                commit = self._fold(commit)
-        commit["deliveries"] = commit["deliveries"] + ([delivery] if delivery else [])
-        commit["inputs"] = {**commit["inputs"], **(inputs or {})}
-        self._commits.add(commit, after=previous)
-
-    def has_delivery(self, delivery: str) -> bool:
-        """Whether that delivery was added since the table was last replaced."""
-        return self.exists() and delivery in self._commit()["deliveries"]
+        """Insert or replace the rows of ``changes``, which holds each key once. One that fails ``keep`` is removed.
+
+        Only the partitions that lose or gain a row are rewritten. ``layout`` is for a table that does not exist yet.
+        """
+        keep = F.lit(True) if keep is None else keep
+        if not self.exists():
+            self.replace(changes.where(keep), layout, inputs)
+            return
+        previous = self._commit()
+        columns = Layout(*previous["layout"]).columns
+        try:
+            keys, places = changes.persist().select(*key), changes.select(*columns)
+            if not set(columns) <= set(key):
+                places = places.union(join_null_safe(self._scan(previous), keys, key, "left_semi").select(*columns))
+            sizes = places.groupBy(*[F.col(name).cast("string") for name in columns]).count().collect()
+            touched = {tuple(values) for *values, n_rows in sizes if n_rows}
+            untouched_rows = join_null_safe(self._scan(previous, touched), keys, key, "left_anti")
+            self._swap(previous, touched, changes.where(keep).unionByName(untouched_rows), inputs)
+        finally:
+            changes.unpersist()
 
     def unused_folders(self) -> list[str]:
         """Data that the current version does not need, for a retention job to expire."""
-        commit = {"data": None, **_FRESH, **(self._commits.latest() or {})}
-        used = {commit["data"], *commit["appends"], *commit["upserts"]}
-        unused = [name for name in self.folder.names() if name.startswith("data-") and name not in used]
-        return [f"{self.folder.path}/{name}" for name in unused]
-
-    def _fold(self, commit: dict) -> dict:
-        """Merge the newest upserts, taking in an older one only once they have outgrown it.
-
-        The same goes for the table's main data, so what is rewritten stays in proportion to what has changed.
-        """
-        upserts = commit["upserts"]
-        sizes = [(self.folder / name).n_bytes() for name in upserts]
-        if sum(sizes) >= sum((self.folder / name).n_bytes() for name in [commit["data"], *commit["appends"]]):
-            return {**commit, "data": self._write(self._rows(commit)), "appends": [], "upserts": []}
-        first = len(upserts) - 2
-        while first and sizes[first - 1] <= sum(sizes[first:]):
-            first -= 1
-        merged = self._write(self._newest_changes(commit, upserts[first:]))
-        return {**commit, "upserts": [*upserts[:first], merged]}
+        used = (self._commits.latest() or {}).get("folders", [])
+        unused = []
+        for write in self.folder.matching("data-*"):
+            needed = [name for name in used if name.split("/")[0] == write]
+            held = self.folder.matching(write + "/*=*" * needed[0].count("/")) if needed else [write]
+            unused += [f"{self.folder.path}/{name}" for name in held if name not in needed]
+        flat = StoredTable(self.folder / "flat")
+        return unused + (flat.unused_folders() if flat.exists() else [])
 
     def _commit(self, version: int | None = None) -> dict:
         version = version or self.version()
         if not version:
             raise MissingTableError(f"{self.folder.path} has not been built")
-        return {**_FRESH, **self._commits.get(version)}
+        return self._commits.get(version)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _swap(
+        self, previous: dict, partitions: Collection[Partition], rows: DataFrame, inputs: Mapping[str, int] | None
+    ) -> None:
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in _schema(previous)])
+        written = self._write(typed, Layout(*previous["layout"])) if partitions else []
+        if strays := [name for name in written if _partition(name) not in partitions]:
+            raise ValueError(f"Rows for {self.name} lie outside the partitions to replace: {', '.join(strays)}")
+        kept = [name for name in previous["folders"] if _partition(name) not in partitions]
+        commit = previous | {"folders": kept + written, "inputs": previous["inputs"] | dict(inputs or {})}
+        if commit != previous:
+            self._commits.add(commit, after=previous)
+
+    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
+        """Write rows to a new folder, and return the folders of their partitions."""
         name = f"data-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/{name}", compression="zstd")
-        return name
+        if layout.columns and not layout.grouped:
+            rows = rows.hint("rebalance", *layout.columns)
+        rows.write.partitionBy(*layout.columns).parquet(f"{self.folder.path}/{name}", compression="zstd")
+        return self.folder.matching(name + "/*=*" * len(layout.columns)) if layout.columns else [name]
+
+    def _scan(self, commit: dict, partitions: Collection[Partition] | None = None) -> DataFrame:
+        schema = _schema(commit)
+        names = [name for name in commit["folders"] if partitions is None or _partition(name) in partitions]
+        paths = [escape_glob(f"{self.folder.path}/{name}") for name in names]
+        reader = self.folder.spark.read.schema(schema)
+        if not Layout(*commit["layout"]).columns:
+            return reader.parquet(*paths)
+        # These let one scan take partitions from the folders of several writes.
+        rows = reader.options(basePath=self.folder.path, ignoreInvalidPartitionPaths=True).parquet(*paths)
+        return rows.select(*schema.names)
 
-    def _scan(self, schema: StructType, *names: str) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet(*[f"{self.folder.path}/{name}" for name in names])
 
-    def _newest_changes(self, commit: dict, upserts: Sequence[str]) -> DataFrame:
-        schema = _schema(commit).add(DELETED, BooleanType())
-        turns = [self._scan(schema, name).withColumn("_turn", F.lit(turn)) for turn, name in enumerate(upserts)]
-        return first_per_key(reduce(DataFrame.unionByName, turns), commit["key"], [F.desc("_turn")]).drop("_turn")
+def _schema(commit: dict) -> StructType:
+    return StructType.fromJson(commit["schema"]).toNullable()
 
-    def _rows(self, commit: dict) -> DataFrame:
-        rows = self._scan(_schema(commit), commit["data"], *commit["appends"])
-        if not commit["upserts"]:
-            return rows
-        changed_keys = self._scan(_schema(commit), *commit["upserts"]).select(*commit["key"])
-        changed = self._newest_changes(commit, commit["upserts"]).where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
-        return join_null_safe(rows, changed_keys, commit["key"], "left_anti").unionByName(changed)
 
+def _partition(folder: str) -> Partition:
+    values = [step.partition("=")[2] for step in folder.split("/")[1:]]
+    return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
 
-def _schema(commit: dict) -> StructType:
-    return StructType.fromJson(commit["schema"])
+
+def differing_partitions(one: Mapping[Partition, str], other: Mapping[Partition, str]) -> set[Partition]:
+    """The partitions that two versions of a table do not have in the same folder."""
+    return {partition for partition, _ in one.items() ^ other.items()}
 
 
 class Lake:
@@ -200,17 +255,42 @@ class Lake:
         self.root = str(root).rstrip("/")
 
     def table(self, layer: str, name: str) -> StoredTable:
-        return StoredTable(Folder(self.spark, f"{self.root}/{layer}/{name}"))
+        return self[f"{layer}/{name}"]
+
+    def __getitem__(self, full_name: str) -> StoredTable:
+        return StoredTable(Folder(self.spark, f"{self.root}/{full_name}"))
 
     def table_names(self, layer: str) -> list[str]:
-        names = Folder(self.spark, f"{self.root}/{layer}").names()
-        return [name for name in names if self.table(layer, name).exists()]
+        return [full_name.removeprefix(f"{layer}/") for full_name in self.versions(layer)]
+
+    def versions(self, *layers: str) -> dict[str, int]:
+        """The current version of every ``layer/table`` in these layers."""
+        names = [f"{layer}/{name}" for layer in layers for name in Folder(self.spark, f"{self.root}/{layer}").names()]
+        return {name: version for name in names if (version := self[name].version())}
+
+    def why_stale(self, versions: Mapping[str, int]) -> dict[str, list[str]]:
+        """For each of these table versions that is out of date, a chain of inputs down to a table that has changed.
+
+        The whole graph of inputs is walked. Gold may agree with the fact and still be stale, because a merge
+        reached bronze and stopped before the fact.
+        """
+        current = cache(lambda name: self[name].version())
+        chains: dict[str, list[str]] = {}
+
+        def trace(name: str, version: int) -> list[str]:
+            if version != current(name):
+                return [name]
+            if version and name not in chains:
+                chains[name] = []
+                found = [chain for source in self[name].inputs(version).items() if (chain := trace(*source))]
+                chains[name] = [name, *min(found, key=len)] if found else []
+            return chains.get(name, [])
+
+        return {name: chain for name, version in versions.items() if (chain := trace(name, version))}
 
     def stale_tables(self, layer: str) -> list[str]:
-        """The tables of a layer that were computed from a table which has changed since."""
-        inputs = {name: self.table(layer, name).inputs() for name in self.table_names(layer)}
-        current = {source: self.table(*source.split("/")).version() for source in set().union(*inputs.values())}
-        return [name for name, versions in inputs.items() if not versions.items() <= current.items()]
+        """The tables of a layer that rest, however indirectly, on a table which has changed since."""
+        return [full_name.removeprefix(f"{layer}/") for full_name in self.why_stale(self.versions(layer))]
 
     def open_views(self, layers: Sequence[str] = (SILVER, GOLD)) -> list[str]:
         """Expose each table of these layers as a temporary view of its own name, and list the views."""

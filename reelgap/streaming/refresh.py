@@ -1,7 +1,7 @@
 """Streams that upsert into lake tables.
 
-Each micro-batch writes the new values of the rows it changed, never differences. A batch that Spark
-replays after a restart therefore writes the same values again, and nothing is counted twice.
+Each micro-batch rewrites the partitions that it touches with the new values of its rows, never with differences.
+A batch that Spark replays after a restart therefore writes the same values again, and nothing is counted twice.
 There are no watermarks: ratings arrive years late and must still count. State holds one small row
 per result row, which a session from ``build_session`` keeps in RocksDB rather than on the heap.
 
@@ -21,6 +21,7 @@ from reelgap.functions.dates import parse_iso_instant
 from reelgap.operators import drift, facts, lookups
 from reelgap.operators.reshape import condition_counts
 from reelgap.operators.skew import HotKeys
+from reelgap.plans import bronze, silver
 from reelgap.settings import LETTERBOXD, Platform
 from reelgap.sources.lake import StoredTable
 from reelgap.sources.lookup_log import NOT_FOUND, UNFINISHED, log_position, parse_records
@@ -55,7 +56,11 @@ def refresh_yearly_ratings(
     ratings: DataFrame, panel: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the movie-by-year panel equal to ``ratings_by_year`` of all the ratings streamed so far."""
-    return _start(drift.ratings_by_year(ratings), lambda batch: panel.upsert(batch, drift.PANEL_KEY), checkpoint, every)
+
+    def apply(years: DataFrame) -> None:
+        panel.upsert(years, drift.PANEL_KEY, bronze.ratings_by_year.layout)
+
+    return _start(drift.ratings_by_year(ratings), apply, checkpoint, every)
 
 
 def refresh_fact(
@@ -75,7 +80,7 @@ def refresh_fact(
     def apply(totals: DataFrame) -> None:
         with _held(totals):
             routed = hot_slugs.join(slugs.select("title_id", "slug"), totals)
-            fact.upsert(facts.averaged_fact(routed, platform), facts.FACT_KEY)
+            fact.upsert(facts.averaged_fact(routed, platform), facts.FACT_KEY, silver.ratings_fact.layout)
 
     return _start(facts.rating_totals(ratings, F.col("film_id").alias("slug")), apply, checkpoint, every)
 
@@ -88,7 +93,7 @@ def refresh_catalog_records(
     def apply(movies: DataFrame) -> None:
         with _held(lookups.latest_response(movies)) as arrived:
             news = _later_than_stored(arrived, records.read()) if records.exists() else arrived
-            records.upsert(news, lookups.RECORD_KEY)
+            records.upsert(news, lookups.RECORD_KEY, bronze.catalog_records.layout)
 
     return _start(lookups.flatten_movies(lines), apply, checkpoint, every)
 

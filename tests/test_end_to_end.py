@@ -44,11 +44,11 @@ def finished(run, sources, before_crawl, tmp_path_factory):
     root = shutil.copytree(before_crawl, tmp_path_factory.mktemp("finished") / "lake")
     landing.write_lookup_log(sources, root / "landing")
 
-    def write_then_fail(table, rows, write=StoredTable._write):
-        name = write(table, rows)
+    def write_then_fail(table, *args, write=StoredTable._write):
+        folders = write(table, *args)
         if table.folder.path.endswith("ratings_fact"):
             raise ConnectionError
-        return name
+        return folders
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(StoredTable, "_write", write_then_fail)

@@ -1,18 +1,21 @@
 """Merges and retractions must end at the rows of a rebuild, in any order and after any stop."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from reelgap.plans import bronze, gold, silver
 from reelgap.plans.increments import merge_rating_increment, retract_ratings
-from reelgap.plans.study import Study, Table
+from reelgap.plans.study import Study
 from reelgap.sources.lake import SILVER, Lake, StoredTable
 from reelgap.sources.schemas import TABLES
 from tests.support import assert_rows, rows_of
 
-FACT = Table("ratings_fact", SILVER, lambda study: study[silver.imdb_fact].unionByName(study[silver.ml32_fact]))
+FACT = replace(silver.ratings_fact, derive=lambda study: study[silver.imdb_fact].unionByName(study[silver.ml32_fact]))
 IMDB_ROWS = [(f"tt{number}", "imdb", 7.0, 9000) for number in (1, 2, 3)]
 
 
@@ -25,12 +28,16 @@ def ratings(table):
     return build
 
 
+def download(lake: Lake, ratings) -> None:
+    Study(lake, SimpleNamespace(table=lambda _: ratings)).store(bronze.ml32_ratings)
+
+
 @pytest.fixture
 def lake(spark, table, ratings, tmp_path):
     """Three titles. User 1 rated the first in two years and is the only rater of the second; the third is unrated."""
     lake = Lake(spark, str(tmp_path))
     first_load = ratings((1, 1, "1.0", 2001), (1, 1, "1.0", 2001), (1, 1, "2.0", 2002), (2, 1, "4.0", 2002))
-    lake.table("bronze", "ml32_ratings").replace(first_load.union(ratings((3, 1, "2.0", 2001), (1, 2, "3.0", 2003))))
+    download(lake, first_load.union(ratings((3, 1, "2.0", 2001), (1, 2, "3.0", 2003))))
     population = table("title_id string, platform string, average_rating double, num_votes int", *IMDB_ROWS)
     lake.table(SILVER, "population").replace(population)
     links = table("title_id string, movie_id bigint", ("tt1", 1), ("tt2", 2), ("tt3", 3))
@@ -71,10 +78,10 @@ def test_withdrawn_ratings_go_once_and_never_come_back(lake, table, ratings):
 
 @pytest.mark.parametrize("failing", ["bronze/ratings_by_year", "silver/ratings_fact"])
 def test_the_next_job_finishes_a_merge_that_was_stopped(lake, table, ratings, monkeypatch, failing):
-    def write_or_fail(stored, rows, write=StoredTable._write):
+    def write_or_fail(stored, *args, write=StoredTable._write):
         if stored.name == failing:
             raise ConnectionError
-        return write(stored, rows)
+        return write(stored, *args)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(StoredTable, "_write", write_or_fail)
@@ -82,3 +89,28 @@ def test_the_next_job_finishes_a_merge_that_was_stopped(lake, table, ratings, mo
     assert_ml32_rows(lake, {"tt1": (2.0, 5), "tt2": (3.0, 1)})
     retract_ratings(Study(lake), table(TABLES["rating_retractions"], (1, "user", 1, None)))
     assert_ml32_rows(lake, {"tt1": (3.0, 2), "tt3": (4.5, 1)})
+
+
+def test_a_delivery_and_a_withdrawn_year_touch_only_their_years_and_their_platform(lake, table, ratings):
+    earlier, panel, fact = (lake[each.full_name] for each in (bronze.ml32_ratings, bronze.ratings_by_year, FACT))
+    spared = [*earlier.partitions().values(), panel.partitions()[("2003",)], fact.partitions()[("imdb",)]]
+    contents = {file: file.read_bytes() for folder in spared for file in Path(folder).glob("*.parquet")}
+    # Made unreadable for a while, so that touching them would fail the jobs.
+    for file in contents:
+        file.write_bytes(b"no parquet")
+    merge_rating_increment(Study(lake), "week 1/2", ratings((4, 1, "3.0", 2002), (4, 3, "0.5", 2020)))
+    retract_ratings(Study(lake), table(TABLES["rating_retractions"], (1, "delivery", None, 2001)))
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert set(spared) <= {folder for stored in (earlier, panel, fact) for folder in stored.partitions().values()}
+    assert sorted(panel.partitions()) == [("2002",), ("2003",), ("2020",)]
+    assert_ml32_rows(lake, {"tt1": (3.0, 3), "tt2": (3.0, 1), "tt3": (0.5, 1)})
+
+
+def test_a_delivery_after_a_new_download_counts_on_top_of_that_download(lake, ratings):
+    download(lake, ratings((7, 2, "1.0", 2003)))
+    merge_rating_increment(Study(lake), "monday", ratings((8, 2, "2.0", 2020)))
+    assert_ml32_rows(lake, {"tt2": (1.5, 2)})
+    with pytest.raises(ValueError, match="cannot be named"):
+        merge_rating_increment(Study(lake), bronze.DOWNLOAD, ratings())

@@ -3,15 +3,18 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelgap.sources.folders import Folder
-from reelgap.sources.lake import DELETED, MAX_PENDING_UPSERTS, Commits, EmptyTableError, Lake, MissingTableError
+from reelgap.sources.lake import Commits, EmptyTableError, Lake, Layout, MissingTableError
 from reelgap.sources.scratch import materialize, shared_folder
 from tests.support import assert_rows
 
 SCHEMA = "key int, value string"
+YEARLY, BY_YEAR = f"year int, {SCHEMA}", Layout(["year"])
 
 
 @pytest.fixture
@@ -41,35 +44,87 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, stored, table):
     with pytest.raises(Exception, match="disk on fire"):
         stored.replace(failing)
     with pytest.raises(Exception, match="disk on fire"):
-        stored.upsert(failing, ["key"], delivery="monday")
+        stored.upsert(failing, ["key"])
     with pytest.raises(EmptyTableError):
         stored.replace(table(SCHEMA), allow_empty=False)
     assert_rows(stored.read(), [(1, "a")])
-    assert not stored.has_delivery("monday")
-
-
-def test_upserts_behave_like_a_dictionary_through_compaction(stored, table):
-    expected = {}
-    for turn in range(MAX_PENDING_UPSERTS + 4):
-        changes = {turn: "new", turn // 2: f"turn {turn}", None: f"null key {turn}"} if turn != 3 else {}
-        stored.upsert(table(SCHEMA, *changes.items()), ["key"], delivery=f"turn {turn}")
-        expected |= changes
-    assert_rows(stored.read(), list(expected.items()))
-    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 3
-    assert stored.has_delivery("turn 0")
-
-
-def test_small_upserts_and_removals_never_rewrite_the_rows_they_leave_alone(spark, stored, table):
-    stored.replace(spark.range(20_000).select(F.col("id").alias("key"), F.md5(F.hex("id")).alias("value")))
-    untouched, expected = set(stored.read().inputFiles()), dict(stored.read().collect())
-    for turn in range(20):
-        changes = table(f"{SCHEMA}, {DELETED} boolean", (turn // 2, f"turn {turn}", False), (turn + 5, None, True))
-        stored.upsert(changes, ["key"])
-        expected[turn // 2] = f"turn {turn}"
-        del expected[turn + 5]
-    assert untouched < set(stored.read().inputFiles())
-    assert len({Path(file).parent for file in stored.read().inputFiles()}) <= MAX_PENDING_UPSERTS + 1
-    assert_rows(stored.read(), list(expected.items()))
+    assert stored.version() == 1
+
+
+@pytest.mark.parametrize("columns", [[], ["key"], ["value"], ["value", "key"]], ids=str)
+def test_upserts_behave_like_a_dictionary_under_any_layout(stored, table, columns):
+    turns = [
+        {1: "a/b=c", 2: "007", 3: None, None: "é %41 [x],*"},
+        {1: "007", 4: "new", 3: "gone"},
+        {},
+        {None: None, 2: "gone", 5: "gone"},
+    ]
+    expected, is_kept = {}, ~F.col("value").eqNullSafe("gone")
+    for turn, changes in enumerate(turns):
+        rows = table(f"{SCHEMA}, turn int", *[(*change, turn) for change in changes.items()])
+        stored.upsert(rows, ["key"], Layout(columns), keep=is_kept)
+        expected |= {key: (key, value, turn) for key, value in changes.items()}
+        assert_rows(stored.read(), [row for row in expected.values() if row[1] != "gone"])
+    assert stored.version() == 3
+
+
+def test_an_upsert_neither_reads_nor_writes_the_partitions_that_it_leaves_alone(stored, table):
+    stored.replace(table(YEARLY, (2001, 1, "a"), (2002, 1, "b"), (2002, 2, "c"), (2003, 1, "d")), BY_YEAR)
+    before = stored.partitions()
+    (untouched,) = Path(before[("2001",)]).glob("*.parquet")
+    content = untouched.read_bytes()
+    # Made unreadable for a while, so that touching it would fail the job.
+    untouched.write_bytes(b"no parquet")
+    changes = table(YEARLY, (2002, 1, "B"), (2003, 1, None), (2004, 1, "e"))
+    stored.upsert(changes, ["year", "key"], keep=F.col("value").isNotNull())
+    assert_rows(stored.read().where(F.col("year") > 2001), [(2002, 1, "B"), (2002, 2, "c"), (2004, 1, "e")])
+    assert untouched.read_bytes() == b"no parquet"
+
+    untouched.write_bytes(content)
+    assert set(stored.partitions().items()) & set(before.items()) == {(("2001",), str(untouched.parent))}
+    assert stored.unused_folders() == [before[("2002",)], before[("2003",)]]
+    assert stored.read(version=1).count() == stored.read().count() == 4
+
+
+def test_a_read_after_upserts_is_one_pruned_scan(stored, table, capsys):
+    for year in (2001, 2002, 2001):
+        stored.upsert(table(YEARLY, (year, 1, "a")), ["year", "key"], BY_YEAR)
+    stored.read().where(F.col("year") == 2002).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert "= 2002" in plan.split("PartitionFilters")[1]
+
+
+def test_partitions_are_replaced_only_as_named(stored, table):
+    stored.replace_partitions(table(YEARLY, (2001, 1, "a"), (2002, 1, "b")), [("2001",), ("2002",)], BY_YEAR)
+    stored.replace_partitions(table(YEARLY, (2003, 1, "c")), [("2002",), ("2003",)], BY_YEAR)
+    with pytest.raises(ValueError, match="outside the partitions"):
+        stored.replace_partitions(table(YEARLY, (2001, 2, "x")), [("2003",)], BY_YEAR)
+    with pytest.raises(ValueError, match="not partitioned by key"):
+        stored.replace_partitions(table(YEARLY, (2001, 2, "x")), [("2",)], Layout(["key"]))
+    assert_rows(stored.read(), [(2001, 1, "a"), (2003, 1, "c")])
+
+
+@pytest.mark.parametrize("layout", [Layout(), BY_YEAR], ids=["whole", "partitioned"])
+def test_other_parquet_readers_find_the_current_rows_at_the_path(stored, table, layout):
+    stored.replace(table(YEARLY), layout)
+    assert pq.read_table(stored.path()).to_pydict() == {"year": [], "key": [], "value": []}
+    stored.upsert(table(YEARLY, (2001, 1, "a"), (2002, 1, "b")), ["year", "key"])
+    stored.upsert(table(YEARLY, (2002, 1, "B")), ["year", "key"])
+    assert sorted(duckdb.sql(f"FROM '{stored.path()}/*.parquet'").fetchall()) == [(2001, 1, "a"), (2002, 1, "B")]
+    assert stored.path() == stored.path() and stored.version() == 3
+
+
+def test_staleness_is_traced_through_every_layer_and_through_a_table_rewritten_from_itself(spark, table, tmp_path):
+    lake, rows = Lake(spark, str(tmp_path)), table(SCHEMA)
+    lake["bronze/raw"].replace(rows)
+    lake["silver/clean"].replace(rows, inputs={"bronze/raw": 1, "bronze/optional": 0})
+    lake["silver/clean"].replace(rows, inputs={"silver/clean": 1})
+    lake["gold/summary"].replace(rows, inputs={"silver/clean": 2})
+    assert lake.why_stale(lake.versions("silver", "gold")) == {}
+    assert lake.why_stale({"silver/clean": 1}) == {"silver/clean": ["silver/clean"]}
+    lake["bronze/optional"].replace(rows)
+    assert lake.why_stale({"gold/summary": 1}) == {"gold/summary": ["gold/summary", "silver/clean", "bronze/optional"]}
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
