@@ -7,7 +7,8 @@ from reelgap.functions import ColumnOrName, as_column
 
 # A CSV field is quoted with its inner quotes doubled, or does not start with a quote.
 # The quantifiers are possessive, so a field of any length matches without backtracking.
-_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
+CSV_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+CSV_FIELD = rf'"{CSV_QUOTED_TEXT}"|(?!")[^,]*+'
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -35,13 +36,19 @@ def distinct_genres(genres: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(genre_entries(F.coalesce(genres, F.lit(""))), ""))
 
 
-def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of one CSV line, unquoted; null if a quote is left open or followed by other text."""
-    closed = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(closed, F.lit(rf"\G({_CSV_FIELD}),"), 1)
-    return F.when(closed.rlike(rf"^(?:(?:{_CSV_FIELD}),)*+\z"), F.transform(fields, _unquote_csv))
+def split_csv(record: ColumnOrName) -> Column:
+    """The fields of one CSV record, still in their quotes; null if a quote is left open or followed by other text."""
+    closed = F.concat(record, F.lit(","))
+    fields = F.regexp_extract_all(closed, F.lit(rf"\G({CSV_FIELD}),"), 1)
+    well_formed = closed.rlike(rf"^(?:(?:{CSV_FIELD}),)*+\z")
+    return F.when(~as_column(record).contains('"'), F.split(record, ",")).when(well_formed, fields)
 
 
-def _unquote_csv(field: Column) -> Column:
+def unquote_csv(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def csv_fields(record: ColumnOrName) -> Column:
+    """The fields of ``split_csv`` without their quotes."""
+    return F.transform(split_csv(record), unquote_csv)

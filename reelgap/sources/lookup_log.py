@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelgap.operators.skew import input_bytes
 from reelgap.sources import schemas
-from reelgap.sources.delimited import base_name, read_numbered_lines
 from reelgap.sources.folders import Folder, escape_glob
+from reelgap.sources.lines import base_name, read_numbered_lines
 
 FETCH, SEARCH = "movie", "find"
 OK, NOT_FOUND = 200, 404

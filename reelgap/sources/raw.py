@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from reelgap.sources import delimited, feeds, lookup_log, schemas
 from reelgap.sources.folders import Folder, escape_glob
+from reelgap.sources.lines import read_numbered_lines
 
 LOOKUP_LOG = "tmdb_log"
 
@@ -122,7 +123,7 @@ class LandingZone:
 
     def feed(self, name: str) -> DataFrame:
         encoding = delimited.LATIN_1 if name == feeds.OLD_MOVIE_LIST else None
-        return delimited.read_numbered_lines(self.spark, self.locate(name), encoding).withColumn("feed", F.lit(name))
+        return read_numbered_lines(self.spark, self.locate(name), encoding).withColumn("feed", F.lit(name))
 
     def log(self) -> DataFrame:
         return lookup_log.read_response_log(self.spark, self.log_folder)

@@ -1,12 +1,17 @@
 """The delimited readers, on small files. The malformed lines are made up for the tests."""
 
+import csv
 import gzip
+import io
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelgap.sources import delimited, feeds
 from reelgap.sources.inference import describe_source
+from reelgap.sources.lines import read_numbered_lines
 from tests.support import assert_rows, rows_of
 
 
@@ -44,9 +49,64 @@ def test_line_endings_may_be_mixed_after_a_byte_order_mark(spark, tmp_path, mult
 
 
 def test_quoted_line_breaks_are_kept_as_they_are(spark, tmp_path):
-    (tmp_path / "films.csv").write_text('name,note\r\n"a\r\nb\nc\r","d\r\ne"\r\n')
+    (tmp_path / "films.csv").write_text('name,note\r\n"a\r\nb\nc\r","d\r\ne"\r\nf,"g\r"\nh,"\r"\r\n')
     rows = delimited.read_typed_csv(spark, str(tmp_path), "name string, note string", multiline=True)
-    assert_rows(rows, [("a\r\nb\nc\r", "d\r\ne")])
+    assert_rows(rows, [("a\r\nb\nc\r", "d\r\ne"), ("f", "g\r"), ("h", "\r")])
+
+
+def n_tasks_with_rows(rows) -> int:
+    return len(set(rows.select(F.spark_partition_id()).collect()))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_one_multiline_file_is_read_in_splits_as_python_reads_it_whole(spark, tmp_path, configure, seed):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    draw = random.Random(seed)
+
+    def field() -> str:
+        if draw.random() < 0.4:
+            return "x" + "".join(draw.choices(['"', "y", " "], k=draw.randrange(4)))
+        return '"{}"'.format("".join(draw.choices(['""', ",", "\n", "\r\n", "\r", "é", "z"], k=draw.randrange(7))))
+
+    records = [f"{field()},{number},{field()}" + draw.choice(["\n", "\r\n"]) for number in range(500)]
+    records[250] = '"{}",250,end\n'.format("a field that fills several splits\n" * 100)
+    text = "".join(["before,n,after\n", *records])
+    (tmp_path / "notes.csv").write_text(text, newline="")
+    (tmp_path / "more.csv.gz").write_bytes(gzip.compress(b'before,n,after\n"a\nb",-1,c'))
+    rows = delimited.read_typed_csv(spark, str(tmp_path), "before string, n int, after string", multiline=True)
+    expected = [(a or None, int(n), b or None) for a, n, b in list(csv.reader(io.StringIO(text, newline="")))[1:]]
+    assert_rows(rows, [*expected, ("a\nb", -1, "c")])
+    assert n_tasks_with_rows(rows) > 10
+
+
+def test_a_quote_that_is_never_closed_fails_with_its_own_line(spark, tmp_path):
+    (tmp_path / "films.csv").write_text('n,name\n1,"a\nb"\n2,"open\n3,rest\n')
+    with pytest.raises(Exception, match='does not fit .*: 2,"open(?!\n3)'):
+        delimited.read_typed_csv(spark, str(tmp_path), "n int, name string", multiline=True).count()
+
+
+def test_one_gzip_file_is_parsed_by_many_tasks_and_no_filter_hides_its_bad_line(spark, tmp_path, configure):
+    def read(*more_lines: str):
+        lines = ["id\tn", *[f"tt{number}\t{number}" for number in range(20_000)], *more_lines]
+        (tmp_path / "titles.tsv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+        return delimited.read_unquoted_tsv(spark, str(tmp_path), "id string, n int")
+
+    assert n_tasks_with_rows(read()) == 1
+    configure({"spark.sql.files.maxPartitionBytes": "50k"})
+    assert n_tasks_with_rows(read()) > 5
+    assert_rows(read(), [(f"tt{number}", number) for number in range(20_000)])
+    with pytest.raises(Exception, match="does not fit .*: bad\tmany"):
+        read("bad\tmany").where(F.col("id") == "tt7").collect()
+
+
+def test_a_row_that_reads_like_the_header_is_kept_and_a_file_may_be_empty(spark, tmp_path):
+    (tmp_path / "0.csv").write_text("")
+    assert delimited.read_typed_csv(spark, str(tmp_path), "a string, b date").collect() == []
+    (tmp_path / "1.csv").write_text("\na,b\na,b\n\nc,2001\n")
+    (tmp_path / "2.csv").write_text("a,b\n")
+    assert_rows(delimited.read_typed_csv(spark, str(tmp_path), "a string, b string"), [("a", "b"), ("c", "2001")])
+    with pytest.raises(Exception, match="does not fit .*: c,2001"):
+        delimited.read_typed_csv(spark, str(tmp_path), "a string, b date").collect()
 
 
 def test_dat_files_are_latin_1(spark, tmp_path):
@@ -61,11 +121,11 @@ def test_dat_files_are_latin_1(spark, tmp_path):
     [(delimited.read_unquoted_tsv, "\t"), (delimited.read_typed_csv, ","), (delimited.read_multichar_dat, "::")],
     ids=["tsv", "csv", "dat"],
 )
-def test_a_line_that_does_not_fit_fails_any_projection(spark, tmp_path, read, separator, line):
-    (tmp_path / "rows.txt").write_text(f"0|0\n{line}\n".replace("|", separator))
+def test_a_line_that_does_not_fit_fails_any_projection_and_any_filter(spark, tmp_path, read, separator, line):
+    (tmp_path / "rows.txt").write_text(f"{'0|0' if separator == '::' else 'a|b'}\n{line}\n".replace("|", separator))
     rows = read(spark, str(tmp_path), "a int, b int")
-    for action in (rows.collect, rows.select("b").collect, rows.count):
-        with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+    for action in (rows.collect, rows.select("b").collect, rows.count, rows.where(F.col("b") == 7).count):
+        with pytest.raises(Exception, match="A line does not fit"):
             action()
 
 
@@ -76,9 +136,9 @@ def test_a_decimal_is_never_rounded_to_fit(spark, tmp_path, rating):
         return rows_of(delimited.read_unquoted_tsv(spark, str(tmp_path), "rating decimal(2,1)"))
 
     assert read("0.5\n03.50\n4") == [(Decimal("0.5"),), (Decimal("3.5"),), (Decimal("4.0"),)]
-    with pytest.raises(Exception, match="Column rating holds a value"):
+    with pytest.raises(Exception, match=f"does not fit .*: {rating}"):
         read(rating)
-    with pytest.raises(Exception, match="Column rating holds a value"):
+    with pytest.raises(Exception, match=f"does not fit .*: {rating}"):
         delimited.read_unquoted_tsv(spark, str(tmp_path), "rating decimal(2,1)").count()
 
 
@@ -95,7 +155,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, tiny_splits
     files = {"a b+c.dat": [f"é{number}" if number % 7 else "" for number in range(1, 300)], "short.dat": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode("latin-1"))
-    numbered = delimited.read_numbered_lines(spark, str(tmp_path), delimited.LATIN_1)
+    numbered = read_numbered_lines(spark, str(tmp_path), delimited.LATIN_1)
     assert_rows(numbered, [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)])
 
 
