@@ -97,9 +97,9 @@ def run_retract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Reconcile gold with the stored fact, and rewrite the gold tables that are stale or damaged."""
+    """Reconcile gold with the stored fact, and rewrite the tables that are stale or damaged."""
     study = _study(spark, args)
-    refresh_gold(study.lake, study.settings).show(truncate=False)
+    refresh_gold(study.lake, study.settings, study.sources).show(truncate=False)
 
 
 def run_check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -118,7 +118,7 @@ def run_model(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Freeze the lake into a dated snapshot if gold is current and every check passes."""
+    """Freeze the lake into a dated snapshot if no table is stale and every check passes."""
     log.info("Published %s", publish_snapshot(_study(spark, args), args.destination).folder)
 
 

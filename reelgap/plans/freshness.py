@@ -1,26 +1,59 @@
-"""Find the gold tables that no longer follow from their inputs, and bring them up to date.
+"""Find the stored tables that no longer follow from their inputs, and bring them up to date.
 
-Two things are looked at. Versions tell which tables were computed before a merge, a retraction or a rerun stage.
-An independent recomputation from the stored fact tells which rows are wrong, whatever the reason.
+Two things are looked at. Versions tell which tables were computed before a merge, a retraction, a new download or
+a rerun stage. An independent recomputation from the stored fact tells which gold rows are wrong, whatever the reason.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.operators import reconciliation
 from reelgap.operators.divergence import PAIR
 from reelgap.operators.quality import compare_measures
-from reelgap.plans import box_office, gold, modelling, silver, stages
-from reelgap.plans.study import Study, log
+from reelgap.plans import box_office, bronze, gold, modelling, silver, stages
+from reelgap.plans.study import Study, Table, log
 from reelgap.session import side_by_side
 from reelgap.settings import DEFAULTS, Settings
-from reelgap.sources.lake import GOLD, REPORTS, Lake
+from reelgap.sources.lake import REPORTS, Lake
+from reelgap.sources.raw import RawSources
 from reelgap.sources.scratch import materialize
 
-_TABLES = (*stages.VALIDATE, *stages.ALL["gold"], *box_office.TABLES, *modelling.MODELS, gold.disagreement_cube)
-# For each gold table, the definition that writes it.
-WRITERS = {each.name: each for each in _TABLES if each.layer == GOLD}
-WRITERS[modelling.COMPONENT_SCORES] = modelling.platform_components
+# Everything that is computed from bronze, in groups that each need only the earlier ones.
+DERIVED = (
+    (bronze.ratings_by_year, *stages.BRIDGE),
+    stages.VALIDATE,
+    stages.FACTS,
+    (*stages.ALL["gold"], *box_office.TABLES),
+    (gold.disagreement_cube, *modelling.MODELS),
+)
+# Two tables are written by one stage and completed by a later one, which shows in one more input.
+COMPLETED_FROM = {silver.id_bridge: bronze.catalog_records, silver.titles: silver.title_countries}
+
+
+def update_stale_tables(
+    lake: Lake, settings: Settings = DEFAULTS, sources: RawSources | None = None, damaged: Collection[str] = ()
+) -> list[str]:
+    """Recompute the stored tables that are stale or named in ``damaged``, and no others; returns their names.
+
+    What is due is read from the lake itself, so a run that was stopped is finished by the next one.
+    ``sources`` is needed only where the box office feed has been loaded and lies outside the landing zone.
+    """
+
+    def is_unfinished(each: Table) -> bool:
+        stored, addition = lake[each.full_name], COMPLETED_FROM[each].full_name
+        return stored.exists() and lake[addition].exists() and addition not in stored.inputs()
+
+    updated = []
+    for group in DERIVED:
+        stale = lake.why_stale({each.full_name: lake[each.full_name].version() for each in group})
+        unfinished = [each for each in group if each in COMPLETED_FROM and is_unfinished(each)]
+        due = [each for each in group if each.full_name in stale or each.name in damaged or each in unfinished]
+        Study(lake, sources or stages.landing_zone(lake), settings).store(*due)
+        updated += [each.name for each in due if each.name not in updated]
+    log.info("Brought up to date: %s", ", ".join(updated) or "nothing")
+    return updated
 
 
 def reconcile_gold(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,20 +82,15 @@ def reconcile_gold(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
     return platforms.unionByName(pairs).withColumn("is_current", is_current)
 
 
-def refresh_gold(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rewrite the gold tables that are stale or damaged, and store and return the reconciliation before and after.
+def refresh_gold(lake: Lake, settings: Settings = DEFAULTS, sources: RawSources | None = None) -> DataFrame:
+    """Rewrite the tables that are stale or damaged, and store and return gold's reconciliation before and after.
 
-    Every table is replaced in one step, and those that a stopped refresh did not reach stay stale for the next one.
+    That also finishes a merge which was stopped. Every table is replaced in one step, and those that a stopped
+    refresh did not reach stay stale for the next one.
     """
     before = materialize(reconcile_gold(lake, settings), "reconciliation")
     damaged = [row.table_name for row in before.where(~F.col("is_current")).select("table_name").distinct().collect()]
-
-    # Some gold tables are computed from others, and turn stale only when those are rewritten.
-    due = {*damaged, *lake.stale_tables(GOLD)} & WRITERS.keys()
-    while due:
-        Study(lake, settings=settings).store(*[WRITERS[name] for name in due])
-        log.info("Refreshed %s", ", ".join(sorted(due)))
-        due = set(lake.stale_tables(GOLD)) & WRITERS.keys()
+    update_stale_tables(lake, settings, sources, damaged)
 
     after = reconcile_gold(lake, settings).select(F.lit("after").alias("phase"), "*")
     report = lake.table(REPORTS, "gold_reconciliation")

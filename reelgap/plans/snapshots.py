@@ -8,6 +8,7 @@ A snapshot folder holds one copy of the tables per publication, and the manifest
 The manifest is written last, so a snapshot is replaced whole or not at all.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from uuid import uuid4
@@ -21,11 +22,9 @@ from reelgap.settings import Settings
 from reelgap.sources.folders import Folder
 from reelgap.sources.lake import GOLD, Commits, Lake, MissingTableError
 
-SILVER_TABLES = checks.DIMENSION_TABLES + checks.FACT_TABLES
-
 
 class PublicationRefused(Exception):
-    """Gold is stale or an integrity check failed, and nothing was written."""
+    """A table is stale or an integrity check failed, and nothing was written."""
 
 
 @dataclass(frozen=True)
@@ -51,24 +50,28 @@ def publish_snapshot(
     name: str = "ratings-study",
     day: date | None = None,
 ) -> Snapshot:
-    """Check the lake, then copy six silver tables and all gold. Raises ``PublicationRefused`` on any fault."""
+    """Check the lake, then copy six silver tables and all gold. Raises ``PublicationRefused`` on any fault.
+
+    The versions that are checked are the ones that are copied, and each must rest on current versions all the way
+    down to bronze. So a job that was stopped halfway, or that runs meanwhile, cannot leave a snapshot that
+    contradicts itself.
+    """
     lake, settings = study.lake, settings or study.settings
-    _refuse_stale_gold(lake)
+    gold_versions = lake.versions(GOLD)
+    _refuse_stale(lake, gold_versions)
+    versions = gold_versions | study.versions_behind(*checks.CHECKED)
+    _refuse_stale(lake, versions)
     verdict = checks.read_verdict(checks.check_results(study, settings))
     if not verdict.passed:
         raise PublicationRefused(str(verdict))
-
-    # The study still holds the versions that were checked, even if a rebuild has replaced them since.
-    tables = {(GOLD, table_name): lake.table(GOLD, table_name).read() for table_name in lake.table_names(GOLD)}
-    tables |= {(checked.layer, checked.name): study[checked] for checked in SILVER_TABLES + checks.GOLD_TABLES}
-    # A merge may have come in while those were being opened.
-    _refuse_stale_gold(lake)
+    published = sorted([*gold_versions, *(each.full_name for each in checks.SILVER_TABLES)])
+    tables = {full_name: lake[full_name].read(versions[full_name]) for full_name in published}
 
     now = datetime.now(UTC)
     day = day or now.date()
     folder, release = Folder(lake.spark, f"{destination}/{name}-{day}"), f"release-{uuid4().hex}"
     copy = Lake(lake.spark, f"{folder.path}/{release}")
-    side_by_side(lake.spark, lambda place: copy.table(*place).replace(tables[place]), tables)
+    side_by_side(lake.spark, lambda full_name: copy[full_name].replace(tables[full_name]), tables)
 
     manifest = {
         "name": f"{name}-{day}",
@@ -77,12 +80,14 @@ def publish_snapshot(
         "checks": str(verdict),
         "source_dates": {source.name: str(source.collected_on) for source in (*settings.platforms, settings.panel)},
         "release": release,
-        "tables": {"/".join(place): dict(tables[place].dtypes) for place in sorted(tables)},
+        "tables": {full_name: dict(rows.dtypes) for full_name, rows in tables.items()},
+        "lake_versions": {full_name: versions[full_name] for full_name in published},
     }
     manifests = Commits(folder / "manifests")
     return Snapshot(folder.path, manifests.add(manifest, after=manifests.latest()), copy)
 
 
-def _refuse_stale_gold(lake: Lake) -> None:
-    if stale := lake.stale_tables(GOLD):
-        raise PublicationRefused(f"Refresh gold first: the inputs of {', '.join(stale)} have changed")
+def _refuse_stale(lake: Lake, versions: Mapping[str, int]) -> None:
+    if chains := lake.why_stale(versions):
+        example = " <- ".join(min(chains.values(), key=len))
+        raise PublicationRefused(f"Refresh the lake first: {', '.join(chains)} are stale ({example}, which changed)")

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from reelgap.cli import main
 from reelgap.operators.facts import FACT_COLUMNS
-from reelgap.plans import analysis, snapshots
+from reelgap.plans import analysis, gold, snapshots
+from reelgap.plans.freshness import update_stale_tables
+from reelgap.plans.increments import merge_rating_increment
 from reelgap.plans.study import Study
 from reelgap.queries.registry import expected_sql
 from reelgap.settings import Settings
-from reelgap.sources.lake import EmptyTableError, Lake, StoredTable
+from reelgap.sources.lake import Commits, EmptyTableError, Lake, StoredTable
 from tests import landing
 from tests.awkward import envelope
 from tests.support import assert_matches_sql, data_dir, open_sources, rows_of
@@ -163,6 +165,46 @@ def test_a_merged_delivery_counts_once_and_is_published_only_with_refreshed_gold
     assert run("publish", lake.root, tmp_path / "out", *SMALL_FRAME) == 0
 
 
+@pytest.mark.parametrize("last_commit", ["ml32_ratings", "ratings_by_year", "ratings_fact"])
+def test_a_merge_stopped_after_any_commit_is_not_published_until_it_is_finished(lake, table, tmp_path, last_commit):
+    def add_then_stop(commits, *args, add=Commits.add, **options):
+        commit = add(commits, *args, **options)
+        if commits._folder.path.endswith(f"{last_commit}/commits"):
+            raise ConnectionError
+        return commit
+
+    def votes(of: Lake) -> list[int]:
+        fact, drift = of["silver/ratings_fact"].read().where("platform = 'ml32'"), of["gold/rating_drift"].read()
+        return [fact.groupBy().sum("n_votes").first()[0], drift.groupBy().sum("n_ratings").first()[0]]
+
+    settings, before = Settings(min_frame_titles=1), votes(lake)
+    movie = lake["silver/primary_links"].read().join(lake["silver/titles"].read(), "title_id").first()
+    delivery = table("user_id long, movie_id long, rating double, ts long", (-1, movie.movie_id, 4.5, 1_600_000_000))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Commits, "add", add_then_stop)
+        merge_rating_increment(Study(lake), "november", delivery)
+    with pytest.raises(snapshots.PublicationRefused, match=f"{last_commit}, which changed|ratings_by_year, which"):
+        snapshots.publish_snapshot(Study(lake, settings=settings), str(tmp_path / "out"))
+
+    # Gold that agrees with its direct inputs must not be enough.
+    Study(lake).store(gold.normalized_ratings, gold.pair_divergence, gold.rating_drift)
+    if last_commit != "ratings_fact":
+        with pytest.raises(snapshots.PublicationRefused, match=f"{last_commit}, which changed"):
+            snapshots.publish_snapshot(Study(lake, settings=settings), str(tmp_path / "out"))
+        assert "ratings_fact" in update_stale_tables(lake)
+    assert not (tmp_path / "out").exists()
+    snapshot = snapshots.publish_snapshot(Study(lake, settings=settings), str(tmp_path / "out"))
+    assert votes(snapshot.lake) == [before[0] + 1] * 2
+
+
+def test_a_study_that_holds_superseded_versions_cannot_publish(lake, tmp_path):
+    study = Study(lake, settings=Settings(min_frame_titles=1))
+    study.get(gold.rating_drift)
+    Study(lake).store(gold.rating_drift)
+    with pytest.raises(snapshots.PublicationRefused, match="gold/rating_drift"):
+        snapshots.publish_snapshot(study, str(tmp_path / "out"))
+
+
 def test_a_source_is_read_where_it_lies_with_its_own_markers_and_date(lake, run, tmp_path, caplog):
     export = tmp_path / "query [1].tsv"
     options = ["--source", f"wikidata_ids={export}", "--blank-node-prefix", "_:", "--catalog-url-marker", "/film/"]
