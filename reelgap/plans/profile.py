@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.ids import TITLE_ID_PATTERN
+from reelgap.functions.text import csv_fields
 from reelgap.operators import aliases, audit, calibration, demographics, matching, profiling
 from reelgap.operators.bridge import linked_titles
 from reelgap.operators.quality import in_range
 from reelgap.operators.ranking import top_rows
-from reelgap.operators.reshape import stack_labelled, table_counts
+from reelgap.operators.reshape import literal_rows, stack_labelled, table_counts
 from reelgap.plans import bronze, silver
 from reelgap.plans.study import Study, table, view
-from reelgap.sources.feeds import BOX_OFFICE, OLD_MOVIE_LIST, box_office_text, good_lines
-from reelgap.sources.inference import describe_source
+from reelgap.sources.feeds import BOX_OFFICE, OLD_MOVIE_LIST, good_lines
+from reelgap.sources.inference import FOUND_COLUMNS, describe_source, discover_columns
 from reelgap.sources.lake import REPORTS
 
 PROFILED_SOURCES = (
@@ -49,10 +50,14 @@ def source_row_counts(study: Study) -> DataFrame:
 
 @table(REPORTS)
 def source_schemas(study: Study) -> DataFrame:
-    """The columns of each source with the types that their values suggest, to hold the declared ones against."""
-    texts = {name: study.sources.text(name) for name in DESCRIBED_SOURCES}
-    texts[BOX_OFFICE] = box_office_text(study.sources.feed(BOX_OFFICE))
-    return stack_labelled("source", {name: describe_source(text) for name, text in texts.items()})
+    """The columns of each source with the types that their values suggest, to hold the declared ones against.
+
+    The box office feed is known to have bad lines, so there a type need only fit nearly all values.
+    """
+    described = {name: describe_source(study.sources.text(name)) for name in DESCRIBED_SOURCES}
+    found = discover_columns(study.sources.feed(BOX_OFFICE).withColumn("fields", csv_fields("raw_line")))
+    described[BOX_OFFICE] = literal_rows(study.spark, found, FOUND_COLUMNS).drop("n_misfit")
+    return stack_labelled("source", described)
 
 
 @view()

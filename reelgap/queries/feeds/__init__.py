@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgap.functions.text import join_values
 from reelgap.operators.lookups import RECORD_KEY
-from reelgap.plans import bronze, profile, reports
+from reelgap.plans import bronze, profile, reports, undeclared
 from reelgap.plans.study import study_of
-from reelgap.sources.feeds import good_lines
+from reelgap.sources.feeds import BOX_OFFICE, NEW_MOVIE_LIST, good_lines
 
 
 def read_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,13 @@ def read_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
     return study[bronze.box_office_lines].drop("feed", "raw_line")
 
 
+def load_undeclared_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the two CSV feeds as if nothing were known of them, and list the columns and types that were found."""
+    study = study_of(spark, data_dir)
+    lines = {name: study.sources.feed(name) for name in (BOX_OFFICE, NEW_MOVIE_LIST)}
+    return undeclared.load_undeclared_feeds(study.lake, lines, min_share=0.95)
+
+
 def revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period, distinct entries and titles, and total takings of the box office feed."""
     return study_of(spark, data_dir)[profile.revenue_profile]

@@ -13,7 +13,6 @@ from reelgap.functions.text import csv_fields, empty_to_null
 OLD_MOVIE_LIST, NEW_MOVIE_LIST, BOX_OFFICE = "ml1_movies", "ml32_movies", "box_office"
 
 LINE_COLUMNS = ("feed", "file_name", "line_no", "raw_line")
-BOX_OFFICE_HEADER = ("id", "date", "title", "revenue", "theaters", "distributor")
 
 
 def parse_titles(basics: DataFrame) -> DataFrame:
@@ -58,12 +57,6 @@ def parse_box_office(lines: DataFrame) -> DataFrame:
     return _typed(_split_csv(lines), columns, columns["show_date"].isNotNull() & revenue_fits & theaters_fit)
 
 
-def box_office_text(lines: DataFrame) -> DataFrame:
-    """The untyped fields of the box office lines that have as many as the header."""
-    complete = _split_csv(lines).where(F.array_size("fields") == len(BOX_OFFICE_HEADER))
-    return complete.select([_field(position).alias(name) for position, name in enumerate(BOX_OFFICE_HEADER)])
-
-
 def good_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("is_good")).drop("is_good", "raw_line")
 

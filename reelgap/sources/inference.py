@@ -3,38 +3,88 @@
 Spark's own inference reads the id ``0114709`` as a number and loses its zero; this one does not.
 """
 
+from fractions import Fraction
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgap.functions.dates import parse_iso_date
+
 _WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]{0,17})"
 
-# Each type can hold every value of the ones before it.
-TYPES = ("bigint", "double", "string")
+# The types to try, in order of preference. What fits none of them is a string.
+NUMBER_TYPES = ("bigint", "double")
+TYPES = (*NUMBER_TYPES, "date")
+MIN_SHARE = 0.95
+
+FOUND_COLUMNS = "column_no int, column_name string, inferred_type string, n_missing bigint, n_misfit bigint"
 
 
-def describe_source(text: DataFrame) -> DataFrame:
-    """Per column of an all-text table: its position, the narrowest type that fits every value, and gaps.
+def fits_type(value: Column, kind: str) -> Column:
+    """Whether a text, untrimmed, is written as a value of a type."""
+    match kind:
+        case "bigint":
+            return value.rlike(rf"^{_WHOLE_NUMBER}\z")
+        case "double":
+            return value.rlike(rf"^{_WHOLE_NUMBER}(?:\.[0-9]+)?\z")
+        case "date":
+            return parse_iso_date(value).isNotNull()
+    return F.lit(True)
+
+
+def describe_source(text: DataFrame, types: tuple[str, ...] = TYPES) -> DataFrame:
+    """Per column of an all-text table: its position, the first of ``types`` that fits every value, and gaps.
 
     All values are judged, in one pass.
     """
     described = []
     for position, name in enumerate(text.columns):
         value = text[position]
-        widest = F.max(F.when(value != "", _narrowest_type(value)))
+        fitting = [F.when(F.bool_and(F.when(value != "", fits_type(value, kind))), kind) for kind in types]
         described.append(
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.lit(position + 1).alias("column_no"),
-                F.coalesce(F.get(F.lit(list(TYPES)), widest), F.lit("string")).alias("inferred_type"),
+                F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
                 F.count_if(value.isNull() | (value == "")).alias("n_missing"),
             )
         )
     return text.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
 
-def _narrowest_type(value: Column) -> Column:
-    return (
-        F.when(value.rlike(rf"^{_WHOLE_NUMBER}\z"), TYPES.index("bigint"))
-        .when(value.rlike(rf"^{_WHOLE_NUMBER}\.[0-9]+\z"), TYPES.index("double"))
-        .otherwise(TYPES.index("string"))
-    )
+class FoundColumn(NamedTuple):
+    """A column of a dirty feed, with how many of its values are empty and how many do not fit its type."""
+
+    column_no: int
+    column_name: str
+    inferred_type: str
+    n_missing: int
+    n_misfit: int
+
+
+def discover_columns(lines: DataFrame, min_share: float = MIN_SHARE) -> list[FoundColumn]:
+    """The columns of a dirty feed, from rows of ``line_no``, ``raw_line`` and ``fields``, which is null if malformed.
+
+    They are named by the commonest well-formed first line, and without one there are none. A column has the type that
+    fits most of its non-empty values, if that is ``min_share`` of them or more. Only complete lines are judged.
+    """
+    is_header, fields, value = F.col("line_no") == 1, F.col("fields"), F.col("value")
+    headers = lines.where(is_header & fields.isNotNull()).groupBy("raw_line", "fields").count()
+    header = headers.orderBy(F.desc("count"), "raw_line").first()
+    if header is None:
+        return []
+
+    complete = lines.where(~is_header & (F.array_size(fields) == len(header.fields)))
+    per_type = [F.count_if(fits_type(value, kind)).alias(kind) for kind in TYPES]
+    values = complete.select(F.posexplode(fields).alias("place", "value")).groupBy("place")
+    tallies = values.agg(F.count_if(value == "").alias("empty"), F.count_if(value != "").alias("string"), *per_type)
+    by_place = {row.place: row for row in tallies.collect()}
+
+    found = []
+    for place, name in enumerate(header.fields):
+        n = by_place.get(place) or dict.fromkeys(tallies.columns, 0)
+        best = max(TYPES, key=lambda kind: n[kind])
+        kind = best if n[best] and n[best] >= Fraction(str(min_share)) * n["string"] else "string"
+        found.append(FoundColumn(place + 1, name, kind, n["empty"], n["string"] - n[kind]))
+    return found
