@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelgap.functions.bands import age_band
 from reelgap.functions.numeric import NORMAL_95, exact_mean, percent, round_half_away, rounded_mean, sum_or_zero
 from reelgap.functions.text import genre_entries
-from reelgap.operators.facts import WINDOW, merge_totals, rating_totals
+from reelgap.operators.facts import merge_totals, rating_totals
 from reelgap.operators.reshape import complete_groups, row_count, with_share
 from reelgap.operators.skew import HotKeys, balanced_join
 from reelgap.settings import DEFAULTS, PANEL, Platform
@@ -37,7 +37,7 @@ def demographic_fact(
             "age_band": age_band(),
             "mean_rating": exact_mean("rating_tenths", "n_rated"),
             "collected_on": F.lit(panel.collected_on.isoformat()).cast("date"),
-            "measure_kind": F.lit(WINDOW),
+            "measure_kind": F.lit(panel.measure_kind),
         }
     )
     return described.select(*DEMOGRAPHIC_COLUMNS, "n_rated", "rating_tenths")

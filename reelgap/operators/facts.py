@@ -11,9 +11,6 @@ from reelgap.settings import DEFAULTS, Platform
 FACT_KEY = ("title_id", "platform")
 FACT_COLUMNS = (*FACT_KEY, "rating", "scale_min", "scale_max", "n_votes", "collected_on", "measure_kind")
 
-# A measure over a platform's whole history, as against one over a window of time.
-CUMULATIVE, WINDOW = "cumulative", "window"
-
 # Rows, rows with a rating, and the sum of those ratings in tenths. Unlike a mean, these can be added up.
 TOTALS = ("n_ratings", "n_rated", "rating_tenths")
 
@@ -65,7 +62,7 @@ def _fact_rows(
         F.lit(float(platform.scale_max)).alias("scale_max"),
         n_votes.cast("bigint").alias("n_votes"),
         F.lit(platform.collected_on.isoformat()).cast("date").alias("collected_on"),
-        F.lit(CUMULATIVE).alias("measure_kind"),
+        F.lit(platform.measure_kind).alias("measure_kind"),
         n_rated.cast("bigint").alias("n_rated"),
         rating_tenths.cast("bigint").alias("rating_tenths"),
     )

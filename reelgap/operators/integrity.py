@@ -1,5 +1,7 @@
 """The 26 integrity checks that silver and gold must pass before they are published."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from reelgap.functions.numeric import is_finite
 from reelgap.functions.payload import AGE_CLASSES
 from reelgap.operators.demographics import DEMOGRAPHIC_KEY
 from reelgap.operators.divergence import PAIR
-from reelgap.operators.facts import CUMULATIVE, FACT_KEY, WINDOW
+from reelgap.operators.facts import FACT_KEY
 from reelgap.operators.metadata import country_counts
 from reelgap.operators.quality import (
     Check,
@@ -24,7 +26,7 @@ from reelgap.operators.quality import (
     in_range,
 )
 from reelgap.operators.validation import VALIDATED_METHODS
-from reelgap.settings import DEFAULTS, Settings
+from reelgap.settings import CUMULATIVE, DEFAULTS, WINDOW, Platform, Settings
 
 GAP_TOLERANCE = 1e-9
 
@@ -55,11 +57,22 @@ def dimension_checks(
 
 
 def fact_checks(
-    fact: DataFrame, demographic: DataFrame, titles: DataFrame, panel: DataFrame, settings: Settings = DEFAULTS
+    fact: DataFrame,
+    demographic: DataFrame,
+    titles: DataFrame,
+    panel: DataFrame,
+    settings: Settings = DEFAULTS,
+    added: Sequence[Platform] = (),
 ) -> list[Check]:
-    """Checks 12 to 21: the ratings fact, and the demographic fact against the raw ``panel`` ratings."""
+    """Checks 12 to 21: the ratings fact, and the demographic fact against the raw ``panel`` ratings.
+
+    Besides the platforms of the settings, the fact may hold those ``added``, each with its own kind of measure.
+    """
+    kinds = {platform.name: platform.measure_kind for platform in (*settings.platforms, *added)}
+    windowed = F.col("platform").isin([name for name, kind in kinds.items() if kind == WINDOW])
+    own_kind = F.col("measure_kind").eqNullSafe(F.when(windowed, WINDOW).otherwise(CUMULATIVE))
     on_scale = in_range("rating", F.col("scale_min"), F.col("scale_max"), nullable=False)
-    labelled = F.col("collected_on").isNotNull(), accepted("measure_kind", [CUMULATIVE], nullable=False)
+    labelled = F.col("collected_on").isNotNull(), own_kind
     imdb_rows = F.count_if(F.col("platform") == settings.imdb.name)
     sound_cell = (
         in_range("mean_rating", settings.panel.scale_min, settings.panel.scale_max),
@@ -69,10 +82,10 @@ def fact_checks(
     return [
         Check(12, "every rated title is in the frame", check_foreign_key(fact, titles, "title_id")),
         Check(13, "a title has one rating per platform", check_unique(fact, FACT_KEY)),
-        Check(14, "platforms are known", check_invariant(fact, accepted("platform", settings.platform_names))),
+        Check(14, "platforms are known", check_invariant(fact, accepted("platform", list(kinds)))),
         Check(15, "ratings lie on their scale", check_invariant(fact, on_scale)),
         Check(16, "every rating has votes", check_invariant(fact, in_range("n_votes", 1, nullable=False))),
-        Check(17, "ratings are dated and cumulative", check_invariant(fact, *labelled)),
+        Check(17, "ratings are dated and of their platform's kind", check_invariant(fact, *labelled)),
         Check(18, "imdb rates the whole frame", check_total(fact, imdb_rows, titles)),
         Check(19, "no demographic cell repeats", check_unique(demographic, DEMOGRAPHIC_KEY)),
         Check(20, "demographic cells are plausible", check_invariant(demographic, *sound_cell)),

@@ -42,6 +42,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables of one schema hold the same rows equally often, going by sums of 64-bit row hashes."""
+    columns = [F.col(name) for name in one.columns]
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*columns, *[column.isNull() for column in columns]).cast("decimal(20,0)")
+    signed = one.select(row_hash.alias("hash")).union(other.select(-row_hash))
+    return not signed.agg(F.sum("hash")).first()[0]
+
+
 def by_grain(rows: DataFrame, buckets: Mapping[str, Column], label: str = "grain") -> DataFrame:
     """Repeat each row for every grain at which it has a ``bucket``, so that one aggregation serves all."""
     choices = [

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from reelgap.operators import drift, lookups
 from reelgap.plans.study import Study, Table, table, view
+from reelgap.settings import Platform
 from reelgap.sources import feeds
 from reelgap.sources.lake import BRONZE, Layout
 
 # The users and years whose ml32 ratings no longer count. Only a retraction writes this table, so it outlasts rebuilds.
 WITHDRAWALS = "withdrawals"
+# The descriptions and raw ratings of the platforms that were added later. These outlast rebuilds too.
+ADDED_PLATFORMS, ADDED_RATINGS = "added_platforms", "added_ratings"
 # The delivery that the downloaded ml32 ratings count as.
 DOWNLOAD = "download"
 
@@ -93,3 +96,9 @@ def ml32_movies_rejected(study: Study) -> DataFrame:
 @view()
 def box_office_lines(study: Study) -> DataFrame:
     return feeds.parse_box_office(study.sources.feed(feeds.BOX_OFFICE))
+
+
+def added_platforms(study: Study) -> list[Platform]:
+    """The platforms that have been added to the lake, by name."""
+    described = study.optional(BRONZE, ADDED_PLATFORMS)
+    return [] if described is None else [Platform(*row) for row in sorted(described.collect())]

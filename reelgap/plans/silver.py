@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.operators import bridge, demographics, facts, frame, metadata, validation
+from reelgap.operators import bridge, demographics, facts, frame, metadata, platforms, validation
 from reelgap.plans import bronze
 from reelgap.plans.study import Study, table, view
-from reelgap.sources.lake import SILVER, Layout
+from reelgap.sources.lake import BRONZE, SILVER, Layout
 
 
 @view()
@@ -117,10 +117,18 @@ def ml32_fact(study: Study) -> DataFrame:
 PLATFORM_FACTS = (imdb_fact, letterboxd_fact, ml32_fact, tmdb_fact)
 
 
+@view()
+def film_titles(study: Study) -> DataFrame:
+    return platforms.film_titles(*study.get(population, movie_titles))
+
+
 @table(SILVER, reused=True, layout=Layout(["platform"], grouped=True))
 def ratings_fact(study: Study) -> DataFrame:
     # The totals give the letterboxd rows and also decide the slugs, through which the catalogue's rows are found.
-    return reduce(DataFrame.unionByName, study.sharing(slug_totals).get(*PLATFORM_FACTS))
+    built_in = study.sharing(slug_totals).get(*PLATFORM_FACTS)
+    described, ratings = bronze.added_platforms(study), study.optional(BRONZE, bronze.ADDED_RATINGS)
+    added = [platforms.platform_fact(ratings, study[film_titles], platform) for platform in described]
+    return reduce(DataFrame.unionByName, built_in + added)
 
 
 @view()

@@ -7,22 +7,26 @@ from typing import Self
 
 from reelgap.functions.ids import BLANK_NODE_PREFIX, CATALOG_URL_MARKER
 
+# A measure over a platform's whole history, as against one over a window of time.
+CUMULATIVE, WINDOW = "cumulative", "window"
+
 
 @dataclass(frozen=True)
 class Platform:
-    """A rating platform, its scale and the day its ratings were collected."""
+    """A rating platform, its inclusive scale, the day its ratings were collected and the time that they cover."""
 
     name: str
     scale_min: float
     scale_max: float
     collected_on: date
+    measure_kind: str = CUMULATIVE
 
 
 IMDB = Platform("imdb", 1.0, 10.0, date(2026, 9, 13))
 LETTERBOXD = Platform("letterboxd", 0.5, 5.0, date(2023, 10, 10))
 ML32 = Platform("ml32", 0.5, 5.0, date(2023, 10, 13))
 TMDB = Platform("tmdb", 0.0, 10.0, date(2026, 9, 13))
-PANEL = Platform("ml1", 1.0, 5.0, date(2003, 2, 28))
+PANEL = Platform("ml1", 1.0, 5.0, date(2003, 2, 28), WINDOW)
 
 
 @dataclass(frozen=True)
