@@ -55,8 +55,7 @@ class ParquetSources:
         return self._scan(name, schemas.TABLES[name])
 
     def text(self, name: str) -> DataFrame:
-        rows = self.table(name)
-        return rows.select([F.col(column).cast("string") for column in rows.columns])
+        return _as_text(self.table(name))
 
     def feed(self, name: str) -> DataFrame:
         return self._scan("landing_lines", schemas.FEED_LINES).where(F.col("feed") == name)
@@ -130,3 +129,39 @@ class LandingZone:
 
     def has_log(self) -> bool:
         return lookup_log.has_response_log(self.spark, self.log_folder)
+
+
+class RenewedSources:
+    """Other sources, with some of them replaced by the rows of a newer download."""
+
+    def __init__(self, others: RawSources, downloads: Mapping[str, DataFrame]):
+        self._others, self._downloads = others, downloads
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._downloads:
+            return self._others.table(name)
+        declared = StructType.fromDDL(schemas.TABLES[name])
+        return self._downloads[name].select([F.col(field.name).cast(field.dataType) for field in declared])
+
+    def text(self, name: str) -> DataFrame:
+        return _as_text(self.table(name))
+
+    def feed(self, name: str) -> DataFrame:
+        return self._downloads[name] if name in self._downloads else self._others.feed(name)
+
+    def log(self) -> DataFrame:
+        return self._downloads[LOOKUP_LOG] if LOOKUP_LOG in self._downloads else self._others.log()
+
+    def has_log(self) -> bool:
+        return LOOKUP_LOG in self._downloads or self._others.has_log()
+
+
+def read_source(sources: RawSources, name: str) -> DataFrame:
+    """Any of ``SOURCE_NAMES``, in the form that it has."""
+    if name == LOOKUP_LOG:
+        return sources.log()
+    return sources.table(name) if name in schemas.TABLES else sources.feed(name)
+
+
+def _as_text(rows: DataFrame) -> DataFrame:
+    return rows.select([F.col(column).cast("string") for column in rows.columns])
