@@ -1,8 +1,9 @@
 """Freeze the tables that analysts use into a dated snapshot, if they are current and pass every integrity check.
 
-A snapshot folder holds one copy of the tables per publication, and the manifests that name them::
+A snapshot folder holds the tables and the dictionary of each publication, and the manifests that name them::
 
     <destination>/ratings-study-2026-09-13/release-<id>/silver/...
+    <destination>/ratings-study-2026-09-13/release-<id>/dictionary-1.md
     <destination>/ratings-study-2026-09-13/manifests/00000001.json
 
 The manifest is written last, so a snapshot is replaced whole or not at all.
@@ -16,6 +17,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from reelgap.plans import checks
+from reelgap.plans.dictionary import build_data_dictionary, known_platforms
 from reelgap.plans.study import Study
 from reelgap.session import side_by_side
 from reelgap.settings import Settings
@@ -72,13 +74,16 @@ def publish_snapshot(
     folder, release = Folder(lake.spark, f"{destination}/{name}-{day}"), f"release-{uuid4().hex}"
     copy = Lake(lake.spark, f"{folder.path}/{release}")
     side_by_side(lake.spark, lambda full_name: copy[full_name].replace(tables[full_name]), tables)
+    platforms = known_platforms(lake, settings)
+    dictionary = build_data_dictionary(copy, platforms)
 
     manifest = {
         "name": f"{name}-{day}",
         "date": str(day),
         "published_at": now.isoformat(),
         "checks": str(verdict),
-        "source_dates": {source.name: str(source.collected_on) for source in (*settings.platforms, settings.panel)},
+        "source_dates": {source.name: str(source.collected_on) for source in platforms},
+        "dictionary": dictionary.document.removeprefix(f"{folder.path}/"),
         "release": release,
         "tables": {full_name: dict(rows.dtypes) for full_name, rows in tables.items()},
         "lake_versions": {full_name: versions[full_name] for full_name in published},
