@@ -10,16 +10,21 @@ from pyspark.sql import SparkSession
 
 from reelgap.operators.reshape import table_counts
 from reelgap.plans import analysis, bronze, checks, crawl, gold, increments, modelling, profile, reports, silver, stages
+from reelgap.plans.dictionary import build_data_dictionary, known_platforms
+from reelgap.plans.downloads import LOADED_INTO, apply_new_download
 from reelgap.plans.freshness import refresh_gold
+from reelgap.plans.platforms import add_rating_platform
 from reelgap.plans.snapshots import PublicationRefused, open_snapshot, publish_snapshot
 from reelgap.plans.study import AdHocStudy, Study, log
+from reelgap.plans.undeclared import load_undeclared_feeds
 from reelgap.queries.registry import all_queries
 from reelgap.session import build_session
-from reelgap.settings import DEFAULTS, Settings
+from reelgap.settings import CUMULATIVE, DEFAULTS, WINDOW, Platform, Settings
 from reelgap.sources import schemas
 from reelgap.sources.delimited import read_typed_csv
 from reelgap.sources.lake import LAYERS, Lake, MissingTableError
-from reelgap.sources.raw import MULTILINE, LandingZone, MissingSourceError, ParquetSources, RawSources
+from reelgap.sources.lines import read_numbered_lines
+from reelgap.sources.raw import MULTILINE, LandingZone, MissingSourceError, ParquetSources, RawSources, read_source
 
 THRESHOLDS = {
     "min_votes": "imdb votes that a movie needs to be in the frame",
@@ -96,6 +101,32 @@ def run_retract(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("%d users and years were newly withdrawn", increments.retract_ratings(_study(spark, args), requests))
 
 
+def run_update(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take in sources that were downloaded anew, recompute what rests on them, and report which titles changed."""
+    study = _study(spark, args)
+    downloads = {name: read_source(study.sources, name) for name in args.names}
+    return 0 if apply_new_download(study.lake, downloads, study.settings, study.sources).passed else 1
+
+
+def run_add_platform(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add a further platform from its raw ratings, and carry it through the fact, gold and the checks."""
+    study, platform = _study(spark, args), Platform(args.name, *args.scale, args.date, args.measure)
+    ratings = read_typed_csv(spark, args.ratings, None, multiline=args.name in args.multiline)
+    return 0 if add_rating_platform(study.lake, platform, ratings, study.settings).verdict.passed else 1
+
+
+def run_load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a dirty CSV feed whose columns and types are not declared, and set its misfits aside."""
+    lines = {args.name: read_numbered_lines(spark, args.path)}
+    load_undeclared_feeds(Lake(spark, args.lake), lines, args.min_share).orderBy("column_no").show(args.rows, False)
+
+
+def run_dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write down where any Parquet reader finds each published table, and what its columns mean."""
+    study = _study(spark, args)
+    log.info("Wrote %s", build_data_dictionary(study.lake, known_platforms(study.lake, study.settings)).document)
+
+
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reconcile gold with the stored fact, and rewrite the tables that are stale or damaged."""
     study = _study(spark, args)
@@ -182,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *parents: argparse.ArgumentParser, **options) -> argparse.ArgumentParser:
-        name = run.__name__.removeprefix("run_")
+        name = run.__name__.removeprefix("run_").replace("_", "-")
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents, **options)
         subparser.set_defaults(run=run)
         return subparser
@@ -195,6 +226,19 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("delivery", help="a name that identifies this delivery")
     merge.add_argument("ratings", help="CSV files with the new ratings")
     command(run_retract, on_study).add_argument("requests", help="CSV files of request id, kind, user id and year")
+    update = command(run_update, on_study)
+    update.add_argument("names", nargs="+", choices=LOADED_INTO, metavar="source", help="a source with new files")
+    addition = command(run_add_platform, on_study)
+    addition.add_argument("name", help="the platform's name in the fact")
+    addition.add_argument("ratings", help="CSV files whose header has rating, and title_id or movie_id")
+    addition.add_argument("--scale", type=float, nargs=2, required=True, metavar=("LOWEST", "HIGHEST"))
+    addition.add_argument("--date", type=date.fromisoformat, required=True, help="the day of collection")
+    addition.add_argument("--measure", choices=[CUMULATIVE, WINDOW], default=CUMULATIVE)
+    feed = command(run_load_feed, on_lake, showing)
+    feed.add_argument("name", help="the feed becomes the bronze table feed_NAME")
+    feed.add_argument("path", help="CSV files with a header")
+    feed.add_argument("--min-share", type=float, default=0.95, help="values that a type must fit (default: 0.95)")
+    command(run_dictionary, on_study)
     command(run_refresh, on_study)
     command(run_check, on_study)
     command(run_diagnose, on_study)

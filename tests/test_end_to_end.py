@@ -1,23 +1,31 @@
 """From downloaded files to a published snapshot and its report, through the command line."""
 
+import gzip
 import shutil
+from collections import Counter
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelgap.cli import main
-from reelgap.operators.facts import FACT_COLUMNS
-from reelgap.plans import analysis, gold, snapshots
+from reelgap.operators.divergence import PAIR
+from reelgap.operators.facts import FACT_COLUMNS, FACT_KEY
+from reelgap.plans import analysis, glossary, gold, silver, snapshots
+from reelgap.plans.checks import SILVER_TABLES, check_lake
+from reelgap.plans.downloads import read_earlier
 from reelgap.plans.freshness import update_stale_tables
 from reelgap.plans.increments import merge_rating_increment
+from reelgap.plans.platforms import add_rating_platform
 from reelgap.plans.study import Study
 from reelgap.queries.registry import expected_sql
-from reelgap.settings import Settings
+from reelgap.settings import Platform, Settings
 from reelgap.sources.lake import Commits, EmptyTableError, Lake, StoredTable
 from tests import landing
 from tests.awkward import envelope
-from tests.support import assert_matches_sql, data_dir, open_sources, rows_of
+from tests.support import assert_matches_sql, assert_rows, data_dir, open_sources, rows_of
 
 SMALL_FRAME = ("--min-frame-titles", "1")
 
@@ -205,6 +213,87 @@ def test_a_study_that_holds_superseded_versions_cannot_publish(lake, tmp_path):
         snapshots.publish_snapshot(study, str(tmp_path / "out"))
 
 
+def test_a_new_download_ends_at_a_full_rebuild_and_keeps_its_baseline_across_a_stop(spark, lake, run, tmp_path):
+    before = lake.versions("bronze", "silver", "gold")
+    earlier_titles = rows_of(lake["silver/titles"].read())
+    leaving, rising = [key for (key,) in rows_of(lake["silver/titles"].read().where("quartile = 1"), "title_id")][:2]
+    dump, votes = tmp_path / "lake/landing/imdb_ratings/dump.tsv.gz", {leaving: "4999", rising: "99999999"}
+    lines = [line.split("\t") for line in gzip.decompress(dump.read_bytes()).decode().splitlines()]
+    dump.write_bytes(gzip.compress("\n".join(f"{key}\t{mean}\t{votes.get(key, n)}" for key, mean, n in lines).encode()))
+
+    def write_or_fail(stored, *args, write=StoredTable._write):
+        if stored.name == "silver/titles" and "origin" in args[0].columns:
+            raise ConnectionError
+        return write(stored, *args)
+
+    update = ("update", lake.root, "imdb_ratings", "wikidata_ids", *SMALL_FRAME)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(StoredTable, "_write", write_or_fail)
+        run(*update)
+    assert run(*update) == 0
+    after = lake.versions("bronze", "silver", "gold")
+    assert all(after[name] == before[name] for name in ("bronze/wikidata_ids", "silver/slug_totals"))
+    assert run(*update) == 0 and lake.versions("bronze", "silver", "gold") == after
+
+    changes = dict(rows_of(lake["reports/title_changes"].read(), "title_id", "change"))
+    assert (changes[leaving], changes[rising], len(changes)) == ("left", "moved", len(earlier_titles))
+    assert dict(rows_of(lake["reports/change_counts"].read(), "change", "n_titles")) == Counter(changes.values())
+    assert rows_of(read_earlier(lake, "silver", "titles")) == earlier_titles
+    assert lake["reports/pending_lookups"].exists()
+
+    assert run("rebuild", tmp_path / "rebuilt", "--landing", tmp_path / "lake/landing", *SMALL_FRAME) == 0
+    for name in lake.versions("silver", "gold"):
+        assert_rows(lake[name].read(), rows_of(Lake(spark, tmp_path / "rebuilt")[name].read()))
+
+
+def test_an_added_platform_reaches_gold_passes_the_checks_and_outlasts_the_fact_stage(lake, run, table, tmp_path):
+    def own_rows() -> list[tuple]:
+        return rows_of(fact.read().where("platform = 'critics'"), *FACT_COLUMNS)
+
+    fact, settings = lake["silver/ratings_fact"], Settings(min_frame_titles=1)
+    (title, movie), (other, _) = rows_of(Study(lake)[silver.movie_titles])[:2]
+    by_title = [(title, None, 87.25)] * 20 + [(other, None, 10.0)] * 30 + [(other, None, 100.5), ("tt0", None, 5.0)]
+    rows = [*by_title, *[(None, movie, 50.0)] * 20, (None, movie, None), (None, None, 1.0)]
+    ratings, earlier = table("title_id string, movie_id long, rating double", *rows), fact.partitions()
+    critics = Platform("critics", 0, 100, date(2026, 1, 2), "window")
+
+    addition = add_rating_platform(lake, critics, ratings, settings)
+    assert (addition.n_off_scale, addition.n_without_title, addition.verdict.passed) == (2, 2, True)
+    described = [(key, "critics", mean, 0.0, 100.0, n) for key, mean, n in [(title, 68.625, 40), (other, 10.0, 30)]]
+    assert own_rows() == [(*row, critics.collected_on, "window") for row in described]
+    assert earlier.items() < fact.partitions().items()
+    assert ("critics", "imdb", 2) in rows_of(lake["reports/pair_agreement"].read(), *PAIR, "n_titles")
+
+    versions, expected = lake.versions("bronze", "gold") | {fact.name: fact.version()}, own_rows()
+    ratings.write.csv(str(tmp_path / "critics"), header=True)
+    options = ("--scale", 0, 100, "--date", "2026-01-02", "--measure", "window", *SMALL_FRAME)
+    assert run("add-platform", lake.root, "critics", tmp_path / "critics", *options) == 0
+    assert lake.why_stale(versions) == {}
+    assert run("stage", lake.root, "facts") == 0 and own_rows() == expected
+
+    fact.upsert(fact.read().where("platform = 'ml32'").withColumn("platform", F.lit("stranger")), FACT_KEY)
+    assert list(check_lake(Study(lake, settings=settings)).failures) == ["check 14 (platforms are known)"]
+    with pytest.raises(ValueError, match="a name of its own"):
+        add_rating_platform(lake, settings.imdb, ratings)
+
+
+def test_the_dictionary_leads_other_readers_to_the_rows_after_a_merge_and_goes_into_snapshots(lake, run, tmp_path):
+    assert run("publish", lake.root, tmp_path / "out", *SMALL_FRAME) == 0
+    snapshot = snapshots.open_snapshot(lake.spark, str(next((tmp_path / "out").iterdir())))
+    text = Path(snapshot.folder, snapshot.manifest["dictionary"]).read_text()
+    assert text.count(f"Path: `{snapshot.lake.root}/") == 18 and lake.root not in text
+    assert "| letterboxd | 0.5 to 5 | 2023-10-10 | cumulative |" in text and "not comparable" in text
+
+    merge_rating_increment(Study(lake), "again", lake["bronze/ml32_ratings"].read())
+    assert run("dictionary", lake.root) == 0
+    entries = lake["reports/data_dictionary"].read().collect()
+    for name, path in {(f"{entry.layer}/{entry.table_name}", entry.path) for entry in entries}:
+        found, key = pq.read_table(path), [e.column_name for e in entries if e.path == path and e.is_key]
+        assert_rows(lake[name].read(), [tuple(row.values()) for row in found.to_pylist()])
+        assert name == "silver/title_countries" or found.group_by(key).aggregate([]).num_rows == found.num_rows
+        assert f"`{path}`" in Path(lake.root, "dictionary-1.md").read_text()
+
+
 def test_a_source_is_read_where_it_lies_with_its_own_markers_and_date(lake, run, tmp_path, caplog):
     export = tmp_path / "query [1].tsv"
     options = ["--source", f"wikidata_ids={export}", "--blank-node-prefix", "_:", "--catalog-url-marker", "/film/"]
@@ -225,6 +314,7 @@ def test_profiling_stores_the_size_and_the_types_of_the_sources(lake, run, sourc
     types = rows_of(lake.table("reports", "source_schemas").read(), "source", "column_name", "inferred_type")
     assert len({source for source, _, _ in types}) == 8
     assert ("movielens_links", "imdb_id", "string") in types and ("ml1_users", "age_code", "bigint") in types
+    assert ("box_office", "date", "date") in types
 
 
 def test_diagnosis_lists_the_titles_that_the_bridge_loses(lake, run, sources):
@@ -233,12 +323,18 @@ def test_diagnosis_lists_the_titles_that_the_bridge_loses(lake, run, sources):
     assert assert_matches_sql(lost, expected_sql("top_uncovered_titles"), sources) > 0
 
 
-def test_models_are_added_to_gold_and_can_be_queried(lake, run, capsys):
+def test_models_are_added_to_gold_can_be_queried_and_have_every_column_explained(lake, run, capsys):
     assert run("model", lake.root) == run("tables", lake.root) == 0
     assert "gold/component_scores" in capsys.readouterr().out
     assert run("sql", lake.root, "SELECT count(DISTINCT cluster) || ' clusters' FROM title_clusters") == 0
     assert "4 clusters" in capsys.readouterr().out
 
+    assert run("stage", lake.root, "box_office") == 0
+    for full_name in [*lake.versions("gold"), *(each.full_name for each in SILVER_TABLES)]:
+        name, columns = full_name.split("/")[1], lake[full_name].read().columns
+        assert set(glossary.GRAINS[name].key) <= set(columns)
+        assert [column for column in columns if not glossary.meaning(name, column)] == []
+
 
 def test_a_query_can_be_written_out(spark, run, sources, tmp_path):
     assert run("query", "volume_histogram", sources, "--output", tmp_path / "result") == 0
