@@ -1,6 +1,6 @@
 """Score texts for toxicity with a weighted lexicon.
 
-Texts are folded, so that look-alike letters and digits do not hide a word, and one Aho-Corasick automaton
+Texts are folded, so that accents, look-alike letters and digits do not hide a word, and one Aho-Corasick automaton
 finds all terms and exception phrases in a single pass. The weights of the matches are summed, divided by
 the square root of the text's length, and mapped to a probability. Labelled texts extend the built-in
 English terms and exceptions to the corpus's own vocabulary, and fit that mapping.
@@ -9,8 +9,8 @@ English terms and exceptions to the corpus's own vocabulary, and fit that mappin
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -40,9 +40,10 @@ EXCEPTIONS = (
 )
 
 # For each Latin letter, the digits, signs and Cyrillic, Greek or other letters that are written in its place.
+# A 1 or a capital I can be read as i or as l, so those two are folded together, in texts and in terms alike.
 LOOK_ALIKES = {
-    "a": "4аАαΑɑ", "b": "8ВвΒ", "c": "сСϲ", "d": "ԁ", "e": "3еЕεΕ", "g": "9ɡ", "h": "һНнΗ", "i": "1іІιΙı",
-    "j": "јЈ", "k": "кКκΚ", "l": "ӏ", "m": "мМΜ", "n": "Νηո", "o": "0оОοΟօ", "p": "рРρΡ", "q": "ԛ",
+    "a": "4аАαΑɑ", "b": "8ВвΒ", "c": "сСϲ", "d": "ԁ", "e": "3еЕεΕ", "g": "9ɡ", "h": "һНнΗ", "i": "1lӏіІιΙı",
+    "j": "јЈ", "k": "кКκΚ", "m": "мМΜ", "n": "Νηո", "o": "0оОοΟօ", "p": "рРρΡ", "q": "ԛ",
     "s": "5$ѕЅ", "t": "7тТτΤ", "u": "υս", "v": "νѵ", "w": "ԝ", "x": "хХχΧ", "y": "уУΥ", "z": "Ζ",
 }
 _LATIN_OF = {other: letter for letter, others in LOOK_ALIKES.items() for other in others}
@@ -90,19 +91,20 @@ def is_held_out() -> Column:
 def toxicity_scorer(lexicon: Lexicon = Lexicon()) -> Callable[[Column | str], Column]:
     """A column function from a whole text to ``struct(score, strength, n_matches)``.
 
-    Terms match whole words. Of the terms that start at one word the heaviest counts, and none counts inside
-    an exception phrase. A null or empty text has no match and so the lowest score.
+    Terms match whole words, as written or without their accents. Of the terms that start at one word the heaviest
+    counts, and none counts inside an exception phrase. A null or empty text has no match and so the lowest score.
+    Each row is scored by itself, repeated or not, and no other column is read. A text must fit one task.
     """
 
     @F.arrow_udf("struct<score: double, strength: double, n_matches: long>")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = _compile(lexicon)
+        automaton, plain = _compile(lexicon), _PlainLetters()
         for texts in batches:
             strength, n_matches = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
             for number, text in enumerate(fold_texts(texts)):
-                weights = _match(automaton, text)
+                weights = _match(automaton, {text, text.translate(plain)})
                 n_words = text.count(" ") - 1
-                strength[number] = math.sqrt(sum(weights) / math.sqrt(n_words + LENGTH_PRIOR))
+                strength[number] = math.sqrt(math.fsum(weights) / math.sqrt(n_words + LENGTH_PRIOR))
                 n_matches[number] = len(weights)
             score = _sigmoid(lexicon.intercept + lexicon.slope * strength)
             yield pa.StructArray.from_arrays([score, strength, n_matches], ["score", "strength", "n_matches"])
@@ -113,13 +115,16 @@ def toxicity_scorer(lexicon: Lexicon = Lexicon()) -> Callable[[Column | str], Co
 def fold_texts(texts: pa.Array) -> Iterator[str]:
     """Each text as lower-case words with one space between and around them, and look-alikes replaced.
 
-    Accented letters stay as they are: in most languages they make different words.
+    Accented letters are composed and stay, since in most languages they make different words.
+    A word after ``@`` is given twice, as the sign may or may not stand for its first letter.
     """
     for part in slices(texts):
+        spelt = pa.array([text and unicodedata.normalize("NFC", text) for text in texts[part].to_pylist()], pa.string())
         # Digits and signs stand for letters only in the company of letters.
-        spelt = pc.replace_substring_regex(texts[part], r"(^|[\s(])\$?[0-9][0-9.,\s]*([\s)!?]|$)", " ")
+        spelt = pc.replace_substring_regex(spelt, r"(^|[\s(])\$?[0-9][0-9.,\s]*([\s)!?]|$)", " ")
         spelt = pc.replace_substring_regex(spelt, r"\b@([A-Za-z0-9$])", r"a\1")
         spelt = pc.replace_substring_regex(spelt, r"\b!([a-z0-9$])", r"i\1")
+        spelt = pc.replace_substring_regex(spelt, r"@([\pL0-9$]+)", r" a\1 \1")
         points, bounds = fold_characters(spelt, _fold_character)
         folded = points.tobytes().decode("utf-32-le")
         yield from (folded[start:end] for start, end in pairwise(bounds))
@@ -134,6 +139,15 @@ def _fold_character(character: str) -> str:
     return _LATIN_OF.get(character) or _LATIN_OF.get(lower) or (lower if character.isalnum() else " ")
 
 
+class _PlainLetters(dict):
+    """A translation table from folded letters to those without their accents, filled as letters turn up."""
+
+    def __missing__(self, point: int) -> str:
+        letter, *marks = unicodedata.normalize("NFD", chr(point))
+        is_accented = marks and all(map(unicodedata.combining, marks))
+        return self.setdefault(point, _fold_character(letter) if is_accented else chr(point))
+
+
 def _compile(lexicon: Lexicon) -> ahocorasick.Automaton:
     """An automaton whose values are the length of the pattern and its weight, or None for an exception."""
     entries = [*lexicon.terms.items(), *((phrase, None) for phrase in lexicon.exceptions)]
@@ -146,9 +160,10 @@ def _compile(lexicon: Lexicon) -> ahocorasick.Automaton:
     return automaton
 
 
-def _match(automaton: ahocorasick.Automaton, text: str) -> list[float]:
+def _match(automaton: ahocorasick.Automaton, readings: Iterable[str]) -> list[float]:
+    """The weights that count in a text, from readings of it whose characters stand in the same places."""
     heaviest, excepted = {}, set()
-    for last, (length, weight) in automaton.iter(text) if len(automaton) else ():
+    for last, (length, weight) in chain.from_iterable(map(automaton.iter, readings)) if len(automaton) else ():
         start = last - length + 1
         if weight is None:
             excepted.update(range(start, last))

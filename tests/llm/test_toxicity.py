@@ -19,10 +19,10 @@ def scored(docs, lexicon=Lexicon()):
     "text, folded",
     [
         ("You 1d10t!", " you idiot "),
-        ("mоrοn, ＳＣＵＭ and 𝐥𝐨𝐬𝐞𝐫", " moron scum and loser "),
-        ("stu\u200bp!d tr@$h @clown", " stupid trash clown "),
+        ("mоrοn, ＳＣＵＭ and 𝐥𝐨𝐬𝐞𝐫", " moron scum and ioser "),
+        ("stu\u200bp!d tr@$h @clown", " stupid trash aciown ciown "),
         ("room 455, (1001) and $5", " room and "),
-        ("Été", " été "),
+        ("Été E\u0301te\u0301", " été été "),
         (None, " "),
     ],
 )
@@ -30,6 +30,39 @@ def test_folding(text, folded):
     assert list(fold_texts(pa.array([text], pa.string()))) == [folded]
 
 
+def test_disguised_spellings_score_like_the_plain_ones(documents):
+    plain = ["kill yourself", "you loser", "worthless", "an asshole", "idiot", "idiot", "imbecile", "a clown"]
+    disguised = ["ki11 yourself", "you 1oser", "worth1ess", "@sshole", "ídiot", "i\u0301diot", "1mbec11e", "@clown"]
+    found = scored(documents(plain + disguised))
+    assert found[: len(plain)] == found[len(plain) :]
+    assert all(row.n_matches == 1 for row in found)
+
+
+def test_the_automaton_equals_trying_every_phrase_at_every_word(documents):
+    draw = random.Random(3)
+
+    def words(count):
+        return ["".join(draw.choices("xy", k=draw.randint(1, 4))) for _ in range(count)]
+
+    def phrase(most_words):
+        return " ".join(words(draw.randint(1, most_words))) + draw.choice(["", "*"])
+
+    def stands_at(text, place, wanted):
+        found = " ".join(text[place : place + len(wanted.split())])
+        return found.startswith(wanted[:-1]) if wanted.endswith("*") else found == wanted
+
+    terms = {phrase(3): draw.randint(1, 8) / 8 for _ in range(25)}
+    exceptions = [f"{word} {phrase(1)}" for word in words(6)]
+    texts, expected = [words(draw.randrange(40)) for _ in range(200)], []
+    for text in texts:
+        places = range(len(text))
+        spared = {n + k for n in places for e in exceptions if stands_at(text, n, e) for k in range(len(e.split()))}
+        offers = [[weight for term, weight in terms.items() if stands_at(text, n, term)] for n in set(places) - spared]
+        expected.append(sum(max(weights, default=0) for weights in offers) / math.sqrt(len(text) + 25))
+    found = scored(documents(map(" ".join, texts)), Lexicon(terms, exceptions))
+    assert [row.strength**2 for row in found] == pytest.approx(expected)
+
+
 def test_matches_are_whole_words_outside_exception_phrases(documents):
     lexicon = Lexicon({"ass": 1.0, "fool*": 0.5, "foolish": 0.9, "get lost": 2.0}, ["april fool*"])
     texts = ["classic assets", "ass ass", "fools", "foolish", "April Fools, you fool", "get\n lost", None, ""]
@@ -99,7 +132,7 @@ def test_everyday_words_become_exceptions_and_stems_stay_as_narrow_as_their_evid
     texts = toxic + [text("zorkmid") for _ in range(15)] + [text() for _ in range(300)]
     labels = table("doc_id long, toxic int", *[(n, int(n < len(toxic))) for n in range(len(texts))])
     lexicon = fit_lexicon(documents(texts), labels, seed=Lexicon({}, ()))
-    assert (lexicon.terms, lexicon.exceptions) == ({"plimsy": 1.0, "zork*": 1.0}, ("zorkmid",))
+    assert (lexicon.terms, lexicon.exceptions) == ({"piimsy": 1.0, "zork*": 1.0}, ("zorkmid",))
     found = scored(documents(["a zorkmid", "a plimsoll", "a zorkish zorkmid", "pl1msy"]), lexicon)
     assert [row.n_matches for row in found] == [0, 0, 1, 1]
 
