@@ -24,7 +24,6 @@ N_FEATURES = 1 << FEATURE_BITS
 LONGEST_NGRAM = 3
 FEATURE_SLICE_BYTES = 256 << 10
 EXAMPLES_PER_SHARD = 5000
-CALIBRATION_FOLDS = 8
 EXCERPT_CHARS = (12, 80)
 
 
@@ -106,12 +105,13 @@ def language_predictor(spark: SparkSession, classifier: Classifier) -> Callable[
 
 
 def train_classifier(
-    docs: DataFrame, texts_per_language: int = 4000, epochs: int = 3, ftrl: Ftrl = Ftrl()
+    docs: DataFrame, texts_per_language: int = 4000, epochs: int = 3, ftrl: Ftrl = Ftrl(), calibration_folds: int = 8
 ) -> Classifier:
     """Fit a classifier to rows of ``text, lang``, on about ``texts_per_language`` distinct texts of each language.
 
     Rows without a language or without a letter are ignored, as are other columns. Repeated texts are one
-    example. If no row is left, the classifier has no languages.
+    example. If no row is left, the classifier has no languages. One text in ``calibration_folds`` is set aside to
+    fit the temperature, except in a language with fewer texts than that, which needs them all to be learned at all.
     """
     spark = docs.sparkSession
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
@@ -134,10 +134,10 @@ def train_classifier(
         F.pmod(F.shiftright(draw, 32), F.lit(longest - shortest)) + shortest,
     )
     n_sampled = sum(min(size, texts_per_language) for size in sizes.values())
-    can_spare = F.lit([sizes[language] >= CALIBRATION_FOLDS for language in languages])[label]
+    can_spare = F.lit([sizes[language] >= calibration_folds for language in languages])[label]
     examples = sample.select(
         label.alias("label"),
-        (can_spare & (F.pmod(F.shiftright(draw, 48), F.lit(CALIBRATION_FOLDS)) == 0)).alias("calibrates"),
+        (can_spare & (F.pmod(F.shiftright(draw, 48), F.lit(calibration_folds)) == 0)).alias("calibrates"),
         F.pmod(F.shiftright(draw, 16), F.lit(math.ceil(2 * n_sampled / EXAMPLES_PER_SHARD))).alias("shard"),
         F.explode(F.array_distinct(F.array("text", excerpt))).alias("text"),
     )

@@ -53,7 +53,6 @@ LENGTH_PRIOR = 25
 STEM_LENGTHS = range(4, 9)
 # So many consecutive words in two texts are taken to be copied, not written twice.
 PASSAGE_WORDS = 5
-MAX_EVIDENCE_PER_TEXT = 4
 MIN_TOXIC_TEXTS = 2
 MIN_RATE_RATIO = 15
 SURE_RATE_RATIO = 100
@@ -70,6 +69,16 @@ class Lexicon(NamedTuple):
     slope: float = 17.0
 
 
+class Repeats(NamedTuple):
+    """How often one text's uses of a word, and of all the words under one term, count when terms are learned.
+
+    The limits keep one repeated line from proving anything. Scoring counts every match.
+    """
+
+    per_word: int = 2
+    per_term: int = 4
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the lexicon to two thirds of the labels and score every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -172,7 +181,13 @@ def _match(automaton: ahocorasick.Automaton, readings: Iterable[str]) -> list[fl
     return [weight for start, weight in heaviest.items() if start not in excepted]
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame, seed: Lexicon = Lexicon(), texts_per_class: int = 8000) -> Lexicon:
+def fit_lexicon(
+    docs: DataFrame,
+    labels: DataFrame,
+    seed: Lexicon = Lexicon(),
+    texts_per_class: int = 8000,
+    repeats: Repeats = Repeats(),
+) -> Lexicon:
     """Extend ``seed`` with every word and stem that marks toxic texts, and fit its curve.
 
     Everyday words that a learned stem would match by accident become exceptions.
@@ -198,7 +213,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, seed: Lexicon = Lexicon(), t
     if not (words_of_class.get(0) and words_of_class.get(1)):
         return seed
 
-    learned, everyday = _learn_terms(evidence, words_of_class[1] / sum(words_of_class.values()))
+    learned, everyday = _learn_terms(evidence, words_of_class[1] / sum(words_of_class.values()), repeats)
     # An exception silences every term that starts inside it, so "shut" must not become one while "shut up" is a term.
     openers = {term.split()[0] for term in seed.terms if " " in term.strip()}
     exceptions = (*seed.exceptions, *(word for word in everyday if word not in openers))
@@ -244,7 +259,7 @@ def _count_copies_once(texts: DataFrame) -> DataFrame:
     )
 
 
-def _learn_terms(evidence: DataFrame, toxic_share: float) -> tuple[dict[str, float], list[str]]:
+def _learn_terms(evidence: DataFrame, toxic_share: float, repeats: Repeats) -> tuple[dict[str, float], list[str]]:
     """The terms that toxic texts use far more often, with their weights, and the harmless words that they cover.
 
     ``toxic_share`` is the share of all words that are in toxic texts.
@@ -252,9 +267,8 @@ def _learn_terms(evidence: DataFrame, toxic_share: float) -> tuple[dict[str, flo
 
     @F.arrow_udf("array<string>")
     def evidence_words(texts: pa.Array) -> pa.Array:
-        # A word counts at most twice in a text, so that one repeated line proves nothing.
         counted = (Counter(text.split()) for text in texts.to_pylist())
-        lists = [[*counts, *(word for word, n in counts.items() if n > 1)] for counts in counted]
+        lists = [[word for word, n in counts.items() for _ in range(min(n, repeats.per_word))] for counts in counted]
         return pa.array(lists, pa.list_(pa.string()))
 
     word, is_toxic = F.col("word"), F.col("toxic") == 1
@@ -263,15 +277,16 @@ def _learn_terms(evidence: DataFrame, toxic_share: float) -> tuple[dict[str, flo
 
     words = evidence.select("toxic", "group_id", evidence_words("text").alias("words"))
     words = words.select("toxic", "group_id", F.explode("words").alias("word"))
-    # A group of near copies is one text, so a word counts at most twice in all of it.
-    toxic_uses = words.where(is_toxic).groupBy("group_id", "word").agg(F.least(F.count("*"), F.lit(2)).alias("n"))
+    # A group of near copies is one text, so the limit holds for all of it.
+    n_counted = F.least(F.count("*"), F.lit(repeats.per_word)).alias("n")
+    toxic_uses = words.where(is_toxic).groupBy("group_id", "word").agg(n_counted)
     clean_uses = words.where(~is_toxic).groupBy("word").agg(F.count("*").alias("in_clean"))
     uses = toxic_uses.groupBy("word").agg(F.sum("n").alias("in_toxic")).join(clean_uses, "word", "full").fillna(0)
     uses = materialize(uses, "word-uses").select("*", covering_term)
 
     mentions = toxic_uses.select("*", covering_term).groupBy("group_id", "term").agg(F.sum("n").alias("count"))
     toxic_counts = mentions.groupBy("term").agg(
-        F.count("*").alias("n_texts"), F.sum(F.least("count", F.lit(MAX_EVIDENCE_PER_TEXT))).alias("in_toxic")
+        F.count("*").alias("n_texts"), F.sum(F.least("count", F.lit(repeats.per_term))).alias("in_toxic")
     )
     clean_counts = uses.groupBy("term").agg(F.sum("in_clean").alias("in_clean"))
     counts = toxic_counts.where(F.col("n_texts") >= MIN_TOXIC_TEXTS).join(clean_counts, "term")

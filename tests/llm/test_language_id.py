@@ -1,10 +1,14 @@
 """Language identification: held-out accuracy, sparsity, calibration and odd rows."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelgap.llm.language_id import Ftrl, identify_languages, language_predictor, train_classifier
+from reelgap.llm.language_id import FEATURE_BITS, Ftrl, identify_languages, language_predictor, train_classifier
 from tests.support import rows_of
 
 
@@ -23,6 +27,30 @@ def test_held_out_predictions_are_accurate_and_calibrated(spark, corpus_dir):
     assert abs(np.mean([row.score for row in held_out]) - accuracy) < 0.02
 
 
+def test_probabilities_equal_those_of_tf_idf_counted_character_by_character(spark, table, documents):
+    def count_features(text):
+        letters, counts = re.sub(r"[\W\d_]+", " ", f" {text.lower()} "), Counter()
+        for ngram in (letters[start : start + n] for n in (1, 2, 3) for start in range(len(letters) - n + 1)):
+            state = 0
+            for character in ngram:
+                state = (state ^ state >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+            counts[state >> (32 - FEATURE_BITS)] += ngram != " "
+        return +counts
+
+    rows = [("en", "The cat, the dog"), ("en", "through woods " * 20_000), ("de", "Über den Wald"), ("fr", "l'été 42")]
+    classifier = train_classifier(table("lang string, text string", *rows), calibration_folds=100)
+    holders = Counter(feature for _, text in rows for feature in count_features(text))
+    idf = {feature: 1 + math.log((1 + len(rows)) / (1 + n_texts)) for feature, n_texts in holders.items()}
+    assert {feature: classifier.idf[feature] for feature in np.flatnonzero(classifier.idf)} == pytest.approx(idf)
+
+    texts, weights = ["the WOODS", "über-wald, the été", "zzz t"], dict(zip(classifier.features, classifier.weights))
+    for text, (language, score) in zip(texts, predictions(spark, classifier._replace(temperature=2), documents(texts))):
+        values = {key: (1 + math.log(count)) * idf.get(key, 0) for key, count in count_features(text).items()}
+        powers = np.exp(sum(weights.get(key, 0) * x for key, x in values.items()) / math.hypot(*values.values()) / 2)
+        assert language == classifier.languages[powers.argmax()]
+        assert score == pytest.approx(powers.max() / powers.sum(), rel=1e-4)
+
+
 def test_odd_rows(spark, table, documents):
     english, german = "the cat and the dog went through the woods", "der hund und die katze gehen durch den wald"
     rows = [("en", english), ("en", english), ("de", german), (None, "zzz"), ("de", None), ("en", "")]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelgap.llm.toxicity import TOXIC_FROM, Lexicon, fit_lexicon, fold_texts, score_toxicity, toxicity_scorer
+from reelgap.llm.toxicity import TOXIC_FROM, Lexicon, Repeats, fit_lexicon, fold_texts, score_toxicity, toxicity_scorer
 
 
 def scored(docs, lexicon=Lexicon()):
@@ -137,6 +137,16 @@ def test_everyday_words_become_exceptions_and_stems_stay_as_narrow_as_their_evid
     assert [row.n_matches for row in found] == [0, 0, 1, 1]
 
 
+def test_a_line_repeated_through_very_long_texts_teaches_nothing_unless_the_limits_are_lifted(documents, table):
+    draw = random.Random(4)
+    vocabulary = ["".join(draw.choices("bcdfghaeou", k=6)) for _ in range(300)]
+    toxic = [" ".join(f"zorken {word}" for word in draw.choices(vocabulary, k=20_000)) for _ in range(2)]
+    docs = documents(toxic + [" ".join(draw.choices(vocabulary, k=2000)) for _ in range(20)])
+    labels, seed = table("doc_id long, toxic int", *[(n, int(n < 2)) for n in range(22)]), Lexicon({}, ())
+    assert fit_lexicon(docs, labels, seed).terms == {}
+    assert fit_lexicon(docs, labels, seed, repeats=Repeats(10**6, 10**6)).terms == {"zorken": 1.0}
+
+
 def test_repeated_labels_do_not_crowd_others_out_of_the_sample(documents, table):
     docs = documents([*[f"you idiot{' and moron' * n}" for n in range(5)], *["kind words " * n for n in range(1, 6)]])
     labels = [(n, int(n < 5)) for n in range(10)]
