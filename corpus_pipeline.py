@@ -9,6 +9,7 @@ Run it with ``spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER``.
 
 import argparse
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +19,27 @@ from reelgap.llm.decontamination import find_contamination
 from reelgap.llm.near_duplicates import MAX_BROADCAST_IDS, group_near_duplicates
 from reelgap.llm.packing import packing_manifest
 from reelgap.session import build_session
+from reelgap.sources.folders import Folder
 from reelgap.sources.scratch import materialize, scratch_path
 
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents for which no learned language is likelier than all the others together."""
+    """Drop the documents for which no learned language is likelier than all the others together.
+
+    Texts that are null or have no letter go. Raises ``ValueError`` if there are other texts but none to learn from,
+    since every one of them would be dropped.
+    """
     classifier = language_id.train_classifier(docs.where(~language_id.is_held_out()))
+    if not classifier.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No language can be learned: give some of the documents a lang")
     language = language_id.language_predictor(spark, classifier)("text")
     return docs.where(language["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the lexicon, fitted to the labels, scores as toxic."""
+    """Drop the documents that the lexicon, fitted to the labels, scores as toxic. Null and empty texts stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     lexicon = toxicity.fit_lexicon(docs, labels.where(~toxicity.is_held_out()))
     return docs.where(toxicity.toxicity_scorer(lexicon)("text")["score"] < toxicity.TOXIC_FROM)
@@ -40,7 +48,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents whose five-word shingles are 80% alike.
 
-    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    Of rows that repeat both id and text, one stays. Rows without an id all stay, as do null and empty texts.
     """
     groups = group_near_duplicates(docs).groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept"))
     affected = materialize(groups.where(~F.col("kept") | (F.col("n") > 1)).drop("n"), "duplicates")
@@ -65,7 +73,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of the documents in a sequence of 2048; one row per piece of a document."""
+    """Place every token in a sequence of 2048; one row per piece of a document. A null or empty text is one token."""
     return packing_manifest(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
@@ -82,12 +90,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, writing each result as Parquet, and return the last.
 
     Results go to new folders under ``output_dir``, or else to working space that lasts as long as the session.
+    A second run with the same ``output_dir`` resumes: it keeps the stages that were finished, and writes one that
+    was not to a new numbered folder. So give other inputs another ``output_dir``.
     """
     output_dir = output_dir or scratch_path(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        attempts = (Folder(spark, f"{output_dir}/{name}" + (f"-{number}" if number > 1 else "")) for number in count(1))
+        folder = next(folder for folder in attempts if (folder / "_SUCCESS").exists() or not folder.exists())
+        if not folder.exists():
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+        docs = spark.read.parquet(folder.path)
     return docs
 
 
