@@ -8,7 +8,6 @@ English terms and exceptions to the corpus's own vocabulary, and fit that mappin
 
 import math
 import unicodedata
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -264,22 +263,17 @@ def _learn_terms(evidence: DataFrame, toxic_share: float, repeats: Repeats) -> t
 
     ``toxic_share`` is the share of all words that are in toxic texts.
     """
-
-    @F.arrow_udf("array<string>")
-    def evidence_words(texts: pa.Array) -> pa.Array:
-        counted = (Counter(text.split()) for text in texts.to_pylist())
-        lists = [[word for word, n in counts.items() for _ in range(min(n, repeats.per_word))] for counts in counted]
-        return pa.array(lists, pa.list_(pa.string()))
-
     word, is_toxic = F.col("word"), F.col("toxic") == 1
     stems = [F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS]
     covering_term = F.explode(F.array_compact(F.array(word, *stems))).alias("term")
 
-    words = evidence.select("toxic", "group_id", evidence_words("text").alias("words"))
-    words = words.select("toxic", "group_id", F.explode("words").alias("word"))
+    # Once sorted, a use is within the limit unless the same word stands that many places before it.
+    words = evidence.withColumn("words", F.sort_array(F.array_remove(F.split("text", " "), "")))
+    counted = F.filter("words", lambda use, place: ~use.eqNullSafe(F.get("words", place - repeats.per_word)))
+    words = words.select("toxic", "group_id", F.explode(counted).alias("word"))
     # A group of near copies is one text, so the limit holds for all of it.
     n_counted = F.least(F.count("*"), F.lit(repeats.per_word)).alias("n")
-    toxic_uses = words.where(is_toxic).groupBy("group_id", "word").agg(n_counted)
+    toxic_uses = materialize(words.where(is_toxic).groupBy("group_id", "word").agg(n_counted), "toxic-uses")
     clean_uses = words.where(~is_toxic).groupBy("word").agg(F.count("*").alias("in_clean"))
     uses = toxic_uses.groupBy("word").agg(F.sum("n").alias("in_toxic")).join(clean_uses, "word", "full").fillna(0)
     uses = materialize(uses, "word-uses").select("*", covering_term)

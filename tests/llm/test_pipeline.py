@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelgap.llm.__main__ import main
@@ -70,6 +71,36 @@ def test_a_stage_passes_an_empty_table_on(spark, tmp_path, stage):
     assert stage(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path)).collect() == []
 
 
+def test_an_unlabelled_corpus_is_refused_instead_of_dropped(spark, table, tmp_path):
+    docs = table("doc_id long, text string, lang string", (1, "the house", None))
+    with pytest.raises(ValueError, match="No language can be learned"):
+        corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path))
+
+
+def test_later_stages_keep_null_and_empty_texts_and_clashing_columns(spark, documents, tmp_path):
+    write_tables(tmp_path, [], [], [])
+    docs = documents([None, "", None, "", "the house"])
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_duplicates):
+        assert_rows(stage(spark, docs, str(tmp_path)), rows_of(docs))
+    assert_rows(corpus_pipeline.pack(spark, docs, str(tmp_path)).select("doc_id", "length"), enumerate([1, 1, 1, 1, 3]))
+
+
+def test_a_second_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name, keep):
+        return name, lambda spark, docs, folder: calls.append(name) or docs.where(keep)
+
+    write_tables(tmp_path, [("x", 1, "a", "en"), ("x", 2, "b", "en")], [], [])
+    first = stage("first", F.col("doc_id") > 1)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", F.raise_error("text").isNull())])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", F.lit(True))])
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")), "doc_id") == [(2,)]
+    assert calls == ["first", "second", "second"]
+
+
 def test_one_job_runs_from_the_command_line(spark, tmp_path):
     write_tables(tmp_path, [("extra", 1, "the house", "en"), ("extra", 2, None, "en")], [], [])
     main(["tokens", str(tmp_path), str(tmp_path / "out")], spark)

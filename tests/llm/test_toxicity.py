@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reelgap.llm.toxicity import TOXIC_FROM, Lexicon, Repeats, fit_lexicon, fold_texts, score_toxicity, toxicity_scorer
+from reelgap.sources.scratch import materialize
 
 
 def scored(docs, lexicon=Lexicon()):
@@ -155,6 +156,19 @@ def test_repeated_labels_do_not_crowd_others_out_of_the_sample(documents, table)
     assert (repeated.intercept, repeated.slope) == pytest.approx((once.intercept, once.slope))
 
 
+def test_no_step_of_the_fit_runs_two_python_workers_in_a_task(documents, table, monkeypatch, capsys):
+    plans = []
+
+    def explain_and_materialize(rows, label):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(rows, label)
+
+    monkeypatch.setattr("reelgap.llm.toxicity.materialize", explain_and_materialize)
+    fit_lexicon(documents(["you idiot", "kind words"]), table("doc_id long, toxic int", (0, 1), (1, 0)))
+    assert len(plans) > 5 and [plan.count("Python") for plan in plans if "Python" in plan] == [1]
+
+
 def test_without_both_labels_the_seed_stays(documents, table):
     assert fit_lexicon(documents(["fine", "good"]), table("doc_id long, toxic int", (0, 0), (1, None))) == Lexicon()
     assert fit_lexicon(documents([]), table("doc_id long, toxic int")) == Lexicon()
