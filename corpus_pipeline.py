@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap.llm import language_id, toxicity
+from reelgap.llm.batches import use_small_batches
 from reelgap.llm.decontamination import find_contamination
 from reelgap.llm.near_duplicates import MAX_BROADCAST_IDS, group_near_duplicates
 from reelgap.llm.packing import packing_manifest
@@ -31,6 +32,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Texts that are null or have no letter go. Raises ``ValueError`` if there are other texts but none to learn from,
     since every one of them would be dropped.
     """
+    use_small_batches(spark)
     classifier = language_id.train_classifier(docs.where(~language_id.is_held_out()))
     if not classifier.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
         raise ValueError("No language can be learned: give some of the documents a lang")
@@ -40,6 +42,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the lexicon, fitted to the labels, scores as toxic. Null and empty texts stay."""
+    use_small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     lexicon = toxicity.fit_lexicon(docs, labels.where(~toxicity.is_held_out()))
     return docs.where(toxicity.toxicity_scorer(lexicon)("text")["score"] < toxicity.TOXIC_FROM)
@@ -50,6 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat both id and text, one stays. Rows without an id all stay, as do null and empty texts.
     """
+    use_small_batches(spark)
     groups = group_near_duplicates(docs).groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept"))
     affected = materialize(groups.where(~F.col("kept") | (F.col("n") > 1)).drop("n"), "duplicates")
     if affected.count() <= MAX_BROADCAST_IDS:
@@ -63,6 +67,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Each row is judged by its own text, even if its id is null or repeated.
     """
+    use_small_batches(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     contaminated = find_contamination(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id", "text_hash")
     contaminated = materialize(contaminated.distinct(), "contaminated")
@@ -74,6 +79,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence of 2048; one row per piece of a document. A null or empty text is one token."""
+    use_small_batches(spark)
     return packing_manifest(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
