@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PATH_DEPTH = 3
-# A variant holds 128 MiB and can be a few times as large as its JSON. A record up to this size always fits.
-SAFE_RECORD_BYTES = 16 << 20
+# Spark parses no JSON string of more than 20 million characters, and no record of more than 128 MiB.
+PART_CHARS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ def gather_turns(rows: DataFrame) -> DataFrame:
 
 
 def gather_runs(rows: DataFrame, run_turns: int = 256, run_bytes: int = 1 << 20) -> DataFrame:
-    """Like ``gather_turns``, but cut each conversation into rows of ``conv_id, run, turns`` that sort by ``run``.
+    """Like ``gather_turns``, but cut a conversation into rows of ``conv_id, range, run, turns`` that sort by ``run``.
 
     A run covers a range of ``run_turns`` turn numbers, and ends early with the turn that takes it past
     ``run_bytes``. The template treats each turn alone, so the formatted runs concatenate to the whole text.
@@ -148,17 +148,41 @@ def gather_runs(rows: DataFrame, run_turns: int = 256, run_bytes: int = 1 << 20)
         ranged.withColumn("piece", F.floor(bytes_before / run_bytes))
         .groupBy("conv_id", "range", "piece")
         .agg(turns.alias("turns"))
-        .select("conv_id", F.struct("range", "piece").alias("run"), "turns")
+        .select("conv_id", "range", F.struct("range", "piece").alias("run"), "turns")
     )
 
 
+def cut_long_turns(runs: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """Cut the last turn of each run, the only one that can be long, into rows numbered by ``part``.
+
+    Part 0 has the earlier turns and the start of the last one. Each further part has one turn that continues it.
+    """
+    last, part = F.element_at("turns", -1), F.col("part")
+    n_parts = F.greatest(F.ceil(F.length(last["text"]) / part_chars).cast("int"), F.lit(1))
+    piece = last.withField("text", F.substring(last["text"], part * part_chars + 1, part_chars))
+    earlier = F.slice("turns", 1, F.when(part == 0, F.size("turns") - 1).otherwise(0))
+    parts = runs.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return parts.withColumn("turns", F.array_append(earlier, piece))
+
+
+def join_long_turns(parts: DataFrame) -> DataFrame:
+    """The inverse of ``cut_long_turns``. The parts of a run still lie together, so this takes no shuffle."""
+    turns = F.coalesce("turns", F.raise_error(F.lit("A part of a conversation has lost its turns")))
+    ordered = F.sort_array(F.collect_list(F.struct("part", turns.alias("turns"))))["turns"]
+    runs = parts.groupBy("conv_id", "range", "run").agg(ordered.alias("parts"))
+    first = F.col("parts")[0]
+    text = F.array_join(F.transform("parts", lambda part: F.element_at(part, -1)["text"]), "")
+    whole = F.array_append(F.slice(first, 1, F.size(first) - 1), F.element_at(first, -1).withField("text", text))
+    return runs.withColumn("turns", whole).drop("parts")
+
+
 def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add ``fingerprint``, ``layout`` and ``turns``, an array of ``(role, text)``, to rows that hold a JSON record.
 
     A field that is null counts as absent. Only paths that some layout declares take part in the choice, so
     ids and other metadata do no harm; ``fingerprint`` covers all paths, to tell unknown layouts apart.
-    A record that is null, is not valid JSON or fits no layout keeps its row, with null layout and turns.
-    A valid record that is too large to parse fails the job; ``gather_runs`` cuts long conversations to size.
+    A record that is null, that Spark cannot parse or that fits no layout keeps its row, with null layout and turns,
+    whatever its size. ``gather_runs`` and ``cut_long_turns`` cut any conversation into records that Spark can parse.
     Columns with the names of the new ones are replaced, and the others pass through.
     """
     layout_of = {paths: layout.name for layout in layouts for paths in layout.path_sets()}
@@ -169,10 +193,7 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     by_fingerprint = F.map_from_arrays(fingerprints, F.lit(list(layout_of.values())))
 
     others = records.drop("fingerprint", "layout", "turns").columns
-    n_bytes = F.octet_length(column)
-    too_large = (n_bytes > SAFE_RECORD_BYTES) & F.json_object_keys(column).isNotNull()
-    complaint = F.format_string("A JSON record of %d bytes cannot be parsed; a variant holds 128 MiB at most", n_bytes)
-    variant = F.coalesce(F.try_parse_json(column), F.when(too_large, F.raise_error(complaint)))
+    variant = F.try_parse_json(column)
     parsed = records.select(F.struct(*[F.col(f"`{name}`") for name in others]).alias("row"), variant.alias("record"))
     record, paths = F.col("record"), F.col("paths")
     described = parsed.withColumn("paths", F.sort_array(_field_paths(F.array(record), PATH_DEPTH))).withColumns(
@@ -223,6 +244,7 @@ def apply_template(chats: DataFrame, trained_roles: Sequence[str] = ("assistant"
     ``segments`` is an array of ``(text, loss)`` that concatenates to ``formatted``. Only the texts of
     ``trained_roles`` carry loss, without their markers. Texts are escaped and roles percent-encoded, so
     neither can open or close a turn. No turns give an empty text, and null turns give null.
+    Columns with the names of the two new ones are replaced.
     """
 
     def segments_of(turn: Column) -> Column:
@@ -252,3 +274,35 @@ def loss_text(segments: Column) -> Column:
     """All text under the loss mask, unescaped and in order."""
     trained = F.filter(segments, lambda segment: segment["loss"])
     return F.array_join(F.transform(trained, lambda segment: unescape(segment["text"])), "")
+
+
+def digest_conversations(formatted: DataFrame) -> DataFrame:
+    """Read formatted runs back, and give each conversation its size and the SHA-256 of its turns and its trained text.
+
+    Turns are hashed as role, line break, text, line break. SHA-256 cannot be computed in pieces, so here, and only
+    here, a conversation has to fit into one row.
+    """
+    read_back = formatted.select(
+        "conv_id",
+        "run",
+        parse_template(F.col("formatted")).alias("turns"),
+        loss_text(F.col("segments")).alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    piece = F.struct("run", F.array_join(listing, "").alias("listing"), "loss")
+    runs = read_back.select("conv_id", piece.alias("piece"), F.size("turns").alias("n_turns"), "formatted_chars")
+    conversations = runs.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list("piece")).alias("pieces"),
+        F.sum("n_turns").alias("n_turns"),
+        F.sum(F.length("piece.loss")).alias("loss_chars"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("pieces.listing", ""), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2(F.array_join("pieces.loss", ""), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

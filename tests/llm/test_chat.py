@@ -1,5 +1,6 @@
 """Layout detection and the chat template. All conversations here are made up for the tests."""
 
+import hashlib
 import json
 
 import pytest
@@ -85,10 +86,29 @@ def test_runs_are_bounded_and_add_up_to_the_conversation(table):
     assert "".join(run.formatted for run in runs) == chat.apply_template(chat.gather_turns(rows)).first().formatted
 
 
-def test_a_valid_record_that_is_too_large_fails_the_job(spark):
-    record = F.concat(F.lit('{"prompt": "hi", "completion": "'), F.repeat(F.col("id"), 129 << 20), F.lit('"}'))
-    with pytest.raises(Exception, match="128 MiB at most"):
-        chat.canonical_turns(spark.range(1, numPartitions=1).select(record.alias("record"))).select("layout").collect()
+def test_a_record_with_a_repeated_key_is_unknown_at_any_size(table):
+    record = F.concat(F.lit('{"prompt": "hi", "prompt": "ho", "completion": "'), F.repeat(F.lit("x"), "n"), F.lit('"}'))
+    records = table("n int", 1 << 10, 17 << 20).repartition(1).select(record.alias("record"))
+    assert rows_of(chat.canonical_turns(records), "layout", "turns") == [(None, None)] * 2
+
+
+@pytest.mark.parametrize(("part_chars", "n_repeats"), [(5, 4), (chat.PART_CHARS, 1_750_000)], ids=["short", "21M"])
+def test_digests_after_a_trip_through_records_equal_those_of_hashlib(table, part_chars, n_repeats):
+    def digests(rows):
+        runs = chat.gather_runs(table("conv_id long, turn long, role string, text string", *rows), run_bytes=60)
+        messages = F.col("turns").cast("array<struct<role: string, content: string>>").alias("messages")
+        records = chat.cut_long_turns(runs, part_chars).withColumn("record", F.to_json(F.struct(messages)))
+        whole = chat.join_long_turns(chat.canonical_turns(records)).withColumn("formatted", F.lit(0))
+        return chat.digest_conversations(chat.apply_template(whole))
+
+    def sha256(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    turns = [("user", ""), ("assistant", "é<|im_end|>!" * n_repeats), ("user", "more"), ("assistant", "no")]
+    listing, loss = "".join(f"{role}\n{text}\n" for role, text in turns), turns[1][1] + turns[3][1]
+    found = digests([(7, number, *turn) for number, turn in enumerate(turns)])
+    assert rows_of(found) == [(7, 4, sha256(listing), len(loss), sha256(loss), len(listing) + 4 * 22 + n_repeats)]
+    assert digests([]).collect() == []
 
 
 def test_files_are_formatted_without_python_or_a_shuffle(spark, tmp_path, capsys):
