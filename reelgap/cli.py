@@ -21,6 +21,7 @@ from reelgap.queries.registry import all_queries
 from reelgap.session import build_session
 from reelgap.settings import CUMULATIVE, DEFAULTS, WINDOW, Platform, Settings
 from reelgap.sources import schemas
+from reelgap.sources.buckets import open_bucketed_views
 from reelgap.sources.delimited import read_typed_csv
 from reelgap.sources.lake import LAYERS, Lake, MissingTableError
 from reelgap.sources.lines import read_numbered_lines
@@ -171,7 +172,10 @@ def run_tables(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the result of a Spark SQL statement over the stored tables."""
-    Lake(spark, args.lake).open_views(LAYERS)
+    lake = Lake(spark, args.lake)
+    lake.open_views(LAYERS)
+    if args.buckets:
+        open_bucketed_views(lake, args.buckets)
     spark.sql(args.statement).show(args.rows, truncate=False)
 
 
@@ -246,7 +250,9 @@ def _parser() -> argparse.ArgumentParser:
     command(run_publish, on_study).add_argument("destination", help="folder that holds the snapshots")
     command(run_report, on_study).add_argument("--snapshot", help="a published snapshot's folder")
     command(run_tables, on_lake)
-    command(run_sql, on_lake, showing).add_argument("statement")
+    sql = command(run_sql, on_lake, showing)
+    sql.add_argument("statement")
+    sql.add_argument("--buckets", type=int, metavar="N", help="read silver and gold from copies bucketed by title")
 
     queries = all_queries()
     listing = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in queries.items())

@@ -51,6 +51,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def uri(self) -> str:
+        """The path in full. A catalog would take a relative one to lie in its warehouse."""
+        return self._fs.makeQualified(self._location).toString()
+
     def modified_at(self) -> datetime:
         return datetime.fromtimestamp(self._fs.getFileStatus(self._location).getModificationTime() / 1000, UTC)
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from reelgap.sources.buckets import bucketed_copy, open_bucketed_views
 from reelgap.sources.folders import Folder
 from reelgap.sources.lake import Commits, EmptyTableError, Lake, Layout, MissingTableError
 from reelgap.sources.scratch import materialize, shared_folder
@@ -143,6 +144,29 @@ def test_only_committed_tables_become_views(spark, tmp_path, stored, table):
     assert_rows(spark.sql("SELECT value FROM things"), [("a",)])
 
 
+def test_bucketed_views_join_without_a_shuffle_outlast_the_catalog_and_follow_writes(
+    spark, table, tmp_path, configure, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lake, fact = Lake(spark, str(tmp_path / "a film's lake")), "title_id string, platform string, n int"
+    lake["silver/films"].replace(table("title_id string, year int", *[(f"tt{n}", 2000 + n) for n in range(9)]))
+    lake["silver/votes"].replace(table(fact, ("tt1", "a", 1), ("tt1", "b", 2), ("tt7", "a", 4)), Layout(["platform"]))
+    lake["gold/summary"].replace(table("n int", 7))
+    question = "SELECT title_id, year, sum(n) FROM votes JOIN films USING (title_id) GROUP BY ALL"
+
+    assert open_bucketed_views(lake, n_buckets=3) == ["films", "summary", "votes"]
+    files = sorted(spark.table("films").inputFiles())
+    spark.sql(f"DROP TABLE {bucketed_copy(lake['silver/films'], 3)}")
+    lake["silver/votes"].upsert(table(fact, ("tt7", "b", 8)), ["title_id", "platform"])
+    open_bucketed_views(lake, n_buckets=3)
+    assert sorted(spark.table("films").inputFiles()) == files
+
+    spark.sql(question).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert_rows(spark.sql(question), [("tt1", 2001, 3), ("tt7", 2007, 12)])
+
+
 def test_intermediate_results_live_in_the_shared_folder(spark, table):
     rows = materialize(table(SCHEMA, (1, "a")))
     assert all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
