@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from reelgap.operators.reshape import join_null_safe
 from reelgap.sources.folders import Folder, escape_glob
+from reelgap.sources.scratch import materialized
 
 BRONZE, SILVER, GOLD, REPORTS = "bronze", "silver", "gold", "reports"
 LAYERS = (BRONZE, SILVER, GOLD, REPORTS)
@@ -173,16 +174,14 @@ class StoredTable:
             return
         previous = self._commit()
         columns = Layout(*previous["layout"]).columns
-        try:
-            keys, places = changes.persist().select(*key), changes.select(*columns)
+        with materialized(changes, "upsert") as changes:
+            keys, places = changes.select(*key), changes.select(*columns)
             if not set(columns) <= set(key):
                 places = places.union(join_null_safe(self._scan(previous), keys, key, "left_semi").select(*columns))
             sizes = places.groupBy(*[F.col(name).cast("string") for name in columns]).count().collect()
             touched = {tuple(values) for *values, n_rows in sizes if n_rows}
             untouched_rows = join_null_safe(self._scan(previous, touched), keys, key, "left_anti")
             self._swap(previous, touched, changes.where(keep).unionByName(untouched_rows), inputs)
-        finally:
-            changes.unpersist()
 
     def unused_folders(self) -> list[str]:
         """Data that the current version does not need, for a retention job to expire."""

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -45,6 +47,23 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a job which runs for ever does not fill the folder."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        _remove_scratch(spark, path)
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 class WorkingTable:
     """The state of an iteration. It takes the space of two versions at most, however many steps there are."""
 
@@ -58,7 +77,6 @@ class WorkingTable:
         path = scratch_path(spark, self._label)
         rows.write.parquet(path)
         if self._written:
-            superseded = spark._jvm.org.apache.hadoop.fs.Path(self._written)
-            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
+            _remove_scratch(spark, self._written)
         self._written = path
         return spark.read.schema(rows.schema).parquet(path)
