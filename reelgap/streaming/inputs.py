@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap.sources.folders import Folder, escape_glob
+from reelgap.sources.lake import Commits
 from reelgap.sources.lookup_log import FINISHED, UNFINISHED, batch_name
 
 
-def arriving_log_lines(spark: SparkSession, folder: str, abandoned_after: timedelta = timedelta(hours=1)) -> DataFrame:
+def arriving_log_lines(
+    spark: SparkSession, folder: str, checkpoint: str, abandoned_after: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """The numbered lines of a running crawl's batches, cut by the same rule as in ``read_response_log``.
 
     A stream reads each file once and whole, so a batch is taken when it has stopped growing: when it is finished,
     or when the stream starts and finds it untouched for ``abandoned_after``. Should such a batch be finished
-    after all, only the lines that it has gained are new.
+    after all, only the lines that it has gained are new. So only abandoned batches need any state, and their names are
+    kept in the ``checkpoint`` folder of the stream that takes these lines. All other batches pass straight through.
     """
     log, idle_since = Folder(spark, folder), datetime.now(UTC) - abandoned_after
     abandoned = [name for name in log.names() if name.endswith(UNFINISHED) and (log / name).modified_at() <= idle_since]
@@ -23,9 +27,25 @@ def arriving_log_lines(spark: SparkSession, folder: str, abandoned_after: timede
     batches = spark.readStream.option("maxFileAge", "36500d").text(f"{escape_glob(folder)}/{{{names}}}", wholetext=True)
 
     named = batches.select(batch_name(F.col("_metadata.file_path")).alias("file_name"), "value")
+    batch = F.regexp_replace("file_name", rf"\Q{FINISHED}\E\z", UNFINISHED)
+    may_come_twice = batch.isin(_ever_abandoned(Folder(spark, checkpoint), abandoned))
+    identified = _lines(named.where(may_come_twice)).withColumns({"batch": batch, "hash": F.xxhash64("raw_line")})
+    unseen = identified.dropDuplicates(["batch", "line_no", "hash"]).drop("batch", "hash")
+    return _lines(named.where(~may_come_twice)).unionByName(unseen)
+
+
+def _ever_abandoned(checkpoint: Folder, abandoned: list[str]) -> list[str]:
+    """Note the batches that are abandoned now, and return them with those that earlier starts found."""
+    notes = Commits(checkpoint / "abandoned-batches")
+    latest = notes.latest()
+    earlier = latest["names"] if latest else []
+    names = sorted({*earlier, *abandoned})
+    if names != earlier:
+        notes.add({"names": names}, after=latest)
+    return names
+
+
+def _lines(batches: DataFrame) -> DataFrame:
     cut = F.split(F.regexp_replace("value", r"\A\uFEFF", ""), "\n")
-    lines = named.select("file_name", F.posexplode(cut).alias("position", "raw_line"))
-    batch = F.regexp_replace("file_name", rf"\Q{UNFINISHED}\E\z", FINISHED)
-    identified = lines.withColumns({"batch": batch, "hash": F.xxhash64("raw_line")})
-    unseen = identified.dropDuplicates(["batch", "position", "hash"])
-    return unseen.select("file_name", (F.col("position").cast("bigint") + 1).alias("line_no"), "raw_line")
+    lines = batches.select("file_name", F.posexplode(cut).alias("position", "raw_line"))
+    return lines.select("file_name", (F.col("position").cast("bigint") + 1).alias("line_no"), "raw_line")

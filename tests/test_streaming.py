@@ -100,8 +100,11 @@ def test_crawl_progress_waits_for_a_batch_that_is_still_growing(spark, tmp_path,
     (tmp_path / "log" / "movie-9.jsonl.part").write_text(at("00:00:00Z"))
     for number, lines in enumerate(batches):
         (tmp_path / "log" / f"movie-{number}.jsonl").write_text("\n".join(lines))
-        arriving = inputs.arriving_log_lines(spark, str(tmp_path / "log"))
-        refresh.refresh_crawl_progress(arriving, stored, str(tmp_path / "checkpoint")).awaitTermination()
+        arriving = inputs.arriving_log_lines(spark, str(tmp_path / "log"), str(tmp_path / "checkpoint"))
+        stream = refresh.refresh_crawl_progress(arriving, stored, str(tmp_path / "checkpoint"))
+        stream.awaitTermination()
+    # The two windows are all the state there is: no line of a finished batch is remembered.
+    assert sum(operator.numRowsTotal for operator in stream.lastProgress.stateOperators) == 2
     assert_rows(stored.read(), [("movie", 300, 2, 1, 0, 1, 0), (None, 0, 2, 0, 1, 1, 1)])
 
 
@@ -109,7 +112,7 @@ def test_an_abandoned_batch_is_taken_up_and_counts_once_if_it_is_finished_after_
     progress, folder = Lake(spark, str(tmp_path / "lake")).table("reports", "progress"), tmp_path / "log"
 
     def catch_up(start, table) -> None:
-        lines = inputs.arriving_log_lines(spark, str(folder))
+        lines = inputs.arriving_log_lines(spark, str(folder), str(tmp_path / start.__name__))
         start(lines, table, str(tmp_path / start.__name__)).awaitTermination()
 
     folder.mkdir()
@@ -137,7 +140,7 @@ def test_a_running_stream_picks_up_what_a_crawl_appends(spark, table, tmp_path,
 
     folder = str(tmp_path / "log")
     append("first")
-    lines = inputs.arriving_log_lines(spark, folder)
+    lines = inputs.arriving_log_lines(spark, folder, str(tmp_path / "checkpoint"))
     stream = refresh.refresh_catalog_records(lines, stored, str(tmp_path / "checkpoint"), every="1 second")
     try:
         stream.processAllAvailable()
