@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelgap.operators.reshape import join_null_safe
+from reelgap.operators.skew import input_bytes
 from reelgap.sources.folders import Folder, escape_glob
 from reelgap.sources.scratch import materialized
 
@@ -169,12 +170,12 @@ class StoredTable:
         Only the partitions that lose or gain a row are rewritten. ``layout`` is for a table that does not exist yet.
         """
         keep = F.lit(True) if keep is None else keep
-        if not self.exists():
-            self.replace(changes.where(keep), layout, inputs)
-            return
-        previous = self._commit()
-        columns = Layout(*previous["layout"]).columns
         with materialized(changes, "upsert") as changes:
+            if not self.exists():
+                self.replace(changes.where(keep), layout, inputs)
+                return
+            previous = self._commit()
+            columns = Layout(*previous["layout"]).columns
             keys, places = changes.select(*key), changes.select(*columns)
             if not set(columns) <= set(key):
                 places = places.union(join_null_safe(self._scan(previous), keys, key, "left_semi").select(*columns))
@@ -216,7 +217,7 @@ class StoredTable:
         """Write rows to a new folder, and return the folders of their partitions."""
         name = f"data-{uuid4().hex}"
         if layout.columns and not layout.grouped:
-            rows = rows.hint("rebalance", *layout.columns)
+            rows = _regroup(rows, layout.columns)
         rows.write.partitionBy(*layout.columns).parquet(f"{self.folder.path}/{name}", compression="zstd")
         return self.folder.matching(name + "/*=*" * len(layout.columns)) if layout.columns else [name]
 
@@ -232,6 +233,17 @@ class StoredTable:
         return rows.select(*schema.names)
 
 
+def _regroup(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files, but split one that is too large for a task.
+
+    A rebalance hint would do so only under adaptive execution, which is off inside a stream.
+    """
+    spark = rows.sparkSession
+    if input_bytes(rows) <= spark._jconf.filesMaxPartitionBytes():
+        return rows.repartition(spark.sparkContext.defaultParallelism, *columns)
+    return rows.repartitionByRange(*columns, F.xxhash64(*rows.columns))
+
+
 def _schema(commit: dict) -> StructType:
     return StructType.fromJson(commit["schema"]).toNullable()
 

@@ -96,6 +96,14 @@ def test_a_read_after_upserts_is_one_pruned_scan(stored, table, capsys):
     assert "= 2002" in plan.split("PartitionFilters")[1]
 
 
+def test_a_huge_partition_is_written_by_several_tasks_and_a_small_one_by_few(spark, stored, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.adaptive.enabled": "false"})
+    year = F.when(F.col("id") % 2 == 0, 2000).otherwise(2000 + F.col("id") % 20)
+    stored.replace(spark.range(20_000, numPartitions=8).withColumn("year", year), BY_YEAR)
+    n_files = {year: len(list(Path(folder).glob("*.parquet"))) for (year,), folder in stored.partitions().items()}
+    assert n_files.pop("2000") >= 4 and max(n_files.values()) <= 2
+
+
 def test_partitions_are_replaced_only_as_named(stored, table):
     stored.replace_partitions(table(YEARLY, (2001, 1, "a"), (2002, 1, "b")), [("2001",), ("2002",)], BY_YEAR)
     stored.replace_partitions(table(YEARLY, (2003, 1, "c")), [("2002",), ("2003",)], BY_YEAR)
