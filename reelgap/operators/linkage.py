@@ -5,13 +5,15 @@ year before the join. The work therefore grows with the total length of the name
 Only a name that finds nothing this way is compared with others, and only with those that start almost alike.
 
 Every title that shares a key is a candidate, whatever its year or type. Whatever speaks against it adds to its
-penalty; the least penalty wins, and sets the confidence of the link.
+penalty, and the least penalty wins. How far such a link can be trusted is then learned from all the links together.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgap.functions.names import name_key, without_character
+from reelgap.operators.match_weights import MatchModel, fit_match_model
+from reelgap.operators.reshape import named
 from reelgap.operators.skew import balanced_join
 from reelgap.session import side_by_side
 from reelgap.sources.scratch import materialize
@@ -24,14 +26,23 @@ METHODS = ("name", "reworded", "spelling")
 REWORDED, MISSPELT, MISSPELT_SHORT, SECOND_TYPO = 1, 3, 4, 3
 RE_RELEASE, UNDATED, WRONG_YEAR = 1, 2, 4
 NOT_A_MOVIE = 2
-CONFIDENCE_PER_PENALTY = 0.85
+
+# Before any links are seen: how often right and wrong ones are expected at each level of ``_evidence``.
+EXPECTED_EVIDENCE = MatchModel(
+    share=0.9,
+    chances={
+        "spelling": ([0.75, 0.12, 0.07, 0.03, 0.02, 0.01], [0.1, 0.02, 0.05, 0.18, 0.15, 0.5]),
+        "stated_year": ([0.85, 0.1, 0.04, 0.01], [0.03, 0.05, 0.05, 0.87]),
+        "showing": ([0.005, 0.5, 0.495], [0.25, 0.05, 0.7]),
+        "title_type": ([0.95, 0.05], [0.6, 0.4]),
+        "votes": ([0.2, 0.3, 0.5], [0.5, 0.35, 0.15]),
+    },
+)
 
 # In a name of fewer characters, one that differs is more often another word than a typo.
 SHORT_NAME = 8
 # Names with two typos are looked up by so many of their first characters, and then compared in full.
 OPENING = 12
-# What two typos must leave of a name. Any fewer characters are found in countless unrelated names.
-MIN_INTACT = 4
 
 # A remark in brackets, or after a plus sign or dash that stands alone, at the end of a name.
 CLOSING_REMARK = r"\s*[(\[][^()\[\]]*[)\]]\s*\z|\s[-+–]\s[^-+–]*\z"
@@ -67,15 +78,16 @@ def title_names(basics: DataFrame, votes: DataFrame, aliases: DataFrame) -> Data
     return balanced_join(names.agg(F.min("kind").alias("kind")), titles, "title_id").fillna(0, ["num_votes"])
 
 
-def link_titles(entries: DataFrame, names: DataFrame) -> DataFrame:
+def link_titles(entries: DataFrame, names: DataFrame, min_confidence: float = 0.0) -> DataFrame:
     """Every entry with its best title, if any, and the evidence for it.
 
     An entry has a ``name``, the ``year`` of release that it states and the year that it was ``shown_in``; any may be
     null. ``match_method`` is ``name`` for equal name keys, ``reworded`` when they are equal without a closing remark
     such as ``(Restored)`` or ``+ Q&A`` or with the last word moved to the front, and ``spelling`` when they become so
-    by dropping a character from either side or both. Failing all that, two typos are mended where the year allows it.
+    by dropping a character from either side or both. Failing all that, two typos are mended.
     Among equal penalties the more trusted method and kind of name win, then the most votes; ``ambiguous`` says that
-    there was such a tie.
+    there was such a tie. ``confidence`` is the learned probability that the link is no accident. No link is too
+    far-fetched to be made, but one below ``min_confidence`` is left out, and its entry stays unlinked.
     """
     n_partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = entries.withColumn("query", F.md5(F.to_json(F.struct("name", "year", "shown_in"))))
@@ -109,8 +121,11 @@ def link_titles(entries: DataFrame, names: DataFrame) -> DataFrame:
     lost = materialize(lost, "lost")
     corrections = materialize(_two_typos_away(lost, index, n_partitions), "corrections")
     corrected = balanced_join(lost, corrections, "key").withColumn("key", F.col("known"))
-    # Two edits also lead from many an unknown film to a known one, so here the year must not speak against the link.
-    links = linked.unionByName(_best_titles(corrected, index, "key", any_year=False))
+    links = materialize(linked.unionByName(_best_titles(corrected, index, "key")), "links")
+    links = links.select("*", "best.evidence.*")
+    # Nothing else tells a namesake from a misdated film, so what a year is worth is given and not learned.
+    confidence = F.round(fit_match_model(links, EXPECTED_EVIDENCE, anchors=["stated_year"]).confidence(), 4)
+    links = links.withColumn("confidence", confidence).where(F.col("confidence") >= min_confidence)
 
     return balanced_join(keyed, links, "query", "left").select(
         *entries.columns,
@@ -118,7 +133,8 @@ def link_titles(entries: DataFrame, names: DataFrame) -> DataFrame:
         F.get(F.lit(list(METHODS)), F.col("best.method")).alias("match_method"),
         F.get(F.lit(list(NAME_KINDS)), F.col("best.kind")).alias("matched_on"),
         "best.year_shift",
-        F.round(F.pow(F.lit(CONFIDENCE_PER_PENALTY), F.col("best.penalty")), 2).alias("confidence"),
+        "best.penalty",
+        "confidence",
         (F.col("lowest.title_id") != F.col("highest.title_id")).alias("ambiguous"),
     )
 
@@ -139,7 +155,7 @@ def _near_keys(rows: DataFrame) -> DataFrame:
 
 
 def _two_typos_away(lost: DataFrame, index: DataFrame, n_partitions: int) -> DataFrame:
-    """Pairs of a lost ``key`` and a ``known`` one, with the same digits, that differ by two edits or swaps.
+    """Pairs of a lost ``key`` and a ``known`` one, two edits or swaps apart, that share a character and all digits.
 
     Dropping at most two characters from each makes such keys equal, and so their openings too. That gives a key about
     a hundred blocks at most, however long it is.
@@ -153,9 +169,8 @@ def _two_typos_away(lost: DataFrame, index: DataFrame, n_partitions: int) -> Dat
         once = keys.withColumn("later", F.explode(F.sequence(F.lit(0), F.length("opening"))))
         once = once.withColumn("opening", without_character("opening", "later"))
         twice = once.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0)))))
-        n_left = F.length("opening") - F.least("earlier", F.lit(1))
         rest = F.left(without_character("opening", "earlier"), F.lit(OPENING))
-        return twice.where(n_left >= MIN_INTACT).select("key", F.xxhash64(rest, "digits").alias("block"))
+        return twice.where(rest != "").select("key", F.xxhash64(rest, "digits").alias("block"))
 
     wanted = materialize(blocks(lost), "openings")
     offered = blocks(index).join(wanted, "block", "left_semi").withColumnRenamed("key", "known")
@@ -175,26 +190,39 @@ def _two_typos_away(lost: DataFrame, index: DataFrame, n_partitions: int) -> Dat
     return pairs.where(F.when(edits < 0, False).when(edits <= 2, True).otherwise(with_a_swap))
 
 
-def _best_titles(probes: DataFrame, index: DataFrame, key: str, any_year: bool = True) -> DataFrame:
+def _best_titles(probes: DataFrame, index: DataFrame, key: str) -> DataFrame:
     """Per query, the best title under any key that it probes. A key has at most two rows per year in the index."""
     # A year of two digits is taken in the nearest century.
     stated = F.col("year").cast("bigint") - F.col("start_year")
     stated = F.when(F.col("year").between(0, 99), F.pmod(stated + 50, F.lit(100)) - 50).otherwise(stated)
     age = F.col("shown_in").cast("bigint") - F.col("start_year")
-    year_penalty = _year_penalty(stated, age)
-    penalty = F.col("name_penalty") + year_penalty + F.when(F.col("is_movie"), 0).otherwise(NOT_A_MOVIE)
-    candidates = balanced_join(probes, index, key)
-    if not any_year:
-        candidates = candidates.where(year_penalty < WRONG_YEAR)
-    candidates = candidates.withColumn("penalty", penalty).select(
+    penalty = F.col("name_penalty") + _year_penalty(stated, age) + F.when(F.col("is_movie"), 0).otherwise(NOT_A_MOVIE)
+    details = F.coalesce(stated, age).alias("year_shift"), _evidence(stated, age).alias("evidence")
+    candidates = balanced_join(probes, index, key).withColumn("penalty", penalty).select(
         "query",
-        F.struct("penalty", "method", "best.*", F.coalesce(stated, age).alias("year_shift")).alias("best"),
+        F.struct("penalty", "method", "best.*", *details).alias("best"),
         F.struct("penalty", F.col("lowest").alias("title_id")).alias("lowest"),
         F.struct((-F.col("penalty")).alias("fit"), F.col("highest").alias("title_id")).alias("highest"),
     )
     return _winners(candidates, "query")
 
 
+def _evidence(stated_shift: Column, age_when_shown: Column) -> Column:
+    """A candidate's level in each respect: the number of floors that a measure reaches, or null if it is unknown."""
+    typos = MISSPELT, MISSPELT_SHORT, MISSPELT + SECOND_TYPO, MISSPELT_SHORT + SECOND_TYPO
+    # Two typos in a short name reach so many titles that one with a fitting year is no surprise.
+    is_telling = (F.col("name_penalty") < typos[-1]) | (F.abs(stated_shift) > 2)
+    floors = {
+        "spelling": (F.col("name_penalty"), [REWORDED, *typos]),
+        "stated_year": (F.when(is_telling, F.abs(stated_shift)), [1, 2, 3]),
+        "showing": (age_when_shown, [-1, 2]),
+        "title_type": (F.when(F.col("is_movie"), 0).otherwise(1), [1]),
+        "votes": (-F.col("best.obscurity"), [100, 5000]),
+    }
+    levels = {name: sum((measure >= floor).cast("int") for floor in each) for name, (measure, each) in floors.items()}
+    return F.struct(*named(levels))
+
+
 def _year_penalty(stated_shift: Column, age_when_shown: Column) -> Column:
     """A film is shown in the year of its release or the next, in a preview the year before, or again at any time."""
     return (

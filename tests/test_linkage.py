@@ -1,10 +1,17 @@
 """Fuzzy linkage against a comparison of all pairs, and against ids that it never saw."""
 
+import math
 import random
 from functools import cache
+from itertools import product
+from statistics import mean
+
+import pytest
 
 from reelgap.operators import linkage
+from reelgap.operators.match_weights import MatchModel, fit_match_model
 from reelgap.queries.identity import fuzzy_title_linkage, link_film_listings
+from reelgap.sources.raw import ParquetSources
 from tests.support import assert_rows, data_dir, open_sources, rows_of
 
 ENTRIES = "name string, year int, shown_in int"
@@ -20,34 +27,58 @@ def test_each_kind_of_difference_is_bridged_at_a_cost_in_confidence(table):
         ("sequel", "movie", "The Long Voyage 2", None, 1991),
         ("undated", "movie", "Up", "?", None),
         ("classic", "movie", "Vertigo", None, 1958),
+        ("short", "movie", "Alien", None, 1979),
+        ("old", "movie", "Casablanca", None, 1942),
         ("episode", "tvEpisode", "Vertigo", None, 1959),
     )
     votes = table("title_id string, num_votes int", ("famous", 900), ("remake", 50), ("episode", 5))
     aliases = table("title_id string, title string", ("remake", "A Longa Viagem"), ("unknown", "Nothing"))
     expected = {
-        ("LONG VOYAGE, THE", 1990, None): ("famous", "name", "primary_title", 0, 1.0, True),
-        ("Long periple!", 1991, None): ("famous", "name", "original_title", 1, 0.85, False),
-        ("Longa Viagem", 14, None): ("remake", "name", "alias", -1, 0.85, False),
-        ("The Long Voyage", None, None): ("famous", "name", "primary_title", None, 0.72, True),
-        ("The Long Voyage", 2003, None): ("famous", "name", "primary_title", 13, 0.52, True),
-        ("The Long Voyage", None, 2016): ("remake", "name", "primary_title", 1, 1.0, False),
-        ("The Lnog Voyage", 2015, None): ("remake", "spelling", "primary_title", 0, 0.61, False),
-        ("The Long Voyge 2", 1990, None): ("sequel", "spelling", "primary_title", -1, 0.52, False),
-        ("Voyage Long (Restored)", 2015, 2020): ("remake", "reworded", "primary_title", 0, 0.85, False),
-        ("Long Voyage + Q&A", 2015, None): ("remake", "reworded", "primary_title", 0, 0.85, False),
-        ("The Lnog Voyaeg", 2015, None): ("remake", "spelling", "primary_title", 0, 0.38, False),
-        ("Vrtgo", 1958, None): ("classic", "spelling", "primary_title", 0, 0.32, False),
-        ("Up", 2009, None): ("undated", "name", "primary_title", None, 0.72, False),
-        ("Vertgio", 1958, None): ("classic", "spelling", "primary_title", 0, 0.52, False),
-        ("Vertgo", None, None): ("classic", "spelling", "primary_title", None, 0.38, False),
-        ("Vertigo", None, 2018): ("classic", "name", "primary_title", 60, 0.85, False),
-        ("Vertigo", 1959, None): ("classic", "name", "primary_title", 1, 0.85, False),
+        ("LONG VOYAGE, THE", 1990, None): ("famous", "name", "primary_title", 0, 0, True),
+        ("Long periple!", 1991, None): ("famous", "name", "original_title", 1, 1, False),
+        ("Longa Viagem", 14, None): ("remake", "name", "alias", -1, 1, False),
+        ("The Long Voyage", None, None): ("famous", "name", "primary_title", None, 2, True),
+        ("The Long Voyage", 2003, None): ("famous", "name", "primary_title", 13, 4, True),
+        ("The Long Voyage", None, 2016): ("remake", "name", "primary_title", 1, 0, False),
+        ("The Lnog Voyage", 2015, None): ("remake", "spelling", "primary_title", 0, 3, False),
+        ("The Long Voyge 2", 1990, None): ("sequel", "spelling", "primary_title", -1, 4, False),
+        ("Voyage Long (Restored)", 2015, 2020): ("remake", "reworded", "primary_title", 0, 1, False),
+        ("Long Voyage + Q&A", 2015, None): ("remake", "reworded", "primary_title", 0, 1, False),
+        ("The Lnog Voyaeg", 2015, None): ("remake", "spelling", "primary_title", 0, 6, False),
+        ("Vrtgo", 1958, None): ("classic", "spelling", "primary_title", 0, 7, False),
+        ("Vrtgo", 2001, None): ("classic", "spelling", "primary_title", 43, 11, False),
+        ("Alyan", 1979, None): ("short", "spelling", "primary_title", 0, 7, False),
+        ("Cesablanka", 1946, None): ("old", "spelling", "primary_title", 4, 10, False),
+        ("Up", 2009, None): ("undated", "name", "primary_title", None, 2, False),
+        ("Vertgio", 1958, None): ("classic", "spelling", "primary_title", 0, 4, False),
+        ("Vertgo", None, None): ("classic", "spelling", "primary_title", None, 6, False),
+        ("Vertigo", None, 2018): ("classic", "name", "primary_title", 60, 1, False),
+        ("Vertigo", 1959, None): ("classic", "name", "primary_title", 1, 1, False),
     }
     unlinked = [("The Long Voyage 3", 1991, None), ("Nothing", None, None), ("!", None, None), (None, 1990, 2000)]
-    unlinked += [("The Lnog Voyaeg 3", 1991, None), ("The Lang Vayoge", 1990, None), ("Vrtgo", 2001, None)]
+    unlinked += [("The Lnog Voyaeg 3", 1991, None), ("The Lang Vayoge", 1990, None)]
     expected |= dict.fromkeys(unlinked, (None,) * 6)
-    linked = linkage.link_titles(table(ENTRIES, *expected), linkage.title_names(basics, votes, aliases))
-    assert_rows(linked, [(*entry, *link) for entry, link in expected.items()])
+    entries, names = table(ENTRIES, *expected), linkage.title_names(basics, votes, aliases)
+    linked = linkage.link_titles(entries, names)
+    assert_rows(linked.drop("confidence"), [(*entry, *link) for entry, link in expected.items()])
+    confidence = dict(rows_of(linked, "name", "confidence"))
+    assert confidence["Cesablanka"] < 0.5 and confidence["Alyan"] < 0.9 < confidence["Long periple!"]
+    trusted = dict(rows_of(linkage.link_titles(entries, names, min_confidence=0.9), "name", "title_id"))
+    assert [trusted[name] for name in ("Cesablanka", "Alyan", "Long periple!")] == [None, None, "famous"]
+
+
+def test_expectation_maximisation_recovers_a_planted_mixture_from_a_vague_prior(table):
+    planted = {"a": ([0.9, 0.1], [0.2, 0.8]), "b": ([0.7, 0.2, 0.1], [0.1, 0.3, 0.6]), "c": ([0.8, 0.2], [0.3, 0.7])}
+    rows, expected = [], {}
+    for levels in product(range(2), range(3), range(2)):
+        right, wrong = (math.prod(each[kind][n] for each, n in zip(planted.values(), levels)) for kind in (0, 1))
+        rows += [levels] * round(7000 * right + 3000 * wrong)
+        expected[levels] = 7 * right / (7 * right + 3 * wrong)
+    vague = {"a": ([0.6, 0.4], [0.4, 0.6]), "b": ([1 / 3] * 3, [1 / 3] * 3), "c": ([0.5, 0.5], [0.5, 0.5])}
+    links = table("a int, b int, c int", *rows, (None, None, None))
+    model = fit_match_model(links, MatchModel(0.5, vague), prior_links=0.01)
+    found = {row[:3]: row[3] for row in links.distinct().withColumn("confidence", model.confidence()).collect()}
+    assert found == pytest.approx(expected | {(None, None, None): 0.7}, abs=1e-3)
 
 
 def test_the_best_title_is_the_best_of_all_pairs(table):
@@ -79,7 +110,7 @@ def test_the_best_title_is_the_best_of_all_pairs(table):
             match = (spelling + shift + 2 * (not is_movie), key != name, kind, -votes, title)
             if near(key) & near(name):
                 matches.append(match)
-            elif shift <= 2 and within_a_typo(key) & within_a_typo(name):
+            elif within_a_typo(key) & within_a_typo(name):
                 last_resorts.append(match)
         matches = sorted(matches or last_resorts)
         return (matches[0][-1], sum(match[0] == matches[0][0] for match in matches) > 1) if matches else (None, None)
@@ -128,3 +159,20 @@ def test_links_agree_with_the_held_out_id_export(spark):
     assert right / len(checked) > 0.97
     box_office = [title for source, _, title in links if source == "box_office"]
     assert box_office.count(None) / len(box_office) < 0.02
+
+
+def test_confidence_agrees_with_precision_when_a_fifth_of_the_titles_are_unknown(spark):
+    folder = data_dir("sf0.01")
+    known = """SELECT lower(lb), list(imdb) FROM wikidata_ids SEMI JOIN imdb_basics ON imdb = title_id GROUP BY 1"""
+    truth, given = dict(open_sources(folder).sql(known).fetchall()), ParquetSources(spark, folder)
+    basics = given.table("imdb_basics").where("crc32(title_id) % 5 > 0")
+    names = linkage.title_names(basics, given.table("imdb_ratings"), given.table("imdb_akas"))
+    described = "film_id", "film_name AS name", "release_year AS year", "int(NULL) AS shown_in"
+    links = linkage.link_titles(given.table("letterboxd_films").selectExpr(*described), names).collect()
+
+    checked = [link for link in links if link.title_id and link.film_id in truth]
+    doubted, trusted = ([link for link in checked if (link.confidence >= 0.5) == side] for side in (False, True))
+    assert len(doubted) > 30
+    for group, tolerance in ((doubted, 0.1), (trusted, 0.03)):
+        precision = mean(link.title_id in truth[link.film_id] for link in group)
+        assert mean(link.confidence for link in group) == pytest.approx(precision, abs=tolerance)
