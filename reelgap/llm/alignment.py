@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgap.llm.batches import use_small_batches
 from reelgap.llm.sparse import Cells, Csr, run_bounds, run_numbers
 from reelgap.llm.text import slices
 from reelgap.llm.tokenizer_pair import PairEncoder, TokenizerPair, Tokens
@@ -146,6 +147,7 @@ def token_links(docs: DataFrame, pair: TokenizerPair, shared_group: bool = False
 def _map_alignments(
     docs: DataFrame, pair: TokenizerPair, emit: Callable[[pa.Array, Alignment], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(pair))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
