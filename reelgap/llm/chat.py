@@ -192,11 +192,11 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     fingerprints = F.array(*[F.xxhash64(F.lit("\n".join(paths))) for paths in layout_of])
     by_fingerprint = F.map_from_arrays(fingerprints, F.lit(list(layout_of.values())))
 
-    others = records.drop("fingerprint", "layout", "turns").columns
-    variant = F.try_parse_json(column)
-    parsed = records.select(F.struct(*[F.col(f"`{name}`") for name in others]).alias("row"), variant.alias("record"))
-    record, paths = F.col("record"), F.col("paths")
-    described = parsed.withColumn("paths", F.sort_array(_field_paths(F.array(record), PATH_DEPTH))).withColumns(
+    # Two of the new columns first hold the parsed record and its paths, so that no other name is taken.
+    record, paths = F.col("turns"), F.col("fingerprint")
+    others = [F.col(f"`{name}`") for name in records.drop("fingerprint", "layout", "turns").columns]
+    parsed = records.withColumn("turns", F.try_parse_json(column))
+    described = parsed.withColumn("fingerprint", F.sort_array(_field_paths(F.array(record), PATH_DEPTH))).withColumns(
         {
             "fingerprint": F.xxhash64(F.array_join(paths, "\n")),
             "layout": by_fingerprint[F.xxhash64(F.array_join(F.array_intersect(paths, declared), "\n"))],
@@ -206,7 +206,7 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
         F.when(F.col("layout") == layout.name, F.concat(*[source.read(record) for source in layout.sources]))
         for layout in layouts
     ]
-    return described.select("row.*", "fingerprint", "layout", F.coalesce(*turns).alias("turns"))
+    return described.select(*others, "fingerprint", "layout", F.coalesce(*turns).alias("turns"))
 
 
 def _field_paths(objects: Column, depth: int) -> Column:

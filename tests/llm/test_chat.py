@@ -93,7 +93,7 @@ def test_a_record_with_a_repeated_key_is_unknown_at_any_size(table):
 
 
 @pytest.mark.parametrize(("part_chars", "n_repeats"), [(5, 4), (chat.PART_CHARS, 1_750_000)], ids=["short", "21M"])
-def test_digests_after_a_trip_through_records_equal_those_of_hashlib(table, part_chars, n_repeats):
+def test_digests_after_a_trip_through_records_equal_those_of_hashlib(table, capsys, part_chars, n_repeats):
     def digests(rows):
         runs = chat.gather_runs(table("conv_id long, turn long, role string, text string", *rows), run_bytes=60)
         messages = F.col("turns").cast("array<struct<role: string, content: string>>").alias("messages")
@@ -107,6 +107,8 @@ def test_digests_after_a_trip_through_records_equal_those_of_hashlib(table, part
     turns = [("user", ""), ("assistant", "é<|im_end|>!" * n_repeats), ("user", "more"), ("assistant", "no")]
     listing, loss = "".join(f"{role}\n{text}\n" for role, text in turns), turns[1][1] + turns[3][1]
     found = digests([(7, number, *turn) for number, turn in enumerate(turns)])
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
     assert rows_of(found) == [(7, 4, sha256(listing), len(loss), sha256(loss), len(listing) + 4 * 22 + n_repeats)]
     assert digests([]).collect() == []
 
