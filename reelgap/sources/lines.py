@@ -30,6 +30,16 @@ def scan_lines(spark: SparkSession, path: str, encoding: str | None = None, line
     )
 
 
+def as_stored(extension: str) -> dict[str, str]:
+    """Reader options under which one task streams each file with this extension from its start, undecoded."""
+    return {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": extension,
+        # The Hadoop client that comes with Spark knows the same setting by this name.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": extension,
+    }
+
+
 def spread_compressed(lines: DataFrame) -> DataFrame:
     """Deal the lines of a few large compressed files out to many tasks, so that one task only decompresses each.
 

@@ -1,12 +1,17 @@
 """The folder of a running crawl as a stream of numbered log lines."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap.sources.folders import Folder, escape_glob
 from reelgap.sources.lake import Commits
+from reelgap.sources.lines import as_stored
 from reelgap.sources.lookup_log import FINISHED, UNFINISHED, batch_name
 
 
@@ -15,23 +20,26 @@ def arriving_log_lines(
 ) -> DataFrame:
     """The numbered lines of a running crawl's batches, cut by the same rule as in ``read_response_log``.
 
-    A stream reads each file once and whole, so a batch is taken when it has stopped growing: when it is finished,
+    Files are read line by line, so a batch may be of any size.
+
+    A stream reads each file only once, so a batch is taken when it has stopped growing: when it is finished,
     or when the stream starts and finds it untouched for ``abandoned_after``. Should such a batch be finished
     after all, only the lines that it has gained are new. So only abandoned batches need any state, and their names are
     kept in the ``checkpoint`` folder of the stream that takes these lines. All other batches pass straight through.
     """
     log, idle_since = Folder(spark, folder), datetime.now(UTC) - abandoned_after
     abandoned = [name for name in log.names() if name.endswith(UNFINISHED) and (log / name).modified_at() <= idle_since]
-    names = ",".join([f"*{FINISHED}", *map(escape_glob, abandoned)])
-    # By default Spark ignores a file that is a week older than the newest, which an abandoned one may well be.
-    batches = spark.readStream.option("maxFileAge", "36500d").text(f"{escape_glob(folder)}/{{{names}}}", wholetext=True)
+    # A restarted stream must have the same sources, so the second stays even if it has nothing to match.
+    names = ",".join(map(escape_glob, abandoned or [UNFINISHED]))
+    lines = _stream_lines(spark, f"{escape_glob(folder)}/*{FINISHED}", FINISHED).unionByName(
+        _stream_lines(spark, f"{escape_glob(folder)}/{{{names}}}", UNFINISHED)
+    )
 
-    named = batches.select(batch_name(F.col("_metadata.file_path")).alias("file_name"), "value")
     batch = F.regexp_replace("file_name", rf"\Q{FINISHED}\E\z", UNFINISHED)
     may_come_twice = batch.isin(_ever_abandoned(Folder(spark, checkpoint), abandoned))
-    identified = _lines(named.where(may_come_twice)).withColumns({"batch": batch, "hash": F.xxhash64("raw_line")})
+    identified = lines.where(may_come_twice).withColumns({"batch": batch, "hash": F.xxhash64("raw_line")})
     unseen = identified.dropDuplicates(["batch", "line_no", "hash"]).drop("batch", "hash")
-    return _lines(named.where(~may_come_twice)).unionByName(unseen)
+    return lines.where(~may_come_twice).unionByName(unseen)
 
 
 def _ever_abandoned(checkpoint: Folder, abandoned: list[str]) -> list[str]:
@@ -45,7 +53,25 @@ def _ever_abandoned(checkpoint: Folder, abandoned: list[str]) -> list[str]:
     return names
 
 
-def _lines(batches: DataFrame) -> DataFrame:
-    cut = F.split(F.regexp_replace("value", r"\A\uFEFF", ""), "\n")
-    lines = batches.select("file_name", F.posexplode(cut).alias("position", "raw_line"))
-    return lines.select("file_name", (F.col("position").cast("bigint") + 1).alias("line_no"), "raw_line")
+def _stream_lines(spark: SparkSession, pattern: str, extension: str) -> DataFrame:
+    """The numbered lines of the files that fit a pattern. Each file passes through one task, in order."""
+    # By default Spark ignores a file that is a week older than the newest, which an abandoned one may well be.
+    reader = spark.readStream.options(maxFileAge="36500d", **as_stored(extension))
+    lines = reader.text(pattern, lineSep="\n").select("_metadata.file_path", F.col("value").cast("binary"))
+    numbered = lines.mapInArrow(_number, "file_path string, value binary, line_no bigint")
+    return numbered.select(
+        batch_name(F.col("file_path")).alias("file_name"), "line_no", F.col("value").cast("string").alias("raw_line")
+    )
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the lines of each file as they pass; a stream allows neither row ids nor window functions."""
+    current, n_seen = None, 0
+    for batch in batches:
+        runs, start = pc.run_end_encode(batch["file_path"]), 0
+        numbers = np.empty(batch.num_rows, np.int64)
+        for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            n_before = n_seen if path == current else 0
+            numbers[start:end] = n_before + np.arange(1, end - start + 1)
+            current, n_seen, start = path, n_before + end - start, end
+        yield batch.append_column("line_no", pa.array(numbers))

@@ -133,6 +133,24 @@ def test_an_abandoned_batch_is_taken_up_and_counts_once_if_it_is_finished_after_
     assert rows_of(progress.read(), "n_requests") == [(4,)]
 
 
+def test_streamed_lines_are_numbered_as_in_a_batch_read_however_large_the_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    folder, text = tmp_path / "log", "".join(f"line {number}\r of é\r\n\n" for number in range(300))
+    folder.mkdir()
+    (folder / "movie-1.jsonl").write_text(text, "utf-8-sig", newline="")
+    (folder / "movie-2.jsonl.part").write_bytes(text.encode() + "torn é".encode()[:-1])
+    (folder / "movie-3.jsonl").write_bytes(b"")
+    os.utime(folder / "movie-2.jsonl.part", (1_600_000_000, 1_600_000_000))
+    lines = inputs.arriving_log_lines(spark, str(folder), str(tmp_path / "checkpoint"))
+    writer = lines.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.start(str(tmp_path / "lines")).awaitTermination()
+
+    columns = "file_name", "line_no", "hex(raw_line)"
+    in_batch = read_response_log(spark, str(folder)).selectExpr(*columns).collect()
+    assert len(in_batch) == 1201
+    assert_rows(spark.read.parquet(str(tmp_path / "lines")).selectExpr(*columns), in_batch)
+
+
 def test_a_running_stream_picks_up_what_a_crawl_appends(spark, table, tmp_path, stored):
     def append(title: str) -> None:
         schema = "kind string, title_id string, requested_id bigint, http_status int, response string"
