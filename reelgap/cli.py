@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from reelgap.operators.reshape import table_counts
+from reelgap.operators.reshape import literal_rows
 from reelgap.plans import analysis, bronze, checks, crawl, gold, increments, modelling, profile, reports, silver, stages
 from reelgap.plans.dictionary import build_data_dictionary, known_platforms
 from reelgap.plans.downloads import LOADED_INTO, apply_new_download
@@ -164,10 +164,10 @@ def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the stored tables with their row counts."""
     lake = Lake(spark, args.lake)
-    stored = {f"{layer}/{name}": lake.table(layer, name).read() for layer in LAYERS for name in lake.table_names(layer)}
-    if not stored:
+    counts = list(lake.row_counts(*LAYERS).items())
+    if not counts:
         raise MissingTableError(f"{lake.root} holds no tables")
-    table_counts(stored).show(len(stored), truncate=False)
+    literal_rows(spark, counts, "table_name string, row_count bigint").show(len(counts), truncate=False)
 
 
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,4 +1,8 @@
-"""The 26 integrity checks that silver and gold must pass before they are published."""
+"""The 26 integrity checks that silver and gold must pass before they are published.
+
+The ``*_rules`` functions give the rules that one pass over a single table decides, which are therefore counted while
+that table is written. Uniqueness and agreement between tables need a shuffle, and so a read of the stored keys.
+"""
 
 from collections.abc import Sequence
 
@@ -15,6 +19,7 @@ from reelgap.operators.facts import FACT_KEY
 from reelgap.operators.metadata import country_counts
 from reelgap.operators.quality import (
     Check,
+    Rule,
     accepted,
     check_foreign_key,
     check_invariant,
@@ -31,28 +36,84 @@ from reelgap.settings import CUMULATIVE, DEFAULTS, WINDOW, Platform, Settings
 GAP_TOLERANCE = 1e-9
 
 
+def title_rules(titles: DataFrame, settings: Settings) -> dict[str, Rule]:
+    return {
+        "large": check_row_count(titles, at_least=settings.min_frame_titles),
+        "dated": check_invariant(titles, in_range("year", *settings.years), F.col("decade") == decade_of("year")),
+        "ranked": check_invariant(titles, in_range("popularity_pct", 0, 1, nullable=False)),
+        "sole_if_one": check_invariant(titles, F.col("sole_country").isNotNull() == (F.col("n_countries") == 1)),
+    }
+
+
+def bridge_rules(bridge: DataFrame, settings: Settings) -> dict[str, Rule]:
+    return {"settled": check_invariant(bridge, accepted("match_method", VALIDATED_METHODS))}
+
+
+def metadata_rules(metadata: DataFrame, settings: Settings) -> dict[str, Rule]:
+    return {
+        "own_record": check_invariant(metadata, F.col("imdb_id") == F.col("title_id")),
+        "known_class": check_invariant(metadata, accepted("class_br", AGE_CLASSES)),
+    }
+
+
+def fact_rules(fact: DataFrame, settings: Settings, added: Sequence[Platform] = ()) -> dict[str, Rule]:
+    kinds = {platform.name: platform.measure_kind for platform in (*settings.platforms, *added)}
+    windowed = F.col("platform").isin([name for name, kind in kinds.items() if kind == WINDOW])
+    own_kind = F.col("measure_kind").eqNullSafe(F.when(windowed, WINDOW).otherwise(CUMULATIVE))
+    return {
+        "known_platform": check_invariant(fact, accepted("platform", list(kinds))),
+        "on_scale": check_invariant(fact, in_range("rating", F.col("scale_min"), F.col("scale_max"), nullable=False)),
+        "voted": check_invariant(fact, in_range("n_votes", 1, nullable=False)),
+        "labelled": check_invariant(fact, F.col("collected_on").isNotNull(), own_kind),
+    }
+
+
+def demographic_rules(demographic: DataFrame, settings: Settings) -> dict[str, Rule]:
+    on_scale = in_range("mean_rating", settings.panel.scale_min, settings.panel.scale_max)
+    windowed = accepted("measure_kind", [WINDOW], nullable=False)
+    return {"sound_cell": check_invariant(demographic, on_scale, in_range("n_ratings", 1), windowed)}
+
+
+def normalized_rules(normalized: DataFrame, settings: Settings) -> dict[str, Rule]:
+    placed = in_range("n_votes", settings.min_ratings), F.col("z").isNotNull(), is_finite("z"), in_range("pct", 0, 1)
+    return {"placed": check_invariant(normalized, *placed)}
+
+
+def pair_rules(pairs: DataFrame, settings: Settings) -> dict[str, Rule]:
+    return {
+        "ordered": check_invariant(pairs, F.col("platform_a") < F.col("platform_b")),
+        "gap_adds_up": check_invariant(pairs, F.abs(F.col("gap_z") - (F.col("z_b") - F.col("z_a"))) <= GAP_TOLERANCE),
+    }
+
+
+def drift_rules(drift: DataFrame, settings: Settings) -> dict[str, Rule]:
+    plausible = in_range("rating_year", *settings.rating_years)
+    return {"sound_year": check_invariant(drift, in_range("n_ratings", 1), plausible)}
+
+
+def gradient_rules(gradient: DataFrame, settings: Settings) -> dict[str, Rule]:
+    return {"all_bands": check_row_count(gradient, exactly=len(AGE_BANDS))}
+
+
 def dimension_checks(
     titles: DataFrame, countries: DataFrame, bridge: DataFrame, metadata: DataFrame, settings: Settings = DEFAULTS
 ) -> list[Check]:
     """Checks 1 to 11: the title dimension, its countries, the validated bridge and the metadata."""
-    dated = in_range("year", *settings.years), F.col("decade") == decade_of("year")
-    ranked = in_range("popularity_pct", 0, 1, nullable=False)
-    sole_if_one = F.col("sole_country").isNotNull() == (F.col("n_countries") == 1)
+    rules = title_rules(titles, settings) | bridge_rules(bridge, settings) | metadata_rules(metadata, settings)
     recounted = check_reconciles(titles, country_counts(countries), "title_id", {"n_countries": 0, "has_us": False})
-    settled = accepted("match_method", VALIDATED_METHODS)
-    own_record = check_invariant(metadata, F.col("imdb_id") == F.col("title_id"))
+    one_record = check_unique(metadata, ["title_id"])
     return [
-        Check(1, "the frame is large enough", check_row_count(titles, at_least=settings.min_frame_titles)),
+        Check(1, "the frame is large enough", rules["large"]),
         Check(2, "no title repeats", check_unique(titles, ["title_id"])),
-        Check(3, "years lie in the frame and in their decade", check_invariant(titles, *dated)),
-        Check(4, "every title has a popularity rank", check_invariant(titles, ranked)),
-        Check(5, "only one-country titles have a sole country", check_invariant(titles, sole_if_one)),
+        Check(3, "years lie in the frame and in their decade", rules["dated"]),
+        Check(4, "every title has a popularity rank", rules["ranked"]),
+        Check(5, "only one-country titles have a sole country", rules["sole_if_one"]),
         Check(6, "country columns agree with the country list", recounted),
         Check(7, "no country repeats within a title", check_unique(countries, ["title_id", "country"])),
         Check(8, "the bridge holds exactly the frame", check_key_parity(titles, bridge, "title_id")),
-        Check(9, "every match method is a validated one", check_invariant(bridge, settled)),
-        Check(10, "a title has one record, and it is its own", check_unique(metadata, ["title_id"]), own_record),
-        Check(11, "age classes are known", check_invariant(metadata, accepted("class_br", AGE_CLASSES))),
+        Check(9, "every match method is a validated one", rules["settled"]),
+        Check(10, "a title has one record, and it is its own", one_record, rules["own_record"]),
+        Check(11, "age classes are known", rules["known_class"]),
     ]
 
 
@@ -68,27 +129,18 @@ def fact_checks(
 
     Besides the platforms of the settings, the fact may hold those ``added``, each with its own kind of measure.
     """
-    kinds = {platform.name: platform.measure_kind for platform in (*settings.platforms, *added)}
-    windowed = F.col("platform").isin([name for name, kind in kinds.items() if kind == WINDOW])
-    own_kind = F.col("measure_kind").eqNullSafe(F.when(windowed, WINDOW).otherwise(CUMULATIVE))
-    on_scale = in_range("rating", F.col("scale_min"), F.col("scale_max"), nullable=False)
-    labelled = F.col("collected_on").isNotNull(), own_kind
+    rules = fact_rules(fact, settings, added) | demographic_rules(demographic, settings)
     imdb_rows = F.count_if(F.col("platform") == settings.imdb.name)
-    sound_cell = (
-        in_range("mean_rating", settings.panel.scale_min, settings.panel.scale_max),
-        in_range("n_ratings", 1),
-        accepted("measure_kind", [WINDOW], nullable=False),
-    )
     return [
         Check(12, "every rated title is in the frame", check_foreign_key(fact, titles, "title_id")),
         Check(13, "a title has one rating per platform", check_unique(fact, FACT_KEY)),
-        Check(14, "platforms are known", check_invariant(fact, accepted("platform", list(kinds)))),
-        Check(15, "ratings lie on their scale", check_invariant(fact, on_scale)),
-        Check(16, "every rating has votes", check_invariant(fact, in_range("n_votes", 1, nullable=False))),
-        Check(17, "ratings are dated and of their platform's kind", check_invariant(fact, *labelled)),
+        Check(14, "platforms are known", rules["known_platform"]),
+        Check(15, "ratings lie on their scale", rules["on_scale"]),
+        Check(16, "every rating has votes", rules["voted"]),
+        Check(17, "ratings are dated and of their platform's kind", rules["labelled"]),
         Check(18, "imdb rates the whole frame", check_total(fact, imdb_rows, titles)),
         Check(19, "no demographic cell repeats", check_unique(demographic, DEMOGRAPHIC_KEY)),
-        Check(20, "demographic cells are plausible", check_invariant(demographic, *sound_cell)),
+        Check(20, "demographic cells are plausible", rules["sound_cell"]),
         Check(21, "demographic cells hold every panel rating", check_total(demographic, F.sum("n_ratings"), panel)),
     ]
 
@@ -97,14 +149,12 @@ def gold_checks(
     normalized: DataFrame, pairs: DataFrame, drift: DataFrame, gradient: DataFrame, settings: Settings = DEFAULTS
 ) -> list[Check]:
     """Checks 22 to 26: normalised ratings, pair divergence, drift and the age gradient."""
-    placed = in_range("n_votes", settings.min_ratings), F.col("z").isNotNull(), is_finite("z"), in_range("pct", 0, 1)
-    ordered = check_invariant(pairs, F.col("platform_a") < F.col("platform_b"))
-    gap_adds_up = F.abs(F.col("gap_z") - (F.col("z_b") - F.col("z_a"))) <= GAP_TOLERANCE
-    sound_year = in_range("n_ratings", 1), in_range("rating_year", *settings.rating_years)
+    rules = normalized_rules(normalized, settings) | pair_rules(pairs, settings)
+    rules |= drift_rules(drift, settings) | gradient_rules(gradient, settings)
     return [
-        Check(22, "normalised ratings are reliable and finite", check_invariant(normalized, *placed)),
-        Check(23, "each pair occurs once, in order", ordered, check_unique(pairs, ["title_id", *PAIR])),
-        Check(24, "a gap is the difference of its z-scores", check_invariant(pairs, gap_adds_up)),
-        Check(25, "drift years have ratings and are plausible", check_invariant(drift, *sound_year)),
-        Check(26, "the age gradient has one row per band", check_row_count(gradient, exactly=len(AGE_BANDS))),
+        Check(22, "normalised ratings are reliable and finite", rules["placed"]),
+        Check(23, "each pair occurs once, in order", rules["ordered"], check_unique(pairs, ["title_id", *PAIR])),
+        Check(24, "a gap is the difference of its z-scores", rules["gap_adds_up"]),
+        Check(25, "drift years have ratings and are plausible", rules["sound_year"]),
+        Check(26, "the age gradient has one row per band", rules["all_bands"]),
     ]

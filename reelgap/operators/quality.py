@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgap.operators.reshape import row_count
+from reelgap.operators.reshape import literal_rows, row_count
 
 
 @dataclass(frozen=True, eq=False)
@@ -18,6 +19,11 @@ class Rule:
     rows: DataFrame
     violations: Column
 
+    @property
+    def fingerprint(self) -> str:
+        """A name that changes with the rule's expression, its limits and lists included."""
+        return sha256(str(self.violations).encode()).hexdigest()
+
 
 class Check:
     """A numbered, named expectation. Its violations are those of its rules added up."""
@@ -81,14 +87,19 @@ def check_reconciles(summary: DataFrame, recomputed: DataFrame, key: str, defaul
     return Rule(summary.join(expected, key, "left"), F.count_if(reduce(or_, differs)))
 
 
-def run_checks(checks: Sequence[Check]) -> DataFrame:
+def run_checks(checks: Sequence[Check], measured: Mapping[DataFrame, Mapping[str, int]] | None = None) -> DataFrame:
     """One row per check with its violations and status, and the overall verdict in ``all_passed``.
 
-    Rules on the same DataFrame share one pass over it. A failing check does not stop the others.
+    Rules on the same DataFrame share one pass over it. A failing check does not stop the others. ``measured`` has, per
+    DataFrame and fingerprint, violations that were counted when its rows were written; those rules read nothing.
     """
     by_table: dict[DataFrame, list[Column]] = {}
+    known = []
     for check in checks:
         for rule in check.rules:
+            if measured and rule.fingerprint in measured.get(rule.rows, {}):
+                known.append((check.number, check.name, measured[rule.rows][rule.fingerprint]))
+                continue
             outcome = F.struct(
                 F.lit(check.number).alias("check_no"),
                 F.lit(check.name).alias("check_name"),
@@ -97,8 +108,11 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
             by_table.setdefault(rule.rows, []).append(outcome)
 
     per_table = [rows.agg(F.array(*outcomes).alias("outcomes")) for rows, outcomes in by_table.items()]
-    counted = reduce(DataFrame.unionByName, per_table)
-    per_check = counted.select(F.inline("outcomes")).groupBy("check_no", "check_name")
+    counted = [outcomes.select(F.inline("outcomes")) for outcomes in per_table]
+    if known:
+        spark = next(iter(measured)).sparkSession
+        counted.append(literal_rows(spark, known, "check_no int, check_name string, violations bigint"))
+    per_check = reduce(DataFrame.unionByName, counted).groupBy("check_no", "check_name")
     results = per_check.agg(F.sum("violations").alias("violations")).withColumn("passed", F.col("violations") == 0)
     # One row per check reaches this window.
     return results.withColumn("all_passed", F.bool_and("passed").over(Window.partitionBy())).orderBy("check_no")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelgap.operators import coverage, demographics, divergence, drift, gaps, metadata, validation
+from reelgap.operators import coverage, demographics, divergence, drift, gaps, integrity, metadata, validation
 from reelgap.plans import bronze, silver
 from reelgap.plans.study import Study, table, view
 from reelgap.sources.lake import GOLD
@@ -48,7 +48,7 @@ def certification_distribution(study: Study) -> DataFrame:
     return metadata.certification_distribution(study[silver.title_metadata])
 
 
-@table(GOLD)
+@table(GOLD, rules=integrity.normalized_rules)
 def normalized_ratings(study: Study) -> DataFrame:
     return divergence.normalize_ratings(study[silver.ratings_fact], study.settings.min_ratings)
 
@@ -66,7 +66,7 @@ def platform_pairs(study: Study) -> DataFrame:
     return divergence.platform_pairs(study[silver.ratings_fact], study.settings.min_ratings)
 
 
-@table(GOLD)
+@table(GOLD, rules=integrity.pair_rules)
 def pair_divergence(study: Study) -> DataFrame:
     return divergence.pair_divergence(study.keep(platform_pairs))
 
@@ -77,7 +77,7 @@ def z_gaps(study: Study) -> DataFrame:
     return study[pair_divergence] if study.has(pair_divergence) else divergence.with_z_gap(study.keep(platform_pairs))
 
 
-@table(GOLD)
+@table(GOLD, rules=integrity.drift_rules)
 def rating_drift(study: Study) -> DataFrame:
     return drift.rating_drift(*study.get(bronze.ratings_by_year, silver.movie_titles))
 
@@ -87,7 +87,7 @@ def age_band_deviation(study: Study) -> DataFrame:
     return demographics.age_band_deviation(study.keep(silver.demographic_fact))
 
 
-@table(GOLD)
+@table(GOLD, rules=integrity.gradient_rules)
 def age_gradient(study: Study) -> DataFrame:
     return demographics.age_gradient(study.keep(silver.demographic_fact))
 

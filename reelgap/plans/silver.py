@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.operators import bridge, demographics, facts, frame, metadata, platforms, validation
+from reelgap.operators import bridge, demographics, facts, frame, integrity, metadata, platforms, validation
 from reelgap.plans import bronze
 from reelgap.plans.study import Study, table, view
 from reelgap.sources.lake import BRONZE, SILVER, Layout
@@ -67,12 +67,12 @@ def proposed_bridge(study: Study) -> DataFrame:
     return bridge.reconcile_ids(*study.get(population, primary_links, best_slug))
 
 
-@table(SILVER)
+@table(SILVER, rules=integrity.bridge_rules)
 def id_bridge(study: Study) -> DataFrame:
     return validation.apply_validation(*study.keep_all(proposed_bridge, bronze.catalog_records))
 
 
-@table(SILVER)
+@table(SILVER, rules=integrity.metadata_rules)
 def title_metadata(study: Study) -> DataFrame:
     ids = id_bridge if study.has(id_bridge) else proposed_bridge
     return validation.validated_records(*study.get(ids, bronze.catalog_records))
@@ -83,7 +83,7 @@ def title_countries(study: Study) -> DataFrame:
     return metadata.explode_countries(study[title_metadata])
 
 
-@table(SILVER)
+@table(SILVER, rules=integrity.title_rules)
 def titles(study: Study) -> DataFrame:
     return metadata.attach_countries(*study.get(title_frame, title_countries))
 
@@ -122,7 +122,7 @@ def film_titles(study: Study) -> DataFrame:
     return platforms.film_titles(*study.get(population, movie_titles))
 
 
-@table(SILVER, reused=True, layout=Layout(["platform"], grouped=True))
+@table(SILVER, reused=True, layout=Layout(["platform"], grouped=True), rules=integrity.fact_rules)
 def ratings_fact(study: Study) -> DataFrame:
     # The totals give the letterboxd rows and also decide the slugs, through which the catalogue's rows are found.
     built_in = study.sharing(slug_totals).get(*PLATFORM_FACTS)
@@ -136,7 +136,7 @@ def panel_ratings(study: Study) -> DataFrame:
     return demographics.panel_ratings(*study.get(bronze.ml1_ratings, bronze.ml1_users, movie_titles))
 
 
-@table(SILVER)
+@table(SILVER, rules=integrity.demographic_rules)
 def demographic_fact(study: Study) -> DataFrame:
     inputs = study.get(bronze.ml1_ratings, bronze.ml1_users, movie_titles)
     return demographics.demographic_fact(*inputs, study.settings.panel)

@@ -97,7 +97,7 @@ def rebuild(lake: Lake, sources: RawSources | None = None, settings: Settings =
     # Flattening needs nothing but the log.
     side_by_side(lake.spark, run, [["ingest", "bridge"], ["flatten"]])
     run(["validate", "facts", "gold"])
-    return check_lake(Study(lake, sources, settings))
+    return check_lake(Study(lake, sources, settings), just_written=True)
 
 
 def build_from_downloads(

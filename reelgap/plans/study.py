@@ -6,7 +6,7 @@ needed is derived straight from the raw sources.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from copy import copy
 from dataclasses import dataclass
 from threading import Lock
@@ -15,6 +15,7 @@ from typing import Self
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgap.operators.quality import Rule
 from reelgap.session import side_by_side
 from reelgap.settings import DEFAULTS, Settings
 from reelgap.sources.lake import REPORTS, Lake, Layout
@@ -28,7 +29,10 @@ LOGGED_ROWS = 30
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """How a table is derived and where it is stored. One without a layer is a view, and never stored."""
+    """How a table is derived and where it is stored. One without a layer is a view, and never stored.
+
+    The violations of its ``rules``, and its rows, are counted while it is written.
+    """
 
     name: str
     layer: str | None
@@ -36,6 +40,7 @@ class Table:
     reused: bool = False
     allow_empty: bool = True
     layout: Layout = Layout()
+    rules: Callable[[DataFrame, Settings], Mapping[str, Rule]] | None = None
 
     @property
     def full_name(self) -> str:
@@ -97,6 +102,12 @@ class Study:
         self.get(*wanted)
         return dict(sorted((seen for each in wanted for seen in self._versions[each].items()), reverse=True))
 
+    def measured(self, wanted: Table) -> dict[str, int]:
+        """What was measured when this study's version of a table was written; nothing if it is not stored."""
+        if not self.has(wanted):
+            return {}
+        return self.lake[wanted.full_name].measured(self.versions_behind(wanted)[wanted.full_name])
+
     def get(self, *wanted: Table) -> list[DataFrame]:
         """Several tables; those that have to be computed first are computed side by side."""
         return side_by_side(self.spark, self.__getitem__, wanted)
@@ -150,7 +161,9 @@ class Study:
 
     def _write(self, wanted: Table) -> DataFrame:
         derived, stored = self._derive(wanted), self.lake.table(wanted.layer, wanted.name)
-        version = stored.replace(derived, wanted.layout, self._versions[wanted], wanted.allow_empty)
+        rules = wanted.rules(derived, self.settings).values() if wanted.rules else ()
+        measures = {rule.fingerprint: rule.violations for rule in rules}
+        version = stored.replace(derived, wanted.layout, self._versions[wanted], wanted.allow_empty, measures)
         rows, self._versions[wanted] = stored.read(version), {stored.name: version}
         log.debug("Stored %s/%s", wanted.layer, wanted.name)
         if wanted.layer == REPORTS and log.isEnabledFor(logging.INFO):

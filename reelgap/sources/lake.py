@@ -8,7 +8,8 @@ to a new folder, and a small numbered file added afterwards says which folder no
     <lake>/silver/ratings_fact/commits/00000002.json
 
 The rows of a table are just the rows in those folders. A job that stops early leaves the previous version in force,
-and nothing here deletes data. A commit also names the versions of the tables that its rows were computed from.
+and nothing here deletes data. A commit also names the versions of the tables that its rows were computed from,
+and keeps whatever was measured while they were written.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -21,13 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelgap.operators.reshape import join_null_safe
+from reelgap.operators.reshape import join_null_safe, table_counts
 from reelgap.operators.skew import input_bytes
 from reelgap.sources.folders import Folder, escape_glob
+from reelgap.sources.observed import Gauge
 from reelgap.sources.scratch import materialized
 
 BRONZE, SILVER, GOLD, REPORTS = "bronze", "silver", "gold", "reports"
 LAYERS = (BRONZE, SILVER, GOLD, REPORTS)
+ROW_COUNT = "row_count"
 
 # What Spark writes for null in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -97,6 +100,10 @@ class StoredTable:
         """The version of each ``layer/table`` from which the rows were computed."""
         return self._commit(version)["inputs"]
 
+    def measured(self, version: int | None = None) -> dict[str, int]:
+        """The aggregates that were taken as a version was written; none if only some of its partitions were."""
+        return self._commit(version).get("measured", {})
+
     def partitions(self, version: int | None = None) -> dict[Partition, str]:
         """The folder that holds each partition."""
         return {_partition(name): f"{self.folder.path}/{name}" for name in self._commit(version)["folders"]}
@@ -127,17 +134,21 @@ class StoredTable:
         layout: Layout = Layout(),
         inputs: Mapping[str, int] | None = None,
         allow_empty: bool = True,
+        measures: Mapping[str, Column] | None = None,
     ) -> int:
         """Make ``rows`` the table's contents, and return the new version.
 
-        They may derive from this very table, whose own inputs then count among theirs.
+        They may derive from this very table, whose own inputs then count among theirs. If ``measures`` are given,
+        those aggregates and the number of rows are taken during the write, and kept for ``measured``.
         """
         previous, inputs = self._commits.latest(), dict(inputs or {})
         if own_version := inputs.pop(self.name, None):
             inputs = self.inputs(own_version) | inputs
-        folders = self._write(rows, layout)
+        gauge = Gauge({} if measures is None else {ROW_COUNT: F.count("*"), **measures})
+        folders = self._write(rows, layout, gauge)
         commit = {"schema": rows.schema.jsonValue(), "layout": layout, "folders": folders, "inputs": inputs}
-        if not allow_empty and self._scan(commit).isEmpty():
+        commit["measured"] = gauge.read()
+        if not allow_empty and not commit["measured"].get(ROW_COUNT) and self._scan(commit).isEmpty():
             raise EmptyTableError(f"No rows for {self.folder.path}; it is left as it was")
         return self._commits.add(commit, after=previous)["version"]
 
@@ -211,13 +222,15 @@ class StoredTable:
         kept = [name for name in previous["folders"] if _partition(name) not in partitions]
         commit = previous | {"folders": kept + written, "inputs": previous["inputs"] | dict(inputs or {})}
         if commit != previous:
-            self._commits.add(commit, after=previous)
+            self._commits.add(commit | {"measured": {}}, after=previous)
 
-    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
+    def _write(self, rows: DataFrame, layout: Layout, gauge: Gauge | None = None) -> list[str]:
         """Write rows to a new folder, and return the folders of their partitions."""
         name = f"data-{uuid4().hex}"
         if layout.columns and not layout.grouped:
             rows = _regroup(rows, layout.columns)
+        if gauge:
+            rows = gauge.attach(rows)
         rows.write.partitionBy(*layout.columns).parquet(f"{self.folder.path}/{name}", compression="zstd")
         return self.folder.matching(name + "/*=*" * len(layout.columns)) if layout.columns else [name]
 
@@ -279,6 +292,13 @@ class Lake:
         names = [f"{layer}/{name}" for layer in layers for name in Folder(self.spark, f"{self.root}/{layer}").names()]
         return {name: version for name in names if (version := self[name].version())}
 
+    def row_counts(self, *layers: str) -> dict[str, int]:
+        """The size of every ``layer/table`` in these layers. Only those not counted as they were written are read."""
+        versions = self.versions(*layers)
+        counts = {name: self[name].measured(version).get(ROW_COUNT) for name, version in versions.items()}
+        uncounted = {name: self[name].read(versions[name]) for name, count in counts.items() if count is None}
+        return counts | dict(table_counts(uncounted).collect()) if uncounted else counts
+
     def why_stale(self, versions: Mapping[str, int]) -> dict[str, list[str]]:
         """For each of these table versions that is out of date, a chain of inputs down to a table that has changed.
 
