@@ -1,153 +1,135 @@
 """Audit two replicas of a WARC collection with Merkle trees, and locate what differs.
 
 Each archive gets a tree. Its leaves are the SHA-256 digests of the records, the lowest nodes hash the
-records that start in one range of offsets, and each higher node hashes its children in order. The shape
+records that start in one range of offsets, and each higher node hashes its children in order. A gzipped archive has
+further branches over its stored bytes, so its root also covers what inflating hides. The shape
 depends on offsets alone, so trees built at different sites or times line up. An audit compares the roots and
 descends only into the branches that differ. Archives are read as streams, and only digests are shuffled.
 """
 
+import re
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reelgap.sources.scratch import materialize
+from reelgap.llm.warc import RECORD, STORED_RANGE, UNREADABLE, gzip_leaves, record_leaves
+from reelgap.sources.folders import Folder, escape_glob
+from reelgap.sources.lines import as_stored
+from reelgap.sources.scratch import materialize, scratch_path
 
-# What the first line of every record starts with.
-VERSION_MARK = "WARC/1."
 ROOT_LEVEL = 3
-RAW_RANGE_BYTES = 128 << 10
+SIDES = ("primary", "replica")
+LEAVES_PER_BATCH = 4096
+LEAF_SCHEMA = (
+    "path string, file_size long, kind string, offset long, length long, digest binary, record_id string, "
+    "target_uri string"
+)
+# A record can only be found from the one before it, so each archive is one split and one task.
+ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1p", "spark.sql.files.openCostInBytes": "1p"}
 
 
 class MerkleTrees(NamedTuple):
-    """The trees of one replica: its ``records``, its ``nodes`` of all levels, and the shape they were built with."""
+    """The trees of one replica: its ``leaves``, its ``nodes`` of all levels, and the shape they were built with."""
 
-    records: DataFrame
+    leaves: DataFrame
     nodes: DataFrame
     range_bytes: int
     fan_out: int
 
 
-def audit_replicas(spark: SparkSession, primary: str, replica: str, name_pattern: str = r"[^/]+$") -> DataFrame:
+def audit_replicas(spark: SparkSession, primary: str, replica: str, name_pattern: str | None = None) -> DataFrame:
     """Hash the archives in two folders and return the findings of ``compare_trees``, and those on broken files.
 
-    An archive that cannot be read to its end is ``unreadable``, once for each such side, with the offset in its
-    content up to which it was hashed. Records beyond that count as absent from that side. The stored bytes of
-    its two copies are then compared undecoded: each range that differs is ``raw_altered``, with offsets in the file.
-    For that a task holds one such file whole, and Spark fails the job on one of 2 GiB or more.
+    A gzip member that fails to inflate is ``unreadable``, with its offset and length in the file, once for each side
+    that has it. So damage that was copied to both replicas is reported too. Empty folders give no rows.
     """
-    folders = {"primary": primary, "replica": replica}
-    trees = {side: build_trees(hash_records(spark, folder, name_pattern)) for side, folder in folders.items()}
-    findings = compare_trees(**trees)
-
-    # These are names of files, which the driver has listed already.
-    broken = set()
-    for side, folder in folders.items():
-        unreadable = materialize(find_unreadable(spark, folder, trees[side].records, name_pattern), "unreadable")
-        broken.update(row.archive for row in unreadable.collect())
-        stops = unreadable.select("archive", F.col("n_hashed").alias(f"{side}_offset"))
-        findings = findings.unionByName(stops.withColumn("finding", F.lit("unreadable")), allowMissingColumns=True)
-    if not broken:
-        return findings
-
-    def hash_range(offset: Column) -> Column:
-        data = F.substring("content", offset + 1, RAW_RANGE_BYTES)
-        return F.struct(offset.alias("offset"), F.octet_length(data).alias("length"), F.sha2(data, 256).alias("sha256"))
-
-    archive = F.regexp_extract("_metadata.file_path", name_pattern, 0)
-    offsets = F.sequence(F.lit(0), F.col("length") - 1, F.lit(RAW_RANGE_BYTES))
-    ranges = {}
-    for side, folder in folders.items():
-        files = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True).format("binaryFile").load(folder)
-        files = files.where(archive.isin(sorted(broken)) & (F.col("length") > 0))
-        hashed = files.select(archive.alias("archive"), F.inline(F.transform(offsets, hash_range)))
-        details = [F.col(name).alias(f"{side}_{name}") for name in ("offset", "length", "sha256")]
-        ranges[side] = hashed.select("archive", "offset", *details)
-    paired = ranges["primary"].join(ranges["replica"], ["archive", "offset"], "full").drop("offset")
-    altered = paired.where(~F.col("primary_sha256").eqNullSafe(F.col("replica_sha256")))
-    return findings.unionByName(altered.withColumn("finding", F.lit("raw_altered")), allowMissingColumns=True)
-
-
-def find_unreadable(spark: SparkSession, folder: str, records: DataFrame, name_pattern: str = r"[^/]+$") -> DataFrame:
-    """Return ``archive, n_hashed`` for each file that its ``records`` do not cover to the end.
-
-    Spark gives up on a corrupt file in silence, after the last separator that it could read. So the files are
-    measured again with the version mark less its first letter as separator. A sound file is as long either way,
-    whereas a broken one now ends at least that letter later.
+    trees = [build_trees(hash_archives(spark, folder, name_pattern)) for folder in (primary, replica)]
+    findings = compare_trees(*trees)
+    for side, own in zip(SIDES, trees):
+        places = [F.col(name).alias(f"{side}_{name}") for name in ("offset", "length")]
+        broken = own.leaves.where(F.col("kind") == UNREADABLE)
+        broken = broken.select("archive", F.col("kind").alias("finding"), *places)
+        findings = findings.unionByName(broken, allowMissingColumns=True)
+    return findings
+
+
+def hash_archives(spark: SparkSession, folder: str, name_pattern: str | None = None) -> DataFrame:
+    """Return ``archive, file_size, kind, offset, length, digest, record_id, target_uri`` per leaf under a folder.
+
+    An archive's name is its path below the folder, or the part of that which ``name_pattern`` finds; two archives
+    of one name raise ``ValueError``. Leaves of ``kind`` ``record`` cover all content, and bytes that belong to no
+    record form one without an id. A ``.gz`` file also has ``stored_range`` leaves, and an ``unreadable`` one for each
+    broken member. Files of any size are streamed, line by line. An empty file has no leaves.
     """
-    archive = F.regexp_extract("_metadata.file_path", name_pattern, 0)
-    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True}
-    files = spark.read.options(**options).format("binaryFile").load(folder).where(F.col("length") > 0)
-    files = files.select(archive.alias("archive"))
-
-    mark = VERSION_MARK[1:]
-    n_read = F.sum(F.octet_length("value").cast("long") + len(mark)) - len(mark)
-    pieces = spark.read.options(**options).text(folder, lineSep=mark)
-    read = pieces.groupBy(archive.alias("archive")).agg(n_read.alias("n_read"))
-    hashed = records.groupBy("archive").agg(F.sum("length").alias("n_hashed"))
-    sizes = files.join(read, "archive", "left").join(hashed, "archive", "left").fillna(0, "n_hashed")
-    suspects = materialize(sizes.where(~F.col("n_read").eqNullSafe(F.col("n_hashed"))), "suspect-archives")
-
-    # A file that gave no piece broke before its first record, unless it is a sound archive of nothing.
-    if silent := [row.archive for row in suspects.where(F.col("n_read").isNull()).collect()]:
-        sound = spark.read.options(**options).text(folder, wholetext=True).where(archive.isin(silent))
-        suspects = suspects.join(sound.select(archive.alias("archive")), "archive", "left_anti")
-    return suspects.drop("n_read")
-
-
-def hash_records(spark: SparkSession, folder: str, name_pattern: str = r"[^/]+$") -> DataFrame:
-    """Return ``archive, file_size, offset, length, record_id, target_uri, digest`` for each record under a folder.
-
-    An archive's name is the part of its path that ``name_pattern`` finds, and must be unique. Records are
-    found by their version line and not by their stated length, which may be the very thing that is damaged.
-    So every byte is covered even in a broken file; bytes before the first record, or after a version mark
-    inside a payload, form a leaf without an id. Offsets in a compressed archive refer to its content, and
-    reading stops where it cannot be decompressed, which ``find_unreadable`` detects. An empty file has no records.
-    """
-    pieces = spark.read.options(lineSep=VERSION_MARK, recursiveFileLookup=True, ignoreCorruptFiles=True).text(folder)
-    header = F.substring_index("value", "\r\n\r\n", 1)
-    hashed = pieces.select(
-        F.regexp_extract("_metadata.file_path", name_pattern, 0).alias("archive"),
-        F.col("_metadata.file_size"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-        (F.octet_length("value").cast("long") + len(VERSION_MARK)).alias("length"),
-        F.nullif(F.regexp_extract(header, r"(?im)^WARC-Record-ID: *(.*)$", 1), F.lit("")).alias("record_id"),
-        F.nullif(F.regexp_extract(header, r"(?im)^WARC-Target-URI: *(.*)$", 1), F.lit("")).alias("target_uri"),
-        F.unhex(F.sha2(F.concat(F.lit(VERSION_MARK), "value").cast("binary"), 256)).alias("digest"),
-    )
-    hashed = materialize(hashed, "record-digests")
-
-    # Offsets are summed within each split and then across splits, so a huge archive never meets in one task.
-    earlier_splits = F.sum("n_bytes").over(Window.partitionBy("archive").orderBy("split")) - F.col("n_bytes")
-    splits = hashed.groupBy("archive", "split").agg(F.sum("length").alias("n_bytes"))
-    splits = splits.select("archive", "split", earlier_splits.alias("split_offset"))
-    in_split = F.sum("length").over(Window.partitionBy("archive", "split").orderBy("read_order"))
-    ended = hashed.join(splits, ["archive", "split"]).withColumn(
-        "end", F.col("split_offset") + in_split - len(VERSION_MARK)
-    )
-    # A file's first piece follows no version mark, and is empty unless something precedes the first record.
-    offset = F.greatest(F.col("end") - F.col("length"), F.lit(0))
-    return ended.where(F.col("end") > 0).select(
-        "archive",
-        "file_size",
-        offset.alias("offset"),
-        (F.col("end") - offset).alias("length"),
-        "record_id",
-        "target_uri",
-        "digest",
+    root = re.sub(r"^[^/]*:(//[^/]*)?", "", Folder(spark, folder).uri())
+    schema = to_arrow_schema(StructType.fromDDL(LEAF_SCHEMA))
+
+    def hash_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        path, size = unquote(urlsplit(first["path"][0].as_py()).path), first["file_size"][0].as_py()
+        leaves = (gzip_leaves if path.endswith(".gz") else record_leaves)(_rejoin(chain([first], batches), size))
+        for some in batched(leaves, LEAVES_PER_BATCH):
+            columns = [[path.removeprefix(root).lstrip("/")] * len(some), [size] * len(some), *map(list, zip(*some))]
+            yield pa.record_batch(columns, schema=schema)
+
+    unsplit = spark.newSession()
+    for setting, value in ONE_TASK_PER_FILE.items():
+        unsplit.conf.set(setting, value)
+    reader = unsplit.read.options(recursiveFileLookup=True, **as_stored(".gz"))
+    # The low 33 bits of this id number the rows of a task.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    lines = reader.text(escape_glob(folder), lineSep="\n").select(
+        F.when(opens_file, F.col("_metadata.file_path")).alias("path"),
+        "_metadata.file_size",
+        F.col("value").cast("binary"),
     )
-
-
-def build_trees(records: DataFrame, range_bytes: int = 128 << 10, fan_out: int = 32) -> MerkleTrees:
-    """Hash records into ranges of offsets (level 0), and those level by level into one root per archive."""
-    records = materialize(records.withColumn("node", F.floor(F.col("offset") / range_bytes)), "leaves")
+    stored = scratch_path(spark, "leaves")
+    lines.mapInArrow(hash_file, LEAF_SCHEMA).write.parquet(stored)
+
+    leaves = spark.read.schema(LEAF_SCHEMA).parquet(stored)
+    if name_pattern is None:
+        return leaves.withColumnRenamed("path", "archive")
+    leaves = leaves.select(F.regexp_extract("path", name_pattern, 0).alias("archive"), "*")
+    paths = leaves.groupBy("archive").agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    if clash := paths.where(F.col("one") != F.col("other")).first():
+        raise ValueError(f"{clash.one} and {clash.other} in {folder} would both be named {clash.archive!r}")
+    return leaves.drop("path")
+
+
+def _rejoin(batches: Iterable[pa.RecordBatch], file_size: int) -> Iterator[bytes]:
+    """The bytes of a file from its lines. Spark drops a byte-order mark, and only the size tells of a final LF."""
+    n_read, separator = 0, b""
+    for batch in batches:
+        lines = pa.ListArray.from_arrays([0, batch.num_rows], batch["value"].cast(pa.binary()))
+        chunk = separator + pc.binary_join(lines, b"\n")[0].as_py()
+        n_read, separator = n_read + len(chunk), b"\n"
+        yield chunk
+    if file_size - n_read not in (0, 3):
+        yield separator
+
+
+def build_trees(leaves: DataFrame, range_bytes: int = 128 << 10, fan_out: int = 32) -> MerkleTrees:
+    """Hash leaves into ranges of offsets (level 0), and those level by level into one root per archive.
+
+    Nodes over records are numbered from 0 upwards, and those over stored bytes from -1 downwards.
+    """
+    place = F.floor(F.col("offset") / range_bytes)
+    leaves = leaves.withColumn("node", F.when(F.col("kind") == RECORD, place).otherwise(-1 - place))
 
     children = F.sort_array(F.collect_list(F.struct("position", "digest")))
     listing = F.transform(children, lambda child: F.concat_ws(":", child["position"], F.hex(child["digest"])))
     node_digest = F.unhex(F.sha2(F.concat_ws(",", F.col("level").cast("string"), listing), 256))
 
-    below = records.select("archive", "file_size", "node", F.col("offset").alias("position"), "digest")
+    below = leaves.select("archive", "file_size", "node", F.col("offset").alias("position"), "digest")
     nodes = None
     for level in range(ROOT_LEVEL + 1):
         keys = ["archive", "file_size", "level", "node"]
@@ -158,7 +140,7 @@ def build_trees(records: DataFrame, range_bytes: int = 128 << 10, fan_out: int =
         below = current.select(
             "archive", "file_size", F.col("parent").alias("node"), F.col("node").alias("position"), "digest"
         )
-    return MerkleTrees(records, materialize(nodes, "tree-nodes"), range_bytes, fan_out)
+    return MerkleTrees(leaves, materialize(nodes, "tree-nodes"), range_bytes, fan_out)
 
 
 def compare_roots(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
@@ -192,34 +174,38 @@ def compare_trees(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
 
     ``finding`` is ``altered`` (other bytes under the same record id), ``moved`` (the same bytes at another
     offset), ``missing`` (only in the primary) or ``unexpected`` (only in the replica). Repeated records are
-    paired in order of offset. An archive whose records all agree but whose files differ in size gets
-    a single row, ``resized``.
+    paired in order of offset. Each range of a gzipped file whose stored bytes differ is ``raw_altered``, with
+    offsets in the file, whether or not a record differs too. An archive whose leaves all agree but whose files
+    differ in size gets a single row, ``resized``.
     """
     ranges = materialize(mismatching_ranges(primary, replica), "mismatching-ranges")
-    ours, theirs = (trees.records.join(ranges, ["archive", "node"], "left_semi") for trees in (primary, replica))
+    ours, theirs = (trees.leaves.join(ranges, ["archive", "node"], "left_semi") for trees in (primary, replica))
+    ours, theirs = (leaves.where(F.col("kind") != UNREADABLE) for leaves in (ours, theirs))
 
-    identity = F.coalesce("record_id", F.hex("digest"))
-    occurrence = F.row_number().over(Window.partitionBy("archive", identity).orderBy("offset"))
+    is_range = F.col("kind") == STORED_RANGE
+    identity = F.when(is_range, F.col("offset").cast("string")).otherwise(F.coalesce("record_id", F.hex("digest")))
+    occurrence = F.row_number().over(Window.partitionBy("archive", "kind", identity).orderBy("offset", "digest"))
     details = F.struct("record_id", "target_uri", "offset", "length", F.lower(F.hex("digest")).alias("sha256"))
     ours, theirs = [
         own.join(other, ["archive", "node", "offset", "digest"], "left_anti").select(
-            "archive", identity.alias("identity"), occurrence.alias("occurrence"), details.alias(side)
+            "archive", "kind", identity.alias("identity"), occurrence.alias("occurrence"), details.alias(side)
         )
         for side, own, other in (("primary", ours, theirs), ("replica", theirs, ours))
     ]
     finding = (
-        F.when(F.col("replica").isNull(), "missing")
+        F.when(is_range, "raw_altered")
+        .when(F.col("replica").isNull(), "missing")
         .when(F.col("primary").isNull(), "unexpected")
         .when(F.col("primary.sha256") == F.col("replica.sha256"), "moved")
         .otherwise("altered")
     )
-    findings = ours.join(theirs, ["archive", "identity", "occurrence"], "full").select(
+    findings = ours.join(theirs, ["archive", "kind", "identity", "occurrence"], "full").select(
         "archive",
         finding.alias("finding"),
         *[F.coalesce(f"primary.{name}", f"replica.{name}").alias(name) for name in ("record_id", "target_uri")],
         *[
             F.col(f"{side}.{name}").alias(f"{side}_{name}")
-            for side in ("primary", "replica")
+            for side in SIDES
             for name in ("offset", "length", "sha256")
         ],
     )

@@ -7,7 +7,8 @@ from itertools import accumulate
 
 import pytest
 
-from reelgap.llm.fixity import audit_replicas, build_trees, compare_roots, hash_records, mismatching_ranges
+from reelgap.llm import warc
+from reelgap.llm.fixity import audit_replicas, build_trees, compare_roots, hash_archives, mismatching_ranges
 from tests.support import assert_rows, rows_of
 
 
@@ -26,6 +27,7 @@ def flipped(data, place=-20):
 def write(folder, archives):
     folder.mkdir()
     for name, records in archives.items():
+        (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(b"".join(records))
     return str(folder)
 
@@ -34,7 +36,7 @@ def test_offsets_and_digests_are_exact_across_splits_and_gzip_members(spark, tmp
     records = [*map(record, range(8)), record(8, b""), record(9, b"\r\n\r\n\xff\x00" * 100)]
     archives = {"a.warc": records, "b.warc.gz": map(gzip.compress, records), "empty.warc": []}
     offsets = list(accumulate(map(len, records), initial=0))
-    found = hash_records(spark, write(tmp_path / "replica", archives))
+    found = hash_archives(spark, write(tmp_path / "replica", archives)).where("kind = 'record'")
     assert_rows(
         found.select("archive", "record_id", "offset", "length", "digest"),
         [
@@ -50,7 +52,7 @@ def test_the_root_equals_a_tree_built_by_hand_and_one_branch_is_descended(spark,
     size = len(records[0])
     damaged = [flipped(data) if number == 41 else data for number, data in enumerate(records)]
     primary, replica = (
-        build_trees(hash_records(spark, write(tmp_path / name, {"a.warc": held})), range_bytes=2 * size, fan_out=3)
+        build_trees(hash_archives(spark, write(tmp_path / name, {"a.warc": held})), range_bytes=2 * size, fan_out=3)
         for name, held in (("primary", records), ("replica", damaged))
     )
 
@@ -125,10 +127,83 @@ def test_damage_shared_by_both_replicas_is_reported_and_hides_no_later_differenc
     folders = [write(tmp_path / str(side), {name: pair[side] for name, pair in pairs.items()}) for side in (0, 1)]
     findings = audit_replicas(spark, *folders).collect()
     unreadable = [(name, "unreadable") for name in ("same.gz", "differs.gz", "cut.gz", "headless.gz")]
-    assert sorted(row[:2] for row in findings) == sorted([*unreadable * 2, ("differs.gz", "raw_altered")])
+    later = [("differs.gz", finding) for finding in ("raw_altered", "altered", "unreadable")]
+    assert sorted(row[:2] for row in findings) == sorted([*unreadable * 2, *later])
     (altered,) = (row for row in findings if row.finding == "raw_altered")
     assert (altered.replica_offset, altered.replica_length) == (128 << 10, len(a + b + c + d) - (128 << 10))
 
 
+def test_damage_to_real_archives_is_pinned_to_its_own_record(spark, tmp_path):
+    members = [gzip.compress(record(number, b"page %d " % number * 50)) for number in range(20)]
+    quoting = record(7, b"An archive starts like this:\r\n\r\n" + record(8) + b"and so it goes on to its end.")
+    pairs = {
+        "timestamp.gz": (members, [flipped(members[0], 5), *members[1:]]),
+        "checksum.gz": (members, [*members[:2], flipped(members[2], -6), *members[3:]]),
+        "third.gz": (members, [*members[:2], flipped(members[2], 0), *members[3:]]),
+        "quoting": ([quoting, record(9)], [flipped(quoting), record(9)]),
+        "bad_mark": ([record(1), record(2)], [record(1), flipped(record(2), 0)]),
+        "site 1/x+y.warc": ([record(1)],) * 2,
+        "site 2/x+y.warc": ([record(2)], [flipped(record(2))]),
+    }
+    folders = [write(tmp_path / f"[{side}] %", {name: pair[side] for name, pair in pairs.items()}) for side in (0, 1)]
+    findings = audit_replicas(spark, *folders).collect()
+    assert sorted(row[:3] for row in findings) == [
+        ("bad_mark", "altered", "<2>"),
+        ("checksum.gz", "raw_altered", None),
+        ("checksum.gz", "unreadable", None),
+        ("quoting", "altered", "<7>"),
+        ("site 2/x+y.warc", "altered", "<2>"),
+        ("third.gz", "missing", "<2>"),
+        ("third.gz", "raw_altered", None),
+        ("third.gz", "unreadable", None),
+        ("timestamp.gz", "raw_altered", None),
+    ]
+    broken = {(row.replica_offset, row.replica_length) for row in findings if row.finding == "unreadable"}
+    assert broken == {(len(members[0] + members[1]), len(members[2]))}
+    with pytest.raises(ValueError, match="both be named"):
+        hash_archives(spark, folders[0], name_pattern=r"[^/]+$")
+
+
+def test_random_damage_gives_the_findings_of_a_flat_comparison(spark, tmp_path):
+    draw, sides, expected = random.Random(0), ({}, {}), []
+    for name in ("a.warc", "b.warc", "c.warc.gz", "d.warc.gz"):
+        ours = {number: record(number, draw.randbytes(draw.randint(30, 9000))) for number in range(150)}
+        theirs = {number: flipped(data) if draw.random() < 0.02 else data for number, data in ours.items()}
+        del theirs[draw.randrange(120, 150)]
+        theirs[999] = record(999)
+        offsets = [dict(zip(held, accumulate(map(len, held.values()), initial=0))) for held in (ours, theirs)]
+        for number in ours.keys() | theirs.keys():
+            here, there = (each.get(number) for each in offsets)
+            if None in (here, there):
+                expected.append((name, "missing" if there is None else "unexpected", f"<{number}>", here, there))
+            elif (ours[number], here) != (theirs[number], there):
+                finding = "moved" if ours[number] == theirs[number] else "altered"
+                expected.append((name, finding, f"<{number}>", here, there))
+        for side, held in zip(sides, (ours, theirs)):
+            side[name] = [gzip.compress(data) if name.endswith(".gz") else data for data in held.values()]
+    findings = audit_replicas(spark, *[write(tmp_path / str(number), side) for number, side in enumerate(sides)])
+    columns = "archive", "finding", "record_id", "primary_offset", "replica_offset"
+    assert_rows(findings.where("finding != 'raw_altered'").select(*columns), expected)
+
+
+def test_any_flipped_byte_of_a_member_is_noticed_and_spares_the_other_members():
+    members = [gzip.compress(record(number, b"page %d " % number * 50)) for number in range(5)]
+    sound = set(warc.gzip_leaves(members))
+    others = {leaf for leaf in sound if leaf.kind == warc.RECORD and leaf.record_id != "<2>"}
+    for place in range(len(members[2])):
+        leaves = set(warc.gzip_leaves([*members[:2], flipped(members[2], place), *members[3:]]))
+        assert others < leaves != sound
+
+
+def test_records_longer_than_what_is_held_in_memory_are_streamed(monkeypatch):
+    monkeypatch.setattr(warc, "LOOK_AHEAD", 1000)
+    monkeypatch.setattr(warc, "LOOK_BACK", 20_000)
+    records = [record(1), record(2, record(3) + random.Random(0).randbytes(300_000)), record(4)]
+    members = [gzip.compress(data) for data in records]
+    for stored in (members, [members[0], flipped(members[1], -6), members[2]]):
+        digests = [leaf.digest for leaf in warc.gzip_leaves(stored) if leaf.kind == warc.RECORD]
+        assert digests == [hashlib.sha256(data).digest() for data in records]
+
+
 def test_empty_replicas_agree(spark, tmp_path):
     assert audit_replicas(spark, write(tmp_path / "a", {}), write(tmp_path / "b", {})).collect() == []
