@@ -8,11 +8,11 @@ Every title that shares a key is a candidate, whatever its year or type. Whateve
 penalty, and the least penalty wins. How far such a link can be trusted is then learned from all the links together.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgap.functions.names import name_key, without_character
-from reelgap.operators.match_weights import MatchModel, fit_match_model
+from reelgap.operators.match_weights import MatchModel, best_of, fit_match_model
 from reelgap.operators.reshape import named
 from reelgap.operators.skew import balanced_join
 from reelgap.session import side_by_side
@@ -27,12 +27,22 @@ REWORDED, MISSPELT, MISSPELT_SHORT, SECOND_TYPO = 1, 3, 4, 3
 RE_RELEASE, UNDATED, WRONG_YEAR = 1, 2, 4
 NOT_A_MOVIE = 2
 
+# How often a stated year is 0, 1, 2 or more years off that of the right title, and off that of any other.
+OWN_YEAR, CHANCE_YEAR = [0.85, 0.1, 0.04, 0.01], [0.03, 0.05, 0.05, 0.87]
+# A name is borne by titles of one year, of a few or of many: the least number of years for each, and a typical one.
+# The best of many namesakes often has a fitting year by chance, so the year has its own levels for each class.
+NAMESAKE_YEARS = {1: 1, 2: 3, 5: 8}
+
 # Before any links are seen: how often right and wrong ones are expected at each level of ``_evidence``.
 EXPECTED_EVIDENCE = MatchModel(
     share=0.9,
     chances={
         "spelling": ([0.75, 0.12, 0.07, 0.03, 0.02, 0.01], [0.1, 0.02, 0.05, 0.18, 0.15, 0.5]),
-        "stated_year": ([0.85, 0.1, 0.04, 0.01], [0.03, 0.05, 0.05, 0.87]),
+        "namesakes": ([0.8, 0.1, 0.1], [0.2, 0.4, 0.4]),
+        "stated_year": (
+            OWN_YEAR * len(NAMESAKE_YEARS),
+            [chance for typical in NAMESAKE_YEARS.values() for chance in best_of(CHANCE_YEAR, typical)],
+        ),
         "showing": ([0.005, 0.5, 0.495], [0.25, 0.05, 0.7]),
         "title_type": ([0.95, 0.05], [0.6, 0.4]),
         "votes": ([0.2, 0.3, 0.5], [0.5, 0.35, 0.15]),
@@ -94,6 +104,8 @@ def link_titles(entries: DataFrame, names: DataFrame, min_confidence: float = 0.
     merit = F.struct("kind", (-F.col("num_votes")).alias("obscurity"), "title_id")
     candidates = names.withColumns({"best": merit, "lowest": F.col("title_id"), "highest": F.col("title_id")})
     index = _winners(candidates, "key", "start_year", "is_movie")
+    n_years = F.size(F.collect_set(F.struct("start_year")).over(Window.partitionBy("key")))
+    index = index.withColumn("best", F.col("best").withField("n_years", n_years))
     keyed, index = side_by_side(entries.sparkSession, materialize, [keyed, index])
 
     bare = F.regexp_replace("name", CLOSING_REMARK, "")
@@ -214,12 +226,16 @@ def _evidence(stated_shift: Column, age_when_shown: Column) -> Column:
     is_telling = (F.col("name_penalty") < typos[-1]) | (F.abs(stated_shift) > 2)
     floors = {
         "spelling": (F.col("name_penalty"), [REWORDED, *typos]),
+        "namesakes": (F.col("best.n_years"), list(NAMESAKE_YEARS)[1:]),
         "stated_year": (F.when(is_telling, F.abs(stated_shift)), [1, 2, 3]),
         "showing": (age_when_shown, [-1, 2]),
         "title_type": (F.when(F.col("is_movie"), 0).otherwise(1), [1]),
         "votes": (-F.col("best.obscurity"), [100, 5000]),
     }
     levels = {name: sum((measure >= floor).cast("int") for floor in each) for name, (measure, each) in floors.items()}
+    levels["stated_year"] += levels["namesakes"] * len(OWN_YEAR)
+    # A common name explains an equal one by chance, but not a similar one.
+    levels["namesakes"] = F.when(F.col("name_penalty") == 0, levels["namesakes"])
     return F.struct(*named(levels))
 
 

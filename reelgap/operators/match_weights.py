@@ -33,6 +33,11 @@ class MatchModel(NamedTuple):
         return 1 / (1 + F.exp(-sum(added, _log_odds(self.share))))
 
 
+def best_of(chances: Sequence[float], n_draws: int) -> list[float]:
+    """The chances of each level for the lowest of several independent draws."""
+    return np.diff(1 - (1 - np.cumsum([0, *chances])) ** n_draws).tolist()
+
+
 def fit_match_model(
     links: DataFrame, prior: MatchModel, anchors: Collection[str] = (), prior_links: float = 50
 ) -> MatchModel:

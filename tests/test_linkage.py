@@ -2,6 +2,8 @@
 
 import math
 import random
+from bisect import bisect
+from collections import Counter
 from functools import cache
 from itertools import product
 from statistics import mean
@@ -176,3 +178,9 @@ def test_confidence_agrees_with_precision_when_a_fifth_of_the_titles_are_unknown
     for group, tolerance in ((doubted, 0.1), (trusted, 0.03)):
         precision = mean(link.title_id in truth[link.film_id] for link in group)
         assert mean(link.confidence for link in group) == pytest.approx(precision, abs=tolerance)
+
+    excess = Counter()
+    for link in checked:
+        band = bisect([0.1, 0.5, 0.9, 0.99], link.confidence)
+        excess[band] += link.confidence - (link.title_id in truth[link.film_id])
+    assert sum(map(abs, excess.values())) / len(checked) < 0.02
