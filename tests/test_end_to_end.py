@@ -14,7 +14,7 @@ from reelgap.cli import main
 from reelgap.operators.divergence import PAIR
 from reelgap.operators.facts import FACT_COLUMNS, FACT_KEY
 from reelgap.plans import analysis, glossary, gold, silver, snapshots
-from reelgap.plans.checks import SILVER_TABLES, check_lake
+from reelgap.plans.checks import SILVER_TABLES, check_lake, check_results
 from reelgap.plans.downloads import read_earlier
 from reelgap.plans.freshness import update_stale_tables
 from reelgap.plans.increments import merge_rating_increment
@@ -113,6 +113,14 @@ def test_a_failed_check_gives_status_1_and_blocks_publication(lake, run, tmp_pat
     assert not (tmp_path / "out").exists()
 
 
+def test_violations_counted_during_the_rebuild_equal_a_rescan_and_spare_whole_tables(lake):
+    settings = Settings(min_frame_titles=1)
+    counted, rescanned = (check_results(Study(lake), settings, just_written) for just_written in (True, False))
+    assert counted.collect() == rescanned.collect()
+    spared = {file.split("/data-")[0].split("/")[-1] for file in {*rescanned.inputFiles()} - {*counted.inputFiles()}}
+    assert spared == {"normalized_ratings", "rating_drift", "age_gradient"}
+
+
 def test_a_snapshot_outlives_changes_to_the_lake_until_it_is_replaced_whole(spark, lake, table, tmp_path):
     def publish() -> snapshots.Snapshot:
         study = Study(lake, settings=Settings(min_frame_titles=1))
