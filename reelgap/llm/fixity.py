@@ -33,7 +33,11 @@ LEAF_SCHEMA = (
     "target_uri string"
 )
 # A record can only be found from the one before it, so each archive is one split and one task.
-ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1p", "spark.sql.files.openCostInBytes": "1p"}
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1p",
+    "spark.sql.files.openCostInBytes": "1p",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 
 class MerkleTrees(NamedTuple):
