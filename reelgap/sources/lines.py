@@ -16,18 +16,28 @@ INFLATION = 5
 LINES_PER_RUN = 1024
 
 
-def scan_lines(spark: SparkSession, path: str, encoding: str | None = None, line_end: str | None = None) -> DataFrame:
-    """Every ``raw_line`` under ``path``, with its file's ``path``, its ``split`` and a ``serial`` that rises in both.
+def scan_text(spark: SparkSession, path: str, encoding: str | None = None, line_end: str | None = None) -> DataFrame:
+    """Every ``raw_line`` under ``path``, with a ``serial`` that rises within each split of a file.
 
-    Lines end in ``line_end`` or, by default, in any of LF, CR and CRLF. ``split`` is 0 for the start of a file.
+    Lines end in ``line_end`` or, by default, in any of LF, CR and CRLF.
     """
     text = F.decode(F.col("value").cast("binary"), encoding) if encoding else F.col("value")
-    return spark.read.text(path, lineSep=line_end).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        text.alias("raw_line"),
-    )
+    lines = spark.read.text(path, lineSep=line_end)
+    return lines.select(F.monotonically_increasing_id().alias("serial"), text.alias("raw_line"))
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Give lines from ``scan_text`` their file's ``path`` and their ``split``, which is 0 for the start of a file.
+
+    Once these are asked for, Spark copies the file's path and name into every row, even if no later step uses them.
+    """
+    place = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split")
+    return lines.select(*place, *lines.columns)
+
+
+def scan_lines(spark: SparkSession, path: str, encoding: str | None = None, line_end: str | None = None) -> DataFrame:
+    """The lines of ``scan_text`` with their places."""
+    return with_places(scan_text(spark, path, encoding, line_end))
 
 
 def as_stored(extension: str) -> dict[str, str]:

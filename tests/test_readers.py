@@ -174,3 +174,12 @@ def test_types_are_inferred_from_every_value(table):
     described = describe_source(table("whole string, mixed string, padded string, blank string, huge string", *rows))
     expected = [("whole", "bigint", 1), ("mixed", "double", 1), ("padded", "string", 0), ("blank", "string", 52)]
     assert_rows(described.drop("column_no"), [*expected, ("huge", "string", 0)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_rows_that_need_no_line_numbers_are_scanned_without_their_file_names(spark, tmp_path, capsys, multiline):
+    (tmp_path / "votes.csv").write_text("id,votes\na,1\n")
+    rows = delimited.read_typed_csv(spark, str(tmp_path), "id string, votes int", multiline)
+    rows.explain()
+    assert "file_path" not in capsys.readouterr().out
+    assert_rows(rows, [("a", 1)])
