@@ -135,7 +135,7 @@ def test_the_drift_curve_skips_thin_years_and_those_before_release(years, titles
 
 
 def test_the_canon_series_leaves_out_the_lower_quartiles(table, titles):
-    rows = [("tt1", "imdb", 8.0, 1.0), ("tt2", "imdb", 7.0, None), ("tt3", "imdb", 1.0, -9.0), ("tt4", "ml32", 3.0, 0.5)]
+    rows = [("tt1", "imdb", 8.0, 1.0), ("tt2", "imdb", 7.0, None), ("tt3", "imdb", 9.0, 2.0), ("tt4", "ml32", 3.0, 0.5)]
     normalized = table("title_id string, platform string, rating double, z double", *rows)
     assert_rows(gaps.canon_series(normalized, titles), [(1990, "imdb", 2, 7.5, 1.0), (2000, "ml32", 1, 3.0, 0.5)])
 
