@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
+from reelgap.llm import ngram_tables
 from reelgap.llm.language_model import TRIGRAM_SCORES_SQL, backoff_scores, score_documents
+from reelgap.llm.ngram_tables import count_ngrams, score_with_model, store_model
 from tests.support import assert_matches_sql, assert_rows, data_dir
 
 
@@ -61,6 +63,24 @@ def test_corpora_with_nothing_to_learn_from(documents, texts):
     assert_rows(score_documents(documents(texts)), list(brute_force(list(enumerate(texts)), 3)))
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_a_stored_model_scores_odd_rows_like_brute_force(documents, monkeypatch, order):
+    monkeypatch.setattr(ngram_tables, "BROADCAST_NGRAMS", 4)
+    draw = random.Random(order)
+    texts = [" ".join(draw.choices("aaAbbcdeé", k=draw.randrange(20))) for _ in range(40)]
+    training = list(enumerate([*texts[:30], texts[0], None, "a b " * 5000]))
+    scored = [*enumerate([*texts[25:], None, "", "a b z a b c", "b a " * 5000]), (0, texts[25]), (None, "a b c")]
+    model = store_model(count_ngrams(documents(training), order), f"ngrams_up_to_{order}", n_buckets=4)
+    expected = [next(brute_force([row, *training], order)) for row in scored]
+    assert_rows(score_with_model(documents(scored), model), expected)
+
+
+def test_a_model_of_nothing_has_seen_no_word(documents):
+    model = count_ngrams(documents([]), order=2)
+    assert_rows(score_with_model(documents(["a b"]), model), list(brute_force([(0, "a b")], 2)))
+    assert_rows(score_with_model(documents([]), model), [])
+
+
 def test_corpus_scores_match_sql(spark):
     folder = data_dir("sf0.001")
     assert assert_matches_sql(backoff_scores(spark, folder), TRIGRAM_SCORES_SQL, folder) > 0
