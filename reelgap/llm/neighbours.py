@@ -3,33 +3,61 @@
 Vectors become binary codes through rotations learned by iterative quantisation (Gong and Lazebnik, 2011).
 A code is split into ``N_TABLES`` substrings, each the key of one hash table. Two codes that differ in fewer than
 ``N_TABLES * (s + 1)`` bits differ in at most ``s`` bits of some substring, so probing every table within ``s`` bits
-retrieves all codes in that Hamming radius. What is retrieved is reranked on the original vectors.
+retrieves all codes in that Hamming radius. Those are reranked on the original vectors.
 
-The index is sharded by a hash of the id, so copies of one vector spread evenly, and each block of queries
-visits each shard. A shard sets its own search depth, by measuring recall against brute force on trial queries.
+One index holds all rows. Its substrings lengthen with the table, to about one row per key. Their leading bits cut each
+hash table into *cells*, and a query is joined only to the cells that its probes can reach. The radius is set by
+measuring recall against brute force on trial queries. It is small where neighbours are much nearer than other vectors;
+among evenly spread vectors of many dimensions, it has to reach most of the index.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelgap.llm.vectors import row_steps
+from reelgap.operators.skew import balanced_join
 from reelgap.sources.scratch import materialize
 
-N_TABLES = 12
-SUBSTRING_BITS = 13
-# About two rows per key of a table.
-SHARD_ROWS = 2 << SUBSTRING_BITS
-BLOCK_QUERIES = 65_536
-TRIAL_QUERIES = 200
+N_TABLES = 8
+MIN_SUBSTRING_BITS, MAX_SUBSTRING_BITS = 10, 32
+# A task holds at most about so many vectors and queries at a time. Fuller cells are cut by a hash of the id.
+CELL_ROWS = 32_768
+BLOCK_QUERIES = 32_768
 ROTATION_STEPS = 20
 
 NEIGHBOURS = "query_id long, vec_id long, score double"
 
 
+class Coder(NamedTuple):
+    """Turns vectors into codes. The last ``key_bits`` of a substring are its key within a cell."""
+
+    centre: np.ndarray
+    reach: float
+    rotation: np.ndarray
+    key_bits: int
+
+    @property
+    def n_bits(self) -> int:
+        return self.rotation.shape[1]
+
+    def vector_codes(self, matrix: np.ndarray) -> np.ndarray:
+        return encode(_on_sphere(matrix - self.centre, self.reach) @ self.rotation)
+
+    def query_codes(self, matrix: np.ndarray) -> np.ndarray:
+        return encode(matrix @ self.rotation[:-1])
+
+    def cells(self, codes: np.ndarray) -> np.ndarray:
+        """Each code's cell in every table."""
+        return (codes.astype(np.int64) >> self.key_bits) * N_TABLES + np.arange(N_TABLES)
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every embedding whose id is divisible by 20."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
@@ -42,67 +70,51 @@ def nearest_neighbours(
     k: int = 20,
     target_recall: float = 0.97,
     sample_rows: int = 4096,
-    shard_rows: int = SHARD_ROWS,
+    trial_queries: int = 200,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Return ``query_id, rank, vec_id, score``: each query's ``k`` best matches, ties going to the smaller id.
 
     Both tables have ``vec_id, embedding``, and a query never matches its own id. The rotations are learned on at
-    most ``sample_rows`` vectors; all are indexed. Rows whose id is null, or whose vector is null, zero or has
-    a null or non-finite component, take no part. A repeated id counts once, with the least of its vectors in
-    lexicographic order. Shorter vectors are padded with zeros, and other columns are ignored. With fewer than
-    ``k`` candidates, a query gets them all.
+    most ``sample_rows`` vectors and the radius on at most ``trial_queries`` queries; all rows are indexed. A query
+    with fewer than ``k`` matches in that radius is searched again in a wider one; with fewer candidates, it gets all.
+
+    Rows whose id is null, or whose vector is null, zero or has a null or non-finite component, take no part. A repeated
+    id counts once, with the least of its vectors in lexicographic order. Shorter vectors are padded with zeros, other
+    columns are ignored, and an empty table gives no rows.
     """
     queries, vectors = _usable(queries), _usable(vectors)
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
-    trials = queries.orderBy(F.xxhash64("vec_id")).limit(TRIAL_QUERIES).toArrow()
-    if not (sample.num_rows and trials.num_rows):
-        return _best(vectors.sparkSession.createDataFrame([], NEIGHBOURS), k)
+    dimension = _dimension(queries, vectors)
+    trials = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(trial_queries), "trials")
+    truth = materialize(_brute_force(trials, vectors, k, dimension, cell_rows), "trial-neighbours")
+    pairs = vectors.join(F.broadcast(truth), "vec_id").join(trials.toDF("query_id", "query"), "query_id").toArrow()
+    if not pairs.num_rows:
+        # No trial has a neighbour, so there is no query or at most one vector: nothing to index.
+        return _brute_force(queries, vectors, k, dimension, cell_rows)
 
-    dimension = queries.unionByName(vectors).agg(F.max(F.size("embedding"))).first()[0]
-    rotation = learn_rotation(_to_matrix(sample, dimension)[1])
-    shared = vectors.sparkSession.sparkContext.broadcast((rotation, *_to_matrix(trials, dimension)))
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not (block.num_rows and shard.num_rows):
-            return _to_table([])
-        rotation, trial_ids, trial_vectors = shared.value
-        (query_ids, query_vectors), (ids, matrix) = _to_matrix(block, dimension), _to_matrix(shard, dimension)
-        index = MultiIndex(encode(_on_sphere(matrix) @ rotation))
-
-        # How many codes, nearest first, must be reranked to reach each true neighbour of the trial queries?
-        depths = [[k + 1]]
-        for trial_id, scores, code in zip(trial_ids, trial_vectors @ matrix.T, encode(trial_vectors @ rotation[:-1])):
-            distance = index.distances(code, slice(None))
-            n_nearer = np.cumsum(np.bincount(distance + 1))
-            depths.append(n_nearer[distance[_top(scores, ids, trial_id, k)]] + 1)
-        depth = max(k + 1, math.ceil(np.quantile(np.concatenate(depths), target_recall)))
-
-        found = []
-        for query_id, vector, code in zip(query_ids, query_vectors, encode(query_vectors @ rotation[:-1])):
-            rows = index.nearest_ball(code, depth)
-            scores = (matrix[rows] * vector).sum(axis=1)
-            best = _top(scores, ids[rows], query_id, k)
-            found.append((query_id, ids[rows[best]], scores[best]))
-        return _to_table(found)
-
-    return _best(_search_shards(queries, vectors, search, shard_rows), k)
-
-
-def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """What ``nearest_neighbours`` would return at full recall, by brute force over the same shards."""
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    asked, neighbours = _to_matrix(pairs["query"], dimension), _to_matrix(pairs["embedding"], dimension)
+    coder = fit_coder(_to_matrix(sample["embedding"], dimension), neighbours, vectors.count(), cell_rows)
+    radius = covering_radius(coder, asked, neighbours, target_recall)
+    index = _build_index(vectors, coder)
+
+    answers = []
+    while not queries.isEmpty():
+        found = materialize(_search_ball(index, coder, queries, radius, k, cell_rows), "neighbours")
+        if radius >= coder.n_bits:
+            answers.append(found)
+            break
+        served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+        queries = materialize(queries.join(served, "vec_id", "left_anti"), "unserved")
+        answers.append(found.join(queries.withColumnRenamed("vec_id", "query_id"), "query_id", "left_anti"))
+        radius = min(radius + max(radius // 2, N_TABLES), coder.n_bits)
+    return reduce(DataFrame.unionByName, answers)
+
+
+def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """What ``nearest_neighbours`` would return at full recall, by brute force in bounded blocks."""
     queries, vectors = _usable(queries), _usable(vectors)
-    dimension = queries.unionByName(vectors).agg(F.max(F.size("embedding"))).first()[0]
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        ids, matrix = _to_matrix(shard, dimension)
-        found = []
-        for query_id, vector in zip(*_to_matrix(block, dimension)):
-            scores = (matrix * vector).sum(axis=1)
-            best = _top(scores, ids, query_id, k)
-            found.append((query_id, ids[best], scores[best]))
-        return _to_table(found)
-
-    return _best(_search_shards(queries, vectors, search, shard_rows), k)
+    return _brute_force(queries, vectors, k, _dimension(queries, vectors), cell_rows)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
@@ -112,38 +124,88 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """One valid vector per id, so that no id can overfill a shard. Written out, as several steps read them."""
+    """One valid vector per id, so that no id can overfill a cell. Written out, as several steps read them."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     valid = rows.where(usable).select(F.col("vec_id").cast("long"), "embedding")
     return materialize(valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
 
 
-def _search_shards(
-    queries: DataFrame, vectors: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], shard_rows: int
+def _dimension(queries: DataFrame, vectors: DataFrame) -> int:
+    return queries.unionByName(vectors).agg(F.max(F.size("embedding"))).first()[0] or 0
+
+
+def _build_index(vectors: DataFrame, coder: Coder) -> DataFrame:
+    """``cell, vec_id, embedding``, once per table. Stored once per vector."""
+
+    @F.arrow_udf("array<long>")
+    def cells_of(embeddings: pa.Array) -> pa.Array:
+        cells = coder.cells(coder.vector_codes(_to_matrix(embeddings, len(coder.centre))))
+        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * N_TABLES, cells.ravel())
+
+    placed = materialize(vectors.withColumn("cells", cells_of("embedding")), "index")
+    return placed.select(F.explode("cells").alias("cell"), "vec_id", "embedding")
+
+
+def _search_ball(index: DataFrame, coder: Coder, queries: DataFrame, radius: int, k: int, cell_rows: int) -> DataFrame:
+    """Each query's ``k`` best among all vectors whose codes are within ``radius`` bits of its own."""
+    dimension = len(coder.centre)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = coder.query_codes(_to_matrix(batch["embedding"], dimension))
+            for rows, cells in reachable_cells(coder, codes, radius):
+                yield pa.record_batch({"vec_id": batch["vec_id"].take(rows), "cell": cells})
+
+    def search(cell: int, asked: np.ndarray, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        table = CellTable(coder, cell, coder.vector_codes(matrix))
+        return (table.within(code, radius) for code in coder.query_codes(asked))
+
+    routes = materialize(queries.mapInArrow(route, "vec_id long, cell long"), "routes")
+    return _search_cells(routes.join(queries, "vec_id"), index, search, k, dimension, cell_rows)
+
+
+def _brute_force(queries: DataFrame, vectors: DataFrame, k: int, dimension: int, cell_rows: int) -> DataFrame:
+    def search(cell: int, asked: np.ndarray, matrix: np.ndarray) -> Iterator[slice]:
+        return (slice(None) for _ in asked)
+
+    # All rows are in one cell. A literal would be folded away, and leave the joins on it without a key.
+    visits, entries = (rows.withColumn("cell", F.col("vec_id") % 1) for rows in (queries, vectors))
+    return _search_cells(visits, entries, search, k, dimension, cell_rows)
+
+
+def _search_cells(
+    visits: DataFrame, entries: DataFrame, search: Callable[..., Iterator], k: int, dimension: int, cell_rows: int
 ) -> DataFrame:
-    """Call ``search`` once for each block of queries and each shard of vectors; both are of bounded size."""
-    n_partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards, n_queries = max(math.ceil(vectors.count() / shard_rows), 1), queries.count()
-    # Where there are few shards, smaller blocks keep the cluster busy, as long as they outweigh the trials.
-    to_fill_cluster = min(math.ceil(n_partitions / n_shards), n_queries // (2 * TRIAL_QUERIES))
-    n_blocks = max(math.ceil(n_queries / BLOCK_QUERIES), to_fill_cluster, 1)
-
-    blocks = queries.select(
-        F.pmod(F.hash("vec_id"), F.lit(n_blocks)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"),
-        F.col("vec_id").alias("vec_id"),
-        F.col("embedding").alias("embedding"),
-    )
-    shards = vectors.select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
-        F.pmod(F.hash("vec_id"), F.lit(n_shards)).alias("shard"),
-        F.col("vec_id").alias("vec_id"),
-        F.col("embedding").alias("embedding"),
-    )
-    n_tasks, tile = min(2 * n_blocks * n_shards, 4 * n_partitions), ["block", "shard"]
-    blocks, shards = blocks.repartition(n_tasks, *tile), shards.repartition(n_tasks, *tile)
-    return blocks.groupBy(*tile).cogroup(shards.groupBy(*tile)).applyInArrow(search, NEIGHBOURS)
+    """Join queries to vectors by ``cell``, and rank the candidates that ``search`` picks there for each query."""
+    pieces = entries.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("n_pieces"))
+    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_blocks"))
+    cuts, tile = materialize(pieces.join(blocks, "cell"), "cells"), ["cell", "block", "piece"]
+    n_tasks = 4 * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = balanced_join(rows, cuts, "cell").select(
+            F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
+            *[F.col(name).alias(name) for name in ("cell", "vec_id", "embedding")],
+        )
+        return dealt.repartition(n_tasks, *tile)
+
+    def rerank(block: pa.Table, piece: pa.Table) -> pa.Table:
+        if not (block.num_rows and piece.num_rows):
+            return _to_table([])
+        piece = piece.sort_by("vec_id")
+        ids, matrix = piece["vec_id"].to_numpy(), _to_matrix(piece["embedding"], dimension)
+        query_ids, asked = block["vec_id"].to_numpy(), _to_matrix(block["embedding"], dimension)
+        found = []
+        for query_id, vector, rows in zip(query_ids, asked, search(piece["cell"][0].as_py(), asked, matrix)):
+            scores = (matrix[rows] * vector).sum(axis=1)
+            best = _top(scores, ids[rows], query_id, k)
+            found.append((query_id, ids[rows][best], scores[best]))
+        return _to_table(found)
+
+    tiles = tiled(visits, "block", "piece").groupBy(*tile).cogroup(tiled(entries, "piece", "block").groupBy(*tile))
+    return _best(tiles.applyInArrow(rerank, NEIGHBOURS), k)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -151,13 +213,13 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _to_matrix(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in order, and their vectors in double precision."""
-    rows = rows.sort_by("vec_id")
-    vectors = rows["embedding"].combine_chunks()
+def _to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """One row of doubles per vector."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
     matrix = np.zeros((len(vectors), dimension))
     matrix[np.arange(dimension) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), matrix
+    return matrix
 
 
 def _to_table(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
@@ -174,24 +236,38 @@ def _top(scores: np.ndarray, ids: np.ndarray, own_id: int, k: int) -> np.ndarray
     return others[np.argsort(-scores[others], kind="stable")[:k]]
 
 
-def _on_sphere(matrix: np.ndarray) -> np.ndarray:
-    """Centre vectors and add a coordinate that makes them equally long (Neyshabur and Srebro, 2015).
+def _on_sphere(centred: np.ndarray, reach: float) -> np.ndarray:
+    """Add a coordinate that brings centred vectors up to the length ``reach`` (Neyshabur and Srebro, 2015).
 
-    Neither changes the order of their inner products with a query, which is now also the order of their angles.
+    That keeps the order of their inner products with a query, which is now also the order of their angles.
     """
-    centred = matrix - matrix.mean(axis=0)
-    squares = (centred**2).sum(axis=1)
-    return np.column_stack([centred, np.sqrt(squares.max() - squares)]) / (math.sqrt(squares.max()) or 1.0)
+    return np.column_stack([centred, np.sqrt(np.maximum(reach**2 - (centred**2).sum(axis=1), 0))]) / (reach or 1.0)
+
+
+def fit_coder(sample: np.ndarray, neighbours: np.ndarray, n_rows: int, cell_rows: int = CELL_ROWS) -> Coder:
+    """A coder for a table of ``n_rows``. Known ``neighbours`` tell it of the long vectors that a sample would miss."""
+    substring_bits = min(max(math.ceil(math.log2(n_rows)), MIN_SUBSTRING_BITS), MAX_SUBSTRING_BITS)
+    cell_bits = min(max(math.ceil(math.log2(n_rows / cell_rows)), 0), substring_bits)
+    sample = np.unique(sample, axis=0)
+    centre = sample.mean(axis=0)
+    reach = float(np.linalg.norm(np.vstack([sample, neighbours]) - centre, axis=1).max())
+    rotation = learn_rotation(_on_sphere(sample - centre, reach), N_TABLES * substring_bits)
+    return Coder(centre, reach, rotation, substring_bits - cell_bits)
+
+
+def covering_radius(coder: Coder, queries: np.ndarray, neighbours: np.ndarray, share: float) -> int:
+    """The least Hamming radius that holds a ``share`` of these pairs of a query and one of its true neighbours."""
+    distances = np.bitwise_count(coder.query_codes(queries) ^ coder.vector_codes(neighbours)).sum(axis=1)
+    return int(np.quantile(distances, share, method="higher"))
 
 
-def learn_rotation(sample: np.ndarray) -> np.ndarray:
+def learn_rotation(points: np.ndarray, n_bits: int) -> np.ndarray:
     """A matrix from vectors on the sphere to one coordinate per bit.
 
     The principal components are rotated so that rounding to signs loses as little as possible. Where the
     code has more bits than the vectors have dimensions, rotations from several random starts are joined.
     """
-    n_bits, random = N_TABLES * SUBSTRING_BITS, np.random.default_rng(0)
-    points = _on_sphere(np.unique(sample, axis=0))
+    random = np.random.default_rng(0)
     components = np.linalg.eigh(points.T @ points)[1][:, ::-1][:, :n_bits]
     projected, width = points @ components, components.shape[1]
     rotations = []
@@ -206,41 +282,61 @@ def learn_rotation(sample: np.ndarray) -> np.ndarray:
 
 def encode(rotated: np.ndarray) -> np.ndarray:
     """The signs of rotated vectors, as ``N_TABLES`` substrings per row."""
-    bits = (rotated > 0).reshape(len(rotated), N_TABLES, SUBSTRING_BITS)
-    return (bits @ (1 << np.arange(SUBSTRING_BITS))).astype(np.uint16)
+    substring_bits = rotated.shape[1] // N_TABLES
+    bits = (rotated > 0).reshape(len(rotated), N_TABLES, substring_bits)
+    return (bits @ (1 << np.arange(substring_bits))).astype(np.uint32)
+
+
+def table_flips(radius: int) -> np.ndarray:
+    """How many bits to flip in each table's probes. A code that all of them miss differs in more than ``radius``."""
+    return (radius - np.arange(N_TABLES)) // N_TABLES
+
+
+@cache
+def _flip_masks(n_bits: int, n_flips: int) -> np.ndarray:
+    """All numbers of ``n_bits`` bits with at most ``n_flips`` of them set."""
+    masks = np.zeros(int(n_flips >= 0), np.int64)
+    for bit in range(n_bits):
+        masks = np.append(masks, masks[np.bitwise_count(masks) < n_flips] | 1 << bit)
+    return masks
+
+
+def reachable_cells(coder: Coder, codes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of query rows and of the cells that their probes fall into."""
+    leading, cell_bits = coder.cells(codes) // N_TABLES, coder.n_bits // N_TABLES - coder.key_bits
+    for table, n_flips in enumerate(table_flips(radius).tolist()):
+        masks = _flip_masks(cell_bits, n_flips)
+        for step in row_steps(len(codes), len(masks)):
+            cells = (leading[step, table, None] ^ masks) * N_TABLES + table
+            yield np.arange(step.start, step.stop).repeat(len(masks)), cells.ravel()
 
 
-class MultiIndex:
-    """One table per substring, from its value to the rows that have it."""
+class CellTable:
+    """One cell of one hash table: from the rest of a substring to the rows that have it."""
 
-    def __init__(self, codes: np.ndarray):
+    def __init__(self, coder: Coder, cell: int, codes: np.ndarray):
+        self._leading, self._table = divmod(cell, N_TABLES)
+        self._key_bits, self._codes = coder.key_bits, codes
         self._words = np.ascontiguousarray(codes.view(np.uint64).T)
-        self._table_starts = np.arange(N_TABLES) << SUBSTRING_BITS
-        keys = (codes + self._table_starts).ravel()
-        self._rows = np.argsort(keys) // N_TABLES
-        self._sizes = np.bincount(keys, minlength=N_TABLES << SUBSTRING_BITS)
+        keys = codes[:, self._table].astype(np.int64) % (1 << coder.key_bits)
+        self._rows = np.argsort(keys)
+        self._sizes = np.bincount(keys, minlength=1 << coder.key_bits)
         self._ends = np.cumsum(self._sizes)
-        masks = np.arange(1 << SUBSTRING_BITS)
-        self._flips = [masks[np.bitwise_count(masks) == n_bits] for n_bits in range(SUBSTRING_BITS + 1)]
 
-    def distances(self, code: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
-        """The Hamming distances from a code to those of some rows."""
+    def retrieve(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """The rows that a query's probes find here. The flips that it took to reach this cell are used up."""
+        leading, key = divmod(int(code[self._table]), 1 << self._key_bits)
+        n_flips = int(table_flips(radius)[self._table]) - (leading ^ self._leading).bit_count()
+        probes = key ^ _flip_masks(self._key_bits, n_flips)
+        sizes = self._sizes[probes]
+        entries = np.repeat(self._ends[probes] - np.cumsum(sizes), sizes)
+        return self._rows[entries + np.arange(len(entries))]
+
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """The retrieved rows within the radius, in order, but for those that an earlier table retrieves too."""
+        rows = self.retrieve(code, radius)
         differing = [np.bitwise_count(column[rows] ^ word) for column, word in zip(self._words, code.view(np.uint64))]
-        return np.sum(differing, axis=0, dtype=np.int64)
-
-    def nearest_ball(self, code: np.ndarray, n_wanted: int) -> np.ndarray:
-        """All rows, in order, within the smallest Hamming radius that holds ``n_wanted`` of them."""
-        retrieved = np.zeros(self._words.shape[1], bool)
-        n_wanted = min(n_wanted, len(retrieved))
-        for n_flipped, flips in enumerate(self._flips):
-            probes = ((code + self._table_starts)[:, None] ^ flips).ravel()
-            sizes = self._sizes[probes]
-            entries = np.repeat(self._ends[probes] - np.cumsum(sizes), sizes)
-            retrieved[self._rows[entries + np.arange(len(entries))]] = True
-            rows = np.flatnonzero(retrieved)
-            if len(rows) >= n_wanted:
-                distance = self.distances(code, rows)
-                radius = np.searchsorted(np.cumsum(np.bincount(distance)), n_wanted)
-                if radius < N_TABLES * (n_flipped + 1):
-                    break
-        return rows[distance <= radius]
+        rows = np.sort(rows[np.sum(differing, axis=0, dtype=np.int16) <= radius])
+        earlier = slice(self._table)
+        missed = np.bitwise_count(self._codes[rows, earlier] ^ code[earlier]) > table_flips(radius)[earlier]
+        return rows[missed.all(axis=1)]

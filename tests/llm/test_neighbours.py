@@ -8,37 +8,68 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgap.llm.neighbours import (
-    N_TABLES,
-    SUBSTRING_BITS,
-    MultiIndex,
+    CellTable,
+    covering_radius,
     embedding_neighbours,
-    encode,
     exact_neighbours,
+    fit_coder,
     measure_recall,
     nearest_neighbours,
+    reachable_cells,
 )
 from tests.support import assert_rows, data_dir
 
 VECTORS = "vec_id long, embedding array<float>, score string, shard string"
 
 
-@pytest.mark.parametrize("n_wanted", [1, 10, 300, 5000])
-def test_probing_retrieves_every_code_within_the_radius(n_wanted):
-    random = np.random.default_rng(n_wanted)
-    signs = random.standard_normal((2000, 8)) @ random.standard_normal((8, N_TABLES * SUBSTRING_BITS))
-    index = MultiIndex(encode(signs[10:]))
-    for query, code in zip(signs[:10], encode(signs[:10])):
-        distance = ((signs[10:] > 0) != (query > 0)).sum(axis=1)
-        radius = np.sort(distance)[:n_wanted][-1]
-        assert index.nearest_ball(code, n_wanted).tolist() == np.flatnonzero(distance <= radius).tolist()
+def visited_cells(coder, codes, query_code, radius):
+    """The rows and the table of each cell that one query is sent to."""
+    cells = coder.cells(codes)
+    for _, reached in reachable_cells(coder, query_code[None], radius):
+        for cell in reached.tolist():
+            rows = np.flatnonzero((cells == cell).any(axis=1))
+            yield rows, CellTable(coder, cell, codes[rows])
 
 
-def test_recall_over_several_shards_with_uneven_lengths_and_a_hot_vector(spark):
+@pytest.mark.parametrize("radius", [0, 3, 8, 21, 39, 88])
+def test_probing_retrieves_every_code_within_the_radius_once(radius):
+    matrix = np.random.default_rng(radius).standard_normal((2000, 5))
+    coder = fit_coder(matrix, matrix, len(matrix), cell_rows=300)
+    codes = coder.vector_codes(matrix)
+    for code in codes[:10]:
+        found = [rows[table.within(code, radius)] for rows, table in visited_cells(coder, codes, code, radius)]
+        distance = np.bitwise_count(codes ^ code).sum(axis=1)
+        assert sorted(np.concatenate(found)) == np.flatnonzero(distance <= radius).tolist()
+
+
+def test_the_share_of_codes_retrieved_falls_as_the_table_grows():
+    random, shares = np.random.default_rng(0), []
+    for n_rows in (1000, 32_000):
+        matrix = random.standard_normal((n_rows, 8)) @ np.linalg.qr(random.standard_normal((64, 8)))[0].T
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        neighbours = matrix[np.argsort(-matrix[:20] @ matrix.T)[:, 1:11].ravel()]
+        coder = fit_coder(matrix[:1000], neighbours, n_rows, cell_rows=4000)
+        radius = covering_radius(coder, matrix[:20].repeat(10, axis=0), neighbours, 0.97)
+        codes, code = coder.vector_codes(matrix), coder.query_codes(matrix[:1])[0]
+        retrieved = [rows[table.retrieve(code, radius)] for rows, table in visited_cells(coder, codes, code, radius)]
+        shares.append(len(set(np.concatenate(retrieved))) / n_rows)
+    assert shares[1] < shares[0] / 3
+
+
+def test_a_query_unlike_the_trials_is_searched_again_until_it_has_enough_matches(spark):
+    rows = [(number, [1.0, 0.0], "x", "y") for number in range(60)] + [(60, [-1.0, 0.0], "x", "y")]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = nearest_neighbours(vectors, vectors, k=2, target_recall=0.5)
+    expected = [(59, 1, 0, 1.0), (59, 2, 1, 1.0), (60, 1, 0, -1.0), (60, 2, 1, -1.0)]
+    assert_rows(found.where(F.col("query_id") >= 59), expected)
+
+
+def test_recall_over_several_cells_with_uneven_lengths_and_a_hot_vector(spark):
     random = np.random.default_rng(0)
     matrix = ((random.standard_normal((3000, 24)) + 0.5) * random.lognormal(0, 0.5, (3000, 1))).astype(np.float32)
     matrix[::3] = matrix[0]
     vectors = spark.createDataFrame(pa.table({"vec_id": range(3000), "embedding": list(matrix)}))
-    found = nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=10, shard_rows=1000).collect()
+    found = nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=10, cell_rows=1000).collect()
 
     products = matrix.astype(float)[::20] @ matrix.astype(float).T
     products[np.arange(150), np.arange(0, 3000, 20)] = -math.inf
