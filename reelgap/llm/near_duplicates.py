@@ -13,6 +13,8 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 3. A document with too many shingles of its own cannot be linked to any other. That dismisses the crowds
    that only share a passage.
 4. What is still undecided is compared exactly, in pairs of bounded blocks, and only spanning links are kept.
+   Where that would take too many pairs of blocks, as for the pages of one template, documents meet only those that
+   share one of their rarest shingles; see ``set_links``. That costs three more shuffles of them, and loses no link.
 """
 
 from collections.abc import Iterator
@@ -24,17 +26,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelgap.llm import set_links
 from reelgap.llm.text import LOWER_CASE, ngram_hashes, slices, split_words
-from reelgap.operators.clusters import connected_components
 from reelgap.operators.skew import balanced_join
 from reelgap.sources.scratch import materialize
 
 # Up to so many document ids, 16 MB of them, are broadcast to spare the texts a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 SHINGLES_PER_STEP = 1024
-BLOCK_SHINGLES = 250_000
-BLOCK_DOCUMENTS = 400
-COLUMNS_PER_STEP = 8192
+# A bucket is crowded if its pairs of blocks would take more than so many copies of shingle sets.
+MAX_BUCKET_COPIES = 250_000
 
 SHINGLE_COMPONENTS_SQL = r"""
 WITH RECURSIVE texts AS (
@@ -130,8 +131,7 @@ def group_near_duplicates(
     versions = filled.groupBy("doc_id").agg(F.count_distinct("digest").alias("n_texts"))
     ties = copies.join(versions.where(F.col("n_texts") > 1), "doc_id", "left_semi")
     links = links.unionByName(ties.withColumnRenamed("original", "other"))
-    edges = links.select(F.greatest("doc_id", "other").alias("high"), F.least("doc_id", "other").alias("low"))
-    roots = connected_components(edges.where(F.col("high") > F.col("low"))).withColumnRenamed("node", "original")
+    roots = set_links.component_labels(links).toDF("original", "root")
 
     first_originals = copies.groupBy("doc_id").agg(F.min("original").alias("original"))
     folded = sketches.select("doc_id", "n_shingles").join(first_originals, "doc_id", "left")
@@ -208,12 +208,35 @@ def _remaining_links(compared: DataFrame, sets: DataFrame, members: DataFrame, s
 
     # A cell is the documents with one leader that are all linked to it, or all not. Cells are cut into blocks.
     linkable = materialize(linkable.select("doc_id", "size", F.struct("leader", "led").alias("cell")), "linkable")
-    load = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
-    cells = linkable.groupBy("cell").agg(F.ceil(load).alias("n_blocks"))
+    load = F.greatest(F.sum("size") / set_links.BLOCK_SHINGLES, F.count("*") / set_links.BLOCK_DOCUMENTS)
+    cells = materialize(linkable.groupBy("cell").agg(F.ceil(load).alias("n_blocks"), F.count("*").alias("n")), "cells")
     block = F.xxhash64("cell", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
-    blocks = linkable.join(materialize(cells, "cells"), "cell").select("doc_id", "cell", block.alias("block"))
+    blocks = linkable.join(cells, "cell").withColumns({"block": block, "block_size": F.col("n") / F.col("n_blocks")})
 
-    present = members.join(blocks, "doc_id").groupBy("bucket", "cell").agg(F.collect_set("block").alias("blocks"))
+    present = members.join(blocks, "doc_id").groupBy("bucket", "cell", "block_size")
+    present = materialize(present.agg(F.collect_set("block").alias("blocks")), "bucket-blocks")
+    crowded = materialize(_crowded_buckets(present), "crowded-buckets")
+    seats = blocks.join(_tiles(present.join(crowded, "bucket", "left_anti")), "block").select("tile", "doc_id")
+    links = set_links.link_tiles(seats.join(sets.select("doc_id", "shingles"), "doc_id").distinct(), similarity_pct)
+    if crowded.isEmpty():
+        return links
+
+    crowd = linkable.join(balanced_join(members, crowded, "bucket", "left_semi"), "doc_id", "left_semi")
+    label = F.coalesce(F.max(F.when(F.col("cell.led"), F.col("cell.leader"))), "doc_id")
+    labelled = sets.join(crowd.groupBy("doc_id").agg(label.alias("label")), "doc_id")
+    return links.unionByName(set_links.spanning_links(labelled, similarity_pct))
+
+
+def _crowded_buckets(present: DataFrame) -> DataFrame:
+    """The buckets that are too costly for ``_tiles``, where every block outside the largest linked cell meets all."""
+    n_blocks = F.size("blocks")
+    n_open = F.sum(n_blocks) - F.max(F.when(F.col("cell.led"), n_blocks).otherwise(0))
+    costs = present.groupBy("bucket").agg((n_open * F.sum(n_blocks * F.col("block_size"))).alias("n_copies"))
+    return costs.where(F.col("n_copies") > MAX_BUCKET_COPIES).select("bucket")
+
+
+def _tiles(present: DataFrame) -> DataFrame:
+    """``tile, block``: one tile for any two blocks that share a bucket and are not linked to the same leader."""
     beside = present.select("bucket", F.col("cell").alias("other_cell"), F.col("blocks").alias("other_blocks"))
     cell, other_cell = F.col("cell"), F.col("other_cell")
     undecided = present.join(beside, "bucket").where((cell < other_cell) | ((cell == other_cell) & ~cell["led"]))
@@ -223,38 +246,4 @@ def _remaining_links(compared: DataFrame, sets: DataFrame, members: DataFrame, s
         .select(F.array_distinct(F.sort_array(F.array("one", "other"))).alias("blocks"))
         .distinct()
     )
-    tiles = materialize(tiles.select(F.xxhash64("blocks").alias("tile"), F.explode("blocks").alias("block")), "tiles")
-    seats = blocks.join(tiles, "block").select("tile", "doc_id")
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        ids = tile["doc_id"].to_numpy()
-        root = _similar_components(tile["shingles"].combine_chunks(), similarity_pct)
-        linked = root != np.arange(len(ids))
-        return pa.table({"doc_id": ids[linked], "other": ids[root[linked]]})
-
-    seated = seats.join(sets.select("doc_id", "shingles"), "doc_id").distinct()
-    return seated.groupBy("tile").applyInArrow(link_tile, "doc_id long, other long")
-
-
-def _similar_components(sets: pa.ListArray, similarity_pct: int) -> np.ndarray:
-    """For each of a bounded number of sets, the first one that a chain of similar sets leads to."""
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    _, shingle, n_holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    shared = n_holders[shingle] > 1
-    row, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(n_holders > 1) - 1)[shingle[shared]]
-
-    n_columns, overlap = np.count_nonzero(n_holders > 1), np.zeros((len(sets), len(sets)))
-    for first in range(0, n_columns, COLUMNS_PER_STEP):
-        inside = (column >= first) & (column < first + COLUMNS_PER_STEP)
-        holds = np.zeros((len(sets), min(COLUMNS_PER_STEP, n_columns - first)), np.float32)
-        holds[row[inside], column[inside] - first] = 1
-        overlap += holds @ holds.T
-    similar = 100 * overlap >= similarity_pct * (sizes[:, None] + sizes - overlap)
-
-    root = np.arange(len(sets))
-    while True:
-        lowest = np.minimum(root, np.where(similar, root, len(sets)).min(axis=1))
-        if (lowest == root).all():
-            return root
-        root = lowest[lowest]
+    return materialize(tiles.select(F.xxhash64("blocks").alias("tile"), F.explode("blocks").alias("block")), "tiles")

@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from reelgap.llm import near_duplicates
+from reelgap.llm import near_duplicates, set_links
 from reelgap.llm.near_duplicates import (
     SHINGLE_COMPONENTS_SQL,
     group_near_duplicates,
@@ -64,8 +66,10 @@ def test_edges_by_hand(documents):
     assert_rows(group_near_duplicates(documents(rows)), expected)
 
 
-def test_crowds_chains_and_shared_passages_match_brute_force(documents, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 12)
+@pytest.mark.parametrize("max_copies", [20, near_duplicates.MAX_BUCKET_COPIES])
+def test_crowds_chains_and_shared_passages_match_brute_force(documents, monkeypatch, max_copies):
+    monkeypatch.setattr(near_duplicates, "MAX_BUCKET_COPIES", max_copies)
+    monkeypatch.setattr(set_links, "BLOCK_DOCUMENTS", 12)
     monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_IDS", 0)
     draw = random.Random(0)
 
@@ -86,6 +90,31 @@ def test_crowds_chains_and_shared_passages_match_brute_force(documents, monkeypa
     assert_rows(group_near_duplicates(documents(texts)), brute_force(texts))
 
 
+def test_pages_of_one_template_match_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(set_links, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "MAX_BUCKET_COPIES", 0)
+    draw = random.Random(0)
+    # Five of the 100 words vary, and two pages are linked if they agree on three of them.
+    pages = [[f"w{place}-{draw.randrange(12) * (place % 20 == 9)}" for place in range(100)] for _ in range(300)]
+    texts = [" ".join(words) for words in pages]
+    expected = brute_force(texts)
+    assert 30 < sum(kept for *_, kept in expected) < 270
+    assert_rows(group_near_duplicates(documents(texts)), expected)
+
+
+@pytest.mark.parametrize("similarity_pct", [50, 80])
+def test_prefixes_lose_no_pair_at_the_threshold_whatever_its_sizes(spark, similarity_pct):
+    shapes = [(overlap, one, other) for overlap in range(1, 25) for one in range(7) for other in range(one, 9)]
+    sets, expected = [], []
+    for overlap, one, other in shapes:
+        start = 100 * len(sets)
+        sets += [list(range(start - one, start + overlap)), list(range(start, start + overlap + other))]
+        if 100 * overlap >= similarity_pct * (overlap + one + other):
+            expected.append((len(sets) - 1, len(sets) - 2))
+    rows = spark.createDataFrame(pa.table({"doc_id": range(len(sets)), "label": range(len(sets)), "shingles": sets}))
+    assert_rows(set_links.spanning_links(rows, similarity_pct), expected)
+
+
 def test_an_id_with_several_texts_is_linked_through_each_of_them(documents):
     a, b, c, d, e = (" ".join(f"{letter}{number}" for number in range(54)) for letter in "abcde")
     copying = [(1, a), (2, b), (5, a), (5, b)]
