@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgap.llm.vectors import row_steps
-from reelgap.operators.skew import balanced_join
 from reelgap.sources.scratch import materialize
 
 N_TABLES = 8
@@ -104,9 +103,10 @@ def nearest_neighbours(
         if radius >= coder.n_bits:
             answers.append(found)
             break
-        served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-        queries = materialize(queries.join(served, "vec_id", "left_anti"), "unserved")
-        answers.append(found.join(queries.withColumnRenamed("vec_id", "query_id"), "query_id", "left_anti"))
+        # Ids compress so well that Spark would take any number of them for few, and gather them on the driver.
+        served = found.where(F.col("rank") == k).select("query_id").hint("merge")
+        queries = materialize(queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti"), "unserved")
+        answers.append(found.join(served, "query_id", "left_semi"))
         radius = min(radius + max(radius // 2, N_TABLES), coder.n_bits)
     return reduce(DataFrame.unionByName, answers)
 
@@ -155,14 +155,18 @@ def _search_ball(index: DataFrame, coder: Coder, queries: DataFrame, radius: int
         for batch in batches:
             codes = coder.query_codes(_to_matrix(batch["embedding"], dimension))
             for rows, cells in reachable_cells(coder, codes, radius):
-                yield pa.record_batch({"vec_id": batch["vec_id"].take(rows), "cell": cells})
+                routed, n_cells = np.unique(rows, return_counts=True)
+                listed = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_cells)), cells)
+                yield batch.take(routed).append_column("cells", listed)
 
     def search(cell: int, asked: np.ndarray, matrix: np.ndarray) -> Iterator[np.ndarray]:
         table = CellTable(coder, cell, coder.vector_codes(matrix))
         return (table.within(code, radius) for code in coder.query_codes(asked))
 
-    routes = materialize(queries.mapInArrow(route, "vec_id long, cell long"), "routes")
-    return _search_cells(routes.join(queries, "vec_id"), index, search, k, dimension, cell_rows)
+    # A query carries its vector to its cells. There are far more visits than queries, so no join may hold them.
+    routes = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<long>")
+    visits = routes.select(F.explode("cells").alias("cell"), "vec_id", "embedding")
+    return _search_cells(visits, index, search, k, dimension, cell_rows)
 
 
 def _brute_force(queries: DataFrame, vectors: DataFrame, k: int, dimension: int, cell_rows: int) -> DataFrame:
@@ -184,7 +188,8 @@ def _search_cells(
     n_tasks = 4 * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = balanced_join(rows, cuts, "cell").select(
+        # There is one row of cuts per cell, which holds thousands of vectors.
+        dealt = rows.join(F.broadcast(cuts), "cell").select(
             F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
             *[F.col(name).alias(name) for name in ("cell", "vec_id", "embedding")],

@@ -1,12 +1,14 @@
 """Multi-index hashing against brute force, in Hamming space and on the vectors."""
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelgap.llm import neighbours as search
 from reelgap.llm.neighbours import (
     CellTable,
     covering_radius,
@@ -103,3 +105,19 @@ def test_recall_on_the_embeddings(spark):
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     exact = exact_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors)
     assert measure_recall(embedding_neighbours(spark, folder), exact) >= 0.95
+
+
+def test_no_table_with_a_row_per_query_or_visit_is_broadcast(spark, monkeypatch):
+    plans, materialize = [], search.materialize
+
+    def planned(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, label)
+
+    monkeypatch.setattr(search, "materialize", planned)
+    matrix = np.random.default_rng(0).standard_normal((400, 8)).astype(np.float32)
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(400), "embedding": list(matrix)}))
+    found = nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=3, cell_rows=100)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert found.count() == 60
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) == {"cell"}
