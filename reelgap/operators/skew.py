@@ -16,6 +16,8 @@ from reelgap.operators.reshape import join_null_safe, literal_rows
 # A key is hot once it holds more than a quarter of an average shuffle partition, and is split into such pieces.
 PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 1000
+# About how many bytes of rows in memory one byte of a Parquet file holds. Spark takes it for one.
+PARQUET_INFLATION = 16
 
 
 def input_bytes(rows: DataFrame) -> int:

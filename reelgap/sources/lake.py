@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelgap.operators.reshape import join_null_safe, table_counts
-from reelgap.operators.skew import input_bytes
+from reelgap.operators.skew import PARQUET_INFLATION, input_bytes
 from reelgap.sources.folders import Folder, escape_glob
 from reelgap.sources.observed import Gauge
 from reelgap.sources.scratch import materialized
@@ -249,10 +249,11 @@ class StoredTable:
 def _regroup(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files, but split one that is too large for a task.
 
-    A rebalance hint would do so only under adaptive execution, which is off inside a stream.
+    A task sorts the rows that it writes, so what counts is their size in memory, not that of their files.
+    A rebalance hint would split them only under adaptive execution, which is off inside a stream.
     """
     spark = rows.sparkSession
-    if input_bytes(rows) <= spark._jconf.filesMaxPartitionBytes():
+    if input_bytes(rows) * PARQUET_INFLATION <= spark._jconf.filesMaxPartitionBytes():
         return rows.repartition(spark.sparkContext.defaultParallelism, *columns)
     return rows.repartitionByRange(*columns, F.xxhash64(*rows.columns))
 
