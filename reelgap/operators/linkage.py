@@ -8,14 +8,17 @@ Every title that shares a key is a candidate, whatever its year or type. Whateve
 penalty, and the least penalty wins. How far such a link can be trusted is then learned from all the links together.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from contextlib import AbstractContextManager
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgap.functions.names import name_key, without_character
 from reelgap.operators.match_weights import MatchModel, best_of, fit_match_model
 from reelgap.operators.reshape import named
-from reelgap.operators.skew import balanced_join
-from reelgap.session import side_by_side
+from reelgap.operators.skew import HotKeys, balanced_join
+from reelgap.session import setting, side_by_side
 from reelgap.sources.scratch import materialize
 
 # Kinds of name and ways of matching one, each from the most to the least trusted.
@@ -53,6 +56,10 @@ EXPECTED_EVIDENCE = MatchModel(
 SHORT_NAME = 8
 # Names with two typos are looked up by so many of their first characters, and then compared in full.
 OPENING = 12
+# Variants of names meet in the task that so many of their first characters point to.
+HEAD = 4
+# A task sorts about so many variants at most.
+VARIANTS_PER_TASK = 3_000_000
 
 # A remark in brackets, or after a plus sign or dash that stands alone, at the end of a name.
 CLOSING_REMARK = r"\s*[(\[][^()\[\]]*[)\]]\s*\z|\s[-+–]\s[^-+–]*\z"
@@ -120,18 +127,23 @@ def link_titles(entries: DataFrame, names: DataFrame, min_confidence: float = 0.
     exact = materialize(_best_titles(probes, index, "key"), "links")
 
     # Only a match that a misspelt name could equal needs the second pass. Few entries are left by then,
-    # so most variants of the titles' names are dropped as soon as they are made.
+    # so most variants of the titles' names are dropped in the task that makes them.
     unsettled = wanted.join(exact.where(F.col("best.penalty") < MISSPELT), "query", "left_anti")
     misspelt = F.when(F.length("key") < SHORT_NAME, MISSPELT_SHORT).otherwise(MISSPELT) + reworded * REWORDED
     unsettled = unsettled.withColumns({"method": F.lit(METHODS.index("spelling")), "name_penalty": misspelt})
+    unsettled = materialize(unsettled, "unsettled")
     probes = materialize(_near_keys(unsettled.repartition(n_partitions, "query")), "probes")
-    near = _near_keys(index).join(probes, "block", "left_semi")
+    with _joins_in_place(entries.sparkSession):
+        asked, offered, block = _blocks_in_place(unsettled, index, 1)
+        reached = materialize(offered.join(asked, block, "left_semi").select("key", "block"), "reached")
+    near = index.join(reached, "key").drop("key")
     close = _best_titles(probes, _winners(near, "block", "start_year", "is_movie"), "block")
     linked = materialize(_winners(exact.unionByName(close), "query"), "links")
 
     lost = unsettled.join(linked, "query", "left_anti").withColumn("name_penalty", F.col("name_penalty") + SECOND_TYPO)
     lost = materialize(lost, "lost")
-    corrections = materialize(_two_typos_away(lost, index, n_partitions), "corrections")
+    with _joins_in_place(entries.sparkSession):
+        corrections = materialize(_two_typos_away(lost, index), "corrections")
     corrected = balanced_join(lost, corrections, "key").withColumn("key", F.col("known"))
     links = materialize(linked.unionByName(_best_titles(corrected, index, "key")), "links")
     links = links.select("*", "best.evidence.*")
@@ -166,27 +178,66 @@ def _near_keys(rows: DataFrame) -> DataFrame:
     return variants.where(rest != "").withColumn("block", F.xxhash64(rest, "digits")).drop("key", "digits", "dropped")
 
 
-def _two_typos_away(lost: DataFrame, index: DataFrame, n_partitions: int) -> DataFrame:
+def _joins_in_place(spark: SparkSession) -> AbstractContextManager:
+    """Let Spark join two tables without a shuffle where both are partitioned by just some of the join's columns."""
+    return setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", lambda: "false")
+
+
+def _blocks_in_place(
+    wanted: DataFrame, known: DataFrame, n_drops: int, width: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both tables' keys with a ``block`` per way of dropping up to ``n_drops`` characters, and the columns to join on.
+
+    Only the first ``width`` characters that remain count. Equal variants have the same head, and a key has far fewer
+    heads than variants. So keys are shuffled by head, and the variants are made only in the task that joins them.
+    """
+    opening = F.left("key", F.lit(width + n_drops)) if width else F.col("key")
+    # The positions that may be dropped from a head, from the last to the first. A 0 stands for each drop left over.
+    ways = [
+        [*reversed(places), *[0] * (n_drops - n)]
+        for n in range(n_drops + 1)
+        for places in combinations(range(1, HEAD + n), n)
+    ]
+    drops = F.get(F.lit(ways), "way")
+    shortened = opening
+    for number in range(n_drops):
+        shortened = without_character(shortened, drops[number])
+
+    def routes(keys: DataFrame) -> DataFrame:
+        numbered = keys.withColumn("digits", F.regexp_replace("key", r"\P{N}+", ""))
+        heads = numbered.withColumn("way", F.explode(F.lit(list(range(len(ways))))))
+        heads = heads.where((drops[0] <= F.length("key")) & (shortened != ""))
+        return heads.withColumn("route", F.hash(F.left(shortened, F.lit(HEAD)), "digits"))
+
+    def blocks(routed: DataFrame) -> DataFrame:
+        variants = routed.repartition(n_tasks, *hot.salted_key).withColumn("rest", shortened)
+        last = F.length("rest")
+        for number in range(n_drops):
+            # Left-over drops fall behind the head, each before the one made earlier. The head's end stands for none.
+            places = F.sequence(F.lit(HEAD), F.when(drops[number] == 0, F.greatest(last, F.lit(HEAD))).otherwise(HEAD))
+            variants = variants.withColumn("place", F.explode(places))
+            place = F.col("place")
+            variants = variants.withColumn("rest", without_character("rest", F.when(place > HEAD, place).otherwise(0)))
+            last = F.when(drops[number] == 0, place - 1).otherwise(F.length("rest"))
+        rest = F.left("rest", F.lit(width)) if width else F.col("rest")
+        return variants.select("key", *hot.salted_key, F.xxhash64(rest, "digits").alias("block")).hint("merge")
+
+    spark = known.sparkSession
+    wanted, known = (materialize(rows.select("key").distinct(), "keys") for rows in (wanted, known))
+    n_variants = wanted.union(known).agg(F.sum(F.length(opening) ** n_drops / n_drops)).first()[0] or 0
+    n_tasks = max(int(n_variants // VARIANTS_PER_TASK) + 1, spark.sparkContext.defaultParallelism)
+    hot = HotKeys(routes(known), "route")
+    return blocks(hot.copy(routes(wanted))), blocks(hot.deal(routes(known))), ["block", *hot.salted_key]
+
+
+def _two_typos_away(lost: DataFrame, index: DataFrame) -> DataFrame:
     """Pairs of a lost ``key`` and a ``known`` one, two edits or swaps apart, that share a character and all digits.
 
     Dropping at most two characters from each makes such keys equal, and so their openings too. That gives a key about
     a hundred blocks at most, however long it is.
     """
-
-    def blocks(rows: DataFrame) -> DataFrame:
-        keys = rows.select("key").distinct().repartition(n_partitions, "key")
-        keys = keys.withColumns(
-            {"digits": F.regexp_replace("key", r"\P{N}+", ""), "opening": F.left("key", F.lit(OPENING + 2))}
-        )
-        once = keys.withColumn("later", F.explode(F.sequence(F.lit(0), F.length("opening"))))
-        once = once.withColumn("opening", without_character("opening", "later"))
-        twice = once.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0)))))
-        rest = F.left(without_character("opening", "earlier"), F.lit(OPENING))
-        return twice.where(rest != "").select("key", F.xxhash64(rest, "digits").alias("block"))
-
-    wanted = materialize(blocks(lost), "openings")
-    offered = blocks(index).join(wanted, "block", "left_semi").withColumnRenamed("key", "known")
-    pairs = balanced_join(wanted, materialize(offered, "openings"), "block").select("key", "known").distinct()
+    wanted, offered, block = _blocks_in_place(lost, index, 2, OPENING)
+    pairs = wanted.join(offered.withColumnRenamed("key", "known"), block).select("key", "known").distinct()
 
     def swaps(name: str) -> Column:
         places = F.sequence(F.lit(1), F.length(name) - 1)

@@ -1,7 +1,10 @@
-"""Session defaults and a helper for running independent Spark jobs side by side."""
+"""Session defaults, settings for the length of a job, and a helper for running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +25,11 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: how many blocks are holding it, and what the caller had set before the first of them.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_originals: dict[tuple[SparkSession, str], str | None] = {}
+_holding = Lock()
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Return a tuned session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -29,6 +37,31 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: Callable[[], str]) -> Iterator[None]:
+    """Change a setting for the length of a block. Jobs on other threads see it too, so it may only choose among plans.
+
+    Blocks may nest and may overlap between threads: the first one's ``value`` holds until the last has ended.
+    """
+    key = (spark, name)
+    with _holding:
+        if not _holders[key]:
+            _originals[key] = spark.conf.get(name, None)
+            spark.conf.set(name, value())
+        _holders[key] += 1
+    try:
+        yield
+    finally:
+        with _holding:
+            _holders[key] -= 1
+            if not _holders[key]:
+                del _holders[key]
+                if (original := _originals.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, original)
+
+
 def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``job`` on every item at once, so that small Spark jobs share the cluster.
 

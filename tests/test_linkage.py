@@ -2,10 +2,11 @@
 
 import math
 import random
+import re
 from bisect import bisect
 from collections import Counter
 from functools import cache
-from itertools import product
+from itertools import combinations, product
 from statistics import mean
 
 import pytest
@@ -184,3 +185,21 @@ def test_confidence_agrees_with_precision_when_a_fifth_of_the_titles_are_unknown
         band = bisect([0.1, 0.5, 0.9, 0.99], link.confidence)
         excess[band] += link.confidence - (link.title_id in truth[link.film_id])
     assert sum(map(abs, excess.values())) / len(checked) < 0.02
+
+
+@pytest.mark.parametrize(("n_drops", "width"), [(1, None), (2, linkage.OPENING)])
+def test_all_variants_of_names_meet_without_being_shuffled(spark, table, n_drops, width):
+    chance = random.Random(n_drops)
+    keys = {"".join(chance.choices("ab", k=length)) for length in range(1, 18) for _ in range(8)}
+
+    @cache
+    def variants(key: str) -> set[str]:
+        lengths = range(max(len(key) - n_drops, 1), len(key) + 1)
+        return {"".join(kept)[:width] for length in lengths for kept in combinations(key, length)}
+
+    rows = table("key string", *keys)
+    with linkage._joins_in_place(spark):
+        wanted, offered, block = linkage._blocks_in_place(rows, rows, n_drops, width)
+        pairs = wanted.join(offered.withColumnRenamed("key", "known"), block).select("key", "known")
+        assert set(rows_of(pairs)) == {pair for pair in product(keys, keys) if variants(pair[0]) & variants(pair[1])}
+        assert not re.search(r"Exchange .*block", pairs._jdf.queryExecution().executedPlan().toString())
