@@ -6,12 +6,14 @@ alone when the other side is an aggregate, or when the next step needs the same
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap.operators.reshape import join_null_safe, literal_rows
+from reelgap.session import setting
 
 # A key is hot once it holds more than a quarter of an average shuffle partition, and is split into such pieces.
 PIECES_PER_PARTITION = 4
@@ -26,6 +28,18 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
 
 
+def small_broadcasts(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, hold the session's limit for broadcasts against a table's size in memory, not on disk.
+
+    Every broadcast passes through the driver, and a job that writes many tables side by side makes dozens of them.
+    """
+
+    def limit() -> str:
+        return str(spark._jconf.autoBroadcastJoinThreshold() // PARQUET_INFLATION)
+
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

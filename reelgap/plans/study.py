@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgap.operators.quality import Rule
+from reelgap.operators.skew import small_broadcasts
 from reelgap.session import side_by_side
 from reelgap.settings import DEFAULTS, Settings
 from reelgap.sources.lake import REPORTS, Lake, Layout
@@ -130,7 +131,8 @@ class Study:
         for each in tables:
             self._rows.pop(each, None)
         self._to_store.update(tables)
-        self.get(*tables)
+        with small_broadcasts(self.spark):
+            self.get(*tables)
         return self
 
     def _prepare(self, wanted: Table) -> DataFrame:
