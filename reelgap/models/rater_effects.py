@@ -7,12 +7,13 @@ All vectors stay in tables; only their dot products leave the cluster.
 """
 
 import itertools
+from collections.abc import Mapping
 from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.functions.numeric import exact_mean
+from reelgap.functions.numeric import exact_mean, sum_or_zero
 from reelgap.operators.facts import rating_totals
 from reelgap.operators.skew import HotKeys
 from reelgap.session import side_by_side
@@ -21,6 +22,8 @@ from reelgap.sources.scratch import WorkingTable, materialize
 PENALTY = 10.0
 TOLERANCE = 2e-4
 MAX_STEPS = 500
+# A task sorts about so many ratings at most.
+RATINGS_PER_TASK = 10_000_000
 
 
 def rater_adjusted_ratings(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
@@ -31,7 +34,7 @@ def rater_adjusted_ratings(ratings: DataFrame, penalty: float = PENALTY, toleran
     users, films = (side.withColumn("weight", F.col("n_ratings") + penalty) for side in (users, films))
     mean = films.agg(exact_mean(F.sum("rating_tenths"), F.sum("n_ratings"))).first()[0] or 0.0
 
-    with closing(RatingGraph(rated.select(user, film))) as graph:
+    with closing(RatingGraph(rated.select(user, film), {"user": users, "film": films})) as graph:
         effects = _solve(_system(graph, users, films, mean, penalty), graph, users, tolerance)
     return films.join(effects.select("film", "effect"), "film").select(
         "film_id",
@@ -54,16 +57,21 @@ def _numbered(ratings: DataFrame, key: str, name: str) -> tuple[DataFrame, Colum
 
 
 class RatingGraph:
-    """Who rated what how often: the one large table, which every step reads, cut down to three integers.
+    """Who rated what: the one large table, which every step reads, cut down to two integers per rating.
 
     It is laid out once by user and once by film, so that a step shuffles only the vectors. Both layouts are cached,
-    and what a lost executor held of them is recomputed from the written pairs.
+    and what a lost executor held of them is recomputed from the ratings. Each partition sends a sum for every member
+    of the other side that it knows, so there are no more partitions than the cores and the tasks' memory call for.
+
+    ``totals`` has each side's ``n_ratings`` per member, if they are known already.
     """
 
-    def __init__(self, ratings: DataFrame):
-        pairs = materialize(ratings.groupBy("user", "film").count(), "pairs")
-        self._hot = {side: HotKeys(pairs, side) for side in ("user", "film")}
-        n_partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def __init__(self, ratings: DataFrame, totals: Mapping[str, DataFrame] | None = None):
+        pairs = ratings.select("user", "film")
+        totals = totals or {side: pairs.groupBy(side).agg(F.count("*").alias("n_ratings")) for side in pairs.columns}
+        self._hot = {side: HotKeys(members, side, "n_ratings") for side, members in totals.items()}
+        n_ratings = totals["user"].agg(sum_or_zero("n_ratings")).first()[0]
+        n_partitions = max(n_ratings // RATINGS_PER_TASK + 1, ratings.sparkSession.sparkContext.defaultParallelism)
 
         def lay_out(hot: HotKeys) -> DataFrame:
             dealt = hot.deal(pairs).repartition(n_partitions, *hot.salted_key)
@@ -75,7 +83,7 @@ class RatingGraph:
 
     def carry(self, values: DataFrame, source: str, target: str) -> DataFrame:
         """Sum each value column of one side over the ratings of every member of the other side."""
-        sums = [F.sum(F.col("count") * F.col(name)).alias(name) for name in values.columns if name != source]
+        sums = [F.sum(name).alias(name) for name in values.columns if name != source]
         hot = self._hot[source]
         return self._pairs[source].join(hot.copy(values), hot.salted_key).groupBy(target).agg(*sums)
 

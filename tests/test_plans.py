@@ -70,3 +70,15 @@ def test_a_solver_step_shuffles_the_vector_and_not_the_ratings(spark, configure,
         plan = explain(carried)
         assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
         assert carried.agg(F.sum("value")).first()[0] == 9000
+
+
+def test_a_solver_step_sends_no_more_sums_where_the_session_has_more_partitions(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "400"})
+    ratings = spark.range(9000).select((F.col("id") % 3000).alias("user"), (F.col("id") % 3).alias("film"))
+    vector = materialize(spark.range(3000).select(F.col("id").alias("user"), F.lit(1).alias("value")))
+    with closing(RatingGraph(ratings)) as graph:
+        carried = graph.carry(vector, "user", "film")
+        plan = carried._jdf.queryExecution().executedPlan().toString()
+        counts = re.findall(r"hashpartitioning\(user[^)]*, (\d+)\)", plan)
+        assert set(counts) == {str(spark.sparkContext.defaultParallelism)}
+        assert sorted(map(tuple, carried.collect())) == [(0, 3000), (1, 3000), (2, 3000)]
