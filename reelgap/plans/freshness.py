@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelgap.operators import reconciliation
 from reelgap.operators.divergence import PAIR
 from reelgap.operators.quality import compare_measures
+from reelgap.operators.skew import small_broadcasts
 from reelgap.plans import box_office, bronze, gold, modelling, silver, stages
 from reelgap.plans.study import Study, Table, log
 from reelgap.session import side_by_side
@@ -58,11 +59,21 @@ def update_stale_tables(
 
 def reconcile_gold(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
     """Per platform of the normalised ratings and pair of the divergence: rows matched, missing, extra and different."""
-    study = Study(lake, settings=settings)
-    fact, normalized, divergence = study.get(silver.ratings_fact, gold.normalized_ratings, gold.pair_divergence)
+    return _reconcile(lake, *_implied_gold(lake, settings))
+
+
+def _implied_gold(lake: Lake, settings: Settings) -> list[DataFrame]:
+    """The normalised ratings and the pair divergence that the stored fact implies, written out."""
+    fact = lake[silver.ratings_fact.full_name].read()
     recomputations = [reconciliation.implied_normalized, reconciliation.implied_divergence]
-    singles, pairs = side_by_side(lake.spark, lambda implied: implied(fact, settings.min_ratings), recomputations)
+    with small_broadcasts(lake.spark):
+        return side_by_side(
+            lake.spark, lambda implied: materialize(implied(fact, settings.min_ratings), "implied"), recomputations
+        )
+
 
+def _reconcile(lake: Lake, singles: DataFrame, pairs: DataFrame) -> DataFrame:
+    normalized, divergence = Study(lake).get(gold.normalized_ratings, gold.pair_divergence)
     counts = ["n_matched", "n_missing", "n_extra", "n_different"]
     platforms = compare_measures(normalized, singles, ["title_id", "platform"], ["z", "pct"], by=["platform"]).select(
         F.lit(gold.normalized_ratings.name).alias("table_name"),
@@ -88,10 +99,15 @@ def refresh_gold(lake: Lake, settings: Settings = DEFAULTS, sources: RawSources
     That also finishes a merge which was stopped. Every table is replaced in one step, and those that a stopped
     refresh did not reach stay stale for the next one.
     """
-    before = materialize(reconcile_gold(lake, settings), "reconciliation")
+    fact = lake[silver.ratings_fact.full_name]
+    version, implied = fact.version(), _implied_gold(lake, settings)
+    before = materialize(_reconcile(lake, *implied), "reconciliation")
     damaged = [row.table_name for row in before.where(~F.col("is_current")).select("table_name").distinct().collect()]
     update_stale_tables(lake, settings, sources, damaged)
 
-    after = reconcile_gold(lake, settings).select(F.lit("after").alias("phase"), "*")
+    # A version never changes, so what the fact implies is computed anew only if the refresh has rewritten it.
+    if fact.version() != version:
+        implied = _implied_gold(lake, settings)
+    after = _reconcile(lake, *implied).select(F.lit("after").alias("phase"), "*")
     report = lake.table(REPORTS, "gold_reconciliation")
     return report.read(report.replace(before.select(F.lit("before").alias("phase"), "*").unionByName(after)))
