@@ -1,6 +1,6 @@
 """Count repeats, dangling ids and implausible values in the raw sources.
 
-Every function returns rows of ``rule``, ``n_checked`` and ``violations`` from one pass over its table.
+Every function returns rows of ``rule``, ``n_checked`` and ``violations`` from one pass over its table's values.
 """
 
 from collections.abc import Mapping
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.numeric import sum_or_zero
 from reelgap.operators.calibration import FIRST_PLAUSIBLE_YEAR, LAST_PLAUSIBLE_YEAR
+from reelgap.operators.reshape import named
+
+# A task holds about so many user-film pairs at most.
+PAIRS_PER_TASK = 1_000_000
 
 
 def _findings(rows: DataFrame, n_checked: Column, violations: Mapping[str, Column]) -> DataFrame:
@@ -35,11 +39,17 @@ def audit_ratings(
     row_rules: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Repeated user-film pairs, rows whose ``key`` the parent lacks, and rows that meet each of ``row_rules``."""
-    row_rules = row_rules or {}
-    pairs = ratings.groupBy(key, other_key).agg(
-        F.count("*").alias("n"), *[F.count_if(broken).alias(rule) for rule, broken in row_rules.items()]
+    row_rules, is_unknown = row_rules or {}, F.col(other_key).isNull()
+    n_tasks = max(ratings.count() // PAIRS_PER_TASK + 1, ratings.sparkSession.sparkContext.defaultParallelism)
+    # Nearly all pairs are distinct, so counting them before the shuffle would only hold each whole split in memory.
+    # Rows without ``other_key`` may be many for one key: they are dealt out by their origin, and count as one pair.
+    origin = F.when(is_unknown, F.spark_partition_id()).alias("origin")
+    dealt = ratings.select(key, other_key, origin, *named(row_rules)).repartition(n_tasks, key, other_key, "origin")
+    pairs = dealt.groupBy(key, other_key, "origin").agg(
+        F.count("*").alias("n"), *[F.count_if(rule).alias(rule) for rule in row_rules]
     )
-    per_key = pairs.groupBy(key).agg(F.count("*").alias("n_pairs"), *[F.sum(n).alias(n) for n in ("n", *row_rules)])
+    n_pairs = F.count(other_key) + F.max(is_unknown.cast("int"))
+    per_key = pairs.groupBy(key).agg(n_pairs.alias("n_pairs"), *[F.sum(n).alias(n) for n in ("n", *row_rules)])
     violations = {
         repeat_rule: sum_or_zero(F.col("n") - F.col("n_pairs")),
         orphan_rule: sum_or_zero(F.when(F.col("has_parent").isNull(), F.col("n"))),

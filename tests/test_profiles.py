@@ -99,3 +99,16 @@ def test_old_ids_are_followed_to_the_new_edition_and_on_to_the_movies(table, mov
     links = table(LINKS, (1, "1", 0), (2, "9", 0))
     followed = matching.chained_coverage(matching.compare_versions(old, new), links, movies)
     assert_rows(matching.edition_summary(followed), [(4, 2, 1, 1, 2, 1)])
+
+
+def test_pairs_are_held_only_by_tasks_whose_number_grows_with_the_ratings(spark, table, monkeypatch):
+    monkeypatch.setattr(audit, "PAIRS_PER_TASK", 10)
+    # Each film has 250 ratings without a user, in all partitions, and 250 by 50 users.
+    user = "IF(id % 4 < 2, NULL, id DIV 4 % 50) AS user"
+    ratings = spark.range(0, 1000, numPartitions=4).selectExpr("id % 2 AS film", user)
+    rules = {"repeat_rule": "repeat", "orphan_rule": "orphan"}
+    findings = audit.audit_ratings(ratings, table("film bigint", 0), key="film", other_key="user", **rules)
+    plan = findings._jdf.queryExecution().executedPlan().toString()
+    dealing, _, below = plan[plan.rindex("Exchange hashpartitioning(film") :].partition("\n")
+    assert ", 101)" in dealing and "Aggregate" not in below
+    assert_rows(findings, [("repeat", 1000, 1000 - 2 * 51), ("orphan", 1000, 500)])
