@@ -3,7 +3,7 @@
 The raw ratings are reduced once, by ``demographic_fact``. All but the per-rater measures work from its exact totals.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgap.functions.bands import age_band
@@ -71,7 +71,13 @@ def demographic_reach(fact: DataFrame, frame: DataFrame) -> DataFrame:
     return totals.withColumn("pct_frame", percent("n_titles", row_count(frame)))
 
 
-def _title_means(fact: DataFrame) -> DataFrame:
+def _title_means(fact: DataFrame, per_cell: bool = False) -> DataFrame:
+    """Each title's ``title_mean`` over all its raters: in one row, or ``per_cell`` beside the fact's own columns."""
+    if per_cell:
+        # However often it was rated, a title has just one cell per age code and gender.
+        title = Window.partitionBy("title_id")
+        mean = exact_mean(F.sum("rating_tenths").over(title), F.sum("n_rated").over(title))
+        return fact.where(F.col("title_id").isNotNull()).withColumn("title_mean", mean)
     return merge_totals(fact, "title_id").select("title_id", exact_mean("rating_tenths", "n_rated").alias("title_mean"))
 
 
@@ -103,7 +109,7 @@ def rater_gender_effect(centered: DataFrame, min_raters: int = 30) -> DataFrame:
 
 def age_band_deviation(fact: DataFrame) -> DataFrame:
     """How each age band rates a title compared with everyone who rated that title."""
-    bands = merge_totals(fact, "title_id", "age_code").join(_title_means(fact), "title_id")
+    bands = merge_totals(_title_means(fact, per_cell=True), "title_id", "age_code", "title_mean")
     mean = exact_mean("rating_tenths", "n_rated")
     return bands.select(
         "title_id",
@@ -127,7 +133,7 @@ def age_gradient(fact: DataFrame) -> DataFrame:
     def mean_deviation(raters: Column) -> Column:
         return round_half_away(F.try_divide(F.sum(F.when(raters, excess)), F.sum(F.when(raters, F.col("n_rated")))), 3)
 
-    bands = fact.join(_title_means(fact), "title_id").groupBy("age_code", "age_band")
+    bands = _title_means(fact, per_cell=True).groupBy("age_code", "age_band")
     return bands.agg(
         F.sum("n_ratings").alias("n_ratings"),
         F.count_distinct("title_id").alias("n_titles"),

@@ -82,15 +82,23 @@ def share_of_total(rows: DataFrame, key: str | Column, count: str = "n_titles")
     return with_share(rows.groupBy(key).agg(F.count("*").alias(count)), count, "pct")
 
 
-def table_counts(tables: Mapping[str, DataFrame], null_cells: bool = False) -> DataFrame:
-    """Per table, its ``row_count`` and, if asked, its ``null_cells`` over all columns."""
+def table_counts(
+    tables: Mapping[str, DataFrame], null_cells: bool = False, counted: Mapping[str, int | None] | None = None
+) -> DataFrame:
+    """Per table, its ``row_count`` and, if asked, its ``null_cells`` over all columns.
+
+    A table whose rows were ``counted`` as they were written is not read just for their number.
+    """
 
-    def measure(rows: DataFrame) -> DataFrame:
+    def measure(rows: DataFrame, n_rows: int | None) -> DataFrame:
+        if n_rows is not None and not null_cells:
+            return literal_rows(rows.sparkSession, [(n_rows,)], "row_count bigint")
         size = F.count("*")
         nulls = [sum(size - F.count(name) for name in rows.columns).alias("null_cells")] if null_cells else []
         return rows.agg(size.alias("row_count"), *nulls)
 
-    return stack_labelled("table_name", {name: measure(rows) for name, rows in tables.items()})
+    counted = counted or {}
+    return stack_labelled("table_name", {name: measure(rows, counted.get(name)) for name, rows in tables.items()})
 
 
 def guard_small_cells(

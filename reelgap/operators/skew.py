@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelgap.operators.reshape import join_null_safe, literal_rows
 from reelgap.session import setting
+from reelgap.sources.observed import Gauge
 from reelgap.sources.scratch import materialize
 
 # A key is hot once it holds more than a quarter of an average shuffle partition, and is split into such pieces.
@@ -48,8 +49,11 @@ def exceptions(keys: DataFrame) -> DataFrame | None:
 
     None if there are too many for that; the caller then shuffles all of its rows.
     """
-    keys = materialize(keys, "exceptions")
-    return F.broadcast(keys) if keys.count() <= MAX_EXCEPTIONS else None
+    gauge = Gauge({"n_keys": F.count("*")})
+    keys = materialize(gauge.attach(keys), "exceptions")
+    measured = gauge.read()
+    n_keys = measured["n_keys"] if measured else keys.count()
+    return F.broadcast(keys) if n_keys <= MAX_EXCEPTIONS else None
 
 
 def narrow_semi_join(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
