@@ -56,10 +56,10 @@ def apply_new_download(
     if baseline is None or (changed and baseline["n_reports"] < n_reports):
         baseline = baselines.add({"tables": lake.versions(SILVER, GOLD), "n_reports": n_reports}, after=baseline)
     study.store(*changed)
-    update_stale_tables(lake, settings, sources)
+    updated = update_stale_tables(lake, settings, sources)
 
     unreported = (title_changes, change_counts) if baseline["n_reports"] == n_reports else ()
-    return check_lake(Study(lake, sources, settings).store(*unreported, reports.pending_lookups))
+    return check_lake(Study(lake, sources, settings).store(*unreported, reports.pending_lookups), just_written=updated)
 
 
 def _baselines(lake: Lake) -> Commits:

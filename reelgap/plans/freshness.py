@@ -51,6 +51,9 @@ def update_stale_tables(
         stale = lake.why_stale({each.full_name: lake[each.full_name].version() for each in group})
         unfinished = [each for each in group if each in COMPLETED_FROM and is_unfinished(each)]
         due = [each for each in group if each.full_name in stale or each.name in damaged or each in unfinished]
+        # A lake that was built without the panel's totals gets them when they are first needed.
+        if silver.demographic_fact in due and not lake[silver.panel_totals.full_name].exists():
+            due.append(silver.panel_totals)
         Study(lake, sources or stages.landing_zone(lake), settings).store(*due)
         updated += [each.name for each in due if each.name not in updated]
     log.info("Brought up to date: %s", ", ".join(updated) or "nothing")

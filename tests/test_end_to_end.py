@@ -121,6 +121,14 @@ def test_violations_counted_during_the_rebuild_equal_a_rescan_and_spare_whole_ta
     assert spared == {"normalized_ratings", "rating_drift", "age_gradient"}
 
 
+def test_only_the_tables_that_a_job_rewrote_are_spared_their_rescan(lake):
+    settings = Settings(min_frame_titles=1)
+    counted, rescanned = (check_results(Study(lake), settings, written) for written in (["rating_drift"], []))
+    assert counted.collect() == rescanned.collect()
+    spared = {file.split("/data-")[0].split("/")[-1] for file in {*rescanned.inputFiles()} - {*counted.inputFiles()}}
+    assert spared == {"rating_drift"}
+
+
 def test_a_snapshot_outlives_changes_to_the_lake_until_it_is_replaced_whole(spark, lake, table, tmp_path):
     def publish() -> snapshots.Snapshot:
         study = Study(lake, settings=Settings(min_frame_titles=1))
