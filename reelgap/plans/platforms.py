Compute only what an added platform changes

Symptom: add_rating_platform scored every platform and pair anew, and an unchanged second offer redid its rejected ratings and both reports.
Evidence: At sf0.01 it read 1,264,853 rows in 205 scans and 359 stages, and shuffled 8.2 MB.
Fix: Go by the stored versions: score only the platform's own rows and pairs, leave current tables alone, and use the violations counted while gold was written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3804 -> 3145 s, shuffle 6.78 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 5.51 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 390 -> 398 MB; at 6 GB of input CPU 15145 -> 10252 s, shuffle 39.78 -> 34.00 GB, spill 0.03 -> 0.07 GB, read 34.07 -> 31.56 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 872 -> 822 MB; with hot keys, at 1 GB of input CPU 3175 -> 2675 s, shuffle 6.90 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 5.55 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 346 -> 346 MB.

@@ -4,23 +4,26 @@ Its raw ratings and its description go to bronze first. From then on the fact st
 outlasts rebuilds and new downloads, and a job that is stopped leaves the fact stale instead of wrong.
 """
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelgap.operators import platforms
+from reelgap.operators import divergence, platforms
 from reelgap.operators.reshape import literal_rows, same_rows
 from reelgap.operators.skew import small_broadcasts
-from reelgap.plans import analysis, bronze, silver
+from reelgap.plans import analysis, bronze, gold, silver
 from reelgap.plans.checks import Verdict, check_lake
 from reelgap.plans.freshness import update_stale_tables
-from reelgap.plans.study import Study, log
+from reelgap.plans.study import Study, Table, log
 from reelgap.settings import CUMULATIVE, DEFAULTS, WINDOW, Platform, Settings
-from reelgap.sources.lake import BRONZE, SILVER, Lake
+from reelgap.sources.lake import BRONZE, SILVER, Lake, StoredTable, differing_partitions
+from reelgap.sources.scratch import materialize
 
 REJECTED = "added_ratings_rejected"
 DESCRIPTION = "name string, scale_min double, scale_max double, collected_on date, measure_kind string"
 BY_PLATFORM = silver.ratings_fact.layout
+REPORTED = (analysis.platform_summary, analysis.pair_agreement)
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ def add_rating_platform(lake: Lake, platform: Platform, ratings: DataFrame, sett
 
     Repeated rows all count, to six decimals. Ratings that are null, off the scale or of no frame title are kept in
     ``silver/added_ratings_rejected``. Adding a platform again replaces its ratings and its description; if both are
-    as before, the fact and gold are not even rewritten.
+    as before, only what has gone stale since is rewritten. The checks run every time.
     """
     if not platform.name or platform.name in settings.platform_names:
         raise ValueError(f"An added platform needs a name of its own, not {platform.name!r}")
@@ -48,6 +51,8 @@ def add_rating_platform(lake: Lake, platform: Platform, ratings: DataFrame, sett
     raw, registry = lake.table(BRONZE, bronze.ADDED_RATINGS), lake.table(BRONZE, bronze.ADDED_PLATFORMS)
     study = Study(lake, settings=settings)
     fact_was_current = all(fact.inputs().get(each.name) == each.version() for each in (raw, registry))
+    rejected = lake.table(SILVER, REJECTED)
+    rejected_were_current = _is_current(lake, rejected)
 
     offered, known = platforms.raw_ratings(ratings, platform), bronze.added_platforms(study)
     if not (raw.exists() and same_rows(offered, raw.read(partitions=own))):
@@ -56,16 +61,55 @@ def add_rating_platform(lake: Lake, platform: Platform, ratings: DataFrame, sett
         described = [platform, *(other for other in known if other.name != platform.name)]
         registry.replace(literal_rows(lake.spark, list(map(astuple, described)), DESCRIPTION))
 
-    stored, titles, rejected = raw.read(partitions=own), study[silver.film_titles], lake.table(SILVER, REJECTED)
+    stored, titles = raw.read(partitions=own), study[silver.film_titles]
+    versions = {each.name: each.version() for each in (raw, registry)}
     with small_broadcasts(lake.spark):
-        rejected.replace_partitions(platforms.rejected_ratings(stored, titles, platform), own, BY_PLATFORM)
+        if not _is_current(lake, rejected):
+            # A table's inputs speak for all its partitions, and another platform's may rest on an older frame.
+            others_are_current = rejected_were_current or all(other.name == platform.name for other in known)
+            inputs = (versions | study.versions_behind(silver.film_titles)) if others_are_current else None
+            rejected.replace_partitions(platforms.rejected_ratings(stored, titles, platform), own, BY_PLATFORM, inputs)
         # After another addition that was stopped, these rows alone would not do: the fact is then recomputed below.
-        versions = {each.name: each.version() for each in (raw, registry)}
         if fact_was_current and not versions.items() <= fact.inputs().items():
             fact.replace_partitions(platforms.platform_fact(stored, titles, platform), own, BY_PLATFORM, versions)
-    update_stale_tables(lake, settings)
+    written = _extend_gold(lake, platform.name, settings)
+    written += update_stale_tables(lake, settings)
 
     counts = dict(rejected.read(partitions=own).groupBy("reason").count().collect())
     log.info("Ratings of %s that were set aside: %s", platform.name, counts or "none")
-    reported = Study(lake, settings=settings).store(analysis.platform_summary, analysis.pair_agreement)
-    return Addition(counts.get(platforms.OFF_SCALE, 0), counts.get(platforms.NO_TITLE, 0), check_lake(reported))
+    due = [each for each in REPORTED if not _is_current(lake, lake[each.full_name])]
+    verdict = check_lake(Study(lake, settings=settings).store(*due), just_written=written)
+    return Addition(counts.get(platforms.OFF_SCALE, 0), counts.get(platforms.NO_TITLE, 0), verdict)
+
+
+def _is_current(lake: Lake, stored: StoredTable) -> bool:
+    """Whether a table says which versions it was computed from, and none of those has changed since."""
+    return stored.exists() and bool(stored.inputs()) and not lake.why_stale({stored.name: stored.version()})
+
+
+def _extend_gold(lake: Lake, name: str, settings: Settings) -> list[str]:
+    """Bring up to date the gold tables that lag behind the fact by just this platform; returns their names.
+
+    A score is taken within one platform or one pair, so the stored rows of all the others still hold.
+    """
+    fact = lake[silver.ratings_fact.full_name]
+
+    def normalized(study: Study) -> DataFrame:
+        own = F.col("platform").eqNullSafe(name)
+        added = divergence.normalize_ratings(study[silver.ratings_fact].where(own), settings.min_ratings)
+        return lake[gold.normalized_ratings.full_name].read().where(~own).unionByName(added)
+
+    def pairs(study: Study) -> DataFrame:
+        own = (F.col("platform_a") == name) | (F.col("platform_b") == name)
+        added = divergence.pair_divergence(materialize(study[gold.platform_pairs].where(own), "added-pairs"))
+        return lake[gold.pair_divergence.full_name].read().where(~own).unionByName(added)
+
+    def lags_by_this_platform(each: Table) -> bool:
+        stored = lake[each.full_name]
+        seen = stored.inputs().get(fact.name) if stored.exists() else None
+        return bool(seen) and differing_partitions(fact.partitions(seen), fact.partitions()) == {(name,)}
+
+    extended = (replace(gold.normalized_ratings, derive=normalized), replace(gold.pair_divergence, derive=pairs))
+    due = [each for each in extended if _is_current(lake, fact) and lags_by_this_platform(each)]
+    Study(lake, settings=settings).store(*due)
+    return [each.name for each in due]
