@@ -114,7 +114,7 @@ def rater_gender_effect(centered: DataFrame, min_raters: int = 30) -> DataFrame:
 
 def age_band_deviation(fact: DataFrame) -> DataFrame:
     """How each age band rates a title compared with everyone who rated that title."""
-    bands = merge_totals(_title_means(fact, per_cell=True), "title_id", "age_code", "title_mean")
+    bands = _title_means(merge_totals(fact, "title_id", "age_code"), per_cell=True)
     mean = exact_mean("rating_tenths", "n_rated")
     return bands.select(
         "title_id",

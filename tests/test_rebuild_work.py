@@ -28,6 +28,11 @@ def test_age_effects_scan_the_cells_once(table, odd_cells, operator):
     assert operator(table(CELLS)).isEmpty()
 
 
+def test_age_bands_are_added_up_before_they_are_sorted_by_title(odd_cells):
+    plan = demographics.age_band_deviation(odd_cells)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Sort") < plan.index("Exchange") < plan.index("HashAggregate")
+
+
 def test_age_effects_count_repeated_cells_and_leave_out_those_without_a_title(odd_cells):
     bands = [("a", 18, "18-24", 2, 5.0, 3.5, 1.5), ("a", None, None, 2, 2.0, 3.5, -1.5)]
     assert_rows(demographics.age_band_deviation(odd_cells), [*bands, ("b", 18, "18-24", 3, None, None, None)])
